@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.boxes import box_holds, box_within, boxes_overlap
 from hearthmap.functions.geometry import envelope, meets_box
+from hearthmap.operators.columns import with_computed
 from hearthmap.operators.joins import is_tiny, lookup_join
 
 # The sides of the grids' cells in degrees, and how many cells a box may span along each axis.
@@ -36,7 +37,7 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     The added ``wholly_inside`` tells whether the box holds the whole geometry.
     """
     boxes = _with_grid(boxes, "box")
-    shapes = _with_grid(shapes.withColumn("_envelope", F.explode(F.array(envelope(F.col("geometry"))))), "_envelope")
+    shapes = _with_grid(with_computed(shapes, {"_envelope": envelope(F.col("geometry"))}), "_envelope")
 
     # A pair meets on the coarser of its two grids: one partner is at home there and the other visits.
     def visits(rows: DataFrame, own_role: str, host_role: str, host_sides: Column) -> DataFrame:

@@ -5,13 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import spread
 from hearthmap.operators.ranking import number_rows
 from hearthmap.operators.transactions import between_dates, of_type
 from hearthmap.sources import maintenance
 from hearthmap.sources.database import Table
 from hearthmap.sources.dataset import Dataset
-from hearthmap.sources.lines import check_fields, check_lines, rejected
+from hearthmap.sources.lines import check_lines, rejected
 from hearthmap.sources.loading import GAZETTEER_BACKUP
 from hearthmap.sources.price_database import PriceDatabase
 from hearthmap.sources.schemas import GAZETTEER, SALES, FileFormat
@@ -29,23 +28,17 @@ def validate_postcode_lines(spark: SparkSession, data_dir: str, target: str | No
 
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each raw and stored table and each of its fields, count the rows checked and those that break its rule."""
-    data = Dataset(spark, data_dir)
-    checks = {
-        "pp_lines": (check_lines(data.sale_lines, SALES), SALES),
-        "postcode_lines": (check_lines(data.gazetteer_lines, GAZETTEER), GAZETTEER),
-        "pp_data": (check_fields(spread(data.sales, "db_id"), SALES.fields), SALES),
-        "postcode_data": (check_fields(data.gazetteer, GAZETTEER.fields), GAZETTEER),
-    }
-
-    def violations(table: str, checked: DataFrame, file_format: FileFormat) -> DataFrame:
-        patterns = checked.dropna(subset="bad_fields").groupBy("bad_fields").count()
-        by_field = patterns.withColumns({"table_name": F.lit(table)}).withColumn("field", F.explode(F.lit(file_format.names)))
-        return by_field.groupBy("table_name", "field").agg(
-            F.sum("count").alias("checked_rows"), F.expr("sum(if(array_contains(bad_fields, field), count, 0)) AS bad_rows")
+    """For each field of both file formats, count the well-shaped raw lines and those that break the field's rule."""
+
+    def violations(table: str, file_format: FileFormat) -> DataFrame:
+        patterns = check_lines(Dataset(spark, data_dir).read(table), file_format).groupBy("bad_fields").count()
+        by_field = patterns.withColumn("field", F.explode(F.lit(file_format.names))).dropna(subset="bad_fields")
+        return by_field.groupBy(F.lit(table).alias("table_name"), "field").agg(
+            F.sum("count").alias("checked_rows"),
+            F.expr("sum(if(array_contains(bad_fields, field), count, 0)) AS bad_rows"),
         )
 
-    return reduce(DataFrame.union, [violations(table, *check) for table, check in checks.items()])
+    return violations("pp_lines", SALES).union(violations("postcode_lines", GAZETTEER))
 
 
 def typed_table_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.operators.columns import with_computed
 from hearthmap.sources.dataset import SCHEMAS
 from hearthmap.sources.files import Files
 from hearthmap.sources.schemas import NULL_MARKER, Field, FileFormat
@@ -41,18 +42,20 @@ def check_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     ``problem`` is null for an accepted line, ``shape`` if the line does not split into the format's fields, and
     otherwise the name of the first bad field. ``bad_fields`` lists every bad field, and is null for ``shape``.
     """
-    tokens, complete = _split(F.col("line_text"), F.col("_tokens"), file_format.quoted)
-    well_shaped = complete & (F.size("_tokens") == len(file_format.fields))
-    split = lines.withColumn("_tokens", tokens).withColumn("_tokens", F.when(well_shaped, F.col("_tokens")))
+    line, tokens = F.col("line_text"), F.col("_tokens")
+    well_shaped = F.size(tokens) == len(file_format.fields)
     if file_format.quoted:
-        split = split.withColumn("_tokens", F.transform("_tokens", _unquote))
-    raw = split.withColumns({name: F.get("_tokens", position) for position, name in enumerate(file_format.names)})
-    misshapen = F.col("_tokens").isNull()
-    return (
-        check_fields(raw, file_format.fields)
-        .withColumn("bad_fields", F.when(~misshapen, F.col("bad_fields")))
-        .withColumn("problem", F.when(misshapen, "shape").otherwise(F.get("bad_fields", 0)))
-        .drop("_tokens")
+        split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+        texts = F.when(well_shaped & (F.array_join(tokens, ",") == line), F.transform(tokens, _unquote))
+    else:
+        split, texts = F.split(line, ","), F.when(well_shaped, tokens)
+    raw = with_computed(with_computed(lines, {"_tokens": split}), {"_tokens": texts})
+    raw = raw.selectExpr("*", *[f"_tokens[{position}] AS {name}" for position, name in enumerate(file_format.names)])
+    return check_fields(raw, file_format.fields).selectExpr(
+        *lines.columns,
+        *file_format.names,
+        "if(_tokens IS NULL, 'shape', get(bad_fields, 0)) AS problem",
+        "if(_tokens IS NULL, NULL, bad_fields) AS bad_fields",
     )
 
 
@@ -61,17 +64,15 @@ def check_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Trailing spaces are dropped first. A bad value becomes null.
     """
-    texts = {f"_{field.name}": F.rtrim(F.col(field.name).cast("string")) for field in fields}
-    values, failures = {}, []
+    texts, values, failures = {}, {}, []
     for field in fields:
-        raw = F.col(f"_{field.name}")
-        values[field.name] = F.when(raw != NULL_MARKER, field.convert(raw))
-        failed = F.isnull(field.name)
-        if field.nullable:
-            failed &= ~raw.isin("", NULL_MARKER)
-        failures.append(F.when(failed, field.name))
-    typed = rows.withColumns(texts).withColumns(values)
-    return typed.withColumn("bad_fields", F.array_compact(F.array(*failures))).drop(*texts)
+        text = f"_{field.name}"
+        texts[text] = F.expr(f"rtrim(string({field.name}))")
+        values[field.name] = F.expr(f"if({text} = r'{NULL_MARKER}', NULL, {field.conversion.replace('@', text)})")
+        excused = f"coalesce({text}, '') IN ('', r'{NULL_MARKER}')" if field.nullable else "false"
+        failures.append(f"if({field.name} IS NOT NULL OR {excused}, NULL, '{field.name}')")
+    typed = with_computed(rows.withColumns(texts), values)
+    return typed.withColumn("bad_fields", F.expr(f"array_compact(array({', '.join(failures)}))")).drop(*texts)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -84,14 +85,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("problem")).select(columns)
 
 
-def _split(line: Column, tokens: Column, quoted: bool) -> tuple[Column, Column]:
-    """How to split a line, and how to tell from the resulting ``tokens`` that nothing was left over."""
-    if not quoted:
-        return F.split(line, ","), F.lit(True)
-    found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return found, F.array_join(tokens, ",") == line
-
-
 def _unquote(token: Column) -> Column:
     inner = F.substring(token, 2, F.char_length(token) - 2)
     return F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)

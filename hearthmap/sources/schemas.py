@@ -1,11 +1,7 @@
 """The fields of the two published file formats, with the rule that turns each field's text into a typed value."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # How the files spell a null, and the largest value of a 32-bit unsigned column.
 NULL_MARKER = "\\N"
 UNSIGNED_MAX = 4_294_967_295
@@ -13,11 +9,11 @@ UNSIGNED_MAX = 4_294_967_295
 
 @dataclass(frozen=True)
 class Field:
-    """One column of a file. ``convert`` maps its text to the typed value, or to null if the text breaks the rule."""
+    """One column of a file. ``conversion`` is SQL for the typed value of its text ``@``; null if that is bad."""
 
     name: str
     data_type: str
-    convert: Callable[[Column], Column]
+    conversion: str
     nullable: bool = False
 
 
@@ -39,50 +35,40 @@ class FileFormat:
 
 def text(name: str, max_bytes: int = 255) -> Field:
     """Free text, limited by its size in UTF-8."""
-    return Field(name, "string", lambda raw: F.when(F.octet_length(raw) <= max_bytes, raw))
+    return Field(name, "string", f"if(octet_length(@) <= {max_bytes}, @, NULL)")
 
 
 def code(name: str, max_characters: int) -> Field:
     """A short code, limited by its number of characters."""
-    return Field(name, "string", lambda raw: F.when(F.char_length(raw) <= max_characters, raw))
+    return Field(name, "string", f"if(char_length(@) <= {max_characters}, @, NULL)")
 
 
 def one_of(name: str, *values: str) -> Field:
-    """One of a fixed list of values, case included."""
-    return Field(name, "string", lambda raw: F.when(raw.isin(*values), raw))
-
-
-def number(name: str, data_type: str, pattern: str) -> Field:
-    """A number that is spelt as ``pattern`` and fits ``data_type``. Extra decimals round half away from zero."""
-    return Field(name, data_type, lambda raw: F.when(raw.rlike(rf"\A{pattern}\z"), raw.try_cast(data_type)))
+    """One of a fixed list of words, case included."""
+    return Field(name, "string", f"if(@ IN ({', '.join(map(repr, values))}), @, NULL)")
 
 
 def integer(name: str) -> Field:
-    return number(name, "int", "-?[0-9]+")
-
-
-def degrees(name: str, whole_digits: int) -> Field:
-    return number(name, f"decimal({whole_digits + 8},8)", r"-?[0-9]+(\.[0-9]+)?")
+    """A whole number that fits 32 signed bits."""
+    return Field(name, "int", r"if(@ RLIKE r'\A-?[0-9]+\z', try_cast(@ AS int), NULL)")
 
 
 def unsigned(name: str, nullable: bool = False) -> Field:
     """A whole number that fits 32 unsigned bits."""
-    digits = number(name, "bigint", "[0-9]+")
+    value = "try_cast(@ AS bigint)"
+    return Field(name, "bigint", rf"if(@ RLIKE r'\A[0-9]+\z' AND {value} <= {UNSIGNED_MAX}, {value}, NULL)", nullable)
 
-    def convert(raw: Column) -> Column:
-        return F.when(raw.try_cast("bigint") <= UNSIGNED_MAX, digits.convert(raw))
 
-    return Field(name, "bigint", convert, nullable)
+def degrees(name: str, whole_digits: int) -> Field:
+    """A coordinate, rounded to eight decimals with halves away from zero."""
+    data_type = f"decimal({whole_digits + 8},8)"
+    return Field(name, data_type, rf"if(@ RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z', try_cast(@ AS {data_type}), NULL)")
 
 
 def day(name: str) -> Field:
     """A real ``yyyy-MM-dd`` date. Whatever follows it after a space, usually a time, is dropped."""
-
-    def convert(raw: Column) -> Column:
-        well_spelt = raw.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( |\z)")
-        return F.when(well_spelt, F.substring(raw, 1, 10).try_cast("date"))
-
-    return Field(name, "date", convert)
+    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( |\z)"
+    return Field(name, "date", f"if(@ RLIKE r'{pattern}', try_cast(left(@, 10) AS date), NULL)")
 
 
 # The fields of a yearly sales file, in file order, with their published limits.
