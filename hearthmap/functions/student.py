@@ -11,6 +11,9 @@ ship_with_tasks(__name__)
 
 _MAX_STEPS = 500
 
+# Beyond this many degrees of freedom the continued fraction loses digits, and a normal approximation is the more exact.
+_NEARLY_NORMAL_DF = 1e5
+
 
 def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     """The probability of a value further from 0 than ``t``, through the regularised incomplete beta function."""
@@ -21,7 +24,8 @@ def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     front = np.exp(-half_df * np.log1p(ratio) - _log_beta_half(half_df)) * np.sqrt(inner)
     a, b = np.where(far_out, half_df, 0.5), np.where(far_out, 0.5, half_df)
     mass = front * _beta_fraction(a, b, np.where(far_out, 1 / (1 + ratio), inner)) / a
-    return np.where(far_out, mass, 1 - mass)
+    normal = np.vectorize(math.erfc, otypes=[float])(np.sqrt((df - 0.5) * np.log1p(ratio) / 2))
+    return np.where(df > _NEARLY_NORMAL_DF, normal, np.where(far_out, mass, 1 - mass))
 
 
 def critical_value(confidence: float, df: np.ndarray) -> np.ndarray:

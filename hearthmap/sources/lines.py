@@ -18,13 +18,12 @@ from hearthmap.sources.schemas import NULL_MARKER, Field, FileFormat
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 
-def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str], skip_missing: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
     """Every line of the named files as ``line_id``, ``file_name``, ``line_text``. A file may be a folder of parts."""
-    present = set(Files(spark, folder).names_in(folder))
-    missing = [name for name in file_names if name not in present]
-    if missing and not skip_missing:
-        raise FileNotFoundError(f"{folder} has no {', '.join(missing)}")
-    names = sorted(present.intersection(file_names))
+    names = sorted(set(file_names))
+    missing = set(names).difference(Files(spark, folder).names_in(folder))
+    if missing:
+        raise FileNotFoundError(f"{folder} has no {', '.join(sorted(missing))}")
     if not names:
         return spark.createDataFrame([], SCHEMAS["pp_lines"])
     steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
@@ -81,8 +80,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rejected lines, unchanged and with their problem, as a quarantine table stores them."""
-    columns = [name for name in ("line_id", "file_name", "line_text", "problem") if name in checked.columns]
-    return checked.where(F.isnotnull("problem")).select(columns)
+    file_name = "file_name" if "file_name" in checked.columns else "string(NULL) AS file_name"
+    return checked.where(F.isnotnull("problem")).selectExpr("line_id", file_name, "line_text", "problem")
 
 
 def _unquote(token: Column) -> Column:

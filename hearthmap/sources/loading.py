@@ -41,31 +41,31 @@ def file_year() -> Column:
     return F.regexp_extract("file_name", r"\App-([0-9]{4})\.csv\z", 1).try_cast("int").alias("file_year")
 
 
-def number_lines(lines: DataFrame, file_format: FileFormat, after: int = 0, in_line_order: bool = False) -> DataFrame:
-    """``check_lines``, computed once, with consecutive ``db_id``s after ``after`` for the accepted lines.
+def with_ids(checked: DataFrame, after: int = 0) -> DataFrame:
+    """Compute the result of ``check_lines`` once, giving its accepted lines the consecutive ``db_id``s after ``after``.
 
-    Ids rise with the file name. Within a file they follow ``line_id`` only with ``in_line_order``, which costs a shuffle.
+    Nothing is shuffled: ids rise with the file name, then with the partition, and only then with ``line_id``.
     """
-    files = [name for name in lines.columns if name == "file_name"]
-    if in_line_order:
-        lines = lines.repartitionByRange(*files, "line_id")
-    checked = check_lines(lines, file_format).withColumns(
+    files = [name for name in checked.columns if name == "file_name"]
+    marked = checked.drop("bad_fields").withColumns(
         {"_accepted": F.isnull("problem"), "line_text": F.when(F.isnotnull("problem"), F.col("line_text"))}
     )
-    numbered = number_in_place(checked.drop("bad_fields"), ["line_id"], "db_id", ["_accepted"], first_by=files)
+    numbered = number_in_place(marked, ["line_id"], "db_id", ["_accepted"], first_by=files)
     return numbered.withColumn("db_id", F.when(F.col("_accepted"), F.col("db_id") + after)).drop("_accepted")
 
 
 def load_sales(database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS) -> DataFrame:
     """Replace the sales table with the yearly files in a folder, and return it. A missing file adds nothing."""
-    checked = number_lines(read_lines(database.spark, folder, yearly_file_names(years), skip_missing=True), SALES)
-    database.rejected_sales.replace(rejected(checked))
-    return database.import_sales(accepted(checked).select("*", file_year()))
+    names = _present_files(database, folder, years)
+    checked = with_ids(check_lines(read_lines(database.spark, folder, names), SALES))
+    loaded = dict.fromkeys(names, 0)
+    database.rejected_sales.replace(rejected(checked), progress=loaded)
+    return database.sales.replace(lay_out_sales(accepted(checked).select("*", file_year())), progress=loaded)
 
 
 def load_gazetteer(database: PriceDatabase, folder: str, file_name: str = GAZETTEER_FILE) -> DataFrame:
     """Replace the gazetteer with a file's postcodes, uncleaned, and return it."""
-    checked = number_lines(read_lines(database.spark, folder, [file_name]), GAZETTEER)
+    checked = with_ids(check_lines(read_lines(database.spark, folder, [file_name]), GAZETTEER))
     database.rejected_postcodes.replace(rejected(checked))
     return database.import_gazetteer(accepted(checked))
 
@@ -76,7 +76,7 @@ def append_sales(database: PriceDatabase, lines: DataFrame) -> DataFrame:
     Ids continue from the greatest stored one, in line order. Appending the same lines again adds them again.
     """
     base = database.sales.head()
-    checked = number_lines(lines, SALES, last_id(database.sales, base), in_line_order=True)
+    checked = with_ids(check_lines(lines.repartitionByRange("line_id"), SALES), last_id(database.sales, base))
     database.rejected_sales.append(rejected(checked))
     database.sales.append(lay_out_sales(accepted(checked).select("*", file_year())), base)
     return accepted(checked).select("db_id", "line_id")
@@ -85,7 +85,7 @@ def append_sales(database: PriceDatabase, lines: DataFrame) -> DataFrame:
 def append_postcodes(database: PriceDatabase, lines: DataFrame) -> DataFrame:
     """As ``append_sales``, for lines of the gazetteer."""
     base = database.gazetteer.head()
-    checked = number_lines(lines, GAZETTEER, last_id(database.gazetteer, base), in_line_order=True)
+    checked = with_ids(check_lines(lines.repartitionByRange("line_id"), GAZETTEER), last_id(database.gazetteer, base))
     database.rejected_postcodes.append(rejected(checked))
     database.gazetteer.append(lay_out_gazetteer(accepted(checked)), base)
     return accepted(checked).select("db_id", "line_id")
@@ -110,15 +110,15 @@ def stage_missing_files(
     database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS, files_per_job: int = 16
 ) -> Iterator[PendingFile]:
     """Write the yearly files that no ``PendingFile`` has committed, several at a time, and yield each in turn."""
-    names = yearly_file_names(years)
+    names = _present_files(database, folder, years)
     database.sales.create_if_absent(STORED_SALES)
     database.rejected_sales.create_if_absent(REJECTED_LINES)
-    done, present = database.sales.head(), Files(database.spark, folder).names_in(folder)
-    names = [name for name in names if name in present and not done.includes(name)]
+    done = database.sales.head()
+    names = [name for name in names if not done.includes(name)]
     for start in range(0, len(names), files_per_job):
         group = names[start : start + files_per_job]
         after = last_id(database.sales, database.sales.head())
-        checked = number_lines(read_lines(database.spark, folder, group), SALES, after)
+        checked = with_ids(check_lines(read_lines(database.spark, folder, group), SALES), after)
         sales = database.sales.stage(lay_out_sales(accepted(checked).select("*", file_year()), "file_name"), "file_name")
         rejects = database.rejected_sales.stage(rejected(checked).withColumn("source", F.col("file_name")), "source")
         for name in group:
@@ -170,3 +170,10 @@ def build_database(
         return rows.selectExpr(f"'{stage}' AS stage", "count(*) AS row_count", f"{total_price} AS total_price")
 
     return reduce(DataFrame.union, [totals(stage, rows) for stage, rows in stages.items()])
+
+
+def _present_files(database: PriceDatabase, folder: str, years: Iterable[int]) -> list[str]:
+    names, files = yearly_file_names(years), Files(database.spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    return sorted(set(names).intersection(files.names_in(folder)))

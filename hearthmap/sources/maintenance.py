@@ -7,7 +7,7 @@ from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.ranking import latest_rows, number_in_place
 from hearthmap.operators.transactions import is_usable
 from hearthmap.sources.lines import accepted, check_lines, rejected
-from hearthmap.sources.loading import file_year, number_lines, yearly_file_names
+from hearthmap.sources.loading import file_year, with_ids, yearly_file_names
 from hearthmap.sources.price_database import PriceDatabase, last_id, lay_out_gazetteer, lay_out_sales
 from hearthmap.sources.schemas import GAZETTEER, SALES
 from hearthmap.sources.scratch import materialise
@@ -47,10 +47,10 @@ def merge_changes(database: PriceDatabase, changes: DataFrame) -> DataFrame:
     replaced = lookup_join(stored.select(SALE_KEY, "db_id"), changed_keys, SALE_KEY, "left_semi")
     old_ids = replaced.groupBy(SALE_KEY).agg(F.min("db_id").alias("old_id"))
     upserts = deciding.where("record_status != 'D'").join(old_ids, SALE_KEY, "left")
-    upserts = _with_ids(upserts, SALE_KEY, last_id(database.sales, base))
+    upserts = _keeping_ids(upserts, SALE_KEY, last_id(database.sales, base))
     kept = lookup_join(stored, changed_keys, SALE_KEY, "left_anti")
     merged = kept.unionByName(upserts.select("db_id", *SALES.names), allowMissingColumns=True)
-    database.rejected_changes.append(changes.where(~has_known_status()).distinct())
+    database.rejected_changes.append_unseen(changes.where(~has_known_status()))
     database.sales.replace(lay_out_sales(merged), base, base.progress)
     return upserts.selectExpr("db_id", "if(old_id IS NULL, 'inserted', 'updated') AS origin")
 
@@ -62,14 +62,10 @@ def replace_year(database: PriceDatabase, lines: DataFrame, year: int) -> bool:
     applied before.
     """
     base = database.sales.head()
-    in_file = F.col("file_name").isin(yearly_file_names([year]))
-    checked = number_lines(lines.where(in_file), SALES, last_id(database.sales, base))
-    checked = checked.withColumn("problem", F.coalesce("problem", F.when(F.year("date_of_transfer") != year, "other_year")))
-    rejects, quarantine = rejected(checked), database.rejected_sales
-    if quarantine.exists():
-        rejects = materialise(rejects.exceptAll(quarantine.read().where(in_file)), "new-rejects")
-    if not rejects.isEmpty():
-        quarantine.append(rejects)
+    checked = check_lines(lines.where(F.col("file_name").isin(yearly_file_names([year]))), SALES)
+    problem = F.coalesce("problem", F.when(F.year("date_of_transfer") != year, "other_year"))
+    checked = with_ids(checked.withColumn("problem", problem), last_id(database.sales, base))
+    database.rejected_sales.append_unseen(rejected(checked))
     fresh = accepted(checked).select("*", file_year())
     if _same_rows(fresh, database.sales.read(base).where(F.col("sale_year") == year), SALES.names):
         return False
@@ -88,9 +84,9 @@ def merge_release(database: PriceDatabase, lines: DataFrame) -> DataFrame:
     new = latest_rows(accepted(checked), ["postcode"], ["line_id"]).select("postcode", fields.alias("new"))
     old = latest_rows(database.gazetteer.read(base), ["postcode"], ["db_id"])
     old = old.select("postcode", F.col("db_id").alias("old_id"), fields.alias("old"))
-    both = _with_ids(old.join(new, "postcode", "full"), "postcode", last_id(database.gazetteer, base))
+    both = _keeping_ids(old.join(new, "postcode", "full"), "postcode", last_id(database.gazetteer, base))
     merged = both.withColumn("fields", F.coalesce("new", "old")).select("db_id", "postcode", "fields.*")
-    database.rejected_postcodes.append(rejected(checked))
+    database.rejected_postcodes.append_unseen(rejected(checked))
     database.gazetteer.replace(lay_out_gazetteer(merged), base)
     outcome = (
         F.when(F.isnull("old"), "new")
@@ -102,7 +98,7 @@ def merge_release(database: PriceDatabase, lines: DataFrame) -> DataFrame:
     return both.select("postcode", outcome.alias("outcome"), F.col("old.status").alias("old_status"))
 
 
-def _with_ids(rows: DataFrame, key: str, after: int) -> DataFrame:
+def _keeping_ids(rows: DataFrame, key: str, after: int) -> DataFrame:
     """Add ``db_id``: a row's ``old_id`` if it has one, and otherwise the next free id after ``after``."""
     numbered = number_in_place(rows.withColumn("_is_new", F.isnull("old_id")), [key], "db_id", ["_is_new"])
     return numbered.withColumn("db_id", F.coalesce("old_id", F.col("db_id") + after)).drop("_is_new")
