@@ -1,77 +1,65 @@
-"""Bounding boxes, as structs of ``min_lat``, ``max_lat``, ``min_lon`` and ``max_lon`` in degrees."""
+"""Bounding boxes, as structs of ``min_lat``, ``max_lat``, ``min_lon`` and ``max_lon`` in degrees.
+
+Like those of ``geometry``, these functions build Spark SQL expressions from column names or other expressions.
+"""
 
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hearthmap.domain import Box
 
 # The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.009
 
+# The box of a row that has the four edges as columns.
+OWN_BOX = "struct(min_lat, max_lat, min_lon, max_lon)"
+
 # Stored coordinates have eight decimal places.
 _COORDINATE_STEP = Decimal("1e-8")
 
 
-def box_of(min_lat: Column, max_lat: Column, min_lon: Column, max_lon: Column) -> Column:
-    edges = (min_lat, max_lat, min_lon, max_lon)
-    return F.struct(*[edge.alias(name) for edge, name in zip(edges, Box._fields)])
-
-
-def own_box() -> Column:
-    """The box of a row that has the four edges as columns."""
-    return F.struct(*Box._fields)
+def literal_box(box: Box) -> str:
+    return f"struct({', '.join(f'{edge}D AS {name}' for name, edge in box._asdict().items())})"
 
 
-def literal_box(box: Box) -> Column:
-    return box_of(*[F.lit(float(edge)) for edge in box])
-
-
-def degree_box(latitude: Column, longitude: Column, width: Column | float, height: Column | float) -> Column:
+def degree_box(width: str | float, height: str | float, latitude: str = "latitude", longitude: str = "longitude") -> str:
     """A box around a centre, ``width`` degrees from west to east and ``height`` from south to north. It never wraps."""
-    return box_of(latitude - height / 2, latitude + height / 2, longitude - width / 2, longitude + width / 2)
-
-
-def km_per_degree_of_longitude(latitude: Column) -> Column:
-    """The great-circle distance between two points of a parallel that lie one degree apart."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.cos(F.radians(latitude)) * math.sin(math.radians(0.5)))
+    up, across = f"double({height}) / 2", f"double({width}) / 2"
+    return f"""struct({latitude} - {up} AS min_lat, {latitude} + {up} AS max_lat,
+        {longitude} - {across} AS min_lon, {longitude} + {across} AS max_lon)"""
 
 
-def km_box(latitude: Column, longitude: Column, width_km: Column | float, height_km: Column | float) -> Column:
-    """A box around a centre whose sides have the given lengths along the lines through that centre."""
-    km_per_degree_of_latitude = EARTH_RADIUS_KM * math.pi / 180
-    width = width_km / km_per_degree_of_longitude(latitude)
-    return degree_box(latitude, longitude, width, height_km / km_per_degree_of_latitude)
+def km_box(width: str | float, height: str | float, latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """A box with sides in kilometres. A degree is as long as the great circle between points a degree apart."""
+    km_per_degree_north = f"{EARTH_RADIUS_KM * math.pi / 180}D"
+    km_per_degree_east = f"{2 * EARTH_RADIUS_KM}D * asin(cos(radians({latitude})) * sin(radians(0.5)))"
+    return degree_box(f"({width}) / ({km_per_degree_east})", f"({height}) / {km_per_degree_north}", latitude, longitude)
 
 
-def box_holds(box: Column, latitude: Column, longitude: Column) -> Column:
-    return latitude.between(box["min_lat"], box["max_lat"]) & longitude.between(box["min_lon"], box["max_lon"])
+def box_holds(box: str, latitude: str = "latitude", longitude: str = "longitude") -> str:
+    return f"""({box}.min_lat <= {latitude} AND {latitude} <= {box}.max_lat
+        AND {box}.min_lon <= {longitude} AND {longitude} <= {box}.max_lon)"""
 
 
-def box_within(inner: Column, outer: Column) -> Column:
-    return box_holds(outer, inner["min_lat"], inner["min_lon"]) & box_holds(outer, inner["max_lat"], inner["max_lon"])
+def box_within(inner: str, outer: str) -> str:
+    corners = [box_holds(outer, f"{inner}.{end}_lat", f"{inner}.{end}_lon") for end in ("min", "max")]
+    return f"({' AND '.join(corners)})"
 
 
-def boxes_overlap(one: Column, other: Column) -> Column:
-    return (
-        (one["min_lat"] <= other["max_lat"])
-        & (other["min_lat"] <= one["max_lat"])
-        & (one["min_lon"] <= other["max_lon"])
-        & (other["min_lon"] <= one["max_lon"])
-    )
+def boxes_overlap(one: str, other: str) -> str:
+    return f"""({one}.min_lat <= {other}.max_lat AND {other}.min_lat <= {one}.max_lat
+        AND {one}.min_lon <= {other}.max_lon AND {other}.min_lon <= {one}.max_lon)"""
 
 
-def stored_point_in(box: Box, latitude: Column, longitude: Column) -> Column:
+def stored_point_in(box: Box, latitude: str = "latitude", longitude: str = "longitude") -> str:
     """``box_holds`` for a fixed box and decimal coordinates, in a form that Parquet scans can use to skip data.
 
     Comparing with a double would cast the column and so hide it from the scan. The edges are moved inward to the nearest
     stored decimals instead, which selects the same rows.
     """
-    return latitude.between(_first_stored(box.min_lat), -_first_stored(-box.max_lat)) & longitude.between(
-        _first_stored(box.min_lon), -_first_stored(-box.max_lon)
-    )
+    south, west = _first_stored(box.min_lat), _first_stored(box.min_lon)
+    north, east = -_first_stored(-box.max_lat), -_first_stored(-box.max_lon)
+    return f"({latitude} BETWEEN {south:f} AND {north:f} AND {longitude} BETWEEN {west:f} AND {east:f})"
 
 
 def _first_stored(edge: float) -> Decimal:

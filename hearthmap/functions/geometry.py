@@ -1,225 +1,139 @@
 """Planar geometry on structs of ``kind`` (point, line or polygon) and ``pieces``, nested as piece, ring, vertex.
 
 Ring 0 of a polygon's piece is its shell and later rings are holes. A polygon covers its border and its inside, but not
-the inside of its holes. Every function here takes time in proportion to the vertices of the one geometry it is given.
-"""
-
-from collections.abc import Callable
+the inside of its holes. A segment is a struct of its two ends, ``ax``, ``ay``, ``bx`` and ``by``.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Each function takes column names or other Spark SQL expressions and returns one, for ``selectExpr`` or ``expr``. Its
+cost is proportional to the number of vertices of the one geometry that it is given.
+"""
 
-from hearthmap.functions.boxes import box_of
 from hearthmap.functions.projection import Albers
 
 # A polygon that is on average thinner than this, in metres, has no area beyond rounding noise.
 _NO_WIDTH_M = 1e-8
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``. Spark shares no subexpressions inside higher-order functions."""
-    return F.transform(F.array(value), use)[0]
-
-
-def vertex(x: Column, y: Column) -> Column:
-    return F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
+def point(x: str, y: str) -> str:
+    return _single_ring("point", (x, y))
 
 
-def point(x: Column, y: Column) -> Column:
-    return _single_ring("point", vertex(x, y))
+def line(*corners: tuple[str, str]) -> str:
+    return _single_ring("line", *corners)
 
 
-def line(*points: Column) -> Column:
-    return _single_ring("line", *points)
-
-
-def vertices(geometry: Column) -> Column:
+def vertices(geometry: str) -> str:
     """All stored vertices, closing ones included."""
-    return F.flatten(F.flatten(geometry["pieces"]))
-
+    return f"flatten(flatten({geometry}.pieces))"
 
-def first_vertex(geometry: Column) -> Column:
-    return geometry["pieces"][0][0][0]
 
+def first_vertex(geometry: str) -> str:
+    return f"{geometry}.pieces[0][0][0]"
 
-def envelope(geometry: Column) -> Column:
-    """The least box around a geometry in degrees."""
 
-    def extent(points: Column) -> Column:
-        xs, ys = points["x"], points["y"]
-        return box_of(F.array_min(ys), F.array_max(ys), F.array_min(xs), F.array_max(xs))
+def envelope(geometry: str) -> str:
+    """The least box around a geometry, with x as longitude and y as latitude."""
+    box = """struct(array_min(corners.y) AS min_lat, array_max(corners.y) AS max_lat,
+        array_min(corners.x) AS min_lon, array_max(corners.x) AS max_lon)"""
+    return _let("corners", vertices(geometry), box)
 
-    return let(vertices(geometry), extent)
 
-
-def project(geometry: Column, projection: Albers) -> Column:
+def project(geometry: str, projection: Albers) -> str:
     """The geometry with every vertex moved from degrees to the projection's metres."""
+    pieces = f"transform({geometry}.pieces, piece -> transform(piece, ring -> {projection.ring('ring')}))"
+    return f"struct({geometry}.kind AS kind, {pieces} AS pieces)"
 
-    def project_ring(ring: Column) -> Column:
-        return F.transform(ring, lambda at: projection.project(at["x"], at["y"]))
-
-    pieces = F.transform(geometry["pieces"], lambda piece: F.transform(piece, project_ring))
-    return F.struct(geometry["kind"].alias("kind"), pieces.alias("pieces"))
 
+def ring_segments(ring: str) -> str:
+    """A ring's segments. A lone vertex gives one segment of no length."""
+    count = f"greatest(size({ring}) - 1, 1)"
+    return f"""zip_with(slice({ring}, 1, {count}), slice({ring}, -{count}, {count}),
+        (a, b) -> named_struct('ax', a.x, 'ay', a.y, 'bx', b.x, 'by', b.y))"""
 
-def ring_segments(ring: Column) -> Column:
-    """A ring's segments as structs of ``ax``, ``ay``, ``bx``, ``by``. A lone vertex gives one segment of no length."""
-    count = F.greatest(F.size(ring) - 1, F.lit(1))
 
-    def segment(a: Column, b: Column) -> Column:
-        return F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
+def segments(geometry: str) -> str:
+    return f"flatten(transform(flatten({geometry}.pieces), ring -> {ring_segments('ring')}))"
 
-    return F.zip_with(F.slice(ring, 1, count), F.slice(ring, -count, count), segment)
 
+def side_of(s: str, x: str, y: str) -> str:
+    """Positive if the point is left of the line through segment ``s``, negative if right of it, and 0 if on it."""
+    return f"(({s}.bx - {s}.ax) * ({y} - {s}.ay) - ({s}.by - {s}.ay) * ({x} - {s}.ax))"
 
-def segments(geometry: Column) -> Column:
-    return F.flatten(F.transform(F.flatten(geometry["pieces"]), ring_segments))
 
+def touches(s: str, x: str, y: str) -> str:
+    """Whether the point lies on segment ``s``."""
+    between_ends = f"({y} - {s}.ay) * ({y} - {s}.by) <= 0 AND ({x} - {s}.ax) * ({x} - {s}.bx) <= 0"
+    return f"({between_ends} AND {side_of(s, x, y)} = 0)"
 
-def side_of(segment: Column, x: Column, y: Column) -> Column:
-    """Positive if the point is left of the segment's line, negative if right of it, and 0 if on it."""
-    ax, ay, bx, by = _ends(segment)
-    return (bx - ax) * (y - ay) - (by - ay) * (x - ax)
 
+def crosses_ray(s: str, x: str, y: str) -> str:
+    """Whether segment ``s`` crosses the ray that runs east from the point. An odd count puts the point in the ring."""
+    return f"(({s}.ay > {y}) != ({s}.by > {y}) AND ({side_of(s, x, y)} > 0) = ({s}.by > {y}))"
 
-def touches(segment: Column, x: Column, y: Column) -> Column:
-    """Whether the point lies on the segment."""
-    ax, ay, bx, by = _ends(segment)
-    return ((y - ay) * (y - by) <= 0) & ((x - ax) * (x - bx) <= 0) & (side_of(segment, x, y) == 0)
 
-
-def crosses_ray(segment: Column, x: Column, y: Column) -> Column:
-    """Whether the segment crosses the ray that runs east from the point. An odd count puts the point inside a ring."""
-    ends_above = segment["by"] > y
-    return ((segment["ay"] > y) != ends_above) & ((side_of(segment, x, y) > 0) == ends_above)
-
-
-def encloses(geometry: Column, x: Column, y: Column) -> Column:
+def encloses(geometry: str, x: str, y: str) -> str:
     """Whether a polygon has the point inside it. For points on its border, test the segments instead."""
+    in_ring = f"size(filter({ring_segments('ring')}, s -> {crosses_ray('s', x, y)})) % 2 = 1"
+    in_shell_only = f"array_min(transform(piece, (ring, ring_no) -> ({in_ring}) = (ring_no = 0)))"
+    return f"({geometry}.kind = 'polygon' AND exists({geometry}.pieces, piece -> {in_shell_only}))"
 
-    def inside(ring: Column) -> Column:
-        return F.size(F.filter(ring_segments(ring), lambda segment: crosses_ray(segment, x, y))) % 2 == 1
-
-    def inside_shell_only(piece: Column) -> Column:
-        return let(F.transform(piece, inside), lambda rings: rings[0] & (F.size(F.array_remove(rings, False)) == 1))
-
-    return (geometry["kind"] == "polygon") & F.exists(geometry["pieces"], inside_shell_only)
 
-
-def meets_box(geometry: Column, box: Column) -> Column:
+def meets_box(geometry: str, box: str) -> str:
     """Whether a geometry in degrees shares a point with a box that is not upside down."""
-    west, east, south, north = box["min_lon"], box["max_lon"], box["min_lat"], box["max_lat"]
-
-    def cuts(segment: Column) -> Column:
-        """A segment misses a box only if they lie apart along an axis, or the box is wholly on one side of it."""
-        ax, ay, bx, by = _ends(segment)
-        dx, dy = bx - ax, by - ay
-        rises, runs = (dx * (south - ay), dx * (north - ay)), (dy * (west - ax), dy * (east - ax))
-        return (
-            (F.least(ax, bx) <= east)
-            & (F.greatest(ax, bx) >= west)
-            & (F.least(ay, by) <= north)
-            & (F.greatest(ay, by) >= south)
-            & (F.least(*rises) <= F.greatest(*runs))
-            & (F.greatest(*rises) >= F.least(*runs))
-        )
-
-    return F.exists(segments(geometry), cuts) | encloses(geometry, west, south)
-
-
-def distance_to_segment(segment: Column, x: Column, y: Column) -> Column:
-    ax, ay, bx, by = _ends(segment)
-    dx, dy = bx - ax, by - ay
-    return (
-        F.when((x - ax) * dx + (y - ay) * dy <= 0, F.hypot(x - ax, y - ay))
-        .when((x - bx) * dx + (y - by) * dy >= 0, F.hypot(x - bx, y - by))
-        .otherwise(F.try_divide(F.abs(side_of(segment, x, y)), F.hypot(dx, dy)))
-    )
+    west, east, south, north = (f"{box}.{edge}" for edge in ("min_lon", "max_lon", "min_lat", "max_lat"))
+    rises = f"(s.bx - s.ax) * ({south} - s.ay), (s.bx - s.ax) * ({north} - s.ay)"
+    runs = f"(s.by - s.ay) * ({west} - s.ax), (s.by - s.ay) * ({east} - s.ax)"
+    # A segment misses a box only if they lie apart along an axis, or if the box is wholly on one side of it.
+    cuts = f"""least(s.ax, s.bx) <= {east} AND greatest(s.ax, s.bx) >= {west}
+        AND least(s.ay, s.by) <= {north} AND greatest(s.ay, s.by) >= {south}
+        AND least({rises}) <= greatest({runs}) AND greatest({rises}) >= least({runs})"""
+    return f"(exists({segments(geometry)}, s -> {cuts}) OR {encloses(geometry, west, south)})"
 
 
-def distance_between_segments(one: Column, other: Column) -> Column:
-    """0 for segments that cross, and otherwise the least distance from an end of either to the other."""
-    straddles, gaps = [], []
-    for segment, ends_of in ((one, other), (other, one)):
-        ax, ay, bx, by = _ends(ends_of)
-        straddles.append(side_of(segment, ax, ay) * side_of(segment, bx, by) < 0)
-        gaps += [distance_to_segment(segment, ax, ay), distance_to_segment(segment, bx, by)]
-    return F.when(straddles[0] & straddles[1], 0.0).otherwise(F.least(*gaps))
+def squared_distance_to_segment(x: str, y: str, dx: str, dy: str) -> str:
+    """From a point to the segment that runs from the origin to ``dx``, ``dy``."""
+    along, squared_length = f"({x} * {dx} + {y} * {dy})", f"({dx} * {dx} + {dy} * {dy})"
+    return f"""CASE WHEN {along} <= 0 THEN {x} * {x} + {y} * {y}
+        WHEN {along} >= {squared_length} THEN pow({x} - {dx}, 2) + pow({y} - {dy}, 2)
+        ELSE try_divide(pow({dx} * {y} - {dy} * {x}, 2), {squared_length}) END"""
 
 
-def centroid(geometry: Column) -> Column:
+def centroid(geometry: str) -> str:
     """The centre of a projected geometry as a struct of ``x`` and ``y``.
 
     It is the centre of area of a polygon less its holes, and the centre of length of a line. A polygon without area
     counts as the line of its rings, and a line without length as the mean of its vertices.
     """
-
-    def centre_of(shape: Column) -> Column:
-        origin = first_vertex(shape)
-
-        def offset_by(mass: Column) -> Column:
-            return vertex(origin["x"] + mass[1] / mass[0], origin["y"] + mass[2] / mass[0])
-
-        def first_with_mass(masses: Column) -> Column:
-            area, length = masses[0], masses[1]
-            return (
-                F.when((shape["kind"] == "polygon") & (area[0] > length[0] * _NO_WIDTH_M), area)
-                .when(length[0] > 0, length)
-                .otherwise(_mass_of_vertices(shape, origin))
-            )
-
-        masses = F.array(_mass_of_area(shape, origin), _mass_of_length(shape, origin))
-        return F.when(shape["kind"] == "point", origin).otherwise(let(let(masses, first_with_mass), offset_by))
-
-    return let(geometry, centre_of)
-
-
-def _total_mass(items: Column, mass_of: Callable[[Column], Column]) -> Column:
-    """Add up masses. A mass is an array of a weight and its two moments about some origin."""
-    return F.aggregate(items, F.lit([0.0] * 3), lambda total, item: F.zip_with(total, mass_of(item), F.try_add))
-
-
-def _mass(weight: Column, x: Column, y: Column) -> Column:
-    return F.array(weight, weight * x, weight * y)
-
-
-def _mass_of_vertices(geometry: Column, origin: Column) -> Column:
-    return _total_mass(vertices(geometry), lambda at: _mass(F.lit(1.0), at["x"] - origin["x"], at["y"] - origin["y"]))
-
-
-def _mass_of_length(geometry: Column, origin: Column) -> Column:
-    def of_segment(segment: Column) -> Column:
-        ax, ay, bx, by = _ends_from(segment, origin)
-        return _mass(F.hypot(bx - ax, by - ay), (ax + bx) / 2, (ay + by) / 2)
-
-    return _total_mass(segments(geometry), of_segment)
-
-
-def _mass_of_area(geometry: Column, origin: Column) -> Column:
-    """The shoelace sums. They are taken about a nearby origin, as products of whole coordinates would lose digits."""
-
-    def of_triangle(segment: Column) -> Column:
-        ax, ay, bx, by = _ends_from(segment, origin)
-        return _mass((ax * by - bx * ay) / 2, (ax + bx) / 3, (ay + by) / 3)
-
-    def of_ring(ring: Column, ring_no: Column) -> Column:
-        shell_or_hole = F.when(ring_no == 0, 1.0).otherwise(-1.0)
-        wound = _total_mass(ring_segments(ring), of_triangle)
-        return let(wound, lambda mass: F.transform(mass, lambda part: part * F.signum(mass[0]) * shell_or_hole))
-
-    rings = F.flatten(F.transform(geometry["pieces"], lambda piece: F.transform(piece, of_ring)))
-    return _total_mass(rings, lambda mass: mass)
+    # Sums are taken about the first vertex, as products of whole coordinates would lose most of their digits.
+    ax, ay, bx, by = (f"(s.{end}{axis} - origin.{axis})" for end in "ab" for axis in "xy")
+    corners = _total_mass(vertices("shape"), "v", "1D", "v.x - origin.x", "v.y - origin.y")
+    length = "sqrt(pow(s.bx - s.ax, 2) + pow(s.by - s.ay, 2))"
+    outline = _total_mass(segments("shape"), "s", length, f"({ax} + {bx}) / 2", f"({ay} + {by}) / 2")
+    triangle = f"({ax} * {by} - {bx} * {ay}) / 2"
+    ring = _total_mass(ring_segments("ring"), "s", triangle, f"({ax} + {bx}) / 3", f"({ay} + {by}) / 3")
+    rings = f"""flatten(transform(shape.pieces, piece ->
+        transform(piece, (ring, ring_no) -> struct(if(ring_no = 0, 1, -1) AS sign, {ring} AS mass))))"""
+    area = _total_mass(
+        f"filter({rings}, r -> r.mass.w != 0)", "r", "r.sign * abs(r.mass.w)", "r.mass.x / r.mass.w", "r.mass.y / r.mass.w"
+    )
+    masses = f"struct(if(shape.kind = 'polygon', {area}, NULL) AS area, {outline} AS outline)"
+    chosen = f"""CASE WHEN m.area.w > m.outline.w * {_NO_WIDTH_M}D THEN m.area
+        WHEN m.outline.w > 0 THEN m.outline ELSE {corners} END"""
+    centre = _let("m", _let("m", masses, chosen), "struct(origin.x + m.x / m.w AS x, origin.y + m.y / m.w AS y)")
+    return _let("shape", geometry, _let("origin", first_vertex("shape"), f"if(shape.kind = 'point', origin, {centre})"))
 
 
-def _ends(segment: Column) -> tuple[Column, Column, Column, Column]:
-    return segment["ax"], segment["ay"], segment["bx"], segment["by"]
+def _total_mass(items: str, item: str, weight: str, x: str, y: str) -> str:
+    """The summed weight ``w`` of some items, and its moments ``x`` and ``y``."""
+    masses = f"transform({items}, {item} -> struct({weight} AS w, {x} AS x, {y} AS y))"
+    return f"""aggregate({masses}, struct(0D AS w, 0D AS x, 0D AS y),
+        (t, m) -> struct(t.w + m.w AS w, t.x + m.w * m.x AS x, t.y + m.w * m.y AS y))"""
 
 
-def _ends_from(segment: Column, origin: Column) -> tuple[Column, Column, Column, Column]:
-    ax, ay, bx, by = _ends(segment)
-    x, y = origin["x"], origin["y"]
-    return ax - x, ay - y, bx - x, by - y
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _single_ring(kind: str, *points: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.array(F.array(F.array(*points))).alias("pieces"))
+def _single_ring(kind: str, *corners: tuple[str, str]) -> str:
+    ring = ", ".join(f"struct(double({x}) AS x, double({y}) AS y)" for x, y in corners)
+    return f"struct('{kind}' AS kind, array(array(array({ring}))) AS pieces)"

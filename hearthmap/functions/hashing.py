@@ -16,7 +16,7 @@ def unit_hash(purpose: str, *columns: str | Column) -> Column:
 
 def row_hash(rows: DataFrame) -> Column:
     """A number by which to deal rows out over tasks. Unlike ``rand()``, it is the same when a lost task is rerun."""
-    return F.xxhash64(*[name for name, data_type in rows.dtypes if "map<" not in data_type])
+    return F.xxhash64(*[f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type])
 
 
 def fingerprint(*columns: str) -> Column:

@@ -3,9 +3,6 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The GRS80 ellipsoid.
 SEMI_MAJOR_AXIS_M = 6_378_137.0
 FLATTENING = 1 / 298.257222101
@@ -14,9 +11,9 @@ _E2 = 2 * FLATTENING - FLATTENING**2
 _E = math.sqrt(_E2)
 
 
-def _authalic(sine, atanh=math.atanh):
-    """Snyder's q for the sine of a latitude, which may be a number or a Column."""
-    return (1 - _E2) * (sine / (1 - _E2 * sine * sine) + atanh(_E * sine) / _E)
+def _authalic(sine: float) -> float:
+    """Snyder's q for the sine of a latitude."""
+    return (1 - _E2) * (sine / (1 - _E2 * sine**2) + math.atanh(_E * sine) / _E)
 
 
 def _sine(degrees: float) -> float:
@@ -34,21 +31,35 @@ class Albers:
     false_easting: float = 0.0
     false_northing: float = 0.0
 
-    def project(self, longitude: Column, latitude: Column) -> Column:
-        """The point as a struct of ``x`` and ``y`` in metres."""
+    def point(self, longitude: str, latitude: str) -> str:
+        """SQL for a point in degrees as a struct of ``x`` and ``y`` in metres."""
+        return self._cartesian(*self._polar(longitude, latitude))
+
+    def ring(self, vertices: str) -> str:
+        """SQL for an array of vertices in metres. Going by way of polar coordinates computes each radius only once."""
+        radius, angle = self._polar("v.x", "v.y")
+        polar = f"transform({vertices}, v -> struct({radius} AS radius, {angle} AS angle))"
+        return f"transform({polar}, p -> {self._cartesian('p.radius', 'p.angle')})"
+
+    def _cone(self) -> tuple[float, float]:
+        """Snyder's n and C."""
         sines = _sine(self.first_parallel), _sine(self.second_parallel)
         q1, q2 = map(_authalic, sines)
         m1_squared, m2_squared = ((1 - sine**2) / (1 - _E2 * sine**2) for sine in sines)
-        cone = (m1_squared - m2_squared) / (q2 - q1) if q1 != q2 else sines[0]
-        apex = m1_squared + cone * q1
-        origin_radius = SEMI_MAJOR_AXIS_M / cone * math.sqrt(apex - cone * _authalic(_sine(self.origin_latitude)))
-
-        radius = SEMI_MAJOR_AXIS_M / cone * F.sqrt(apex - cone * _authalic(F.sin(F.radians(latitude)), F.atanh))
-        angle = cone * F.radians(longitude - self.central_meridian)
-        return F.struct(
-            (radius * F.sin(angle) + self.false_easting).alias("x"),
-            (origin_radius + self.false_northing - radius * F.cos(angle)).alias("y"),
-        )
+        n = (m1_squared - m2_squared) / (q2 - q1) if q1 != q2 else sines[0]
+        return n, m1_squared + n * q1
+
+    def _polar(self, longitude: str, latitude: str) -> tuple[str, str]:
+        n, c = self._cone()
+        sine = f"sin(radians({latitude}))"
+        q = f"{1 - _E2}D * ({sine} / (1 - {_E2}D * pow({sine}, 2)) + atanh({_E}D * {sine}) / {_E}D)"
+        radius = f"{SEMI_MAJOR_AXIS_M / n}D * sqrt({c}D - {n}D * {q})"
+        return radius, f"{n}D * radians({longitude} - {self.central_meridian}D)"
+
+    def _cartesian(self, radius: str, angle: str) -> str:
+        n, c = self._cone()
+        apex = SEMI_MAJOR_AXIS_M / n * math.sqrt(c - n * _authalic(_sine(self.origin_latitude))) + self.false_northing
+        return f"struct({self.false_easting}D + {radius} * sin({angle}) AS x, {apex}D - {radius} * cos({angle}) AS y)"
 
 
 # EPSG:3310, the plane in which distances are measured unless a caller picks another. It is centred on California: in

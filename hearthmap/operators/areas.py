@@ -5,9 +5,8 @@ totals then follow by an equi-join on the postcode.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthmap.functions.boxes import own_box
+from hearthmap.functions.boxes import OWN_BOX
 from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.ranking import top_rows
@@ -15,14 +14,14 @@ from hearthmap.operators.transactions import locate, usable_postcodes
 from hearthmap.sources.scratch import materialise
 
 
-def area_boxes(areas: DataFrame) -> DataFrame:
-    return areas.select("area_id", own_box().alias("box"))
+def area_boxes(areas: DataFrame, *columns: str) -> DataFrame:
+    return areas.selectExpr("area_id", f"{OWN_BOX} AS box", *columns)
 
 
 def area_postcodes(areas: DataFrame, gazetteer: DataFrame, with_filters: bool = False) -> DataFrame:
     """One stored row per area and usable postcode in its box; ``with_filters`` adds what ``passing_sales`` needs."""
-    filters = ["date_from", "date_to", F.col("property_type").alias("wanted_type")] if with_filters else []
-    boxes = areas.select("area_id", own_box().alias("box"), *filters)
+    filters = ["date_from", "date_to", "property_type AS wanted_type"] if with_filters else []
+    boxes = area_boxes(areas, *filters)
     return materialise(points_in_boxes(usable_postcodes(gazetteer), boxes).drop("box", "country"), "area-postcodes")
 
 
@@ -33,7 +32,7 @@ def in_areas(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
 
 def passing_sales(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
     """As ``in_areas``, keeping only sales within the area's dates and of its type. A null filter passes everything."""
-    return in_areas(spread(sales, "db_id"), postcodes_of_areas).where(
+    return in_areas(spread(sales), postcodes_of_areas).where(
         "(date_from IS NULL OR date_of_transfer >= date_from) "
         "AND (date_to IS NULL OR date_of_transfer <= date_to) "
         "AND (wanted_type IS NULL OR property_type = wanted_type)"

@@ -23,12 +23,12 @@ _OUTERMOST_DEGREE = 1000
 def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pair each row of ``points`` (``latitude``, ``longitude``) with each row of ``boxes`` whose ``box`` holds it."""
     boxes = _with_grid(boxes, "box")
-    probes = points.withColumn("_side", F.explode(_sides_in_use(boxes)))
-    latitude, longitude = "CAST(latitude AS DOUBLE)", "CAST(longitude AS DOUBLE)"
-    probes = probes.withColumns({"_row": F.expr(_cell(latitude)), "_col": F.expr(_cell(longitude))})
+    probes = points.selectExpr("*", "double(latitude) AS _lat", "double(longitude) AS _lon")
+    probes = probes.withColumn("_side", F.explode(_sides_in_use(boxes)))
+    probes = probes.withColumns({"_row": F.expr(_cell("_lat")), "_col": F.expr(_cell("_lon"))})
     keys = ["_side", "_row", "_col"]
     pairs = lookup_join(probes, _by_cell(boxes, "box"), keys)
-    return pairs.where(box_holds(F.col("box"), F.expr(latitude), F.expr(longitude))).drop(*keys)
+    return pairs.where(box_holds("box", "_lat", "_lon")).drop(*keys, "_lat", "_lon")
 
 
 def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     The added ``wholly_inside`` tells whether the box holds the whole geometry.
     """
     boxes = _with_grid(boxes, "box")
-    shapes = _with_grid(with_computed(shapes, {"_envelope": envelope(F.col("geometry"))}), "_envelope")
+    shapes = _with_grid(with_computed(shapes, {"_envelope": F.expr(envelope("geometry"))}), "_envelope")
 
     # A pair meets on the coarser of its two grids: one partner is at home there and the other visits.
     def visits(rows: DataFrame, own_role: str, host_role: str, host_sides: Column) -> DataFrame:
@@ -56,17 +56,11 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     keys = ["_host", "_side", "_row", "_col"]
     pairs = lookup_join(_by_cell(shape_stops, "_envelope"), _by_cell(box_stops, "box"), keys)
     # A pair may share many cells. It counts in the one that holds the south-west corner of the overlap.
-    first_shared_cell = F.expr(
-        f"_row = {_cell('greatest(box.min_lat, _envelope.min_lat)')} "
-        f"AND _col = {_cell('greatest(box.min_lon, _envelope.min_lon)')}"
-    )
-    box, extent = F.col("box"), F.col("_envelope")
-    return (
-        pairs.where(boxes_overlap(box, extent) & first_shared_cell)
-        .withColumn("wholly_inside", box_within(extent, box))
-        .where(F.col("wholly_inside") | meets_box(F.col("geometry"), box))
-        .drop(*keys, "_envelope")
-    )
+    south, west = (_cell(f"greatest(box.{edge}, _envelope.{edge})") for edge in ("min_lat", "min_lon"))
+    overlapping = pairs.where(f"{boxes_overlap('box', '_envelope')} AND _row = {south} AND _col = {west}")
+    # Only the few shapes that straddle an edge need the slow test, which is kept out of the join's compiled loop.
+    tested = with_computed(overlapping, {"wholly_inside": F.expr(box_within("_envelope", "box"))})
+    return tested.where(f"wholly_inside OR {meets_box('geometry', 'box')}").drop(*keys, "_envelope")
 
 
 def _with_grid(rows: DataFrame, box: str) -> DataFrame:

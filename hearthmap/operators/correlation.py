@@ -39,7 +39,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     values = F.expr(f"array({', '.join(f'nanvl(double(`{name}`), NULL)' for name in columns)})")
     coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     measured = (
-        spread(rows.select(values.alias("values")), "values")
+        spread(rows.select(values.alias("values")))
         .select("values", every_pair)
         .selectExpr("i", "j", "values[i] AS a", "values[j] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")

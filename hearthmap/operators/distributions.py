@@ -51,7 +51,7 @@ def log_price_density(counts: DataFrame, keys: Sequence[str], points: int = 200)
     with a single price has no curve.
     """
     axes = _log_price_axes(counts, keys).where("least < greatest").select(*keys, "n", "low", "high", "bins")
-    values = attach_summary(spread(counts, "price"), axes, keys).dropna(subset="n").withColumn("value", F.log("price"))
+    values = attach_summary(spread(counts), axes, keys).dropna(subset="n").withColumn("value", F.log("price"))
     variance = "(sum(weight * pow(value - low, 2)) - pow(sum(weight * (value - low)), 2) / n) / (n - 1)"
     bandwidths = values.groupBy(*keys, "n").agg(F.expr(f"sqrt({variance}) * pow(n, -0.2) AS h")).drop("n")
     at = bin_edge(F.col("low"), F.col("high"), F.lit(points - 1), F.col("point_no"))

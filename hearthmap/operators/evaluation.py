@@ -52,7 +52,7 @@ class CrossValidation:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
         deals = self.local.per_request(self._deal(self.local.members.select("site_id", "postcode", "postcode_id", "weight")))
         deals = materialise(deals.select("request_id", "postcode", "postcode_id", "dealt", "training_rows"), "deals")
-        dealt = lookup_join(spread(self._shuffled_sales.select("sale_id", "postcode", "turn"), "sale_id"), deals, "postcode")
+        dealt = lookup_join(spread(self._shuffled_sales.select("sale_id", "postcode", "turn")), deals, "postcode")
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
 
     def fold_errors(self, holdout: bool = True) -> DataFrame:
@@ -192,5 +192,5 @@ def _price_line(local: LocalModels) -> list[Column]:
 
 def _residuals(sales: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
     """Each sale's ``residual`` from each of its lines. The pairs stream into an aggregate and are never stored."""
-    pairs = lookup_join(spread(sales.select(*keys, *SALE_VARIABLES), *SALE_VARIABLES), materialise(lines, "lines"), keys)
+    pairs = lookup_join(spread(sales.select(*keys, *SALE_VARIABLES)), materialise(lines, "lines"), keys)
     return pairs.withColumn("residual", F.expr("log_price - intercept - slope * log_map"))

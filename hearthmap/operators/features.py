@@ -111,10 +111,10 @@ class PoiFeatures:
 
         A feature is null throughout a box that no POI of its tag set meets.
         """
-        met = geometries_meeting_boxes(spread(self._pois, "poi_id"), boxes.select(key, "box"))
+        met = geometries_meeting_boxes(spread(self._pois), boxes.select(key, "box"))
         targets = materialise(self._targets(met, key), "pois-in-boxes")
         present = materialise(targets.groupBy(key).agg(F.collect_set("layer").alias("_present")), "present")
-        found = attach_summary(nearest_neighbours(self._queries(points), targets, self._searches, [key]), present, [key])
+        found = nearest_neighbours(self._queries(attach_summary(points, present, [key])), targets, self._searches, [key])
         measures = [
             F.when(F.array_contains("_present", feature.tagset), self._measure(feature)).alias(feature.name)
             for feature in self.features

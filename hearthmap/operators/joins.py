@@ -10,55 +10,45 @@ from hearthmap.functions.hashing import row_hash
 # Nothing with more rows is broadcast, however well it compresses on disk.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A heavy key is split so that each task gets about this many of its rows.
-ROWS_PER_SPLIT = 250_000
-
-# Only this many of the heaviest keys are split, which bounds the list of them that is broadcast. Any other key holds
-# less than a ten-thousandth of the rows, and joins unsplit.
-MAX_SPLIT_KEYS = 10_000
-
 # Tables estimated at this size or less are broadcast without first counting their rows.
 _TINY_BYTES = 256 << 10
 
-# Inputs of up to this many bytes for each core are cheap enough to shuffle just to keep the cores busy.
-_SMALL_BYTES_PER_CORE = 16 << 20
+# A heavy key is cut into lots of about this share of an average shuffle partition. Lots land in partitions by hash, so
+# each partition needs many of them for the load to even out.
+_LOT_SHARE = 1 / 16
 
+# Heavy keys are spotted in a sample of this share of the rows, and each lot must show up in it at least so many times.
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_PER_LOT = 10
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for ``rows``. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+# Files of up to this many bytes may be a single Parquet row group, which one task has to read alone.
+_ROW_GROUP_BYTES = 128 << 20
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether ``rows`` is so small that a join will broadcast it without further checks."""
-    return estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_threshold(rows))
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: str | Sequence[str],
-    how: str = "inner",
-    rows_per_split: int = ROWS_PER_SPLIT,
-) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, for when some keys are very common in ``rows``.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, keys, how)``, for when some keys are very common.
 
     The lookup is broadcast if it is within both ``spark.sql.autoBroadcastJoinThreshold`` and ``MAX_BROADCAST_ROWS``.
-    Otherwise the keys of ``rows`` are counted, the rows of each heavy key are dealt out over several tasks, and only
-    the lookup rows of those keys are copied to each of them.
+    Otherwise the join shuffles. The rows of a key that is heavy on one side are then dealt out over several tasks, and
+    only that key's rows from the other side are copied to each of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the keys of a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    size = estimated_bytes(lookup)
+    size = _estimated_bytes(lookup)
     looks_small = size <= _broadcast_threshold(lookup)
     if looks_small and (size <= _TINY_BYTES or lookup.count() <= MAX_BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), keys, how)
-    dealt, copied = _split_heavy_keys(rows, lookup, keys, rows_per_split)
+
+    sides = {"_row_lot": rows, "_lookup_lot": lookup} if how == "inner" else {"_row_lot": rows}
+    heavy = _heavy_keys(sides, keys)
+    if heavy is not None:
+        rows, lookup = _in_lots(rows, heavy, keys, "_row_lot"), _in_lots(lookup, heavy, keys, "_lookup_lot")
+        keys += sides
     if looks_small:
         # Spark would trust the estimate, which ignores compression and exploded arrays, and broadcast after all.
-        copied = copied.hint("merge")
-    return dealt.join(copied, [*keys, "_split"], how).drop("_split")
+        lookup = lookup.hint("merge")
+    return rows.join(lookup, keys, how).drop(*sides)
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -66,30 +56,61 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()
     if keys:
         return lookup_join(rows, summary, keys, "left")
     whole = summary.select(F.struct("*")).scalar()
-    return rows.withColumn("_summary", whole).select(*rows.columns, "_summary.*")
+    return rows.withColumn("_summary", whole).select("*", "_summary.*").drop("_summary")
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small input out over all cores ahead of a step that multiplies its rows. A large one is left as it is."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores ahead of a step that multiplies its work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE else rows
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scanned_bytes = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+    return rows.repartition(cores) if scanned_bytes <= _ROW_GROUP_BYTES else rows
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so small that ``lookup_join`` broadcasts it without further checks."""
+    return _estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_threshold(rows))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _split_heavy_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_split: int
-) -> tuple[DataFrame, DataFrame]:
-    heavy = F.broadcast(
-        rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_split).alias("_splits"))
-        .where("_splits > 1")
-        .orderBy(F.desc("_splits"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    splits = F.coalesce("_splits", F.lit(1))
-    dealt = rows.join(heavy, keys, "left").withColumn("_split", F.pmod(row_hash(rows), splits))
-    copied = lookup.join(heavy, keys, "left").withColumn("_split", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.drop("_splits"), copied.drop("_splits")
+def _heavy_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | None:
+    """The keys that need more than one lot on some side, with a column of lots per side; None if there are none.
+
+    Each holds more than ``_LOT_SHARE`` of a partition, so however large the data, their number is bounded.
+    """
+    spark = sides["_row_lot"].sparkSession
+    lots_in_all = int(spark.conf.get("spark.sql.shuffle.partitions")) / _LOT_SHARE
+    found = None
+    for name, side in sides.items():
+        counts = side.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
+        counts = attach_summary(counts, counts.selectExpr("sum(_sampled) AS _all"))
+        lots = f"least(ceil(_sampled / _all * {lots_in_all}), _sampled DIV {_MIN_SAMPLED_PER_LOT}) AS {name}s"
+        heavy = counts.selectExpr(*keys, lots).where(f"{name}s > 1")
+        found = heavy if found is None else found.unionByName(heavy, allowMissingColumns=True)
+    # Fixing the list now keeps the sampling out of the join's own plan, and the same for both its sides.
+    found = found.groupBy(keys).agg(*[F.max(f"{name}s").alias(f"{name}s") for name in sides])
+    listed = found.toArrow()
+    return spark.createDataFrame(listed, found.schema) if len(listed) else None
+
+
+def _in_lots(side: DataFrame, heavy: DataFrame, keys: list[str], own_lot: str) -> DataFrame:
+    """Put each row in one lot of its own side, and copy it for every lot of the other side."""
+    dealt = side.join(F.broadcast(heavy), keys, "left")
+    # Rows with a null key match nothing, so they may go anywhere.
+    unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    for count in heavy.drop(*keys).columns:
+        lot, lots = count.removesuffix("s"), F.coalesce(count, F.lit(1))
+        if lot == own_lot:
+            number = F.when(unmatchable, row_hash(side)).otherwise(F.pmod(row_hash(side), lots))
+        else:
+            number = F.explode(F.sequence(F.lit(0), lots - 1))
+        dealt = dealt.withColumn(lot, number).drop(count)
+    return dealt

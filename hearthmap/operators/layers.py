@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.functions.geometry import line, point, vertex
+from hearthmap.functions.geometry import line, point
 from hearthmap.functions.tags import TagSets
 from hearthmap.operators.areas import area_boxes, area_postcodes, in_areas
 from hearthmap.operators.joins import spread
@@ -32,16 +32,16 @@ def area_layers(
         return rows.select("area_id", name.alias("layer"), F.col(item_id).alias("item_id"), *details)
 
     boxes = area_boxes(areas)
-    street = line(vertex(F.col("from_lon"), F.col("from_lat")), vertex(F.col("to_lon"), F.col("to_lat")))
-    area_sales = in_areas(spread(sales.select("db_id", "postcode", "price"), "db_id"), area_postcodes(areas, gazetteer))
+    street = F.expr(line(("from_lon", "from_lat"), ("to_lon", "to_lat")))
+    area_sales = in_areas(spread(sales.select("db_id", "postcode", "price")), area_postcodes(areas, gazetteer))
     layers = [
         layer(area_sales, F.lit("sale"), "sale_id", "price", "longitude", "latitude"),
         layer(edges_in_boxes(street_edges, boxes), F.lit("street"), "edge_id", street.alias("geometry")),
         layer(pois_in_boxes(pois, tag_sets, boxes), F.col("tagset"), "poi_id", "geometry"),
         layer(named_outlines(areas, boundaries), F.lit("outline"), "place_id", "geometry"),
     ]
-    order = ["area_id", "layer", "item_id"]
     items = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
     # Sales far outnumber the rest, so they cross the shuffle as two numbers and get their nested geometry afterwards.
-    geometry = F.coalesce("geometry", point(F.col("longitude"), F.col("latitude")))
-    return items.repartitionByRange(*order).sortWithinPartitions(order).select(*order, geometry.alias("geometry"), "price")
+    geometry = F.coalesce("geometry", F.expr(point("longitude", "latitude")))
+    by_area = items.repartitionByRange("area_id", "item_id").sortWithinPartitions("area_id")
+    return by_area.select("area_id", "layer", "item_id", geometry.alias("geometry"), "price")

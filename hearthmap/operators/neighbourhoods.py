@@ -35,23 +35,15 @@ def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Grow
     once, at the largest box, and the smaller boxes are counted in the same pass. Returns a stored table of a new
     ``site_id``, the centre, ``width_km``, ``height_km``, ``box``, ``sale_count`` and ``quota_met``.
     """
-    sizes = ", ".join(
-        f"struct({growth.width_km * scale}D AS width_km, {growth.height_km * scale}D AS height_km)"
-        for scale in growth.scales
-    )
-    point = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    steps = F.transform(
-        F.expr(f"array({sizes})"), lambda size: size.withField("box", km_box(*point, size["width_km"], size["height_km"]))
-    )
+    sizes = [(f"{growth.width_km * scale}D", f"{growth.height_km * scale}D") for scale in growth.scales]
+    steps = ", ".join(f"struct({w} AS width_km, {h} AS height_km, {km_box(w, h)} AS box)" for w, h in sizes)
     sites = centres.select("latitude", "longitude").distinct()
-    sites = materialise(sites.withColumns({"site_id": F.monotonically_increasing_id(), "steps": steps}), "sites")
+    sites = materialise(sites.selectExpr("*", "monotonically_increasing_id() AS site_id", f"array({steps}) AS steps"), "sites")
 
     last = len(growth.scales) - 1
-    counted = sale_counts.selectExpr("double(latitude)", "double(longitude)", "sale_count")
-    nearby = points_in_boxes(spread(counted, "latitude"), sites.selectExpr("site_id", "steps", f"steps[{last}].box AS box"))
-    held = [
-        F.sum(F.when(box_holds(F.expr(f"steps[{step}].box"), *point), F.col("sale_count"))) for step in range(last + 1)
-    ]
+    counted = spread(sale_counts.selectExpr("double(latitude)", "double(longitude)", "sale_count"))
+    nearby = points_in_boxes(counted, sites.selectExpr("site_id", "steps", f"steps[{last}].box AS box"))
+    held = [F.expr(f"sum(sale_count) FILTER (WHERE {box_holds(f'steps[{step}].box')})") for step in range(last + 1)]
     first_enough = " ".join(f"WHEN held[{step}] >= {growth.quota} THEN {step}" for step in range(last + 1))
     chosen = (
         sites.join(nearby.groupBy("site_id").agg(F.array(*held).alias("held")), "site_id", "left")

@@ -28,6 +28,8 @@ _SMALLEST_SIDE_M = 0.001
 _FIRST_CELLS_ACROSS = 8
 
 _QUERY_CELL, _TARGET_CELL = ["q_col", "q_row"], ["t_col", "t_row"]
+_LAYER = ["layer", "k", "radius"]
+_SUMMARY = dict(n="count(*)", west="min(x)", east="max(x)", south="min(y)", north="max(y)", reach="max(reach)")
 
 
 @dataclass(frozen=True)
@@ -135,9 +137,6 @@ def nearly_nearest(queries: DataFrame, targets: DataFrame, tolerance: float = 0.
     return neighbour_rows(nearest_neighbours(queries, stand_ins, Search(), tolerance=tolerance))
 
 
-_LAYER = ["layer", "k", "radius"]
-
-
 class _CellPlan:
     """For cells of one size: which query cells are cut further, and which candidates go to each of the others."""
 
@@ -173,7 +172,9 @@ class _CellPlan:
 
     def candidates(self, targets: DataFrame) -> DataFrame:
         cell = [*self._keys, "layer", *_TARGET_CELL]
-        copies = lookup_join(targets, self._pairs.where("NOT _cut").select(*cell, *_QUERY_CELL, "_shares"), cell)
+        wanted = self._pairs.where("NOT _cut").drop("_cut", "q_n", "t_n", "candidates")
+        gap = _length("x - q_east, q_west - x, 0", "y - q_north, q_south - y, 0")
+        copies = lookup_join(targets, wanted, cell).where(f"{gap} - q_reach - reach <= least(bound, radius)")
         return self._as_work(copies, F.explode(F.expr("sequence(0, _shares - 1)")), *_LAYER, "target_id")
 
     def _as_work(self, rows: DataFrame, share: Column, *columns: str) -> DataFrame:
@@ -215,10 +216,8 @@ def _in_cells(points: DataFrame, cell: list[str], side: float) -> DataFrame:
 
 
 def _summarise(points: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    measures = {"n": "count(*)", "west": "min(x)", "east": "max(x)", "south": "min(y)", "north": "max(y)"}
-    measures["reach"] = "max(reach)"
     cells = points.groupBy(*keys, f"{prefix}_col", f"{prefix}_row")
-    return cells.agg(*[F.expr(f"{measure} AS {prefix}_{name}") for name, measure in measures.items()])
+    return cells.agg(*[F.expr(f"{measure} AS {prefix}_{name}") for name, measure in _SUMMARY.items()])
 
 
 def _first_pairs(query_cells: DataFrame, target_cells: DataFrame, keys: list[str], around: list[str]) -> DataFrame:
@@ -243,12 +242,8 @@ def _child_pairs(query_cells: DataFrame, target_cells: DataFrame, keys: list[str
 
 def _relevant_pairs(pairs: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
     """Drop the target cells that lie beyond the radius, or beyond a distance within which k targets are certain."""
-
-    def length(dx: str, dy: str) -> str:
-        return f"sqrt(pow(greatest({dx}), 2) + pow(greatest({dy}), 2))"
-
-    gap = length("t_west - q_east, q_west - t_east, 0", "t_south - q_north, q_south - t_north, 0")
-    far = length("t_east - q_west, q_east - t_west", "t_north - q_south, q_north - t_south")
+    gap = _length("t_west - q_east, q_west - t_east, 0", "t_south - q_north, q_south - t_north, 0")
+    far = _length("t_east - q_west, q_east - t_west", "t_north - q_south, q_north - t_south")
     cell = [*keys, *_QUERY_CELL]
     layer = Window.partitionBy(*cell, "layer")
     return (
@@ -259,10 +254,15 @@ def _relevant_pairs(pairs: DataFrame, keys: list[str], tolerance: float) -> Data
         .withColumn("bound", F.expr("min(if(certain >= k, far, double('inf')))").over(layer))
         .where(f"far <= bound OR near * {1 + tolerance}D <= bound")
         .withColumn("candidates", F.sum("t_n").over(Window.partitionBy(*cell)))
-        .select(*cell, "layer", *_TARGET_CELL, "q_n", "t_n", "candidates")
+        .select(*cell, "layer", *_TARGET_CELL, *[f"q_{name}" for name in _SUMMARY], "t_n", "bound", "candidates")
     )
 
 
+def _length(widths: str, heights: str) -> str:
+    """The diagonal over the greatest of some widths and the greatest of some heights."""
+    return f"sqrt(pow(greatest({widths}), 2) + pow(greatest({heights}), 2))"
+
+
 def _within(points: DataFrame, pairs: DataFrame, cell: list[str]) -> DataFrame:
     return lookup_join(points, pairs.select(cell).distinct(), cell, "left_semi")
 

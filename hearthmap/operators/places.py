@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.functions.boxes import own_box
 from hearthmap.functions.geometry import envelope
 from hearthmap.functions.names import caseless, simplified, with_a_letter_less, without_country
+from hearthmap.operators.areas import area_boxes
 from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.neighbours import Search, nearest_neighbours
 from hearthmap.operators.pois import with_position
@@ -25,7 +25,7 @@ def named_outlines(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
 def unmatched_names(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The ``area_id`` and ``place_name`` of the areas that name a place for which ``named_outlines`` finds nothing."""
     wanted = areas.select("area_id", "place_name", caseless("place_name").alias("_name")).dropna(subset="place_name")
-    return lookup_join(wanted, boundaries.select(caseless("place_name").alias("_name")), "_name", "left_anti").drop("_name")
+    return lookup_join(wanted, boundaries.select(caseless("place_name").alias("_name")).distinct(), "_name", "left_anti").drop("_name")
 
 
 def geocode(areas: DataFrame, boundaries: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -38,14 +38,13 @@ def geocode(areas: DataFrame, boundaries: DataFrame, max_edits: int = 2) -> Data
     Returns one row per area that has a name: ``area_id``, ``typed_name``, ``match`` (``exact``, ``normalised``,
     ``fuzzy`` or ``none``), ``edits``, and the outline's ``place_id``, ``place_name`` and ``geometry``.
     """
-    typed = areas.dropna(subset="place_name").select(
-        "area_id", F.col("place_name").alias("typed_name"), simplified("place_name").alias("typed"), own_box().alias("box")
-    )
+    named = area_boxes(areas.dropna(subset="place_name"), "place_name AS typed_name")
+    typed = named.withColumn("typed", simplified("typed_name"))
     places = boundaries.select(
         F.col("place_id").alias("target_id"),
         simplified("place_name").alias("known"),
         F.expr("if(geometry.kind = 'polygon', 'polygon', 'other') AS layer"),
-        envelope(F.col("geometry")).alias("box"),
+        F.expr(envelope("geometry")).alias("box"),
     )
     places = materialise(_at_centre(places), "places")
     spellings = materialise(_closest_spellings(typed.select("typed"), places.select("known"), max_edits), "spellings")

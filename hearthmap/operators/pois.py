@@ -7,6 +7,8 @@ from hearthmap.functions.geometry import centroid, project
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.functions.tags import TagSets, memberships
 from hearthmap.operators.box_joins import geometries_meeting_boxes
+from hearthmap.operators.columns import with_computed
+from hearthmap.operators.joins import spread
 from hearthmap.operators.ranking import number_rows
 
 # Tag rules are settings that become column expressions, so there is a limit to how many make sense.
@@ -29,12 +31,12 @@ def read_tag_sets(rules: DataFrame) -> TagSets:
 
 def with_tagsets(pois: DataFrame, tag_sets: TagSets) -> DataFrame:
     """The POIs that belong to any of the sets, with the array ``tagsets`` in place of their tags."""
-    return pois.withColumn("tagsets", memberships(F.col("tags"), tag_sets)).where("size(tagsets) > 0").drop("tags")
+    return with_computed(pois, {"tagsets": memberships(F.col("tags"), tag_sets)}).where("size(tagsets) > 0").drop("tags")
 
 
 def pois_in_boxes(pois: DataFrame, tag_sets: TagSets, boxes: DataFrame) -> DataFrame:
     """One row per box, ``tagset`` and POI of that set whose geometry meets the box."""
-    met = geometries_meeting_boxes(with_tagsets(pois, tag_sets), boxes)
+    met = geometries_meeting_boxes(spread(with_tagsets(pois, tag_sets)), boxes)
     return met.withColumn("tagset", F.explode("tagsets")).drop("tagsets")
 
 
@@ -45,7 +47,7 @@ def with_tag(pois: DataFrame, key: str) -> DataFrame:
 
 def tag_frequency(pois: DataFrame, key: str, boxes: DataFrame, box_id: str) -> DataFrame:
     """Per box, the ``poi_count`` of each ``tag_value`` of a key, with ``rank_no`` 1 for the most common."""
-    met = geometries_meeting_boxes(with_tag(pois, key), boxes)
+    met = geometries_meeting_boxes(spread(with_tag(pois, key)), boxes)
     counts = met.groupBy(box_id, "tag_value").agg(F.count("*").alias("poi_count"))
     return number_rows(counts, [F.desc("poi_count"), "tag_value"], "rank_no", [box_id])
 
@@ -57,16 +59,16 @@ def projected_vertices(shapes: DataFrame, projection: Albers = EPSG_3310) -> Dat
         .select("*", F.posexplode("_piece").alias("ring_no", "_ring"))
         .select("*", F.posexplode("_ring").alias("vertex_no", "_vertex"))
     )
-    in_metres = vertices.withColumn("_vertex", projection.project(F.col("_vertex.x"), F.col("_vertex.y")))
+    in_metres = vertices.withColumn("_vertex", F.expr(projection.point("_vertex.x", "_vertex.y")))
     return in_metres.select("*", "_vertex.*").drop("geometry", "_piece", "_ring", "_vertex")
 
 
 def with_centroid(shapes: DataFrame, projection: Albers = EPSG_3310) -> DataFrame:
     """Add ``x`` and ``y``, the centroid of the projected ``geometry``."""
-    return shapes.select("*", F.inline(F.array(centroid(project(F.col("geometry"), projection)))))
+    return spread(shapes).selectExpr("*", f"inline(array({centroid(project('geometry', projection))}))")
 
 
 def with_position(points: DataFrame, projection: Albers = EPSG_3310) -> DataFrame:
     """Add ``x`` and ``y``, the projected ``longitude`` and ``latitude``."""
-    position = projection.project(F.col("longitude").cast("double"), F.col("latitude").cast("double"))
+    position = F.expr(projection.point("double(longitude)", "double(latitude)"))
     return points.withColumn("_position", position).select(*points.columns, "_position.*")

@@ -1,11 +1,13 @@
 """Joins that depend on whole shapes: nearest geometries, and the outlines that cover a point."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions import geometry as geo
+from hearthmap.functions.boxes import box_holds
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.operators.box_joins import points_in_boxes
+from hearthmap.operators.columns import with_computed
 from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.neighbours import Search, nearest_neighbours, neighbour_rows
 from hearthmap.operators.pois import with_centroid
@@ -15,6 +17,9 @@ from hearthmap.sources.scratch import materialise
 # An outline is cut into one horizontal band for every so many of its vertices.
 _VERTICES_PER_BAND = 4
 
+# Bounds are widened by this factor, so that rounding never rules out a shape that ties with the last neighbour.
+_MARGIN = 1.0001
+
 
 def nearest_centroids(shapes: DataFrame, pois: DataFrame, k: int = 50, projection: Albers = EPSG_3310) -> DataFrame:
     """For each row with a ``geometry``, its ``k`` nearest POIs between centroids, however far away they are.
@@ -35,28 +40,28 @@ def nearest_geometries(
     A search on bounding circles narrows the candidates down, and only those are measured segment by segment. Returns
     ``shape_id``, ``rank_no``, ``neighbour_id`` and ``distance_m``, with ties going to the smaller neighbour id.
     """
-    own = _with_bounding_circle(shapes.select(shape_id, "geometry"), projection)
-    others = _with_bounding_circle(pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
-    pair = [shape_id, "target_id"]
-    candidates = neighbour_rows(nearest_neighbours(own.drop("geometry"), others, Search(k))).select(pair)
-    pairs = spread(materialise(candidates, "candidates"), *pair)
-    pairs = lookup_join(pairs, own.selectExpr(shape_id, "geometry AS own"), shape_id)
-    pairs = lookup_join(pairs, others.selectExpr("target_id", "geometry AS other"), "target_id")
-
-    one, other = F.col("own"), F.col("other")
-    gap = geo.distance_between_segments(F.col("own_segment"), F.col("other_segment"))
-    distances = (
-        pairs.select(
-            *pair,
-            (_encloses_a_piece(one, other) | _encloses_a_piece(other, one)).alias("nested"),
-            geo.segments(one).alias("own_segments"),
-            geo.segments(other).alias("other_segments"),
-        )
-        .withColumn("other_segment", F.explode("other_segments"))
-        .withColumn("own_segment", F.explode("own_segments"))
-        .groupBy(shape_id, F.col("target_id").alias("neighbour_id"))
-        .agg(F.min(F.when(F.col("nested"), 0.0).otherwise(gap)).alias("distance_m"))
+    own = _outlined(shapes.select(shape_id, "geometry"), projection)
+    others = _outlined(pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
+    found = nearest_neighbours(own.select(shape_id, "x", "y", "reach"), others, Search(k))
+    # k shapes have a vertex within ``bound``, so no segment further away than that can matter.
+    candidates = found.select(shape_id, F.explode(F.map_values("neighbours")).alias("found")).selectExpr(
+        shape_id, f"found.distances[least({k}, size(found.ids)) - 1] * {_MARGIN} AS bound", "explode(found.ids) AS target_id"
+    )
+    pairs = spread(materialise(candidates, "candidates"))
+    pairs = lookup_join(pairs, own.selectExpr(shape_id, "struct(geometry, segments, box) AS own"), shape_id)
+    pairs = lookup_join(pairs, others.selectExpr("target_id", "struct(geometry, segments, box) AS other"), "target_id")
+    within_bound = """
+        pow(greatest(least(s.ax, s.bx) - box.max_lon, box.min_lon - greatest(s.ax, s.bx), 0), 2)
+        + pow(greatest(least(s.ay, s.by) - box.max_lat, box.min_lat - greatest(s.ay, s.by), 0), 2) <= bound * bound"""
+    nested = f"{_encloses_a_piece('own', 'other')} OR {_encloses_a_piece('other', 'own')} AS nested"
+    segment_pairs = (
+        pairs.selectExpr(shape_id, "target_id", "bound", nested, "own.box", "own.segments", "other.segments AS theirs")
+        .withColumn("s", F.explode("theirs"))
+        .where(f"nested OR {within_bound}")
+        .selectExpr(shape_id, "target_id AS neighbour_id", "nested", "s", "explode(segments) AS t")
     )
+    least_gap = F.expr("sqrt(min(if(nested, 0, squared_gap))) AS distance_m")
+    distances = _with_squared_gap(segment_pairs).groupBy(shape_id, "neighbour_id").agg(least_gap)
     nearest = top_rows(distances, [shape_id], ["distance_m", "neighbour_id"], k, "rank_no")
     return nearest.select(shape_id, "rank_no", "neighbour_id", "distance_m")
 
@@ -67,12 +72,11 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str)
     An outline can have thousands of vertices, but only the segments at a point's latitude decide whether it is inside.
     So segments are filed under horizontal bands, and each point in an outline's box meets those of one band.
     """
-    geometry = F.col("geometry")
-    polygons = outlines.where("geometry.kind = 'polygon'").select(
+    polygons = outlines.where("geometry.kind = 'polygon'").selectExpr(
         outline_id,
         "geometry",
-        geo.envelope(geometry).alias("box"),
-        F.ceil(F.size(geo.vertices(geometry)) / _VERTICES_PER_BAND).alias("_bands"),
+        f"{geo.envelope('geometry')} AS box",
+        f"ceil(size({geo.vertices('geometry')}) / {_VERTICES_PER_BAND}) AS _bands",
     )
     polygons = materialise(polygons, "polygons")
 
@@ -82,19 +86,20 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str)
     borders = (
         polygons.select("*", F.posexplode("geometry.pieces").alias("_piece_no", "_piece"))
         .select("*", F.posexplode("_piece").alias("_ring_no", "_ring"))
-        .withColumn("_segment", F.explode(geo.ring_segments(F.col("_ring"))))
+        .withColumn("_segment", F.explode(F.expr(geo.ring_segments("_ring"))))
         .withColumn("_band", F.expr(f"explode(sequence({band('_segment.ay')}, {band('_segment.by')}))"))
         .select(outline_id, "_band", "_piece_no", "_ring_no", "_segment")
     )
-    nearby = points_in_boxes(points, polygons.drop("geometry")).withColumn("_band", F.expr(band("double(latitude)")))
-    segment_and_point = F.col("_segment"), F.col("longitude").cast("double"), F.col("latitude").cast("double")
     pair = [outline_id, *points.columns]
+    nearby = points_in_boxes(points, polygons.drop("geometry")).selectExpr(
+        *pair, "double(longitude) AS _x", "double(latitude) AS _y", f"{band('double(latitude)')} AS _band"
+    )
     rings = (
         lookup_join(nearby, borders, [outline_id, "_band"])
         .groupBy(*pair, "_piece_no", "_ring_no")
         .agg(
-            (F.count_if(geo.crosses_ray(*segment_and_point)) % 2 == 1).alias("_inside"),
-            F.bool_or(geo.touches(*segment_and_point)).alias("_on_border"),
+            F.expr(f"count_if({geo.crosses_ray('_segment', '_x', '_y')}) % 2 = 1 AS _inside"),
+            F.expr(f"bool_or({geo.touches('_segment', '_x', '_y')}) AS _on_border"),
         )
     )
     in_shell = F.expr("bool_or(_ring_no = 0 AND (_inside OR _on_border))")
@@ -103,19 +108,37 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str)
     return pieces.where("_covered").select(pair).distinct()
 
 
-def _with_bounding_circle(shapes: DataFrame, projection: Albers) -> DataFrame:
-    """Project the geometries, and add a middle vertex as ``x`` and ``y`` with the ``reach`` of the others from it."""
-    corners = geo.vertices(F.col("geometry"))
-    anchored = (
-        shapes.withColumn("geometry", geo.project(F.col("geometry"), projection))
-        .withColumn("_anchor", corners[F.shiftright(F.size(corners), 1)])
-        .select(*shapes.columns, "_anchor.*")
+def _outlined(shapes: DataFrame, projection: Albers) -> DataFrame:
+    """Store the projected shapes with their ``segments``, ``box``, and a middle vertex with the ``reach`` from it."""
+    corners = geo.vertices("geometry")
+    projected = with_computed(spread(shapes), {"geometry": F.expr(geo.project("geometry", projection))})
+    outlined = projected.selectExpr("*", f"inline(array({corners}[size({corners}) DIV 2]))").selectExpr(
+        "*",
+        f"array_max(transform({corners}, v -> hypot(v.x - x, v.y - y))) * {_MARGIN} AS reach",
+        f"{geo.segments('geometry')} AS segments",
+        f"{geo.envelope('geometry')} AS box",
     )
-    reach = F.array_max(F.transform(corners, lambda at: F.hypot(at["x"] - F.col("x"), at["y"] - F.col("y"))))
-    # The margin keeps rounding from ruling out a shape that ties with the last neighbour.
-    return materialise(anchored.withColumn("reach", reach * 1.0001), "circles")
+    return materialise(outlined, "shapes")
+
 
+def _with_squared_gap(pairs: DataFrame) -> DataFrame:
+    """For segments ``s`` and ``t``: 0 if they cross, and otherwise the least from an end of either to the other.
 
-def _encloses_a_piece(outer: Column, inner: Column) -> Column:
+    The differences are named in a step of their own, which keeps the generated code small enough to be compiled.
+    """
+    differences, straddles, gaps = [], [], []
+    for own, other in ("st", "ts"):
+        differences += [f"{own}.b{axis} - {own}.a{axis} AS {own}_d{axis}" for axis in "xy"]
+        differences += [f"{other}.{end}{axis} - {own}.a{axis} AS {own}_{end}{axis}" for end in "ab" for axis in "xy"]
+        sides = [f"({own}_dx * {own}_{end}y - {own}_dy * {own}_{end}x)" for end in "ab"]
+        straddles.append(f"{sides[0]} * {sides[1]} < 0")
+        gaps += [geo.squared_distance_to_segment(f"{own}_{end}x", f"{own}_{end}y", f"{own}_dx", f"{own}_dy") for end in "ab"]
+    gap = f"if({' AND '.join(straddles)}, 0, least({', '.join(gaps)})) AS squared_gap"
+    return pairs.selectExpr("*", *differences).selectExpr(*pairs.columns, gap)
+
+
+def _encloses_a_piece(outer: str, inner: str) -> str:
     """A piece that does not cross a polygon's border is inside it if any one of its vertices is."""
-    return F.exists(inner["pieces"], lambda piece: geo.encloses(outer, piece[0][0]["x"], piece[0][0]["y"]))
+    x, y = "part[0][0].x", "part[0][0].y"
+    inside = f"{box_holds(f'{outer}.box', y, x)} AND {geo.encloses(f'{outer}.geometry', x, y)}"
+    return f"exists({inner}.geometry.pieces, part -> {inside})"

@@ -17,7 +17,7 @@ from hearthmap.sources.scratch import materialise
 def edges_in_boxes(edges: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pair each street edge with every box that holds both its ends."""
     starts = edges.withColumns({"latitude": F.col("from_lat"), "longitude": F.col("from_lon")})
-    ends_inside = box_holds(F.col("box"), F.col("to_lat"), F.col("to_lon"))
+    ends_inside = box_holds("box", "to_lat", "to_lon")
     return points_in_boxes(starts, boxes).where(ends_inside).drop("latitude", "longitude", "box")
 
 

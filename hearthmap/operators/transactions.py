@@ -54,7 +54,7 @@ def locate(sales: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def in_box(located: DataFrame, box: Box, invert: bool = False) -> DataFrame:
     """The rows in the box, edges included; with ``invert``, all the others."""
-    inside = stored_point_in(Box(*box), F.col("latitude"), F.col("longitude"))
+    inside = F.expr(stored_point_in(Box(*box)))
     return located.where(~inside if invert else inside)
 
 
@@ -103,12 +103,11 @@ def transactions(
         located = in_box(located, box, outside)
     if limit is not None:
         located = located.limit(limit)
-    latitude, longitude = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    return located.select(
+    return located.selectExpr(
         *TRANSACTION_COLUMNS,
-        latitude.alias("latitude_f"),
-        longitude.alias("longitude_f"),
-        point(longitude, latitude).alias("geometry"),
+        "double(latitude) AS latitude_f",
+        "double(longitude) AS longitude_f",
+        f"{point('longitude', 'latitude')} AS geometry",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthmap.domain import MAINLAND, PROPERTY_TYPES
 from hearthmap.functions.boxes import box_holds, km_box, literal_box
 from hearthmap.operators.box_joins import points_in_boxes
+from hearthmap.operators.columns import with_computed
 from hearthmap.operators.features import Closest, PoiFeatures
 from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.market import SALE_VARIABLES, Market
@@ -26,12 +27,15 @@ from hearthmap.sources.scratch import materialise
 # POIs count if they meet a box with the neighbourhood's centre and this many times its sides.
 POI_BOX_SCALE = 2
 
+# A site's distances are clipped at the shorter side of its neighbourhood.
+_MAX_DISTANCE = "1000 * least(width_km, height_km) AS max_distance"
+
 _ROW_KEY = ("request_id", "is_request", "sale_id", "postcode_id")
 
 
 def request_status() -> Column:
     """``ok`` for a request that can be valued, and otherwise the first thing that is wrong with it."""
-    on_mainland = box_holds(literal_box(MAINLAND), F.col("latitude"), F.col("longitude"))
+    on_mainland = F.expr(box_holds(literal_box(MAINLAND)))
     return (
         F.when(~on_mainland.eqNullSafe(True), "outside_mainland")
         .when(~F.col("property_type").isin(*PROPERTY_TYPES).eqNullSafe(True), "unknown_type")
@@ -93,31 +97,25 @@ class LocalModels:
     @cached_property
     def requests(self) -> DataFrame:
         """Every request with its ``status`` and, if it is valid, the columns of its neighbourhood."""
-        sites = self.neighbourhoods.withColumn("status", F.lit("ok"))
-        return lookup_join(self._checked, sites, ["latitude", "longitude", "status"], "left")
+        return self._with_site(self.neighbourhoods)
 
     @cached_property
     def members(self) -> DataFrame:
         """One row per site and cohort of training sales in its neighbourhood."""
-        trainable = spread(self.valuer.postcode_cohorts.where("weight > 0").drop("row_count"), "postcode_id")
-        return points_in_boxes(trainable, self.neighbourhoods.select("site_id", "box")).drop("box")
+        trainable = spread(self.valuer.postcode_cohorts.where("weight > 0").drop("row_count"))
+        return points_in_boxes(trainable, self.neighbourhoods.selectExpr("site_id", "box", _MAX_DISTANCE)).drop("box")
 
     @cached_property
     def _measured(self) -> DataFrame:
         """The members and the sites' own points, measured together so that both get the same features."""
-        sites = self.neighbourhoods
-        points = self.members.unionByName(sites.select("site_id", "latitude", "longitude"), allowMissingColumns=True)
-        sides = [F.col(side) * POI_BOX_SCALE for side in ("width_km", "height_km")]
-        poi_boxes = sites.withColumn("box", km_box(F.col("latitude"), F.col("longitude"), *sides))
-        measured = self.valuer.poi_features.within_boxes(points, materialise(poi_boxes, "poi-boxes"), "site_id")
-        limits = sites.selectExpr("site_id", "1000 * least(width_km, height_km) AS _limit")
-        clipped = {
-            feature.name: F.when(F.col(feature.name) > F.col("_limit"), F.col("_limit")).otherwise(F.col(feature.name))
-            for feature in self.market.features
-            if isinstance(feature, Closest)
-        }
-        featured = lookup_join(measured, limits, "site_id").withColumns(clipped)
-        return materialise(featured.drop("_limit", "latitude", "longitude"), "featured")
+        own_points = self.neighbourhoods.selectExpr("site_id", "latitude", "longitude", _MAX_DISTANCE)
+        points = self.members.unionByName(own_points, allowMissingColumns=True)
+        poi_box = F.expr(km_box(f"{POI_BOX_SCALE} * width_km", f"{POI_BOX_SCALE} * height_km"))
+        poi_boxes = with_computed(self.neighbourhoods, {"box": poi_box})
+        distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
+        clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
+        measured = self.valuer.poi_features.within_boxes(points, poi_boxes, "site_id").withColumns(clipped)
+        return materialise(measured.drop("max_distance", "latitude", "longitude"), "featured")
 
     @property
     def training_cohorts(self) -> DataFrame:
@@ -141,8 +139,8 @@ class LocalModels:
 
     def request_models(self) -> DataFrame:
         """Every request with its neighbourhood, its own features and its ``model``: all that ``appraise`` needs."""
-        featured = lookup_join(self.requests, self.site_features, "site_id", "left")
-        return lookup_join(featured, self.models, "site_id", "left").drop("site_id")
+        sites = self.neighbourhoods.join(self.site_features, "site_id").join(self.models, "site_id", "left")
+        return self._with_site(materialise(sites, "site-models")).drop("site_id")
 
     def predictions(self) -> DataFrame:
         """Every request with its neighbourhood, ``training_rows`` and the columns of ``appraise``."""
@@ -168,9 +166,12 @@ class LocalModels:
         rows = self._stacked(self.training_cohorts, market.feature_names, list(SALE_VARIABLES), own)
         return rows.select(*_ROW_KEY, "log_price", *market.regressors, F.lit(1.0).alias("const"))
 
+    def _with_site(self, sites: DataFrame) -> DataFrame:
+        return lookup_join(self._checked, sites.withColumn("status", F.lit("ok")), ["latitude", "longitude", "status"], "left")
+
     def _stacked(self, members: DataFrame, per_postcode: list[str], per_sale: list[str], own: DataFrame) -> DataFrame:
         postcodes = self.per_request(members.select("site_id", "postcode", "postcode_id", *per_postcode))
-        sales = spread(self.market.training_sales.select("sale_id", "postcode", *per_sale), "sale_id")
+        sales = spread(self.market.training_sales.select("sale_id", "postcode", *per_sale))
         training = lookup_join(sales, materialise(postcodes, "request-postcodes"), "postcode")
         own = own.withColumn("is_request", F.lit(True))
         return training.withColumn("is_request", F.lit(False)).unionByName(own, allowMissingColumns=True)

@@ -34,7 +34,7 @@ def poi_features(spark: SparkSession, data_dir: str, features: Sequence[Feature
     measurer = _measurer(data, features)
     postcodes = measurer.within_boxes(area_postcodes(data.study_areas, data.gazetteer), area_boxes(data.study_areas), "area_id")
     postcodes = materialise(postcodes.drop("latitude", "longitude"), "area-features")
-    sales = spread(data.sales.select("db_id", "postcode"), "db_id")
+    sales = spread(data.sales.select("db_id", "postcode"))
     return in_areas(sales, postcodes).select("area_id", "sale_id", "postcode_id", *measurer.names)
 
 

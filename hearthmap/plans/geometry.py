@@ -12,20 +12,20 @@ from hearthmap.sources.dataset import Dataset
 def degree_boxes(spark: SparkSession, data_dir: str, width: float = 0.1, height: float = 0.05) -> DataFrame:
     """A box with sides in degrees around every usable postcode."""
     postcodes = usable_postcodes(Dataset(spark, data_dir).gazetteer)
-    return postcodes.withColumn("box", degree_box(*_centre(), width, height)).select("postcode_id", "box.*")
+    return postcodes.withColumn("box", F.expr(degree_box(width, height))).select("postcode_id", "box.*")
 
 
 def km_boxes(spark: SparkSession, data_dir: str, width_km: float = 6, height_km: float = 4) -> DataFrame:
     """A box with sides in kilometres around every usable postcode."""
     postcodes = usable_postcodes(Dataset(spark, data_dir).gazetteer)
-    return postcodes.withColumn("box", km_box(*_centre(), width_km, height_km)).select("postcode_id", "box.*")
+    return postcodes.withColumn("box", F.expr(km_box(width_km, height_km))).select("postcode_id", "box.*")
 
 
 def request_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two boxes around every requested property that has a position: 0.1 by 0.05 degrees, and 6 by 4 kilometres."""
     requests = Dataset(spark, data_dir).requests.where("abs(latitude) < 90 AND longitude IS NOT NULL")
-    boxes = F.create_map(F.lit("degree"), degree_box(*_centre(), 0.1, 0.05), F.lit("km"), km_box(*_centre(), 6, 4))
-    return requests.select("request_id", F.explode(boxes).alias("unit", "box")).select("request_id", "unit", "box.*")
+    boxes = f"stack(2, 'degree', {degree_box(0.1, 0.05)}, 'km', {km_box(6, 4)}) AS (unit, box)"
+    return requests.selectExpr("request_id", boxes).select("request_id", "unit", "box.*")
 
 
 def project_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,3 @@ def project_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 def geometry_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid of every point of interest, in planar metres."""
     return with_centroid(Dataset(spark, data_dir).pois).selectExpr("poi_id", "geometry.kind", "x AS x_m", "y AS y_m")
-
-
-def _centre():
-    return F.col("latitude").cast("double"), F.col("longitude").cast("double")

@@ -1,7 +1,6 @@
 """Jobs that gather the map features of study areas and named places."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmap.functions.geometry import envelope, first_vertex, vertices
 from hearthmap.functions.tags import pick
@@ -16,6 +15,8 @@ from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.scratch import materialise
 
+_SHAPE = ("geometry.kind", f"array_size({vertices('geometry')}) AS vertex_count")
+
 
 def select_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of every tag set in every study area."""
@@ -72,22 +73,12 @@ def map_layers(spark: SparkSession, data_dir: str, target: str | None = None) ->
     data = Dataset(spark, data_dir)
     tag_sets = pick(read_tag_sets(data.tag_rules), "school", "food", "park")
     layers = area_layers(data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries)
-    stored, geometry = Database(spark, target).table("map_layers").replace(layers), F.col("geometry")
-    return stored.select(
-        "area_id",
-        "layer",
-        "item_id",
-        "geometry.kind",
-        F.size(vertices(geometry)).alias("vertex_count"),
-        first_vertex(geometry)["x"].alias("lon"),
-        first_vertex(geometry)["y"].alias("lat"),
-        "price",
-    )
+    stored = Database(spark, target).table("map_layers").replace(layers)
+    start = first_vertex("geometry")
+    return stored.selectExpr("area_id", "layer", "item_id", *_SHAPE, f"{start}.x AS lon", f"{start}.y AS lat", "price")
 
 
 def _described(outlines: DataFrame) -> DataFrame:
     """Replace ``geometry`` with its kind, number of vertices and extent."""
-    geometry = F.col("geometry")
-    return outlines.withColumn("extent", envelope(geometry)).select(
-        *outlines.drop("geometry").columns, "geometry.kind", F.array_size(vertices(geometry)).alias("vertex_count"), "extent.*"
-    )
+    measured = outlines.selectExpr("*", *_SHAPE, f"{envelope('geometry')} AS extent")
+    return measured.select("*", "extent.*").drop("geometry", "extent")

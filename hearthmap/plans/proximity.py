@@ -1,7 +1,6 @@
 """Jobs that measure how near postcodes and schools are to points of interest (POIs)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmap.functions.geometry import point
 from hearthmap.functions.tags import pick
@@ -17,7 +16,7 @@ from hearthmap.sources.dataset import Dataset
 def knn_centroids(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The distances from every postcode to its nearest amenities, however far away they are."""
     data = Dataset(spark, data_dir)
-    postcodes = _postcodes(data).select("postcode_id", point(F.col("longitude"), F.col("latitude")).alias("geometry"))
+    postcodes = _postcodes(data).selectExpr("postcode_id", f"{point('longitude', 'latitude')} AS geometry")
     return nearest_centroids(postcodes, with_tag(data.pois, "amenity"), k).drop("neighbour_id")
 
 

@@ -6,7 +6,7 @@ files are read as text and split by column expressions, and each line ends up ei
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.operators.columns import with_computed
@@ -15,7 +15,7 @@ from hearthmap.sources.files import Files
 from hearthmap.sources.schemas import NULL_MARKER, Field, FileFormat
 
 # A quoted field that ends at its closing quote, or a field that does not start with a quote; then the comma.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+_FIELD = '("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
@@ -41,20 +41,14 @@ def check_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     ``problem`` is null for an accepted line, ``shape`` if the line does not split into the format's fields, and
     otherwise the name of the first bad field. ``bad_fields`` lists every bad field, and is null for ``shape``.
     """
-    line, tokens = F.col("line_text"), F.col("_tokens")
-    well_shaped = F.size(tokens) == len(file_format.fields)
-    if file_format.quoted:
-        split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-        texts = F.when(well_shaped & (F.array_join(tokens, ",") == line), F.transform(tokens, _unquote))
-    else:
-        split, texts = F.split(line, ","), F.when(well_shaped, tokens)
-    raw = with_computed(with_computed(lines, {"_tokens": split}), {"_tokens": texts})
-    raw = raw.selectExpr("*", *[f"_tokens[{position}] AS {name}" for position, name in enumerate(file_format.names)])
+    split = with_computed(lines, {"_texts": F.expr(_quoted_texts() if file_format.quoted else "split(line_text, ',')")})
+    shaped = split.withColumn("_texts", F.expr(f"if(size(_texts) = {len(file_format.fields)}, _texts, NULL)"))
+    raw = shaped.selectExpr("*", *[f"_texts[{position}] AS {name}" for position, name in enumerate(file_format.names)])
     return check_fields(raw, file_format.fields).selectExpr(
         *lines.columns,
         *file_format.names,
-        "if(_tokens IS NULL, 'shape', get(bad_fields, 0)) AS problem",
-        "if(_tokens IS NULL, NULL, bad_fields) AS bad_fields",
+        "if(_texts IS NULL, 'shape', get(bad_fields, 0)) AS problem",
+        "if(_texts IS NULL, NULL, bad_fields) AS bad_fields",
     )
 
 
@@ -69,9 +63,9 @@ def check_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         texts[text] = F.expr(f"rtrim(string({field.name}))")
         values[field.name] = F.expr(f"if({text} = r'{NULL_MARKER}', NULL, {field.conversion.replace('@', text)})")
         excused = f"coalesce({text}, '') IN ('', r'{NULL_MARKER}')" if field.nullable else "false"
-        failures.append(f"if({field.name} IS NOT NULL OR {excused}, NULL, '{field.name}')")
+        failures.append(f"if({field.name} IS NOT NULL OR {excused}, '', '{field.name}')")
     typed = with_computed(rows.withColumns(texts), values)
-    return typed.withColumn("bad_fields", F.expr(f"array_compact(array({', '.join(failures)}))")).drop(*texts)
+    return typed.withColumn("bad_fields", F.expr(f"array_remove(array({', '.join(failures)}), '')")).drop(*texts)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -84,6 +78,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("problem")).selectExpr("line_id", file_name, "line_text", "problem")
 
 
-def _unquote(token: Column) -> Column:
-    inner = F.substring(token, 2, F.char_length(token) - 2)
-    return F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
+def _quoted_texts() -> str:
+    """SQL for the unquoted fields of ``line_text``, or for null if its quoting is broken.
+
+    Nearly all lines quote every field and hold no other quote. Those are split without a regular expression.
+    """
+    marked = r"""replace(concat('",', line_text, ',"'), '","', '\n')"""
+    inner_fields = rf"transform(array(split({marked}, '\n')), parts -> slice(parts, 2, size(parts) - 2))[0]"
+    unquote = """field -> if(field LIKE '"%', replace(substr(field, 2, char_length(field) - 2), '""', '"'), field)"""
+    return rf"""CASE
+        WHEN NOT contains({marked}, '"') THEN {inner_fields}
+        WHEN regexp_replace(concat(line_text, ','), r'\G{_FIELD}', '') = ''
+        THEN transform(regexp_extract_all(concat(line_text, ','), '{_FIELD}'), {unquote}) END"""

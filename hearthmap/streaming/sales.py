@@ -1,5 +1,9 @@
 """Streams of sales and of changes to them. None has a watermark: a row counts however late it arrives."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +53,13 @@ def drop_repeats(sales: DataFrame, database: Database, interval: str | None = No
         # Even a repeated batch has to be computed in full, or its state would not be saved.
         table.append_once(table.stage(batch), DISTINCT_SALES, batch_id)
 
-    first_seen = sales.withColumn("digest", fingerprint(*SALES.names)).dropDuplicates(["digest"]).select(SALES.names)
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's ``dropDuplicates`` has no step before its shuffle, so one task would get all copies of a sale."""
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+
+    digested = sales.select(*SALES.names, fingerprint(*SALES.names).alias("digest"))
+    first_seen = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
     return start(first_seen, database, DISTINCT_SALES, write, interval=interval)
 
 

@@ -2,11 +2,10 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from hearthmap.domain import Box
 from hearthmap.functions import geometry as geo
-from hearthmap.functions.boxes import degree_box, km_box, literal_box, own_box, stored_point_in
+from hearthmap.functions.boxes import OWN_BOX, degree_box, km_box, literal_box, stored_point_in
 from hearthmap.functions.projection import ENGLAND_AND_WALES, EPSG_3310
 from hearthmap.operators.box_joins import geometries_meeting_boxes, points_in_boxes
 from hearthmap.operators.shapes import nearest_geometries, points_in_outlines
@@ -18,7 +17,7 @@ DOUGHNUT = polygon(rectangle(0, 0, 10, 10), rectangle(2, 2, 6, 6))
 
 
 def evaluate(spark, *columns) -> list:
-    return list(spark.range(1).select(*columns).first())
+    return list(spark.range(1).selectExpr(*columns).first())
 
 
 def shapes_of(spark, shapes: list[dict], key: str = "shape_id"):
@@ -26,7 +25,7 @@ def shapes_of(spark, shapes: list[dict], key: str = "shape_id"):
 
 
 def for_each(spark, shapes: list[dict], column) -> list:
-    return [value for _, value in as_tuples(shapes_of(spark, shapes).select("shape_id", column))]
+    return [value for _, value in as_tuples(shapes_of(spark, shapes).selectExpr("shape_id", column))]
 
 
 def boxes_of_all_sizes(chance: random.Random, count: int) -> list[Box]:
@@ -37,12 +36,12 @@ def boxes_of_all_sizes(chance: random.Random, count: int) -> list[Box]:
 
 def box_table(spark, boxes: list[Box]):
     rows = spark.createDataFrame([(n, *box) for n, box in enumerate(boxes)], ["box_id", *Box._fields])
-    return materialise(rows.select("box_id", own_box().alias("box")), "boxes")
+    return materialise(rows.selectExpr("box_id", f"{OWN_BOX} AS box"), "boxes")
 
 
 def test_boxes_around_a_centre(spark):
-    centre = F.lit(52.2011), F.lit(0.1056)
-    in_degrees, in_km = evaluate(spark, degree_box(*centre, 0.2, 0.1), km_box(*centre, 11.119, 11.119))
+    centre = "52.2011", "0.1056"
+    in_degrees, in_km = evaluate(spark, degree_box(0.2, 0.1, *centre), km_box(11.119, 11.119, *centre))
     assert tuple(in_degrees) == pytest.approx((52.1511, 52.2511, 0.0056, 0.2056), abs=1e-12)
     assert tuple(in_km) == pytest.approx((52.151102285948, 52.251097714052, 0.024022626229, 0.187177373771), abs=1e-12)
 
@@ -51,18 +50,18 @@ def test_decimal_coordinates_compare_as_their_nearest_doubles(spark):
     values = [Decimal(text) for text in ("0.09999999", "0.1", "0.29999999", "0.3", "0.30000001")]
     rows = spark.createDataFrame([(value,) for value in values], "at decimal(11,8)")
     for low, high in [(0.1, 0.3), (0.099999994, 0.299999996), (0.100000001, float("inf"))]:
-        kept = rows.where(stored_point_in(Box(low, high, low, high), F.col("at"), F.col("at")))
+        kept = rows.where(stored_point_in(Box(low, high, low, high), "at", "at"))
         assert as_tuples(kept) == [(value,) for value in values if low <= float(value) <= high]
 
 
 def test_projection_of_known_points(spark):
-    origin, cambridge = evaluate(spark, *[EPSG_3310.project(F.lit(x), F.lit(y)) for x, y in [(-120.0, 0.0), (0.1056, 52.2011)]])
+    origin, cambridge = evaluate(spark, *[EPSG_3310.point(x, y) for x, y in [("-120", "0"), ("0.1056", "52.2011")]])
     assert tuple(origin) == pytest.approx((0, -4_000_000), abs=1e-6)
     assert tuple(cambridge) == pytest.approx((6_445_937.444, 6_290_637.442), abs=1e-3)
 
 
 def test_local_projection_keeps_distances(spark):
-    south, north = evaluate(spark, *[ENGLAND_AND_WALES.project(F.lit(-2.0), F.lit(lat)) for lat in (52.5, 53.5)])
+    south, north = evaluate(spark, *[ENGLAND_AND_WALES.point("-2", lat) for lat in ("52.5", "53.5")])
     assert north.y - south.y == pytest.approx(111_286, rel=1e-3)
 
 
@@ -76,7 +75,7 @@ def test_centroids(spark):
         (polygon([(0, 0), (4, 2), (4, 2), (0, 0)]), (2, 1)),
         (polygon(rectangle(6e6, 6e6, 6e6 + 0.5, 6e6 + 0.25)), (6e6 + 0.25, 6e6 + 0.125)),
     ]
-    centres = for_each(spark, [shape for shape, _ in cases], geo.centroid(F.col("geometry")))
+    centres = for_each(spark, [shape for shape, _ in cases], geo.centroid("geometry"))
     assert [tuple(centre) for centre in centres] == [pytest.approx(expected, abs=1e-9) for _, expected in cases]
 
 
@@ -91,7 +90,7 @@ def test_what_meets_a_box(spark):
         (DOUGHNUT, False),
         (geometry("polygon", [rectangle(0, 0, 10, 10), rectangle(1, 1, 9, 9)], [rectangle(2, 2, 6, 6)]), True),
     ]
-    meets = geo.meets_box(F.col("geometry"), literal_box(Box(3, 5, 3, 5)))
+    meets = geo.meets_box("geometry", literal_box(Box(3, 5, 3, 5)))
     assert for_each(spark, [shape for shape, _ in cases], meets) == [expected for _, expected in cases]
 
 

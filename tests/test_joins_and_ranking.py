@@ -9,7 +9,7 @@ from hearthmap.operators.joins import attach_summary, lookup_join
 from hearthmap.operators.quantiles import interpolated, order_statistics, rounded_down, value_counts
 from hearthmap.operators.ranking import latest_rows, number_in_place, number_rows, running_total
 from hearthmap.sources.scratch import materialise
-from tests.support import as_tuples, physical_plan
+from tests.support import as_tuples, assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -19,19 +19,28 @@ def skewed(spark, settings):
     return spark.range(3000, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "id * 7919 % 101 AS value")
 
 
+@pytest.fixture(scope="module")
+def lopsided(spark):
+    """Rows of which a third have key 0 and a third none, and a lookup in which nearly all have key 1."""
+    rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "map(id, id) AS tags")
+    lookup = spark.range(30_000).selectExpr("if(id < 40, id DIV 2, 1) AS key", "id AS entry")
+    return rows, materialise(lookup, "lookup")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
-    rows = skewed.withColumns({"key": F.nullif("key", F.lit(7)), "tags": F.create_map("id", "id")})
-    lookup = materialise(spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key long, name string"), "lookup")
-    joined = lookup_join(rows, lookup, "key", how, rows_per_split=40)
-    assert as_tuples(joined.drop("tags")) == as_tuples(rows.join(lookup, "key", how).drop("tags"))
+def test_lookup_join_equals_a_plain_join(lopsided, either_join, how):
+    rows, lookup = lopsided
+    joined, plain = lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
+    assert_same_rows(joined.drop("tags").toArrow(), plain.drop("tags").toArrow())
 
 
-def test_a_heavy_key_is_spread_over_tasks(spark, skewed, settings):
+@pytest.mark.parametrize(("how", "key"), [("inner", 0), ("inner", 1), ("left", 0), ("left", None)])
+def test_a_heavy_key_is_spread_over_tasks(lopsided, settings, how, key):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = lookup_join(skewed, spark.range(50).toDF("key"), "key", rows_per_split=50)
-    per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
-    assert max(row["count"] for row in per_task.collect()) < 400
+    settings("spark.sql.adaptive.enabled", "false")
+    joined = lookup_join(*lopsided, "key", how).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in joined.where(F.col("key").eqNullSafe(key)).groupBy("task").count().collect()]
+    assert max(per_task) < sum(per_task) / 2
 
 
 def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypatch):
