@@ -40,7 +40,13 @@ def passing_sales(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
 
 
 def preview_sales(sales: DataFrame, gazetteer: DataFrame, areas: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` earliest-loaded located sales of each area, numbered in ``row_no``."""
-    enough_per_postcode = top_rows(sales, ["postcode"], ["db_id"], n, "row_no")
-    candidates = points_in_boxes(locate(enough_per_postcode, gazetteer), area_boxes(areas))
-    return top_rows(candidates.drop("box"), ["area_id"], ["sale_id", "postcode_id"], n, "row_no")
+    """``n`` located sales of each area, or all if it has fewer, numbered in ``row_no``.
+
+    They come from the area's ``n`` quietest postcodes, so that hardly any sales have to be sorted.
+    """
+    in_area = points_in_boxes(locate(sales.groupBy("postcode").count(), gazetteer), area_boxes(areas))
+    quietest = top_rows(in_area, ["area_id"], ["count", "postcode_id"], n, "row_no")
+    chosen = materialise(quietest.select("area_id", "postcode", "postcode_id"), "previewed")
+    their_sales = lookup_join(sales, chosen.select("postcode").distinct(), "postcode", "left_semi")
+    candidates = in_areas(top_rows(their_sales, ["postcode"], ["db_id"], n, "_turn"), chosen)
+    return top_rows(candidates, ["area_id"], ["_turn", "postcode_id"], n, "row_no").drop("_turn")

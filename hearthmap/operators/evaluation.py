@@ -158,14 +158,6 @@ class CrossValidation:
         return self._fold_moments.withColumnRenamed("moments", "own").join(rest, ["site_id", "fold"])
 
 
-def value_properties(requests: DataFrame, valuer: Valuer, result: str = "predictions") -> DataFrame:
-    """Value a table of requests, and return either their ``predictions`` or their ``fold_errors``."""
-    if result not in ("predictions", "fold_errors"):
-        raise ValueError(f"result must be 'predictions' or 'fold_errors', not {result!r}")
-    local = valuer.models_for(requests)
-    return local.predictions() if result == "predictions" else CrossValidation(local).fold_errors()
-
-
 def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
     """Value real sales as if they were requests, and add each one's ``log_error`` and whether it was ``covered``."""
     requests = locate(held_out_sales.where("price > 0"), valuer.market.gazetteer).selectExpr(
@@ -177,8 +169,9 @@ def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
         "date_of_transfer AS valuation_date",
         "property_type",
     )
-    return value_properties(materialise(requests, "held-out"), valuer).withColumns(
-        {"log_error": F.expr("ln(try_divide(price, mean))"), "covered": F.expr("price BETWEEN obs_ci_lower AND obs_ci_upper")}
+    valued = valuer.models_for(materialise(requests, "held-out")).predictions()
+    return valued.selectExpr(
+        "*", "ln(try_divide(price, mean)) AS log_error", "price BETWEEN obs_ci_lower AND obs_ci_upper AS covered"
     )
 
 

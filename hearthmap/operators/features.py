@@ -63,9 +63,10 @@ class Count:
 
 
 Feature = Closest | Count
+FeatureSpec = Feature | tuple
 
 
-def parse_features(specs: Sequence[Feature | tuple]) -> list[Feature]:
+def parse_features(specs: Sequence[FeatureSpec]) -> list[Feature]:
     """Features from their own classes or from the short forms ``("closest", set)`` and ``(("count", radius), set)``."""
     features = []
     for spec in specs:
@@ -87,7 +88,7 @@ class PoiFeatures:
     """Measures a list of features for any locations. The POIs are selected and projected once, on construction."""
 
     def __init__(
-        self, pois: DataFrame, tag_sets: TagSets, features: Sequence[Feature | tuple], projection: Albers = EPSG_3310
+        self, pois: DataFrame, tag_sets: TagSets, features: Sequence[FeatureSpec], projection: Albers = EPSG_3310
     ):
         self.features = parse_features(features)
         self.names = [feature.name for feature in self.features]

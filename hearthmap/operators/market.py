@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.functions.tags import TagSets
-from hearthmap.operators.features import Closest, Count, Feature, PoiFeatures, parse_features
+from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures, parse_features
 from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.moments import cohorts
 from hearthmap.operators.regression import dot, fit, terms_of
@@ -36,7 +36,7 @@ class Market:
         gazetteer: DataFrame,
         pois: DataFrame,
         tag_sets: TagSets,
-        features: Sequence[Feature | tuple] = STANDARD_FEATURES,
+        features: Sequence[FeatureSpec] = STANDARD_FEATURES,
         baseline: Baseline | None = None,
         projection: Albers = EPSG_3310,
     ):

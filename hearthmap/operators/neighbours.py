@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.functions.hashing import row_hash
@@ -143,20 +143,16 @@ class _CellPlan:
     def __init__(self, pairs: DataFrame, keys: list[str], side: float, limits: CellLimits):
         self._keys, self._side = keys, side
         over_limit = F.col("candidates") > limits.candidates
-        observed = Observation()
-        stored = materialise(
-            pairs.observe(
-                observed,
-                F.sum(F.when(over_limit, F.col("q_n").cast("double") * F.col("t_n"))).alias("crowded_pairs"),
-                F.max("candidates").alias("candidates"),
-                F.max("q_n").alias("queries"),
-            ),
-            "cell-pairs",
+        stored = materialise(pairs, "cell-pairs")
+        peak = stored.agg(
+            F.sum(F.when(over_limit, F.expr("double(q_n) * t_n"))).alias("crowded_pairs"),
+            F.max("candidates").alias("candidates"),
+            F.max("q_n").alias("queries"),
         )
-        peak = {name: value or 0 for name, value in observed.get.items()}
-        worth_it = peak["crowded_pairs"] > limits.negligible_pairs or peak["candidates"] > limits.candidates * _CUT**2
+        peak = peak.fillna(0).first()
+        worth_it = peak.crowded_pairs > limits.negligible_pairs or peak.candidates > limits.candidates * _CUT**2
         self.needs_cutting = worth_it and side > _SMALLEST_SIDE_M
-        self._needs_sharing = peak["queries"] > limits.queries
+        self._needs_sharing = peak.queries > limits.queries
         self._pairs = stored.withColumns(
             {"_cut": over_limit & self.needs_cutting, "_shares": F.ceil(F.col("q_n") / limits.queries)}
         )

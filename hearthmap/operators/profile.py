@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from hearthmap.domain import COVERED_COUNTRIES
 from hearthmap.functions.hashing import fingerprint
-from hearthmap.functions.periods import sale_year
+from hearthmap.functions.periods import period_start, sale_year
 from hearthmap.operators.transactions import is_usable, price_totals
 from hearthmap.sources.schemas import SALES
 
@@ -134,6 +134,16 @@ def repeated_transactions(sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals(sales: DataFrame) -> DataFrame:
+    """Per ``month_start``, the rows, their price and their distinct identifiers: enough to reconcile two versions."""
+    month = period_start("date_of_transfer", "M").alias("month_start")
+    return sales.groupBy(month).agg(
+        F.count("*").alias("sale_count"),
+        F.sum("price").alias("total_price"),
+        F.count_distinct("transaction_unique_identifier").alias("distinct_transactions"),
+    )
+
+
 def approximate_distinct(rows: DataFrame, keys: Sequence[str], subjects: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per key, ``row_count`` and an estimate of the distinct combinations of each subject's columns.
 

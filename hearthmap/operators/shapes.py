@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions import geometry as geo
 from hearthmap.functions.boxes import box_holds
+from hearthmap.functions.hashing import fingerprint
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.columns import with_computed
@@ -40,30 +41,23 @@ def nearest_geometries(
     A search on bounding circles narrows the candidates down, and only those are measured segment by segment. Returns
     ``shape_id``, ``rank_no``, ``neighbour_id`` and ``distance_m``, with ties going to the smaller neighbour id.
     """
-    own = _outlined(shapes.select(shape_id, "geometry"), projection)
-    others = _outlined(pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
-    found = nearest_neighbours(own.select(shape_id, "x", "y", "reach"), others, Search(k))
-    # k shapes have a vertex within ``bound``, so no segment further away than that can matter.
-    candidates = found.select(shape_id, F.explode(F.map_values("neighbours")).alias("found")).selectExpr(
-        shape_id, f"found.distances[least({k}, size(found.ids)) - 1] * {_MARGIN} AS bound", "explode(found.ids) AS target_id"
+    digest = fingerprint("geometry").alias("shape")
+    copies = shapes.select(shape_id, "geometry", digest)
+    # Copies of one geometry are measured once, and of a POI's copies only the k with the least ids can be neighbours.
+    own = _outlined(top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry"), projection)
+    others = top_rows(pois.select("poi_id", "geometry", digest), ["shape"], ["poi_id"], k, "_copy")
+    others = _outlined(others.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
+
+    found = nearest_neighbours(own.select("shape", "x", "y", "reach"), others, Search(k))
+    candidates = found.selectExpr("shape", "explode(map_values(neighbours)) AS found").selectExpr(
+        "shape",
+        f"found.distances[least({k}, size(found.ids)) - 1] * {_MARGIN} AS bound",
+        "explode(found.ids) AS target_id",
     )
-    pairs = spread(materialise(candidates, "candidates"))
-    pairs = lookup_join(pairs, own.selectExpr(shape_id, "struct(geometry, segments, box) AS own"), shape_id)
-    pairs = lookup_join(pairs, others.selectExpr("target_id", "struct(geometry, segments, box) AS other"), "target_id")
-    within_bound = """
-        pow(greatest(least(s.ax, s.bx) - box.max_lon, box.min_lon - greatest(s.ax, s.bx), 0), 2)
-        + pow(greatest(least(s.ay, s.by) - box.max_lat, box.min_lat - greatest(s.ay, s.by), 0), 2) <= bound * bound"""
-    nested = f"{_encloses_a_piece('own', 'other')} OR {_encloses_a_piece('other', 'own')} AS nested"
-    segment_pairs = (
-        pairs.selectExpr(shape_id, "target_id", "bound", nested, "own.box", "own.segments", "other.segments AS theirs")
-        .withColumn("s", F.explode("theirs"))
-        .where(f"nested OR {within_bound}")
-        .selectExpr(shape_id, "target_id AS neighbour_id", "nested", "s", "explode(segments) AS t")
-    )
-    least_gap = F.expr("sqrt(min(if(nested, 0, squared_gap))) AS distance_m")
-    distances = _with_squared_gap(segment_pairs).groupBy(shape_id, "neighbour_id").agg(least_gap)
-    nearest = top_rows(distances, [shape_id], ["distance_m", "neighbour_id"], k, "rank_no")
-    return nearest.select(shape_id, "rank_no", "neighbour_id", "distance_m")
+    distances = _measure(materialise(candidates, "candidates"), own, others)
+    nearest = materialise(top_rows(distances, ["shape"], ["distance_m", "neighbour_id"], k, "rank_no"), "nearest")
+    answered = lookup_join(copies.drop("geometry"), nearest, "shape")
+    return answered.select(shape_id, "rank_no", "neighbour_id", "distance_m")
 
 
 def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str) -> DataFrame:
@@ -121,6 +115,24 @@ def _outlined(shapes: DataFrame, projection: Albers) -> DataFrame:
     return materialise(outlined, "shapes")
 
 
+def _measure(candidates: DataFrame, own: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``distance_m`` of candidate pairs. Enough neighbours lie within ``bound``, so further segments are skipped."""
+    pairs = lookup_join(spread(candidates), own.selectExpr("shape", "struct(geometry, segments, box) AS own"), "shape")
+    pairs = lookup_join(pairs, others.selectExpr("target_id", "struct(geometry, segments, box) AS other"), "target_id")
+    nested = f"{_encloses_a_piece('own', 'other')} OR {_encloses_a_piece('other', 'own')} AS nested"
+    within_bound = """
+        pow(greatest(least(s.ax, s.bx) - box.max_lon, box.min_lon - greatest(s.ax, s.bx), 0), 2)
+        + pow(greatest(least(s.ay, s.by) - box.max_lat, box.min_lat - greatest(s.ay, s.by), 0), 2) <= bound * bound"""
+    segment_pairs = (
+        pairs.selectExpr("shape", "target_id", "bound", nested, "own.box", "own.segments", "other.segments AS theirs")
+        .withColumn("s", F.explode("theirs"))
+        .where(f"nested OR {within_bound}")
+        .selectExpr("shape", "target_id AS neighbour_id", "nested", "s", "explode(segments) AS t")
+    )
+    least_gap = F.expr("sqrt(min(if(nested, 0, squared_gap))) AS distance_m")
+    return _with_squared_gap(segment_pairs).groupBy("shape", "neighbour_id").agg(least_gap)
+
+
 def _with_squared_gap(pairs: DataFrame) -> DataFrame:
     """For segments ``s`` and ``t``: 0 if they cross, and otherwise the least from an end of either to the other.
 

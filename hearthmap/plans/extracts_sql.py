@@ -1,6 +1,6 @@
 """What the jobs of ``extracts`` return, in DuckDB SQL."""
 
-from hearthmap.plans.shared_sql import AREA_SALES, IN_BOX, LOCATED, ON_MAINLAND
+from hearthmap.plans.shared_sql import IN_BOX, LOCATED, ON_MAINLAND
 
 _BRIEF = "sale_id, postcode_id, price, date_of_transfer, postcode, l.property_type, latitude, longitude"
 
@@ -31,8 +31,3 @@ SELECT area_id, {_BRIEF}
 FROM study_areas a JOIN {LOCATED} l ON {IN_BOX}
 WHERE coalesce(date_of_transfer >= date_from, true) AND coalesce(date_of_transfer <= date_to, true)
     AND coalesce(l.property_type = a.property_type, true)"""
-
-LIMIT_ROWS = f"""
-SELECT area_id, row_number() OVER (PARTITION BY area_id ORDER BY sale_id, postcode_id)::INTEGER AS row_no,
-    sale_id, postcode_id, price, date_of_transfer
-FROM {AREA_SALES} QUALIFY row_no <= 5"""

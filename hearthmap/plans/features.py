@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.tags import pick
+from hearthmap.functions.tags import TagSets, pick
 from hearthmap.operators import correlation
 from hearthmap.operators.areas import area_boxes, area_postcodes, in_areas
 from hearthmap.operators.box_joins import points_in_boxes
-from hearthmap.operators.features import Closest, Count, Feature, PoiFeatures, parse_features
+from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures, parse_features
 from hearthmap.operators.joins import spread
 from hearthmap.operators.market import STANDARD_FEATURES, Market
 from hearthmap.operators.moments import cohorts
@@ -22,26 +22,30 @@ from hearthmap.sources.scratch import materialise
 AREA_FEATURES = (Closest("school"), Count("food", 500), Count("amenity", 2000), Closest("airfield"))
 
 
+def tag_sets_for(data: Dataset, features: Sequence[FeatureSpec] = STANDARD_FEATURES) -> TagSets:
+    """The dataset's tag sets that some features refer to."""
+    return pick(read_tag_sets(data.tag_rules), *[feature.tagset for feature in parse_features(features)])
+
+
 def standard_market(data: Dataset) -> Market:
     """All of a dataset's sales, with the standard features and baseline."""
-    tag_sets = pick(read_tag_sets(data.tag_rules), *[feature.tagset for feature in STANDARD_FEATURES])
-    return Market(data.sales, data.gazetteer, data.pois, tag_sets)
+    return Market(data.sales, data.gazetteer, data.pois, tag_sets_for(data))
 
 
-def poi_features(spark: SparkSession, data_dir: str, features: Sequence[Feature | tuple] = AREA_FEATURES) -> DataFrame:
+def poi_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES) -> DataFrame:
     """Distance and count features for the sales of every study area, from the POIs that meet that area's box."""
     data = Dataset(spark, data_dir)
-    measurer = _measurer(data, features)
+    measurer = PoiFeatures(data.pois, tag_sets_for(data, features), features)
     postcodes = measurer.within_boxes(area_postcodes(data.study_areas, data.gazetteer), area_boxes(data.study_areas), "area_id")
     postcodes = materialise(postcodes.drop("latitude", "longitude"), "area-features")
     sales = spread(data.sales.select("db_id", "postcode"))
     return in_areas(sales, postcodes).select("area_id", "sale_id", "postcode_id", *measurer.names)
 
 
-def correlated_features(spark: SparkSession, data_dir: str, features: Sequence[Feature | tuple] = AREA_FEATURES) -> DataFrame:
+def correlated_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES) -> DataFrame:
     """For every study area, the features of ``poi_features`` that correlate with log price."""
     data = Dataset(spark, data_dir)
-    measurer, boxes = _measurer(data, features), area_boxes(data.study_areas)
+    measurer, boxes = PoiFeatures(data.pois, tag_sets_for(data, features), features), area_boxes(data.study_areas)
     members = points_in_boxes(_price_cohorts(data), boxes).drop("box")
     featured = materialise(measurer.within_boxes(members, boxes, "area_id"), "area-features")
     return correlation.correlated_features(featured, ["log_price", *measurer.names], "log_price", ["area_id"])
@@ -73,11 +77,6 @@ def screen_amenity_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.withColumnRenamed("tag_value", "amenity")
 
 
-def _measurer(data: Dataset, features: Sequence[Feature | tuple]) -> PoiFeatures:
-    tag_sets = pick(read_tag_sets(data.tag_rules), *[feature.tagset for feature in parse_features(features)])
-    return PoiFeatures(data.pois, tag_sets, features)
-
-
 def _price_cohorts(data: Dataset) -> DataFrame:
     priced = data.sales.where("price > 0").selectExpr("postcode", "ln(price) AS log_price")
     return locate(cohorts(priced, ["postcode"], ["log_price"]), data.gazetteer).drop("postcode", "country", "row_count")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.operators import evaluation
-from hearthmap.operators.evaluation import CrossValidation, value_properties
+from hearthmap.operators.evaluation import CrossValidation
+from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.regression import coefficient_table
 from hearthmap.operators.transactions import Day
 from hearthmap.operators.valuation import LocalModels, Valuer, appraise, request_status
-from hearthmap.plans.features import standard_market
+from hearthmap.plans.features import standard_market, tag_sets_for
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
 
@@ -44,17 +45,13 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Value every request with its own regression on nearby sales, with 95% intervals, and store the valuations."""
-    data = Dataset(spark, data_dir)
-    valuations = value_properties(data.requests, Valuer(standard_market(data)))
-    stored = Database(spark, target).table("valuations").replace(valuations)
+    stored = Database(spark, target).table("valuations").replace(_valuations(spark, data_dir))
     return stored.selectExpr("request_id", "status", _SIDE_KM, "quota_met", "training_rows", *_INTERVALS)
 
 
 def predict_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.8) -> DataFrame:
     """Likely price ranges for the requests that can be valued: their intervals at a chosen confidence."""
-    data = Dataset(spark, data_dir)
-    valuations = value_properties(data.requests, Valuer(standard_market(data), confidence=confidence))
-    return valuations.where("status = 'ok'").select("request_id", *_INTERVALS)
+    return _valuations(spark, data_dir, confidence=confidence).where("status = 'ok'").select("request_id", *_INTERVALS)
 
 
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +102,11 @@ def revalue_from_saved_models(spark: SparkSession, data_dir: str, target: str |
     return valuations.selectExpr("request_id", "valuation_date AS month_start", "mean AS estimate", "obs_ci_lower", "obs_ci_upper")
 
 
+def _valuations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return value_properties(data.requests, data.sales, data.gazetteer, data.pois, tag_sets_for(data), **options)
+
+
 def _local_models(spark: SparkSession, data_dir: str) -> LocalModels:
     data = Dataset(spark, data_dir)
     return Valuer(standard_market(data)).models_for(data.requests)

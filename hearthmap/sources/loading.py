@@ -1,7 +1,7 @@
 """Loading the published CSV files into a price database. Every line is either loaded or quarantined with a reason."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthmap.domain import PUBLISHED_YEARS
 from hearthmap.operators.ranking import number_in_place
 from hearthmap.operators.transactions import is_usable, transactions
-from hearthmap.sources.database import Staged
+from hearthmap.sources.database import Staged, Table
 from hearthmap.sources.files import Files
 from hearthmap.sources.lines import accepted, check_lines, read_lines, rejected
 from hearthmap.sources.price_database import (
@@ -60,7 +60,7 @@ def load_sales(database: PriceDatabase, folder: str, years: Iterable[int] = PUBL
     checked = with_ids(check_lines(read_lines(database.spark, folder, names), SALES))
     loaded = dict.fromkeys(names, 0)
     database.rejected_sales.replace(rejected(checked), progress=loaded)
-    return database.sales.replace(lay_out_sales(accepted(checked).select("*", file_year())), progress=loaded)
+    return database.sales.replace(_lay_out_lines(accepted(checked)), progress=loaded)
 
 
 def load_gazetteer(database: PriceDatabase, folder: str, file_name: str = GAZETTEER_FILE) -> DataFrame:
@@ -70,25 +70,18 @@ def load_gazetteer(database: PriceDatabase, folder: str, file_name: str = GAZETT
     return database.import_gazetteer(accepted(checked))
 
 
-def append_sales(database: PriceDatabase, lines: DataFrame) -> DataFrame:
-    """Add lines to the sales table in one commit, and return the ``db_id`` that each accepted ``line_id`` was given.
+def append_sales(database: PriceDatabase, lines: DataFrame, quoted: bool = True) -> DataFrame:
+    """Add lines to the sales table in one commit, and return the new rows as stored, each with its ``line_id``.
 
     Ids continue from the greatest stored one, in line order. Appending the same lines again adds them again.
     """
-    base = database.sales.head()
-    checked = with_ids(check_lines(lines.repartitionByRange("line_id"), SALES), last_id(database.sales, base))
-    database.rejected_sales.append(rejected(checked))
-    database.sales.append(lay_out_sales(accepted(checked).select("*", file_year())), base)
-    return accepted(checked).select("db_id", "line_id")
+    return _append(lines, replace(SALES, quoted=quoted), database.sales, database.rejected_sales, _lay_out_lines)
 
 
-def append_postcodes(database: PriceDatabase, lines: DataFrame) -> DataFrame:
+def append_postcodes(database: PriceDatabase, lines: DataFrame, quoted: bool = False) -> DataFrame:
     """As ``append_sales``, for lines of the gazetteer."""
-    base = database.gazetteer.head()
-    checked = with_ids(check_lines(lines.repartitionByRange("line_id"), GAZETTEER), last_id(database.gazetteer, base))
-    database.rejected_postcodes.append(rejected(checked))
-    database.gazetteer.append(lay_out_gazetteer(accepted(checked)), base)
-    return accepted(checked).select("db_id", "line_id")
+    file_format = replace(GAZETTEER, quoted=quoted)
+    return _append(lines, file_format, database.gazetteer, database.rejected_postcodes, lay_out_gazetteer)
 
 
 @dataclass(frozen=True)
@@ -119,7 +112,7 @@ def stage_missing_files(
         group = names[start : start + files_per_job]
         after = last_id(database.sales, database.sales.head())
         checked = with_ids(check_lines(read_lines(database.spark, folder, group), SALES), after)
-        sales = database.sales.stage(lay_out_sales(accepted(checked).select("*", file_year()), "file_name"), "file_name")
+        sales = database.sales.stage(_lay_out_lines(accepted(checked), "file_name"), "file_name")
         rejects = database.rejected_sales.stage(rejected(checked).withColumn("source", F.col("file_name")), "source")
         for name in group:
             yield PendingFile(database, name, sales.only(name), rejects.only(name))
@@ -172,6 +165,21 @@ def build_database(
     return reduce(DataFrame.union, [totals(stage, rows) for stage, rows in stages.items()])
 
 
+def _append(
+    lines: DataFrame, file_format: FileFormat, table: Table, quarantine: Table, lay_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    base = table.head()
+    after = last_id(table, base)
+    checked = with_ids(check_lines(lines.repartitionByRange("line_id"), file_format), after)
+    quarantine.append(rejected(checked))
+    table.append(lay_out(accepted(checked)), base)
+    return table.read().where(F.col("db_id") > after).join(checked.select("db_id", "line_id"), "db_id")
+
+
+def _lay_out_lines(sales: DataFrame, *kept_apart: str) -> DataFrame:
+    return lay_out_sales(sales.select("*", file_year()), *kept_apart)
+
+
 def _present_files(database: PriceDatabase, folder: str, years: Iterable[int]) -> list[str]:
     names, files = yearly_file_names(years), Files(database.spark, folder)
     if not files.exists(folder):

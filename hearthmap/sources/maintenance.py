@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions.periods import sale_year
 from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.ranking import latest_rows, number_in_place
 from hearthmap.operators.transactions import is_usable
@@ -38,20 +39,24 @@ def merge_changes(database: PriceDatabase, changes: DataFrame) -> DataFrame:
     """Apply a change feed to the sales table. Returns the ``db_id`` and ``origin`` of each updated or inserted row.
 
     Each sale's latest change replaces or deletes all its stored rows. An updated sale keeps its least id, and so stays
-    in the samples and folds that it was in. Changes of unknown status are quarantined.
+    in the samples and folds that it was in. Only the years that change are rewritten. Changes of unknown status are
+    quarantined.
     """
     base = database.sales.head()
     stored = database.sales.read(base)
     deciding = materialise(latest_rows(changes.where(has_known_status()), [SALE_KEY], CHANGE_ORDER), "changes")
     changed_keys = deciding.select(SALE_KEY)
-    replaced = lookup_join(stored.select(SALE_KEY, "db_id"), changed_keys, SALE_KEY, "left_semi")
+    replaced = lookup_join(stored.select(SALE_KEY, "db_id", "sale_year"), changed_keys, SALE_KEY, "left_semi")
+    replaced = materialise(replaced.groupBy(SALE_KEY, "sale_year").agg(F.min("db_id").alias("db_id")), "replaced")
     old_ids = replaced.groupBy(SALE_KEY).agg(F.min("db_id").alias("old_id"))
     upserts = deciding.where("record_status != 'D'").join(old_ids, SALE_KEY, "left")
     upserts = _keeping_ids(upserts, SALE_KEY, last_id(database.sales, base))
-    kept = lookup_join(stored, changed_keys, SALE_KEY, "left_anti")
+
+    years = replaced.select("sale_year").union(upserts.select(sale_year())).agg(F.collect_set("sale_year")).first()[0]
+    kept = lookup_join(stored.where(F.col("sale_year").isin(years)), changed_keys, SALE_KEY, "left_anti")
     merged = kept.unionByName(upserts.select("db_id", *SALES.names), allowMissingColumns=True)
     database.rejected_changes.append_unseen(changes.where(~has_known_status()))
-    database.sales.replace(lay_out_sales(merged), base, base.progress)
+    database.sales.replace_partitions(lay_out_sales(merged), years, base)
     return upserts.selectExpr("db_id", "if(old_id IS NULL, 'inserted', 'updated') AS origin")
 
 
@@ -69,7 +74,7 @@ def replace_year(database: PriceDatabase, lines: DataFrame, year: int) -> bool:
     fresh = accepted(checked).select("*", file_year())
     if _same_rows(fresh, database.sales.read(base).where(F.col("sale_year") == year), SALES.names):
         return False
-    database.sales.replace_partition(lay_out_sales(fresh), year, base)
+    database.sales.replace_partitions(lay_out_sales(fresh), [year], base)
     return True
 
 

@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.sources.files import Files
 
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -49,9 +49,7 @@ def _current_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return _scope_folder.get() or _session_folder(spark, shared)
-
-
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).make_transient_folder(shared)
+    place = spark.sparkContext.applicationId, shared
+    if place not in _application_folders:
+        _application_folders[place] = Files(spark, shared).make_transient_folder(shared)
+    return _scope_folder.get() or _application_folders[place]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthmap.operators.evaluation import value_properties
 from hearthmap.operators.valuation import Valuer
 from hearthmap.sources.database import Database
 from hearthmap.sources.scratch import scratch_scope
@@ -20,6 +19,6 @@ def value_requests(requests: DataFrame, valuer: Valuer, database: Database, inte
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.head().includes(VALUATIONS, batch_id):
             with scratch_scope(batch.sparkSession):
-                table.append_once(value_properties(batch, valuer), VALUATIONS, batch_id)
+                table.append_once(valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
 
     return start(requests, database, VALUATIONS, write, interval=interval)

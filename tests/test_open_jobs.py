@@ -41,6 +41,14 @@ def located(sql):
     return sql(f"SELECT {columns}, year(date_of_transfer) AS sale_year FROM {shared_sql.LOCATED}").to_pandas()
 
 
+@checks("limit_rows")
+def test_previews_hold_five_real_sales_of_each_area(result, sql):
+    preview, everything = result.to_pandas(), sql(f"FROM {shared_sql.AREA_SALES}").to_pandas()
+    assert len(preview.merge(everything).drop_duplicates(["area_id", *IDS])) == len(preview)
+    sizes = everything.groupby("area_id").size().clip(upper=5)
+    assert sorted(zip(preview.area_id, preview.row_no)) == [(area, n + 1) for area, size in sizes.items() for n in range(size)]
+
+
 @checks("sample_one_in")
 def test_samples_are_fair_whole_and_nested(result, located):
     samples = result.to_pandas()

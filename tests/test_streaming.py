@@ -5,7 +5,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hearthmap.functions.periods import sale_year
-from hearthmap.operators.evaluation import value_properties
 from hearthmap.operators.trends import monthly_baseline
 from hearthmap.operators.valuation import Valuer
 from hearthmap.plans.extracts import area_sales_extract
@@ -91,5 +90,5 @@ def test_late_changes_do_not_override_newer_ones(replay):
 def test_each_request_is_answered_once(data, replay):
     valuer = Valuer(standard_market(data))
     database = replay("valuation_requests", valuations.VALUATIONS, lambda rows, into: valuations.value_requests(rows, valuer, into))
-    answers, expected = database.table(valuations.VALUATIONS).read(), value_properties(data.requests, valuer)
+    answers, expected = database.table(valuations.VALUATIONS).read(), valuer.models_for(data.requests).predictions()
     assert_same_rows(answers.drop("box").toArrow(), expected.drop("box").toArrow())

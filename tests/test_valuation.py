@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmap.operators.evaluation import CrossValidation, value_properties
+from hearthmap.operators.evaluation import CrossValidation
 from hearthmap.operators.market import Market
 from hearthmap.operators.neighbourhoods import Growth, grow_neighbourhoods
+from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.valuation import Valuer
 from hearthmap.sources.dataset import Dataset
 from tests.support import as_tuples
@@ -41,11 +42,11 @@ def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
 
-    market = Market(data.sales, data.gazetteer, data.pois, {}, [], flat_baseline)
     rows = [(name, 51.0, -3.0, dt.date(year, 1, 1), "F") for name, year in (("soon", 2030), ("late", 2050))]
     requests = spark.createDataFrame(rows, ["name", "latitude", "longitude", "valuation_date", "property_type"])
-    valued = value_properties(requests, Valuer(market)).select("name", "status", "mean")
-    assert as_tuples(valued) == [("late", "no_baseline", None), ("soon", "ok", pytest.approx(123_456))]
+    valued = value_properties(requests, data.sales, data.gazetteer, data.pois, {}, [], flat_baseline)
+    expected = [("late", "no_baseline", None), ("soon", "ok", pytest.approx(123_456))]
+    assert as_tuples(valued.select("name", "status", "mean")) == expected
 
 
 def test_folds_do_not_depend_on_row_order_or_other_requests(data, valuer):
@@ -61,7 +62,8 @@ def test_folds_do_not_depend_on_row_order_or_other_requests(data, valuer):
 def test_held_out_errors_exceed_in_sample_ones(data, valuer):
     requests = data.requests.where("latitude = 52.215")
     overall = [F.expr("sum(mse * test_rows) / sum(test_rows)"), F.max("full_mse")]
-    held_out, full = value_properties(requests, valuer, "fold_errors").agg(*overall).first()
+    inputs = data.sales, data.gazetteer, data.pois, TAG_SETS, valuer.market.features
+    held_out, full = value_properties(requests, *inputs, result="fold_errors").agg(*overall).first()
     in_sample, _ = CrossValidation(valuer.models_for(requests)).fold_errors(holdout=False).agg(*overall).first()
     assert held_out > full == pytest.approx(in_sample)
 
@@ -69,7 +71,7 @@ def test_held_out_errors_exceed_in_sample_ones(data, valuer):
 def test_bad_settings_are_refused(data, valuer):
     local = valuer.models_for(data.requests)
     for attempt in (
-        lambda: value_properties(data.requests, valuer, "residuals"),
+        lambda: value_properties(data.requests, data.sales, data.gazetteer, data.pois, {}, [], result="residuals"),
         lambda: CrossValidation(local, folds=1),
         lambda: CrossValidation(local).compare({"typo": ["closest_pub"]}),
         lambda: Growth(scales=(2, 1)),
