@@ -73,7 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     for each in (build, load):
         each.add_argument("source", help="the folder of pp-<year>.csv files")
         each.add_argument("database", help="the database folder")
-        each.add_argument("--years", type=int, nargs="+", choices=PUBLISHED_YEARS, default=PUBLISHED_YEARS, metavar="YEAR")
+        each.add_argument("--years", type=int, nargs="+", choices=PUBLISHED_YEARS, metavar="YEAR")
+        each.set_defaults(years=PUBLISHED_YEARS)
 
     sql = command("sql", _sql, "query the tables of a database in Spark SQL")
     sql.add_argument("database", help="the database folder")

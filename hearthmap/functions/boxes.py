@@ -22,7 +22,9 @@ def literal_box(box: Box) -> str:
     return f"struct({', '.join(f'{edge}D AS {name}' for name, edge in box._asdict().items())})"
 
 
-def degree_box(width: str | float, height: str | float, latitude: str = "latitude", longitude: str = "longitude") -> str:
+def degree_box(
+    width: str | float, height: str | float, latitude: str = "latitude", longitude: str = "longitude"
+) -> str:
     """A box around a centre, ``width`` degrees from west to east and ``height`` from south to north. It never wraps."""
     up, across = f"double({height}) / 2", f"double({width}) / 2"
     return f"""struct({latitude} - {up} AS min_lat, {latitude} + {up} AS max_lat,
@@ -54,8 +56,8 @@ def boxes_overlap(one: str, other: str) -> str:
 def stored_point_in(box: Box, latitude: str = "latitude", longitude: str = "longitude") -> str:
     """``box_holds`` for a fixed box and decimal coordinates, in a form that Parquet scans can use to skip data.
 
-    Comparing with a double would cast the column and so hide it from the scan. The edges are moved inward to the nearest
-    stored decimals instead, which selects the same rows.
+    Comparing with a double would cast the column and so hide it from the scan. The edges are moved inward to the
+    nearest stored decimals instead, which selects the same rows.
     """
     south, west = _first_stored(box.min_lat), _first_stored(box.min_lon)
     north, east = -_first_stored(-box.max_lat), -_first_stored(-box.max_lon)

@@ -112,9 +112,8 @@ def centroid(geometry: str) -> str:
     ring = _total_mass(ring_segments("ring"), "s", triangle, f"({ax} + {bx}) / 3", f"({ay} + {by}) / 3")
     rings = f"""flatten(transform(shape.pieces, piece ->
         transform(piece, (ring, ring_no) -> struct(if(ring_no = 0, 1, -1) AS sign, {ring} AS mass))))"""
-    area = _total_mass(
-        f"filter({rings}, r -> r.mass.w != 0)", "r", "r.sign * abs(r.mass.w)", "r.mass.x / r.mass.w", "r.mass.y / r.mass.w"
-    )
+    solid_rings = f"filter({rings}, r -> r.mass.w != 0)"
+    area = _total_mass(solid_rings, "r", "r.sign * abs(r.mass.w)", "r.mass.x / r.mass.w", "r.mass.y / r.mass.w")
     masses = f"struct(if(shape.kind = 'polygon', {area}, NULL) AS area, {outline} AS outline)"
     chosen = f"""CASE WHEN m.area.w > m.outline.w * {_NO_WIDTH_M}D THEN m.area
         WHEN m.outline.w > 0 THEN m.outline ELSE {corners} END"""

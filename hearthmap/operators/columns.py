@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns, computing each exactly once per row.
 
-    After ``withColumns``, the optimiser copies a column's whole expression into every filter that mentions it. It leaves
-    the output of a generator alone, so the columns are passed through a generator of one row.
+    After ``withColumns``, the optimiser copies a column's whole expression into every filter that mentions it. It
+    leaves the output of a generator alone, so the columns are passed through a generator of one row.
     """
     kept = [f"`{name}`" for name in rows.columns if name not in columns]
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])

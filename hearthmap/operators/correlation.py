@@ -54,8 +54,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
         rows.sparkSession.range(1, numPartitions=1)
         .select(every_pair)
         .join(measured, ["i", "j"], "left")
-        .selectExpr("explode(array_distinct(array(array(i, j), array(j, i)))) AS ij", "pair_rows", "correlation")
-        .select(names[F.expr("ij[0]")].alias("column_a"), names[F.expr("ij[1]")].alias("column_b"), "pair_rows", "correlation")
+        .withColumn("ij", F.expr("explode(array_distinct(array(array(i, j), array(j, i))))"))
+        .withColumns({"column_a": names[F.expr("ij[0]")], "column_b": names[F.expr("ij[1]")]})
+        .select("column_a", "column_b", "pair_rows", "correlation")
         .fillna(0, "pair_rows")
     )
 
@@ -102,8 +103,8 @@ def screen_tag_values(
     points = materialise(with_position(located_cohorts.where("weight > 0"), projection), "cohorts")
     targets = with_centroid(with_tag(pois, key), projection)
     targets = materialise(targets.selectExpr("tag_value AS layer", "poi_id AS target_id", "x", "y"), "pois")
-    overall = moments(points, [], [target]).selectExpr("moments.n", "moments.means[0] AS mean", "moments.scatter[0] AS syy")
-    overall = materialise(overall, "overall")
+    overall = moments(points, [], [target]).select("moments.*")
+    overall = materialise(overall.selectExpr("n", "means[0] AS mean", "scatter[0] AS syy"), "overall")
     nearby = (
         nearest_neighbours(points.select("x", "y", "weight", target), targets, feature.search)
         .select("weight", target, F.explode("neighbours").alias("layer", "found"))
@@ -123,7 +124,8 @@ def screen_tag_values(
         .agg(F.count("*").alias("poi_count"))
         .join(sums, "layer", "left")
         .withColumn("correlation", F.expr(f"if(constant, NULL, {_within_one('try_divide(sxy, sqrt(sxx * syy))')})"))
-        .selectExpr("layer AS tag_value", "poi_count", "correlation", f"(abs(correlation) > {threshold}D) IS TRUE AS selected")
+        .withColumn("selected", F.coalesce(F.abs("correlation") > threshold, F.lit(False)))
+        .selectExpr("layer AS tag_value", "poi_count", "correlation", "selected")
     )
 
 

@@ -81,7 +81,8 @@ def price_outliers(sales: DataFrame, keys: Sequence[str], low: int = 1, high: in
     """The sales priced strictly outside two percentiles of their group, with those bounds and the ``side``."""
     bounds = price_bounds(value_counts(sales, "price", keys), keys, (low, high)).drop("sale_count")
     side = F.expr(f"CASE WHEN price < p{low} THEN 'low' WHEN price > p{high} THEN 'high' END")
-    return attach_summary(sales, materialise(bounds, "price-bounds"), keys).withColumn("side", side).dropna(subset="side")
+    bounded = attach_summary(sales, materialise(bounds, "price-bounds"), keys)
+    return bounded.withColumn("side", side).dropna(subset="side")
 
 
 def scatter_points(located: DataFrame) -> DataFrame:

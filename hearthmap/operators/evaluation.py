@@ -18,7 +18,7 @@ from hearthmap.sources.scratch import materialise
 
 
 def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
-    """Per request with at least ``min_rows`` training sales: ``fit_quality``, and its residuals' skewness and kurtosis."""
+    """Per request with ``min_rows`` training sales or more: ``fit_quality``, and residual skewness and kurtosis."""
     models = local.models.where(F.col("model.n") >= min_rows)
     lines = lookup_join(local.training_cohorts, models.where("model.rss > 0"), "site_id")
     lines = lines.select("site_id", "postcode", *_price_line(local))
@@ -28,7 +28,8 @@ def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
         .agg(*[F.expr(f"avg({' * '.join(['residual'] * power)}) AS m{power}") for power in (2, 3, 4)])
         .selectExpr("site_id", "try_divide(m3, pow(m2, 1.5)) AS skewness", "try_divide(m4, m2 * m2) AS kurtosis")
     )
-    return local.per_request(materialise(fit_quality(models, ["site_id"]).join(shapes, "site_id", "left"), "diagnostics"))
+    per_site = fit_quality(models, ["site_id"]).join(shapes, "site_id", "left")
+    return local.per_request(materialise(per_site, "diagnostics"))
 
 
 class CrossValidation:
@@ -50,9 +51,10 @@ class CrossValidation:
 
     def assignments(self) -> DataFrame:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
-        deals = self.local.per_request(self._deal(self.local.members.select("site_id", "postcode", "postcode_id", "weight")))
+        members = materialise(self.local.members.select("site_id", "postcode", "postcode_id", "weight"), "members")
+        deals = self.local.per_request(self._deal(members))
         deals = materialise(deals.select("request_id", "postcode", "postcode_id", "dealt", "training_rows"), "deals")
-        dealt = lookup_join(spread(self._shuffled_sales.select("sale_id", "postcode", "turn")), deals, "postcode")
+        dealt = lookup_join(spread(self._shuffle(deals).select("sale_id", "postcode", "turn")), deals, "postcode")
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
 
     def fold_errors(self, holdout: bool = True) -> DataFrame:
@@ -62,24 +64,30 @@ class CrossValidation:
         rows, which flatters. ``full_mse`` is the error of that model on its own rows.
         """
         fold = ["site_id", "fold"]
-        full = self.local.models.selectExpr("site_id", "model AS full_model")
-        model = solve(F.col("rest"), len(self._regressors)) if holdout else F.col("full_model")
-        fits = materialise(self._splits.join(full, "site_id").withColumn("model", model), "fold-models")
-        lines = lookup_join(self._fold_cohorts, fits.select(*fold, "model"), fold)
+        fitted = self._training_moments.select(*fold, solve(F.col("moments"), len(self._regressors)).alias("model"))
+        fitted = materialise(fitted, "fold-models")
+        full = fitted.where("fold = 0").selectExpr("site_id", "model AS full_model")
+        fits = fitted.where("fold > 0").join(full, "site_id")
+        if holdout:
+            lines = lookup_join(self._fold_cohorts, fitted, fold)
+        else:
+            fits = fits.withColumn("model", F.col("full_model"))
+            lines = lookup_join(self._fold_cohorts, full.withColumnRenamed("full_model", "model"), "site_id")
         lines = lines.select(*fold, "postcode", "turn", *_price_line(self.local))
         errors = (
             _residuals(self._shuffled_sales, lines, ["postcode", "turn"])
             .groupBy(fold)
-            .agg(F.expr("avg(abs(residual)) AS mae"), F.expr("avg(residual * residual) AS mse"))
+            .agg(*map(F.expr, ["count(*) AS test_rows", "avg(abs(residual)) AS mae", "avg(pow(residual, 2)) AS mse"]))
+            .join(fits, fold)
+            .selectExpr(*fold, "test_rows", "model.n AS train_rows", f"{_mse('full_model')} AS full_mse", "mae", "mse")
         )
-        sizes = fits.selectExpr(*fold, "own.n AS test_rows", "model.n AS train_rows", "full_model.rss / full_model.n AS full_mse")
         site = Window.partitionBy("site_id")
         summaries = {
             f"{prefix}_{error}": statistic(error).over(site)
             for error in ("mae", "mse")
             for prefix, statistic in (("mean", F.avg), ("sd", F.stddev_samp))
         }
-        return self.local.per_request(materialise(sizes.join(errors, fold).withColumns(summaries), "fold-errors"))
+        return self.local.per_request(materialise(errors.withColumns(summaries), "fold-errors"))
 
     def compare(self, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
         """Per request and ``feature_set``: ``term_count``, ``train_mse``, ``cv_mse``, and whether it is the ``best``.
@@ -98,18 +106,16 @@ class CrossValidation:
             )
             for set_no, (name, names) in enumerate(feature_sets.items())
         ]
-        whole = pool_moments(self._fold_moments, ["site_id"], len(self._regressors) + 1)
-        fits = self._splits.unionByName(whole.withColumnRenamed("moments", "rest"), allowMissingColumns=True)
-        narrowed = F.col("rest").withField("means", F.zip_with("rest.means", "uses", lambda mean, use: F.when(use, mean)))
-        on_all_rows = F.isnull("fold")
+        used_means = F.zip_with("moments.means", "uses", lambda mean, used: F.when(used, mean))
         scores = (
-            fits.select("*", F.inline(F.array(*choices)))
-            .withColumn("model", solve(narrowed, len(self._regressors)))
-            .withColumn("error", F.when(~on_all_rows, squared_error(F.col("model"), F.col("own"), len(self._regressors))))
+            self._training_moments.join(self._fold_moments.toDF("site_id", "fold", "own"), ["site_id", "fold"], "left")
+            .select("*", F.inline(F.array(*choices)))
+            .withColumn("model", solve(F.col("moments").withField("means", used_means), len(self._regressors)))
+            .withColumn("error", squared_error(F.col("model"), F.col("own"), len(self._regressors)))
             .groupBy("site_id", "set_no", "feature_set")
             .agg(
                 F.expr("max(size(array_compact(model.coefficients))) AS term_count"),
-                F.max(F.when(on_all_rows, F.expr("model.rss / model.n"))).alias("train_mse"),
+                F.expr(f"max({_mse('model')}) FILTER (WHERE fold = 0) AS train_mse"),
                 F.expr("sum(error) / sum(own.n) AS cv_mse"),
             )
         )
@@ -120,8 +126,11 @@ class CrossValidation:
 
     @cached_property
     def _shuffled_sales(self) -> DataFrame:
-        """The training sales that any site needs, each with its ``turn`` within its postcode."""
-        needed = materialise(self.local.members.select("postcode").distinct(), "needed-postcodes")
+        return self._shuffle(self.local.training_cohorts)
+
+    def _shuffle(self, members: DataFrame) -> DataFrame:
+        """The training sales of the members' postcodes, each with its ``turn`` within its postcode."""
+        needed = members.select("postcode").distinct()
         sales = lookup_join(self.local.market.training_sales, needed, "postcode", "left_semi")
         order = [shuffle_key("fold", "sale_id"), "sale_id"]
         numbered = number_rows(sales.select("sale_id", "postcode", *SALE_VARIABLES), order, "turn", ["postcode"])
@@ -130,10 +139,9 @@ class CrossValidation:
     def _deal(self, members: DataFrame) -> DataFrame:
         """The members of sites with enough sales, each with the number ``dealt`` at its site before its own."""
         order = [shuffle_key("fold", "postcode_id"), "postcode_id"]
-        in_order = materialise(running_total(members, order, "weight", "dealt", ["site_id"]), "deals")
-        sizes = in_order.groupBy("site_id").agg(F.sum("weight").alias("training_rows"))
-        large = lookup_join(in_order, sizes.where(F.col("training_rows") >= self.min_rows), "site_id")
-        return large.withColumn("dealt", F.expr("dealt - weight"))
+        sizes = members.groupBy("site_id").agg(F.sum("weight").alias("training_rows"))
+        large = lookup_join(members, sizes.where(F.col("training_rows") >= self.min_rows), "site_id")
+        return running_total(large, order, "weight", "dealt", ["site_id"]).withColumn("dealt", F.expr("dealt - weight"))
 
     def _fold(self) -> Column:
         return F.expr(f"int((dealt + turn) % {self.folds} + 1) AS fold")
@@ -141,7 +149,8 @@ class CrossValidation:
     @cached_property
     def _fold_cohorts(self) -> DataFrame:
         columns = ["site_id", "postcode", *self.local.market.feature_names]
-        deals = self._deal(self.local.training_cohorts.select(*columns, "postcode_id", "weight")).select(*columns, "dealt")
+        members = self.local.training_cohorts.select(*columns, "postcode_id", "weight")
+        deals = self._deal(members).select(*columns, "dealt")
         turns = materialise(cohorts(self._shuffled_sales, ["postcode", "turn"], SALE_VARIABLES), "turns")
         return materialise(lookup_join(deals, turns, "postcode").select("*", self._fold()), "fold-cohorts")
 
@@ -150,12 +159,11 @@ class CrossValidation:
         return materialise(moments(self._fold_cohorts, ["site_id", "fold"], [*self._regressors, "log_price"]), "folds")
 
     @cached_property
-    def _splits(self) -> DataFrame:
-        """Per site and fold, the moments of its ``own`` rows and of the ``rest``."""
-        other_folds = F.expr(f"explode(array_remove(sequence(1, {self.folds}), fold)) AS fold")
+    def _training_moments(self) -> DataFrame:
+        """Per site and fold, the moments of all the other folds. Fold 0 has no rows, so its entry covers them all."""
+        other_folds = F.expr(f"explode(array_remove(sequence(0, {self.folds}), fold)) AS fold")
         lent = self._fold_moments.select("site_id", other_folds, "moments")
-        rest = pool_moments(lent, ["site_id", "fold"], len(self._regressors) + 1).withColumnRenamed("moments", "rest")
-        return self._fold_moments.withColumnRenamed("moments", "own").join(rest, ["site_id", "fold"])
+        return pool_moments(lent, ["site_id", "fold"], len(self._regressors) + 1)
 
 
 def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
@@ -175,6 +183,10 @@ def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
     )
 
 
+def _mse(model: str) -> str:
+    return f"{model}.rss / {model}.n"
+
+
 def _price_line(local: LocalModels) -> list[Column]:
     """Within one postcode a model is a straight line in ``log_map``; this gives its ``intercept`` and ``slope``."""
     names = local.market.feature_names

@@ -115,7 +115,8 @@ class PoiFeatures:
         met = geometries_meeting_boxes(spread(self._pois), boxes.select(key, "box"))
         targets = materialise(self._targets(met, key), "pois-in-boxes")
         present = materialise(targets.groupBy(key).agg(F.collect_set("layer").alias("_present")), "present")
-        found = nearest_neighbours(self._queries(attach_summary(points, present, [key])), targets, self._searches, [key])
+        queries = self._queries(attach_summary(points, present, [key]))
+        found = nearest_neighbours(queries, targets, self._searches, [key])
         measures = [
             F.when(F.array_contains("_present", feature.tagset), self._measure(feature)).alias(feature.name)
             for feature in self.features

@@ -84,7 +84,7 @@ def distances_from(
         "patches",
     )
     members = patches.selectExpr("patch", "explode(array(src, dst)) AS node").distinct()
-    # One row per patch and node: ``distance`` is the best known anywhere, and ``is_news`` if the patch does not know it.
+    # One row per patch and node. ``distance`` is the best known anywhere, and ``is_news`` until the patch has used it.
     origins = sources.selectExpr("node", "0D AS distance").distinct()
     state = members.join(origins, "node", "left").withColumn("is_news", F.isnotnull("distance"))
     while True:
@@ -98,8 +98,8 @@ def distances_from(
             .cogroup(news.groupBy("patch"))
             .applyInPandas(lambda roads, starts: _explore(roads, starts, limit), "patch long, node long, found double")
         )
-        known = state.join(reached, ["patch", "node"], "left").selectExpr("patch", "node", "least(distance, found) AS own")
-        known = materialise(known, "distances")
+        known = state.join(reached, ["patch", "node"], "left")
+        known = materialise(known.selectExpr("patch", "node", "least(distance, found) AS own"), "distances")
         best = known.groupBy("node").agg(F.min("own").alias("distance"))
         state = known.join(best, "node").selectExpr("patch", "node", "distance", "NOT (own <=> distance) AS is_news")
 

@@ -92,9 +92,9 @@ def _grids(points: DataFrame, bins: Mapping[str, int | None], keys: Sequence[str
     by_axis = [*keys, "axis"]
     if None in bins.values():
         ranges = order_statistics(value_counts(along, "ticks", by_axis, "sale_count"), "ticks", (25, 75), by_axis)
-        chosen = automatic_bins(F.col("n"), F.expr("greatest - least"), interpolated("p75") - interpolated("p25"))
     else:
-        ranges, chosen = along.groupBy(by_axis).agg(F.min("ticks").alias("least"), F.max("ticks").alias("greatest")), None
+        ranges = along.groupBy(by_axis).agg(F.min("ticks").alias("least"), F.max("ticks").alias("greatest"))
+    chosen = automatic_bins(F.col("n"), F.expr("greatest - least"), interpolated("p75") - interpolated("p25"))
 
     def axis(name: str, count: int | None) -> Column:
         def own(value: Column) -> Column:

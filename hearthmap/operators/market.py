@@ -89,7 +89,7 @@ class Market:
         )
 
     def premium_by_distance(self, band_m: int) -> DataFrame:
-        """Per ``tagset`` and band of its ``Closest`` feature, the sales' mean price and mean log premium over baseline."""
+        """Per ``tagset`` and band of its ``Closest`` feature, the mean price and mean log premium over the baseline."""
         if not all(isinstance(feature, Closest) for feature in self.features):
             raise ValueError("only distances can be cut into bands")
         totals = self.training_sales.groupBy("postcode").agg(

@@ -37,8 +37,8 @@ def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Grow
     """
     sizes = [(f"{growth.width_km * scale}D", f"{growth.height_km * scale}D") for scale in growth.scales]
     steps = ", ".join(f"struct({w} AS width_km, {h} AS height_km, {km_box(w, h)} AS box)" for w, h in sizes)
-    sites = centres.select("latitude", "longitude").distinct()
-    sites = materialise(sites.selectExpr("*", "monotonically_increasing_id() AS site_id", f"array({steps}) AS steps"), "sites")
+    sites = centres.select("latitude", "longitude").distinct().withColumn("site_id", F.monotonically_increasing_id())
+    sites = materialise(sites.selectExpr("*", f"array({steps}) AS steps"), "sites")
 
     last = len(growth.scales) - 1
     counted = spread(sale_counts.selectExpr("double(latitude)", "double(longitude)", "sale_count"))
@@ -48,7 +48,8 @@ def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Grow
     chosen = (
         sites.join(nearby.groupBy("site_id").agg(F.array(*held).alias("held")), "site_id", "left")
         .withColumn("step_no", F.expr(f"CASE {first_enough} ELSE {last} END"))
-        .selectExpr("site_id", "latitude", "longitude", "steps[step_no] AS step", "coalesce(held[step_no], 0) AS sale_count")
-        .select("*", "step.*", (F.col("sale_count") >= growth.quota).alias("quota_met"))
+        .withColumns({"step": F.expr("steps[step_no]"), "sale_count": F.expr("coalesce(held[step_no], 0)")})
+        .withColumn("quota_met", F.col("sale_count") >= growth.quota)
+        .select("site_id", "latitude", "longitude", "step.*", "sale_count", "quota_met")
     )
-    return materialise(chosen.drop("step"), "neighbourhoods")
+    return materialise(chosen, "neighbourhoods")

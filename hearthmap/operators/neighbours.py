@@ -13,6 +13,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthmap.functions.hashing import row_hash
 from hearthmap.operators.cell_search import NEIGHBOURS_TYPE, search_cells
@@ -107,11 +108,12 @@ def nearest_neighbours(
         side /= _CUT
 
     task = [*keys, "_side", *_QUERY_CELL, "_share"]
+    answers = StructType([pending.schema["_query"]]).add("neighbours", NEIGHBOURS_TYPE)
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), work)
         .repartition(*task)
         .sortWithinPartitions(*task, F.asc_nulls_last("layer"), "target_id")
-        .mapInArrow(partial(search_cells, task=task), pending.select("_query").schema.add("neighbours", NEIGHBOURS_TYPE))
+        .mapInArrow(partial(search_cells, task=task), answers)
         .select("_query.*", "neighbours")
     )
 
@@ -121,7 +123,8 @@ def neighbour_rows(found: DataFrame) -> DataFrame:
     columns = found.drop("neighbours").columns
     by_layer = found.select(*columns, F.explode("neighbours").alias("layer", "_found"))
     ranked = by_layer.select("*", F.posexplode("_found.distances").alias("_index", "distance_m"))
-    return ranked.selectExpr(*columns, "layer", "_index + 1 AS rank_no", "_found.ids[_index] AS target_id", "distance_m")
+    neighbour = ["_index + 1 AS rank_no", "_found.ids[_index] AS target_id", "distance_m"]
+    return ranked.selectExpr(*columns, "layer", *neighbour)
 
 
 def nearly_nearest(queries: DataFrame, targets: DataFrame, tolerance: float = 0.1, slack_m: float = 50) -> DataFrame:

@@ -25,7 +25,8 @@ def named_outlines(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
 def unmatched_names(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The ``area_id`` and ``place_name`` of the areas that name a place for which ``named_outlines`` finds nothing."""
     wanted = areas.select("area_id", "place_name", caseless("place_name").alias("_name")).dropna(subset="place_name")
-    return lookup_join(wanted, boundaries.select(caseless("place_name").alias("_name")).distinct(), "_name", "left_anti").drop("_name")
+    known = boundaries.select(caseless("place_name").alias("_name")).distinct()
+    return lookup_join(wanted, known, "_name", "left_anti").drop("_name")
 
 
 def geocode(areas: DataFrame, boundaries: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -63,7 +64,10 @@ def geocode(areas: DataFrame, boundaries: DataFrame, max_edits: int = 2) -> Data
 
 
 def _at_centre(rows: DataFrame) -> DataFrame:
-    centre = {"latitude": F.expr("(box.min_lat + box.max_lat) / 2"), "longitude": F.expr("(box.min_lon + box.max_lon) / 2")}
+    centre = {
+        "latitude": F.expr("(box.min_lat + box.max_lat) / 2"),
+        "longitude": F.expr("(box.min_lon + box.max_lon) / 2"),
+    }
     return with_position(rows.withColumns(centre)).drop("box", *centre)
 
 

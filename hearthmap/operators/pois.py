@@ -31,7 +31,8 @@ def read_tag_sets(rules: DataFrame) -> TagSets:
 
 def with_tagsets(pois: DataFrame, tag_sets: TagSets) -> DataFrame:
     """The POIs that belong to any of the sets, with the array ``tagsets`` in place of their tags."""
-    return with_computed(pois, {"tagsets": memberships(F.col("tags"), tag_sets)}).where("size(tagsets) > 0").drop("tags")
+    tagged = with_computed(pois, {"tagsets": memberships(F.col("tags"), tag_sets)})
+    return tagged.where("size(tagsets) > 0").drop("tags")
 
 
 def pois_in_boxes(pois: DataFrame, tag_sets: TagSets, boxes: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def summarise_table(rows: DataFrame, numeric: Subjects = (), groupings: Subjects
     Section ``total`` has the row count, ``numeric`` the ``numeric_summary`` and ``group`` the rows per value of each
     grouping. Each section takes one scan of just its columns, however many subjects it has.
     """
-    profile = rows.selectExpr("'total' AS section", "'rows' AS subject", "'count' AS label", "double(count(*)) AS amount")
+    total = rows.agg(F.count("*").cast("double").alias("amount"))
+    profile = total.selectExpr("'total' AS section", "'rows' AS subject", "'count' AS label", "amount")
     if numeric:
         statistics = numeric_summary(rows, numeric).unpivot("subject", list(_STATISTICS), "label", "amount")
         profile = profile.unionByName(statistics.withColumn("section", F.lit("numeric")))
@@ -51,7 +52,7 @@ def summarise_table(rows: DataFrame, numeric: Subjects = (), groupings: Subjects
             for name, value in _named(groupings).items()
         ]
         counts = group_count(rows.select(F.inline(F.array(*labels))), "subject", "label")
-        profile = profile.unionByName(counts.selectExpr("'group' AS section", "subject", "label", "row_count AS amount"))
+        profile = profile.union(counts.selectExpr("'group'", "subject", "label", "row_count"))
     return profile
 
 

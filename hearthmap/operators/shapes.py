@@ -116,7 +116,7 @@ def _outlined(shapes: DataFrame, projection: Albers) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, own: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``distance_m`` of candidate pairs. Enough neighbours lie within ``bound``, so further segments are skipped."""
+    """The ``distance_m`` of candidate pairs. Enough neighbours lie within ``bound`` to skip all segments beyond it."""
     pairs = lookup_join(spread(candidates), own.selectExpr("shape", "struct(geometry, segments, box) AS own"), "shape")
     pairs = lookup_join(pairs, others.selectExpr("target_id", "struct(geometry, segments, box) AS other"), "target_id")
     nested = f"{_encloses_a_piece('own', 'other')} OR {_encloses_a_piece('other', 'own')} AS nested"
@@ -142,9 +142,10 @@ def _with_squared_gap(pairs: DataFrame) -> DataFrame:
     for own, other in ("st", "ts"):
         differences += [f"{own}.b{axis} - {own}.a{axis} AS {own}_d{axis}" for axis in "xy"]
         differences += [f"{other}.{end}{axis} - {own}.a{axis} AS {own}_{end}{axis}" for end in "ab" for axis in "xy"]
-        sides = [f"({own}_dx * {own}_{end}y - {own}_dy * {own}_{end}x)" for end in "ab"]
-        straddles.append(f"{sides[0]} * {sides[1]} < 0")
-        gaps += [geo.squared_distance_to_segment(f"{own}_{end}x", f"{own}_{end}y", f"{own}_dx", f"{own}_dy") for end in "ab"]
+        dx, dy = f"{own}_dx", f"{own}_dy"
+        ends = [(f"{own}_{end}x", f"{own}_{end}y") for end in "ab"]
+        straddles.append(" * ".join(f"({dx} * {y} - {dy} * {x})" for x, y in ends) + " < 0")
+        gaps += [geo.squared_distance_to_segment(x, y, dx, dy) for x, y in ends]
     gap = f"if({' AND '.join(straddles)}, 0, least({', '.join(gaps)})) AS squared_gap"
     return pairs.selectExpr("*", *differences).selectExpr(*pairs.columns, gap)
 

@@ -64,14 +64,15 @@ def road_distances(
     starts = with_position(points, projection).select(F.struct(*points.columns).alias("point"), "x", "y")
     goals = with_centroid(pois, projection).select("x", "y")
     places = materialise(starts.unionByName(goals, allowMissingColumns=True), "places")
-    attached = nearest_neighbours(places, nodes, Search(1, attach_within))
-    attached = materialise(attached.selectExpr("point", "try_element_at(neighbours, 'node').ids[0] AS node"), "attached")
+    found = nearest_neighbours(places, nodes, Search(1, attach_within))
+    attached = materialise(found.selectExpr("point", "try_element_at(neighbours, 'node').ids[0] AS node"), "attached")
 
     sources = attached.where("point IS NULL AND node IS NOT NULL")
     distances = distances_from(_as_graph(edges, "length_m AS length"), sources, max_distance)
     clipped = F.greatest(F.least("distance", F.lit(float(max_distance))), F.lit(MIN_DISTANCE_M))
     measured = lookup_join(attached.where("point IS NOT NULL"), distances, "node", "left")
-    return measured.select("point.*", F.col("node").alias("node_id"), F.when(F.isnotnull("node"), clipped).alias("road_m"))
+    road_m = F.when(F.isnotnull("node"), clipped)
+    return measured.select("point.*", F.col("node").alias("node_id"), road_m.alias("road_m"))
 
 
 def _as_graph(edges: DataFrame, *columns: str) -> DataFrame:

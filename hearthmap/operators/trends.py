@@ -64,7 +64,7 @@ def mean_price_by_type(totals: DataFrame, keys: Sequence[str], types: Sequence[s
 
 
 def monthly_baseline(sales: DataFrame) -> DataFrame:
-    """``sale_count``, ``total_price`` and ``mean_price`` per ``month_start`` and ``property_type``. Works on streams."""
+    """``sale_count``, ``total_price`` and ``mean_price`` per ``month_start`` and ``property_type``; streams too."""
     totals = price_totals(sales, period_start("date_of_transfer", "M").alias("month_start"), "property_type")
     return totals.withColumn("mean_price", F.expr("total_price / sale_count"))
 

@@ -129,7 +129,8 @@ class LocalModels:
     @cached_property
     def models(self) -> DataFrame:
         """The ``model`` of each site that has any training sales."""
-        fitted = fit(self.training_cohorts, ["site_id"], self.market.regressors, "log_price", confidence=self.valuer.confidence)
+        regressors, confidence = self.market.regressors, self.valuer.confidence
+        fitted = fit(self.training_cohorts, ["site_id"], regressors, "log_price", confidence=confidence)
         return materialise(fitted, "models")
 
     def per_request(self, site_rows: DataFrame, *request_columns: str) -> DataFrame:
@@ -167,7 +168,8 @@ class LocalModels:
         return rows.select(*_ROW_KEY, "log_price", *market.regressors, F.lit(1.0).alias("const"))
 
     def _with_site(self, sites: DataFrame) -> DataFrame:
-        return lookup_join(self._checked, sites.withColumn("status", F.lit("ok")), ["latitude", "longitude", "status"], "left")
+        for_valid_requests = sites.withColumn("status", F.lit("ok"))
+        return lookup_join(self._checked, for_valid_requests, ["latitude", "longitude", "status"], "left")
 
     def _stacked(self, members: DataFrame, per_postcode: list[str], per_sale: list[str], own: DataFrame) -> DataFrame:
         postcodes = self.per_request(members.select("site_id", "postcode", "postcode_id", *per_postcode))

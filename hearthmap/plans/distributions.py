@@ -33,7 +33,8 @@ def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced below the 1st or above the 99th percentile of their year and property type."""
     sales = Dataset(spark, data_dir).sales.select("db_id", sale_year(), "property_type", "price")
-    return distributions.price_outliers(sales, ["sale_year", "property_type"]).select(*sales.columns, "p1", "p99", "side")
+    outliers = distributions.price_outliers(sales, ["sale_year", "property_type"])
+    return outliers.select(*sales.columns, "p1", "p99", "side")
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

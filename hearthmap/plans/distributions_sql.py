@@ -4,7 +4,8 @@ from hearthmap.plans.shared_sql import AREA_SALES, LOCATED, ON_MAINLAND, exact_p
 
 
 def _automatic_bins(value: str) -> str:
-    span, quartile_range = f"(max({value}) - min({value}))", f"(quantile_cont({value}, 0.75) - quantile_cont({value}, 0.25))"
+    span = f"(max({value}) - min({value}))"
+    quartile_range = f"(quantile_cont({value}, 0.75) - quantile_cont({value}, 0.25))"
     rules = f"log2(count(*)) + 1, {span} * cbrt(count(*)) / nullif(2 * {quartile_range}, 0)"
     return f"if({span} > 0, ceil(greatest({rules})), 1)::BIGINT"
 
@@ -67,7 +68,8 @@ def _binned(sales: str, bins: int | None) -> str:
     )
     return f"""(
     WITH points AS (
-        SELECT *, (longitude::DECIMAL(30, 8) * 100000000)::BIGINT AS x, (latitude::DECIMAL(30, 8) * 100000000)::BIGINT AS y
+        SELECT *, (longitude::DECIMAL(30, 8) * 100000000)::BIGINT AS x,
+            (latitude::DECIMAL(30, 8) * 100000000)::BIGINT AS y
         FROM {sales})
     SELECT *, {cells} FROM points JOIN (SELECT area_id, {axes} FROM points GROUP BY area_id) USING (area_id))"""
 

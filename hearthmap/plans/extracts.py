@@ -35,7 +35,9 @@ def filter_outside_bbox(spark: SparkSession, data_dir: str, box: Box = MAINLAND)
     return outside.select(*_IDS, "postcode", "town_city", "price", "date_of_transfer", "latitude", "longitude")
 
 
-def filter_date_range(spark: SparkSession, data_dir: str, dates: tuple[Day, Day] = ("2007-07-01", "2012-06-30")) -> DataFrame:
+def filter_date_range(
+    spark: SparkSession, data_dir: str, dates: tuple[Day, Day] = ("2007-07-01", "2012-06-30")
+) -> DataFrame:
     """The located sales from one day to another, both included."""
     return _transactions(spark, data_dir, dates=dates).select(*_BRIEF)
 

@@ -36,13 +36,16 @@ def poi_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureS
     """Distance and count features for the sales of every study area, from the POIs that meet that area's box."""
     data = Dataset(spark, data_dir)
     measurer = PoiFeatures(data.pois, tag_sets_for(data, features), features)
-    postcodes = measurer.within_boxes(area_postcodes(data.study_areas, data.gazetteer), area_boxes(data.study_areas), "area_id")
+    postcodes = area_postcodes(data.study_areas, data.gazetteer)
+    postcodes = measurer.within_boxes(postcodes, area_boxes(data.study_areas), "area_id")
     postcodes = materialise(postcodes.drop("latitude", "longitude"), "area-features")
     sales = spread(data.sales.select("db_id", "postcode"))
     return in_areas(sales, postcodes).select("area_id", "sale_id", "postcode_id", *measurer.names)
 
 
-def correlated_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES) -> DataFrame:
+def correlated_features(
+    spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES
+) -> DataFrame:
     """For every study area, the features of ``poi_features`` that correlate with log price."""
     data = Dataset(spark, data_dir)
     measurer, boxes = PoiFeatures(data.pois, tag_sets_for(data, features), features), area_boxes(data.study_areas)
@@ -53,7 +56,8 @@ def correlated_features(spark: SparkSession, data_dir: str, features: Sequence[F
 
 def sale_feature_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the label and the nationwide model features of every located sale, for other jobs to reuse."""
-    return Database(spark, target).table("sale_features").replace(standard_market(Dataset(spark, data_dir)).feature_table())
+    features = standard_market(Dataset(spark, data_dir)).feature_table()
+    return Database(spark, target).table("sale_features").replace(features)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

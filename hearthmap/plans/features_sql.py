@@ -2,7 +2,16 @@
 
 from hearthmap.plans.maps_sql import SELECT_POIS
 from hearthmap.plans.proximity_sql import NEAREST_POI_DISTANCE
-from hearthmap.plans.shared_sql import BASELINE, CENTROIDS, DISTANCE, IN_BOX, LOCATED, TAGSET_DISTANCES, USABLE, projected
+from hearthmap.plans.shared_sql import (
+    BASELINE,
+    CENTROIDS,
+    DISTANCE,
+    IN_BOX,
+    LOCATED,
+    TAGSET_DISTANCES,
+    USABLE,
+    projected,
+)
 
 
 def closest(tagset: str, limit: str = "5000") -> str:
@@ -32,7 +41,8 @@ WITH measured AS (
     FROM (
         SELECT area_id, postcode_id, tagset, {DISTANCE} AS d
         FROM study_areas JOIN {projected(USABLE)} p ON {IN_BOX}
-        LEFT JOIN (SELECT area_id, tagset, x_m, y_m FROM ({SELECT_POIS}) JOIN {CENTROIDS} USING (poi_id)) c USING (area_id))
+        LEFT JOIN (SELECT area_id, tagset, x_m, y_m FROM ({SELECT_POIS}) JOIN {CENTROIDS} USING (poi_id)) c
+        USING (area_id))
     GROUP BY area_id, postcode_id)
 SELECT area_id, sale_id, measured.* EXCLUDE (area_id) FROM measured JOIN {LOCATED} USING (postcode_id)"""
 
@@ -50,7 +60,8 @@ POSTCODE_FEATURES = f"""
 SELECT postcode_id, coalesce(school, 5000) AS closest_school, coalesce(station, 5000) AS closest_station,
     coalesce(food, 0) AS count_500_food
 FROM {USABLE} LEFT JOIN (
-    SELECT postcode_id, {closest("school")} AS school, {closest("station")} AS station, {count_within("food", 500)} AS food
+    SELECT postcode_id, {closest("school")} AS school, {closest("station")} AS station,
+        {count_within("food", 500)} AS food
     FROM {TAGSET_DISTANCES} GROUP BY postcode_id) USING (postcode_id)"""
 
 SALE_FEATURE_TABLE = f"""
@@ -79,9 +90,11 @@ SELECT tagset, (floor(closest_m / 250) * 250)::INTEGER AS band_m, count(*) AS sa
 FROM {OBSERVATIONS} JOIN ({NEAREST_POI_DISTANCE}) USING (postcode_id) WHERE price > 0 GROUP BY ALL"""
 
 SCREEN_AMENITY_KINDS = f"""
-WITH c AS (SELECT tags['amenity'] AS amenity, x_m, y_m FROM pois JOIN {CENTROIDS} USING (poi_id) WHERE amenity IS NOT NULL),
+WITH c AS (
+    SELECT tags['amenity'] AS amenity, x_m, y_m FROM pois JOIN {CENTROIDS} USING (poi_id) WHERE amenity IS NOT NULL),
 distances AS (
-    SELECT postcode_id, amenity, greatest(50, least(5000, min({DISTANCE}))) AS d FROM {projected(USABLE)} p, c GROUP BY ALL),
+    SELECT postcode_id, amenity, greatest(50, least(5000, min({DISTANCE}))) AS d
+    FROM {projected(USABLE)} p, c GROUP BY ALL),
 measured AS (
     SELECT amenity, {_correlation("d", "log_price")} AS correlation
     FROM distances JOIN {OBSERVATIONS} USING (postcode_id) WHERE price > 0 GROUP BY amenity)

@@ -72,7 +72,9 @@ def map_layers(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Store each study area's sales, streets, schools, food, parks and outline in one table, and list its items."""
     data = Dataset(spark, data_dir)
     tag_sets = pick(read_tag_sets(data.tag_rules), "school", "food", "park")
-    layers = area_layers(data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries)
+    layers = area_layers(
+        data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries
+    )
     stored = Database(spark, target).table("map_layers").replace(layers)
     start = first_vertex("geometry")
     return stored.selectExpr("area_id", "layer", "item_id", *_SHAPE, f"{start}.x AS lon", f"{start}.y AS lat", "price")

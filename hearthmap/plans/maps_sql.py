@@ -34,7 +34,9 @@ SELECT_STREET_EDGES = f"SELECT area_id, edge_id, from_node, to_node, highway, st
 
 MAIN_STREET_NETWORK = f"""
 WITH RECURSIVE edges AS {_AREA_EDGES},
-arcs AS (SELECT area_id, from_node AS node, to_node AS onward FROM edges UNION SELECT area_id, to_node, from_node FROM edges),
+arcs AS (
+    SELECT area_id, from_node AS node, to_node AS onward FROM edges
+    UNION SELECT area_id, to_node, from_node FROM edges),
 reached AS (
     SELECT area_id, node, node AS origin FROM arcs GROUP BY area_id, node HAVING node <= min(onward)
     UNION SELECT area_id, onward, origin FROM reached JOIN arcs USING (area_id, node) WHERE onward > origin),

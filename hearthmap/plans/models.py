@@ -24,7 +24,9 @@ def national_price_model(spark: SparkSession, data_dir: str, target: str | None
     )
 
 
-def district_price_models(spark: SparkSession, data_dir: str, target: str | None = None, min_rows: int = 1000) -> DataFrame:
+def district_price_models(
+    spark: SparkSession, data_dir: str, target: str | None = None, min_rows: int = 1000
+) -> DataFrame:
     """Fit and save a model for every district with enough sales, to compare how the effects of location vary."""
     market = standard_market(Dataset(spark, data_dir))
     models = market.fit_by(["district"], drop_constant=True).select(
@@ -39,7 +41,9 @@ def district_price_models(spark: SparkSession, data_dir: str, target: str | None
     return saved.selectExpr("district", "training_rows", *coefficients, _RMSE)
 
 
-def postcode_price_surface(spark: SparkSession, data_dir: str, target: str | None = None, day: Day = "2022-12-01") -> DataFrame:
+def postcode_price_surface(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: Day = "2022-12-01"
+) -> DataFrame:
     """Estimate and store a price for every live postcode and property type, from the saved national model."""
     data, database = Dataset(spark, data_dir), Database(spark, target)
     market = standard_market(data)
@@ -50,8 +54,10 @@ def postcode_price_surface(spark: SparkSession, data_dir: str, target: str | Non
         .withColumn("day", F.lit(day).cast("date"))
     )
     surface = market.estimate(properties, _saved_national_model(market, database), "day")
-    return database.table("price_surface").replace(surface.select("postcode_id", "property_type", "postcode", "estimate"))
+    surface = surface.select("postcode_id", "property_type", "postcode", "estimate")
+    return database.table("price_surface").replace(surface)
 
 
 def _saved_national_model(market: Market, database: Database) -> DataFrame:
-    return database.table("national_model").replace(market.fit_by().withColumn("terms", F.lit([*market.regressors, "const"])))
+    model = market.fit_by().withColumn("terms", F.lit([*market.regressors, "const"]))
+    return database.table("national_model").replace(model)

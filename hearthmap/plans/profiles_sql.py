@@ -5,7 +5,8 @@ from hearthmap.sources.schemas import GAZETTEER, SALES
 
 
 def _profile(rows: str, numeric: list[str], groupings: list[str]) -> str:
-    parts = [f"""SELECT 'total' AS section, 'rows' AS subject, 'count' AS "label", count(*)::DOUBLE AS amount FROM {rows}"""]
+    heading = """'total' AS section, 'rows' AS subject, 'count' AS "label", count(*)::DOUBLE AS amount"""
+    parts = [f"SELECT {heading} FROM {rows}"]
     parts += [
         f"SELECT 'numeric', '{name}', '{statistic.removesuffix('_pop')}', {statistic}({name}::DOUBLE) FROM {rows}"
         for name in numeric
@@ -48,7 +49,8 @@ PROFILE_POSTCODE_TABLE = "\nUNION ALL ".join(
 MISSING_VALUE_PROFILE = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS total_rows,
     count(*) - count({name}) AS null_rows, count(*) FILTER (trim({name}::VARCHAR, ' ') = '') AS blank_rows,
-    count(*) FILTER (typeof({name}) <> 'VARCHAR' AND try_cast({name}::VARCHAR AS DOUBLE) = 0) AS zero_rows FROM {table}"""
+    count(*) FILTER (typeof({name}) <> 'VARCHAR' AND try_cast({name}::VARCHAR AS DOUBLE) = 0) AS zero_rows
+    FROM {table}"""
     for table, names in (("pp_data", SALES.names), ("postcode_data", GAZETTEER.names))
     for name in names
 )
@@ -59,7 +61,8 @@ WITH matched AS (
         upper(replace(postcode, ' ', '')) IN (SELECT upper(replace(postcode, ' ', '')) FROM {USABLE}) AS loosely
     FROM pp_data s),
 judged AS (
-    SELECT *, CASE WHEN usable > 1 THEN 'fanned_out' WHEN usable = 1 THEN 'located' WHEN postcode = '' THEN 'no_postcode'
+    SELECT *, CASE WHEN usable > 1 THEN 'fanned_out' WHEN usable = 1 THEN 'located'
+        WHEN postcode = '' THEN 'no_postcode'
         WHEN postcode NOT IN (SELECT postcode FROM postcode_data) THEN 'unknown_postcode'
         WHEN postcode IN (SELECT postcode FROM postcode_data WHERE country IN ('England', 'Wales')) THEN 'no_longitude'
         ELSE 'other_country' END AS outcome

@@ -24,7 +24,8 @@ def knn_geometries(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The parks or waters nearest to every school, measured between the shapes themselves."""
     data = Dataset(spark, data_dir)
     tag_sets = read_tag_sets(data.tag_rules)
-    schools, open_spaces = (with_tagsets(data.pois, pick(tag_sets, *names)) for names in (["school"], ["park", "water"]))
+    schools = with_tagsets(data.pois, pick(tag_sets, "school"))
+    open_spaces = with_tagsets(data.pois, pick(tag_sets, "park", "water"))
     return nearest_geometries(schools, open_spaces, "poi_id", k)
 
 

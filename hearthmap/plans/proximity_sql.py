@@ -28,10 +28,8 @@ def _gap(point: str, segment: str) -> str:
 
 
 def _straddles(one: str, other: str) -> str:
-    sides = [
-        f"sign(({other}.x2 - {other}.x1) * ({one}.y{end} - {other}.y1) - ({other}.y2 - {other}.y1) * ({one}.x{end} - {other}.x1))"
-        for end in (1, 2)
-    ]
+    dx, dy = f"({other}.x2 - {other}.x1)", f"({other}.y2 - {other}.y1)"
+    sides = [f"sign({dx} * ({one}.y{end} - {other}.y1) - {dy} * ({one}.x{end} - {other}.x1))" for end in (1, 2)]
     return f"{sides[0]} * {sides[1]} < 0"
 
 

@@ -58,7 +58,8 @@ def projected(rows: str, longitude: str = "longitude", latitude: str = "latitude
 def vertices_of(table: str, key: str) -> str:
     """One row per vertex of a table's geometries."""
     return f"""(
-    SELECT {key}, kind, piece_no, ring_no, generate_subscripts(ring, 1) - 1 AS vertex_no, unnest(ring, recursive := true)
+    SELECT {key}, kind, piece_no, ring_no, generate_subscripts(ring, 1) - 1 AS vertex_no,
+        unnest(ring, recursive := true)
     FROM (
         SELECT *, generate_subscripts(piece, 1) - 1 AS ring_no, unnest(piece) AS ring
         FROM (
@@ -90,7 +91,8 @@ CENTROIDS = f"""(
             u1 * v2 - u2 * v1 AS twice, sqrt(pow(u2 - u1, 2) + pow(v2 - v1, 2)) AS span
         FROM {POI_SEGMENTS} WINDOW poi AS (PARTITION BY poi_id ORDER BY piece_no, ring_no, vertex_no)),
     signed AS (
-        SELECT *, twice * sign(sum(twice) OVER (PARTITION BY poi_id, piece_no, ring_no)) * if(ring_no = 0, 1, -1) AS area
+        SELECT *, sign(sum(twice) OVER (PARTITION BY poi_id, piece_no, ring_no)) AS winding,
+            twice * winding * if(ring_no = 0, 1, -1) AS area
         FROM shifted),
     weighted AS (
         SELECT *, kind = 'polygon' AND sum(area) OVER poi > 1e-6 AS has_area,
@@ -112,11 +114,13 @@ def pois_meeting(boxes: str, key: str) -> str:
 
     def slab(a: str, b: str, low: str, high: str) -> tuple[str, str]:
         times = f"({low} - {a}) / ({b} - {a}), ({high} - {a}) / ({b} - {a})"
-        return f"if({a} = {b}, if({a} BETWEEN {low} AND {high}, 0, 2), least({times}))", f"if({a} = {b}, 1, greatest({times}))"
+        enters = f"if({a} = {b}, if({a} BETWEEN {low} AND {high}, 0, 2), least({times}))"
+        return enters, f"if({a} = {b}, 1, greatest({times}))"
 
     (x_in, x_out), (y_in, y_out) = slab("x1", "x2", "min_lon", "max_lon"), slab("y1", "y2", "min_lat", "max_lat")
     return f"""(
-    SELECT {key}, poi_id, kind, bool_and(x1 BETWEEN min_lon AND max_lon AND y1 BETWEEN min_lat AND max_lat) AS wholly_inside
+    SELECT {key}, poi_id, kind,
+        bool_and(x1 BETWEEN min_lon AND max_lon AND y1 BETWEEN min_lat AND max_lat) AS wholly_inside
     FROM {boxes}, {segments_of(vertices_of("pois", "poi_id"), "poi_id")}
     WHERE min_lat <= max_lat AND min_lon <= max_lon
     GROUP BY {key}, poi_id, kind

@@ -24,7 +24,8 @@ def validate_sale_lines(spark: SparkSession, data_dir: str, target: str | None =
 
 def validate_postcode_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Say what is wrong with each raw gazetteer line, if anything, and quarantine the bad ones."""
-    return _validate(Dataset(spark, data_dir).gazetteer_lines, GAZETTEER, PriceDatabase(spark, target).rejected_postcodes)
+    quarantine = PriceDatabase(spark, target).rejected_postcodes
+    return _validate(Dataset(spark, data_dir).gazetteer_lines, GAZETTEER, quarantine)
 
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def write_query_layout(spark: SparkSession, data_dir: str, target: str | None =
         "type": of_type(stored, "D"),
     }
     columns = ["db_id", "postcode", "date_of_transfer", "property_type", "price"]
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("lookup"), *columns) for name, rows in lookups.items()])
+    answers = [rows.select(F.lit(name).alias("lookup"), *columns) for name, rows in lookups.items()]
+    return reduce(DataFrame.union, answers)
 
 
 def clean_postcodes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def clean_postcodes(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def clean_with_backup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Clean the gazetteer while keeping a backup, and tell for each backup row whether it is still in the live table."""
+    """Clean the gazetteer while keeping a backup, and tell which backup rows are still in the live table."""
     database = PriceDatabase(spark, target)
     database.import_gazetteer(Dataset(spark, data_dir).gazetteer)
     live = maintenance.clean_gazetteer(database, GAZETTEER_BACKUP).select("db_id", F.struct("*").alias("live"))
@@ -85,7 +87,7 @@ def clean_with_backup(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def merge_sale_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the change feed to the sales, and return the merged table with each row marked kept, updated or inserted."""
+    """Apply the change feed to the sales, and return the merged table with its rows kept, updated or inserted."""
     data, database = Dataset(spark, data_dir), PriceDatabase(spark, target)
     database.import_sales(data.sales)
     origins = maintenance.merge_changes(database, data.sale_changes)
@@ -99,11 +101,17 @@ def merge_gazetteer_release(spark: SparkSession, data_dir: str, target: str | No
     database.import_gazetteer(data.gazetteer)
     outcomes = maintenance.merge_release(database, data.gazetteer_lines)
     merged = database.gazetteer.read().join(outcomes, "postcode")
-    return merged.select("postcode", "outcome", "status", "old_status", "country", "easting", "northing", "lattitude", "longitude")
+    position = ["easting", "northing", "lattitude", "longitude"]
+    return merged.select("postcode", "outcome", "status", "old_status", "country", *position)
 
 
 def _validate(lines: DataFrame, file_format: FileFormat, quarantine: Table) -> DataFrame:
-    verdicts = check_lines(lines, file_format).select(*lines.columns, "problem", F.array_size("bad_fields").alias("bad_fields"))
-    verdicts = materialise(verdicts.withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text"))), "verdicts")
+    verdicts = check_lines(lines, file_format).selectExpr(
+        *lines.drop("line_text").columns,
+        "if(problem IS NULL, NULL, line_text) AS line_text",
+        "problem",
+        "array_size(bad_fields) AS bad_fields",
+    )
+    verdicts = materialise(verdicts, "verdicts")
     quarantine.replace(rejected(verdicts))
     return verdicts.drop("line_text")

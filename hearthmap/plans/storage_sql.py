@@ -50,7 +50,8 @@ def _checked(table: str, fields: str, names: list[str]) -> str:
         faults.append(f"if(({good}) {null_rule}, NULL, '{name}')")
     return f"""(
     SELECT *, {", ".join(values)},
-        if(len(fields) = {len(names)}, list_filter([{", ".join(faults)}], lambda fault: fault IS NOT NULL), NULL) AS faults,
+        list_filter([{", ".join(faults)}], lambda fault: fault IS NOT NULL) AS broken,
+        if(len(fields) = {len(names)}, broken, NULL) AS faults,
         if(faults IS NULL, 'shape', faults[1]) AS problem
     FROM (SELECT *, {fields} AS fields FROM {table}))"""
 
@@ -63,7 +64,8 @@ _QUOTED_FIELDS = f"""if(regexp_full_match(line_text || ',', '(?:{_FIELD})*'), li
 CHECKED_SALE_LINES = _checked("pp_lines", _QUOTED_FIELDS, SALES.names)
 CHECKED_POSTCODE_LINES = _checked("postcode_lines", "string_split(line_text, ',')", GAZETTEER.names)
 
-VALIDATE_SALE_LINES = f"SELECT line_id, file_name, problem, len(faults)::INTEGER AS bad_fields FROM {CHECKED_SALE_LINES}"
+VALIDATE_SALE_LINES = f"""
+SELECT line_id, file_name, problem, len(faults)::INTEGER AS bad_fields FROM {CHECKED_SALE_LINES}"""
 
 VALIDATE_POSTCODE_LINES = f"SELECT line_id, problem, len(faults)::INTEGER AS bad_fields FROM {CHECKED_POSTCODE_LINES}"
 
@@ -95,7 +97,8 @@ CLEAN_WITH_BACKUP = f"SELECT db_id, postcode, country, longitude, {IS_USABLE} AS
 MERGED_SALES = f"""
 WITH deciding AS (
     SELECT * FROM pp_changes WHERE record_status IN ('A', 'C', 'D')
-    QUALIFY row_number() OVER (PARTITION BY transaction_unique_identifier ORDER BY published_at DESC, change_id DESC) = 1)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_unique_identifier ORDER BY published_at DESC, change_id DESC))
 SELECT 'kept' AS origin, {SALE_FIELDS} FROM pp_data ANTI JOIN deciding USING (transaction_unique_identifier)
 UNION ALL
 SELECT if(transaction_unique_identifier IN (SELECT transaction_unique_identifier FROM pp_data), 'updated', 'inserted'),

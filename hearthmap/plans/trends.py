@@ -1,7 +1,6 @@
 """Jobs that follow prices over time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmap.functions.periods import period_start
 from hearthmap.operators import trends
@@ -45,10 +44,9 @@ def attach_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     sales = data.sales.selectExpr("'sale' AS origin", "db_id AS row_id", "date_of_transfer AS day", "property_type")
     requests = data.requests.selectExpr("'request'", "request_id", "valuation_date", "property_type")
-    rows = trends.with_monthly_average(sales.union(requests), materialise(trends.monthly_baseline(data.sales), "baseline"), "day")
-    return rows.selectExpr(
-        "origin", "row_id", "month_start", "property_type", "monthly_average", "coalesce(baseline_sales, 0) AS baseline_sales"
-    )
+    baseline = materialise(trends.monthly_baseline(data.sales), "baseline")
+    rows = trends.with_monthly_average(sales.union(requests), baseline, "day").fillna(0, "baseline_sales")
+    return rows.select("origin", "row_id", "month_start", "property_type", "monthly_average", "baseline_sales")
 
 
 def inside_outside_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +58,5 @@ def inside_outside_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_price_trend(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
     """The yearly number and typical price of sales, estimated from a sample."""
     data = Dataset(spark, data_dir)
-    return trends.sampled_trend(data.sales.select("db_id", "postcode", "date_of_transfer", "price"), data.gazetteer, one_in)
+    sales = data.sales.select("db_id", "postcode", "date_of_transfer", "price")
+    return trends.sampled_trend(sales, data.gazetteer, one_in)

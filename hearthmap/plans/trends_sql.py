@@ -30,10 +30,12 @@ SELECT area_id, {_PERIOD_STARTS["Y"]}::DATE AS period_start, count(*) AS sale_co
 FROM {AREA_SALES} GROUP BY ALL"""
 
 ATTACH_MONTHLY_AVERAGE = f"""
-SELECT origin, row_id, month_start, property_type, mean_price AS monthly_average, coalesce(sale_count, 0) AS baseline_sales
+SELECT origin, row_id, month_start, property_type, mean_price AS monthly_average,
+    coalesce(sale_count, 0) AS baseline_sales
 FROM (
     SELECT 'sale' AS origin, db_id AS row_id, {_PERIOD_STARTS["M"]}::DATE AS month_start, property_type FROM pp_data
-    UNION ALL SELECT 'request', request_id, date_trunc('month', valuation_date)::DATE, property_type FROM valuation_requests)
+    UNION ALL
+    SELECT 'request', request_id, date_trunc('month', valuation_date)::DATE, property_type FROM valuation_requests)
 LEFT JOIN {BASELINE} USING (month_start, property_type)"""
 
 INSIDE_OUTSIDE_TREND = f"""

@@ -92,14 +92,17 @@ def backtest_valuations(spark: SparkSession, data_dir: str, cutoff: Day = "2022-
     return results.selectExpr("sale_id", "postcode_id", "price", "status", "quota_met", *outcome)
 
 
-def revalue_from_saved_models(spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2022) -> DataFrame:
+def revalue_from_saved_models(
+    spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2022
+) -> DataFrame:
     """Save the requests' models, then value each property for every month of a year from the saved copies alone."""
     local = _local_models(spark, data_dir)
     reliable = local.request_models().where(F.col("model.n") >= MIN_TRAINING_ROWS)
     saved = Database(spark, target).table("local_models").replace(reliable)
     months = F.expr(f"explode(sequence(make_date({year}, 1, 1), make_date({year}, 12, 1), INTERVAL 1 MONTH))")
     valuations = appraise(saved.withColumn("valuation_date", months), local.market.feature_names, local.market.baseline)
-    return valuations.selectExpr("request_id", "valuation_date AS month_start", "mean AS estimate", "obs_ci_lower", "obs_ci_upper")
+    renamed = valuations.withColumnsRenamed({"valuation_date": "month_start", "mean": "estimate"})
+    return renamed.select("request_id", "month_start", "estimate", "obs_ci_lower", "obs_ci_upper")
 
 
 def _valuations(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,8 +1,17 @@
-"""What the jobs of ``valuation`` return, up to the design matrix, in DuckDB SQL. The tests refit the models in NumPy."""
+"""What the jobs of ``valuation`` return, up to the design matrix, in DuckDB SQL. The tests do the fits in NumPy."""
 
 from hearthmap.plans.features_sql import OBSERVATIONS, closest, count_within
 from hearthmap.plans.geometry_sql import km_box_edges
-from hearthmap.plans.shared_sql import BASELINE, CENTROIDS, DISTANCE, IN_BOX, MEMBERS, ON_MAINLAND, pois_meeting, projected
+from hearthmap.plans.shared_sql import (
+    BASELINE,
+    CENTROIDS,
+    DISTANCE,
+    IN_BOX,
+    MEMBERS,
+    ON_MAINLAND,
+    pois_meeting,
+    projected,
+)
 
 STATUS = f"""CASE WHEN {ON_MAINLAND} IS NOT TRUE THEN 'outside_mainland'
     WHEN (property_type IN ('D', 'S', 'T', 'F', 'O')) IS NOT TRUE THEN 'unknown_type'
@@ -53,8 +62,8 @@ measured AS (
         FROM {projected("(SELECT DISTINCT request_id, side_km, latitude, longitude FROM stacked)")} p
         LEFT JOIN c USING (request_id))
     GROUP BY request_id, latitude, longitude)
-SELECT request_id, is_request, sale_id, postcode_id, log_price, closest_school, closest_station, count_500_food, log_map,
-    1::DOUBLE AS const
+SELECT request_id, is_request, sale_id, postcode_id, log_price, closest_school, closest_station, count_500_food,
+    log_map, 1::DOUBLE AS const
 FROM stacked JOIN measured USING (request_id, latitude, longitude)"""
 
 

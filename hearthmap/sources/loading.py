@@ -119,7 +119,10 @@ def stage_missing_files(
 
 
 def resume_load(database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS) -> list[str]:
-    """Load yearly files with one commit each, and return their names. After a stop, call it again: no file loads twice."""
+    """Load the yearly files that are still missing, with one commit each, and return their names.
+
+    After a stop, call it again: no file is lost or loaded twice.
+    """
     loaded = []
     for pending in stage_missing_files(database, folder, years):
         pending.commit()
@@ -166,7 +169,11 @@ def build_database(
 
 
 def _append(
-    lines: DataFrame, file_format: FileFormat, table: Table, quarantine: Table, lay_out: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    file_format: FileFormat,
+    table: Table,
+    quarantine: Table,
+    lay_out: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     base = table.head()
     after = last_id(table, base)

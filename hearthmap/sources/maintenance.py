@@ -25,7 +25,7 @@ def has_known_status() -> Column:
 
 
 def clean_gazetteer(database: PriceDatabase, backup: str | None = None) -> DataFrame:
-    """Remove the postcodes that cannot locate a sale, and return the rest. ``backup`` names a new table for them all."""
+    """Remove the postcodes that cannot locate a sale, and return the rest. ``backup`` names a new table for all."""
     base = database.gazetteer.head()
     stored = database.gazetteer.read(base)
     if backup is not None:
@@ -79,7 +79,7 @@ def replace_year(database: PriceDatabase, lines: DataFrame, year: int) -> bool:
 
 
 def merge_release(database: PriceDatabase, lines: DataFrame) -> DataFrame:
-    """Upsert a gazetteer release, leaving one row per postcode. Returns each ``postcode``'s ``outcome`` and ``old_status``.
+    """Upsert a gazetteer release, leaving one row per ``postcode``. Returns each one's ``outcome`` and ``old_status``.
 
     Of a repeated postcode, the release's last line and the last stored row count. Nothing is cleaned or deleted.
     """

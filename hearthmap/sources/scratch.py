@@ -21,7 +21,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space used within the block at its end. Long-running applications wrap each piece of work in it."""
+    """Free the scratch space used within the block at its end, as a long-running application must."""
     parent = _current_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
         token = _scope_folder.set(folder)
@@ -39,7 +39,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

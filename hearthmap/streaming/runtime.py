@@ -1,6 +1,8 @@
 """Reading arriving files and starting streams whose progress is kept beside the tables that they write."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that grows without end, and so would not fit the default store on the Java heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# For state of a few thousand rows. Every state partition costs a commit in every batch, however empty it is.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,8 +35,9 @@ def start(
     database: Database,
     name: str,
     write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
     interval: str | None = None,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream, or restart it from where the stream of that name in the database left off.
 
@@ -34,12 +47,21 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{database.folder}/_streams/{name}")
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    # A stream copies the session's settings as it starts, so they need to be changed for that moment only.
+    with _starting, _overridden(stream.sparkSession, settings or {}):
         return writer.start()
-    # Sales may arrive years late, so state is never dropped, and would outgrow the default store on the Java heap.
-    settings.set(_STATE_STORE, _ROCKSDB)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        return writer.start()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -20,7 +20,7 @@ from hearthmap.sources.loading import file_year, yearly_file_names
 from hearthmap.sources.maintenance import CHANGE_ORDER, SALE_KEY, has_known_status
 from hearthmap.sources.price_database import PriceDatabase
 from hearthmap.sources.schemas import SALES
-from hearthmap.streaming.runtime import start
+from hearthmap.streaming.runtime import LARGE_STATE, SMALL_STATE, start
 
 INGESTED_SALES = "ingested_sales"
 DISTINCT_SALES = "distinct_sales"
@@ -42,7 +42,7 @@ def ingest_lines(lines: DataFrame, database: PriceDatabase, interval: str | None
             batch.unpersist()
 
     wanted = lines.where(F.col("file_name").isin(yearly_file_names(PUBLISHED_YEARS)))
-    return start(check_lines(wanted, SALES), database, INGESTED_SALES, write, interval=interval)
+    return start(check_lines(wanted, SALES), database, INGESTED_SALES, write, interval)
 
 
 def drop_repeats(sales: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
@@ -60,15 +60,16 @@ def drop_repeats(sales: DataFrame, database: Database, interval: str | None = No
 
     digested = sales.select(*SALES.names, fingerprint(*SALES.names).alias("digest"))
     first_seen = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
-    return start(first_seen, database, DISTINCT_SALES, write, interval=interval)
+    return start(first_seen, database, DISTINCT_SALES, write, interval, settings=LARGE_STATE)
 
 
 def maintain_baseline(sales: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
     """Keep ``monthly_baseline`` current. It has one row per month and type, so each batch simply replaces it."""
-    table = database.table(MONTHLY_BASELINE)
-    return start(
-        monthly_baseline(sales), database, MONTHLY_BASELINE, lambda batch, _: table.replace(batch), "complete", interval
-    )
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        database.table(MONTHLY_BASELINE).replace(batch)
+
+    return start(monthly_baseline(sales), database, MONTHLY_BASELINE, write, interval, "complete", SMALL_STATE)
 
 
 def area_trends(database: Database) -> MergingTable:
@@ -83,12 +84,13 @@ def maintain_area_trends(
     postcodes_of_areas = area_postcodes(areas, gazetteer, with_filters=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        passed = passing_sales(batch.select("db_id", "postcode", "date_of_transfer", "property_type", "price"), postcodes_of_areas)
+        arrived = batch.select("db_id", "postcode", "date_of_transfer", "property_type", "price")
+        passed = passing_sales(arrived, postcodes_of_areas)
         prices = [F.col("price").alias(name) for name in ("min_price", "max_price", "total_price")]
         singles = passed.select("area_id", sale_year(), F.lit(1).alias("sale_count"), *prices)
         area_trends(database).upsert(singles, AREA_TRENDS, batch_id)
 
-    return start(sales, database, AREA_TRENDS, write, interval=interval)
+    return start(sales, database, AREA_TRENDS, write, interval)
 
 
 def sale_states(database: Database) -> MergingTable:
@@ -103,10 +105,11 @@ def track_changes(changes: DataFrame, database: PriceDatabase, interval: str | N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         database.rejected_changes.append_once(batch.where(~has_known_status()).distinct(), SALE_STATES, batch_id)
-        states = batch.where(has_known_status()).select(SALE_KEY, "change_id", "published_at", deleted.alias("deleted"), *details)
+        known = batch.where(has_known_status())
+        states = known.select(SALE_KEY, "change_id", "published_at", deleted.alias("deleted"), *details)
         sale_states(database).upsert(states, SALE_STATES, batch_id)
 
-    return start(changes, database, SALE_STATES, write, interval=interval)
+    return start(changes, database, SALE_STATES, write, interval)
 
 
 def _merge_area_totals(totals: DataFrame) -> DataFrame:

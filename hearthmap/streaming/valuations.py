@@ -11,7 +11,9 @@ from hearthmap.streaming.runtime import start
 VALUATIONS = "streamed_valuations"
 
 
-def value_requests(requests: DataFrame, valuer: Valuer, database: Database, interval: str | None = None) -> StreamingQuery:
+def value_requests(
+    requests: DataFrame, valuer: Valuer, database: Database, interval: str | None = None
+) -> StreamingQuery:
     """Append one answer per request to ``streamed_valuations``. A bad request is answered with its status."""
     valuer.prepare()
     table = database.table(VALUATIONS)
@@ -21,4 +23,4 @@ def value_requests(requests: DataFrame, valuer: Valuer, database: Database, inte
             with scratch_scope(batch.sparkSession):
                 table.append_once(valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
 
-    return start(requests, database, VALUATIONS, write, interval=interval)
+    return start(requests, database, VALUATIONS, write, interval)

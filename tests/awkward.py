@@ -21,7 +21,7 @@ from tests.support import geometry, line, point, polygon, rectangle
 BIG_ID = 1 << 60
 
 
-def sale(identifier: str = "{T}", price: int = 100_000, day: str = "2020-06-15", postcode: str = "TW0 0AA", **others) -> dict:
+def sale(identifier="{T}", price=100_000, day="2020-06-15", postcode="TW0 0AA", **others) -> dict:
     fields = dict.fromkeys(SALES.names, "") | {"property_type": "D", "new_build_flag": "N", "record_status": "A"}
     known = {"transaction_unique_identifier": identifier, "price": price, "postcode": postcode}
     return fields | known | {"date_of_transfer": dt.date.fromisoformat(day)} | others
@@ -30,7 +30,8 @@ def sale(identifier: str = "{T}", price: int = 100_000, day: str = "2020-06-15",
 def postcode(code: str, latitude: float | str, longitude: float | str, **others) -> dict:
     fields = dict.fromkeys(GAZETTEER.names, "") | {"status": "live", "usertype": "small", "country": "England"}
     position = {"lattitude": round(Decimal(str(latitude)), 8), "longitude": round(Decimal(str(longitude)), 8)}
-    return fields | {"postcode": code, "easting": 1, "northing": None, "positional_quality_indicator": 1} | position | others
+    grid = {"easting": 1, "northing": None, "positional_quality_indicator": 1}
+    return fields | {"postcode": code} | grid | position | others
 
 
 def sale_line(**fields) -> str:
@@ -156,7 +157,7 @@ def _sale_lines() -> list[dict]:
         sale_line()[:-1],
         "",
     ]
-    files = ["pp-1995.csv", "pp-2009.csv", "pp-2021.csv", "pp-2022.csv", "pp-2023.csv", "pp-2021.csv.tmp", "PP-2000.csv", ""]
+    files = [f"pp-{year}.csv" for year in (1995, 2009, 2021, 2022, 2023)] + ["pp-2021.csv.tmp", "PP-2000.csv", ""]
     lines = [{"file_name": name, "line_text": text} for text in texts for name in files]
     return [*lines, {"file_name": "pp-2010.csv", "line_text": ""}]
 
@@ -262,7 +263,7 @@ def _areas() -> list[dict]:
 
 
 def _requests() -> list[dict]:
-    def request(latitude: float | None, longitude: float | None, day: str | None = "2022-03-01", kind: str | None = "D") -> dict:
+    def request(latitude, longitude, day="2022-03-01", kind="D") -> dict:
         return {
             "latitude": latitude,
             "longitude": longitude,

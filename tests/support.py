@@ -34,12 +34,13 @@ def run_together(cases: Iterable[tuple], run: Callable[..., DataFrame]) -> dict[
 def selected_cases(request, *names: str) -> list[tuple]:
     """The values that the named parameters take in those tests of the requesting module that are going to run."""
     tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    return [tuple(test.callspec.params[name] for name in names) for test in tests if set(names) <= set(test.callspec.params)]
+    cases = [test.callspec.params for test in tests]
+    return [tuple(case[name] for name in names) for case in cases if set(names) <= set(case)]
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-9, absolute: float = 1e-7) -> None:
     """Equal columns, types and rows in any order. Only floating-point values may differ, and only by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]
@@ -47,7 +48,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
     for name in actual.column_names:
         if name in floats:
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls in {name}"
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), relative, absolute, err_msg=name)
+            values = actual[name].to_numpy(), expected[name].to_numpy()
+            np.testing.assert_allclose(*values, relative, absolute, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             raise AssertionError(next(f"{got} != {wanted}" for got, wanted in pairs if got[name] != wanted[name]))

@@ -10,7 +10,12 @@ from tests.support import as_tuples, point, polygon, rectangle
 
 
 def test_tag_rules(spark):
-    tag_sets = {"any": {"amenity": True}, "one": {"amenity": "pub"}, "some": {"amenity": ["cafe", "pub"], "shop": True}, "none": {}}
+    tag_sets = {
+        "any": {"amenity": True},
+        "one": {"amenity": "pub"},
+        "some": {"amenity": ["cafe", "pub"], "shop": True},
+        "none": {},
+    }
     tags = [{"amenity": "pub", "shop": "wine"}, {"amenity": "Pub"}, {"shop": ""}, {}]
     rows = spark.createDataFrame(list(enumerate(tags)), "n int, tags map<string, string>")
     found = as_tuples(rows.select("n", memberships(F.col("tags"), tag_sets)))
@@ -23,7 +28,8 @@ def test_a_rule_for_any_value_absorbs_the_others(spark, folders):
 
 
 def test_distances_are_clipped_and_counts_are_strict_and_capped(spark):
-    rows = spark.createDataFrame(list(enumerate([[10.0] * 60, [500.0, 700.0], [9000.0], None])), "n int, d array<double>")
+    distances = [[10.0] * 60, [500.0, 700.0], [9000.0], None]
+    rows = spark.createDataFrame(list(enumerate(distances)), "n int, d array<double>")
     measured = rows.select("n", Closest("any").measure(F.col("d")), Count("any", 500).measure(F.col("d")))
     assert as_tuples(measured) == [(0, 50, 50), (1, 500, 0), (2, 5000, 0), (3, 5000, 0)]
 
@@ -33,7 +39,7 @@ def test_short_forms_of_features():
     assert [feature.name for feature in features] == ["closest_school", "count_500_food", "count_0_5_food"]
 
 
-@pytest.mark.parametrize("specs", [[("furthest", "school")], ["closest"], [Closest("school")] * 2, [Closest("unknown")]])
+@pytest.mark.parametrize("specs", [[("furthest", "school")], ["closest"], [Closest("school")] * 2, [Closest("zoo")]])
 def test_bad_features_are_refused(spark, specs):
     with pytest.raises(ValueError):
         PoiFeatures(spark.createDataFrame([], SCHEMAS["pois"]), {"school": {}}, specs)

@@ -98,7 +98,8 @@ def test_points_find_boxes_of_every_size(spark, either_join):
     chance = random.Random(1)
     boxes = boxes_of_all_sizes(chance, 60)
     points = [(n, box.min_lat, box.max_lon) for n, box in enumerate(boxes + boxes_of_all_sizes(chance, 100))]
-    pairs = points_in_boxes(spark.createDataFrame(points, ["point_id", "latitude", "longitude"]), box_table(spark, boxes))
+    rows = spark.createDataFrame(points, ["point_id", "latitude", "longitude"])
+    pairs = points_in_boxes(rows, box_table(spark, boxes))
     assert as_tuples(pairs.select("point_id", "box_id")) == [
         (n, box_id)
         for n, lat, lon in points
@@ -110,20 +111,22 @@ def test_points_find_boxes_of_every_size(spark, either_join):
 def test_shapes_of_every_size_meet_boxes_of_every_size_once(spark, either_join):
     chance = random.Random(2)
     boxes = boxes_of_all_sizes(chance, 50)
-    blocks = [box for box in boxes_of_all_sizes(chance, 80) if box.min_lat <= box.max_lat and box.min_lon <= box.max_lon]
-    shapes = shapes_of(spark, [polygon(rectangle(box.min_lon, box.min_lat, box.max_lon, box.max_lat)) for box in blocks])
+    blocks = [b for b in boxes_of_all_sizes(chance, 80) if b.min_lat <= b.max_lat and b.min_lon <= b.max_lon]
+    shapes = shapes_of(spark, [polygon(rectangle(b.min_lon, b.min_lat, b.max_lon, b.max_lat)) for b in blocks])
     assert as_tuples(geometries_meeting_boxes(shapes, box_table(spark, boxes)).select("shape_id", "box_id")) == [
         (shape_id, box_id)
         for shape_id, a in enumerate(blocks)
         for box_id, b in enumerate(boxes)
-        if max(a.min_lat, b.min_lat) <= min(a.max_lat, b.max_lat) and max(a.min_lon, b.min_lon) <= min(a.max_lon, b.max_lon)
+        if max(a.min_lat, b.min_lat) <= min(a.max_lat, b.max_lat)
+        and max(a.min_lon, b.min_lon) <= min(a.max_lon, b.max_lon)
     ]
 
 
 def test_outlines_cover_their_borders_but_not_their_holes(spark):
     comb = polygon([(0, 0), *[(x, 8 if x % 2 else 4) for x in range(11)], (10, 0), (0, 0)])
     grid = [(x / 2, y / 2) for x in range(-1, 22) for y in range(-1, 22)]
-    covered = points_in_outlines(spark.createDataFrame(grid, ["longitude", "latitude"]), shapes_of(spark, [DOUGHNUT, comb]), "shape_id")
+    points = spark.createDataFrame(grid, ["longitude", "latitude"])
+    covered = points_in_outlines(points, shapes_of(spark, [DOUGHNUT, comb]), "shape_id")
     square = [(x, y) for x, y in grid if 0 <= x <= 10 and 0 <= y <= 10]
     in_doughnut = [(0, x, y) for x, y in square if not (2 < x < 6 and 2 < y < 6)]
     assert as_tuples(covered) == in_doughnut + [(1, x, y) for x, y in square if y <= 8 - 4 * abs(x % 2 - 1)]

@@ -49,6 +49,6 @@ def test_distances_equal_repeated_relaxation(spark, edges_per_patch, limit):
 
 
 def test_curve_keeps_neighbours_together(spark):
-    places = spark.createDataFrame([(52.2, 0.1), (54.0, 0.1001), (52.2002, 0.1002), (52.2001, -3.0)], "lat double, lon double")
+    places = spark.createDataFrame([(52.2, 0.1), (54.0, 0.1001), (52.2002, 0.1002), (52.2001, -3.0)], ["lat", "lon"])
     order = [row.lat for row in places.orderBy(curve_position("lat", "lon")).collect()]
     assert abs(order.index(52.2) - order.index(52.2002)) == 1

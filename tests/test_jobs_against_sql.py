@@ -11,7 +11,8 @@ from tests.support import TABLE_SETS, assert_same_rows, run_sql, run_together, s
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()
-    if find_spec(module := f"{job.__module__}_sql") and (statement := getattr(import_module(module), name.upper(), None))
+    if find_spec(module := f"{job.__module__}_sql")
+    and (statement := getattr(import_module(module), name.upper(), None))
 }
 
 

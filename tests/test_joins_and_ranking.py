@@ -16,13 +16,15 @@ from tests.support import as_tuples, assert_same_rows, physical_plan
 def skewed(spark, settings):
     """3,000 rows in many partitions, a third of them with key 0."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return spark.range(3000, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "id * 7919 % 101 AS value")
+    rows = spark.range(3000, numPartitions=5)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "id * 7919 % 101 AS value")
 
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """Rows of which a third have key 0 and a third none, and a lookup in which nearly all have key 1."""
-    rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "map(id, id) AS tags")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(60_000).selectExpr("id", key, "map(id, id) AS tags")
     lookup = spark.range(30_000).selectExpr("if(id < 40, id DIV 2, 1) AS key", "id AS entry")
     return rows, materialise(lookup, "lookup")
 
@@ -80,7 +82,7 @@ def test_running_totals_cross_partitions(skewed):
 
 
 def test_latest_rows_keeps_one_of_equal_rows(spark):
-    rows = spark.createDataFrame([("a", 1, 9), ("a", 2, 1), ("a", 2, 1), ("", 0, 0)], "key string, major int, minor int")
+    rows = spark.createDataFrame([("a", 1, 9), ("a", 2, 1), ("a", 2, 1), ("", 0, 0)], ["key", "major", "minor"])
     assert as_tuples(latest_rows(rows, ["key"], ["major", "minor"])) == [("", 0, 0), ("a", 2, 1)]
 
 

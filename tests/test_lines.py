@@ -45,7 +45,7 @@ def test_sale_line_problems(spark):
 
 
 def test_sale_fields_are_unquoted_and_typed(spark):
-    text = sale_line(street='" THE ""MEWS"", TŶ  "', locality='A""B', price='"007"', date_of_transfer='"1500-03-01 00:00"')
+    text = sale_line(street='" THE ""MEWS"", TŶ  "', locality='A""B', price='"007"', date_of_transfer="1500-03-01 0:00")
     (row,) = checked(spark, [text], SALES)
     assert (row.street, row.locality, row.county) == (' THE "MEWS", TŶ', 'A""B', "")
     assert (row.price, row.date_of_transfer, row.bad_fields) == (7, dt.date(1500, 3, 1), [])

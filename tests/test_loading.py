@@ -39,7 +39,11 @@ def source(tmp_path) -> str:
 
 
 LOADED = [(1, 1995, 1), (2, 1995, 1), (3, 1997, 20), (4, 2022, 300)]
-REJECTED = [("pp-1995.csv", "", "shape"), ("pp-1996.csv", sale_line(price="x"), "price"), ("pp-1997.csv", "cut off", "shape")]
+REJECTED = [
+    ("pp-1995.csv", "", "shape"),
+    ("pp-1996.csv", sale_line(price="x"), "price"),
+    ("pp-1997.csv", "cut off", "shape"),
+]
 
 
 def assert_loaded_once(database: PriceDatabase) -> None:
@@ -78,7 +82,8 @@ def test_a_load_resumes_after_a_stop_between_its_two_commits(spark, database, so
     assert loading.resume_load(restarted, source) == ["pp-1997.csv", "pp-2022.csv"]
     assert loading.resume_load(restarted, source) == []
     assert_loaded_once(restarted)
-    assert as_tuples(loading.load_report(restarted, range(1995, 1999))) == [(1995, 2, 1, 2), (1996, 0, 1, 0), (1997, 1, 1, 20), (1998, 0, 0, 0)]
+    report = as_tuples(loading.load_report(restarted, range(1995, 1999)))
+    assert report == [(1995, 2, 1, 2), (1996, 0, 1, 0), (1997, 1, 1, 20), (1998, 0, 0, 0)]
 
 
 def test_resuming_after_a_full_load_adds_only_new_years(database, source):
@@ -130,7 +135,8 @@ def test_replacing_a_year_leaves_the_files_of_other_years_alone(database, data):
     before = files_of_other_years()
     assert [maintenance.replace_year(database, data.sale_lines, 2022) for _ in range(2)] == [True, False]
     assert files_of_other_years() == before
-    assert as_tuples(database.sales.read().where("sale_year = 2022").select("db_id")) == [(greatest_id + n,) for n in range(1, 5)]
+    new_ids = as_tuples(database.sales.read().where("sale_year = 2022").select("db_id"))
+    assert new_ids == [(greatest_id + n,) for n in range(1, 5)]
     problems = dict(database.rejected_sales.read().groupBy("problem").count().collect())
     assert problems == {"shape": 4, "other_year": 1, "price": 1, "locality": 1, "date_of_transfer": 1}
 

@@ -62,9 +62,10 @@ def designs(folder: str, sql: str = valuation_sql.DESIGN_MATRIX, min_rows: int =
             yield request_id, training, own, [term for term in TERMS if term == "log_map" or pd.notna(own[term])]
 
 
-def valuations(folder: str, requests="valuation_requests", sales=features_sql.OBSERVATIONS, confidence=0.95) -> list[dict]:
+def valuations(folder, requests="valuation_requests", sales=features_sql.OBSERVATIONS, confidence=0.95) -> list[dict]:
     boxes = f"(SELECT request_id, side_km, quota_met FROM {valuation_sql.neighbourhoods(requests, sales)})"
-    rows = records(folder, f"SELECT *, {valuation_sql.STATUS} AS status FROM {requests} LEFT JOIN {boxes} USING (request_id)")
+    checked = f"SELECT *, {valuation_sql.STATUS} AS status FROM {requests} LEFT JOIN {boxes} USING (request_id)"
+    rows = records(folder, checked)
     by_id = {row["request_id"]: row for row in rows}
     for request_id, training, own, terms in designs(folder, valuation_sql.design_rows(requests, sales)):
         row = by_id[request_id]
@@ -92,7 +93,8 @@ def folded_designs(folder: str, folds: pa.Table):
 
 def held_out_errors(training: pd.DataFrame, terms: list[str], folds: np.ndarray) -> list[np.ndarray]:
     x, y = training[terms].to_numpy(float), training.log_price.to_numpy()
-    return [y[folds == fold] - x[folds == fold] @ Fit(x[folds != fold], y[folds != fold]).coefficients for fold in range(1, 6)]
+    held_out = [folds == fold for fold in range(1, 6)]
+    return [y[rows] - x[rows] @ Fit(x[~rows], y[~rows]).coefficients for rows in held_out]
 
 
 @checks("predict_prices")
@@ -108,8 +110,9 @@ def test_intervals_at_another_confidence(result, folder):
 @checks("backtest_valuations")
 def test_backtest(result, folder):
     held_out = f"""(
-        SELECT row_number() OVER (ORDER BY sale_id, postcode_id) AS request_id, sale_id, postcode_id, price, property_type,
-            latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, date_of_transfer AS valuation_date
+        SELECT row_number() OVER (ORDER BY sale_id, postcode_id) AS request_id, sale_id, postcode_id, price,
+            latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, date_of_transfer AS valuation_date,
+            property_type
         FROM {shared_sql.LOCATED} WHERE date_of_transfer >= DATE '2022-10-01' AND price > 0)"""
     earlier = f"(SELECT * FROM {features_sql.OBSERVATIONS} WHERE date_of_transfer < DATE '2022-10-01')"
     expected = valuations(folder, held_out, earlier)
@@ -118,9 +121,9 @@ def test_backtest(result, folder):
             covered = row["obs_ci_lower"] <= row["price"] <= row["obs_ci_upper"]
             row |= {"estimate": row["mean"], "log_error": math.log(row["price"] / row["mean"]), "covered": covered}
     assert_matches(result.drop_columns("covered"), expected)
-    # Where all training sales have one price, the interval has no width, and rounding decides whether it holds that price.
+    # If all training sales have one price, the interval has no width, and rounding decides whether it holds that price.
     undecided = {row["sale_id"] for row in expected if row.get("mean_se") == 1}
-    decided = pa.Table.from_pylist([row for row in result.to_pylist() if row["sale_id"] not in undecided], result.schema)
+    decided = result.filter(pa.array([sale not in undecided for sale in result["sale_id"].to_pylist()], pa.bool_()))
     assert_matches(decided, [row for row in expected if row["sale_id"] not in undecided])
 
 
@@ -198,10 +201,9 @@ def test_fold_errors(result, results, tables, folder):
         shared = {"request_id": request_id, "full_mse": Fit(training[terms], training.log_price).rss / len(training)}
         shared |= {"mean_mae": np.mean(maes), "sd_mae": np.std(maes, ddof=1)}
         shared |= {"mean_mse": np.mean(mses), "sd_mse": np.std(mses, ddof=1)}
-        expected += [
-            shared | {"fold": fold, "test_rows": len(each), "train_rows": len(training) - len(each), "mae": mae, "mse": mse}
-            for fold, each, mae, mse in zip(range(1, 6), errors, maes, mses)
-        ]
+        for fold, each, mae, mse in zip(range(1, 6), errors, maes, mses):
+            sizes = {"test_rows": len(each), "train_rows": len(training) - len(each)}
+            expected.append(shared | sizes | {"fold": fold, "mae": mae, "mse": mse})
     assert_matches(result, expected)
 
 
@@ -252,7 +254,8 @@ def test_district_models(result, folder):
 @checks("postcode_price_surface")
 def test_price_surface(result, folder):
     fit, baseline = national_fit(folder), log_baseline(folder)
-    live = f"SELECT * FROM {shared_sql.USABLE} JOIN ({features_sql.POSTCODE_FEATURES}) USING (postcode_id) WHERE status = 'live'"
+    featured = f"{shared_sql.USABLE} JOIN ({features_sql.POSTCODE_FEATURES}) USING (postcode_id)"
+    live = f"SELECT * FROM {featured} WHERE status = 'live'"
     expected = [row | {"property_type": code} for row in records(folder, live) for code in "DSTFO"]
     for row in expected:
         if (log_map := baseline.get((dt.date(2022, 12, 1), row["property_type"]))) is not None:

@@ -16,8 +16,8 @@ TIGHT = CellLimits(candidates=40, queries=16, negligible_pairs=0)
 def uneven_points(seed: int, count: int) -> np.ndarray:
     """A third of the points on one spot, a third in a small cluster beside it, and the rest far and wide."""
     chance = np.random.default_rng(seed)
-    third = count // 3
-    return np.vstack([np.full((third, 2), 500.0), chance.normal(520, 30, (third, 2)), chance.normal(0, 20_000, (third, 2))])
+    third = (count // 3, 2)
+    return np.vstack([np.full(third, 500.0), chance.normal(520, 30, third), chance.normal(0, 20_000, third)])
 
 
 def uneven_rows() -> tuple[list[tuple], list[tuple]]:
@@ -35,13 +35,15 @@ def brute_force(queries, targets, searches: dict[str, Search], scoped: bool) ->
                 for target_id, target_scope, target_layer, tx, ty in targets
                 if target_layer == layer and (target_scope == scope or not scoped)
             )
-            ranked = enumerate(near[: search.k], 1)
-            found += [(query_id, layer, rank, target, distance) for rank, (distance, target) in ranked if distance <= search.radius]
+            for rank, (distance, target_id) in enumerate(near[: search.k], 1):
+                if distance <= search.radius:
+                    found.append((query_id, layer, rank, target_id, distance))
     return sorted(found)
 
 
 def search_rows(spark, queries, targets, search, **options) -> list[tuple]:
-    found = nearest_neighbours(spark.createDataFrame(queries, QUERIES), spark.createDataFrame(targets, TARGETS), search, **options)
+    queries, targets = spark.createDataFrame(queries, QUERIES), spark.createDataFrame(targets, TARGETS)
+    found = nearest_neighbours(queries, targets, search, **options)
     return as_tuples(neighbour_rows(found).drop("scope", "x", "y"))
 
 

@@ -37,8 +37,9 @@ def sql(folders, tables):
 
 @pytest.fixture
 def located(sql):
-    columns = "sale_id, postcode_id, price, date_of_transfer, latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude"
-    return sql(f"SELECT {columns}, year(date_of_transfer) AS sale_year FROM {shared_sql.LOCATED}").to_pandas()
+    columns = "sale_id, postcode_id, price, date_of_transfer, year(date_of_transfer) AS sale_year"
+    position = "latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude"
+    return sql(f"SELECT {columns}, {position} FROM {shared_sql.LOCATED}").to_pandas()
 
 
 @checks("limit_rows")
@@ -46,7 +47,8 @@ def test_previews_hold_five_real_sales_of_each_area(result, sql):
     preview, everything = result.to_pandas(), sql(f"FROM {shared_sql.AREA_SALES}").to_pandas()
     assert len(preview.merge(everything).drop_duplicates(["area_id", *IDS])) == len(preview)
     sizes = everything.groupby("area_id").size().clip(upper=5)
-    assert sorted(zip(preview.area_id, preview.row_no)) == [(area, n + 1) for area, size in sizes.items() for n in range(size)]
+    numbers = [(area, n + 1) for area, size in sizes.items() for n in range(size)]
+    assert sorted(zip(preview.area_id, preview.row_no)) == numbers
 
 
 @checks("sample_one_in")
@@ -85,7 +87,7 @@ def test_scatter_points_are_shaded_and_shuffled(result, located):
 
 @checks("approx_price_percentiles")
 def test_approximate_percentiles_keep_their_rank_error(result, sql):
-    groups = sql("SELECT year(date_of_transfer) AS y, property_type AS t, list(price) AS prices FROM pp_data GROUP BY ALL")
+    groups = sql("SELECT year(date_of_transfer) y, property_type t, list(price) prices FROM pp_data GROUP BY ALL")
     prices_of = {(row["y"], row["t"]): np.array(row["prices"]) for row in groups.to_pylist()}
     assert sorted(zip(*(result[name].to_pylist() for name in ("sale_year", "property_type", "pct")))) == [
         (*group, percent) for group in sorted(prices_of) for percent in (1, 25, 50, 75, 99)
@@ -99,7 +101,8 @@ def test_approximate_percentiles_keep_their_rank_error(result, sql):
 
 @checks("approx_distinct_profile")
 def test_distinct_estimates_are_within_five_percent(result, sql):
-    estimate, exact = (table.to_pandas().set_index("county").sort_index() for table in (result, sql(profiles_sql.EXACT_DISTINCT_PROFILE)))
+    estimate = result.to_pandas().set_index("county").sort_index()
+    exact = sql(profiles_sql.EXACT_DISTINCT_PROFILE).to_pandas().set_index("county").sort_index()
     assert estimate.sale_count.equals(exact.sale_count)
     assert ((estimate - exact).abs() <= (exact * 0.05).clip(lower=2)).all(axis=None)
 
@@ -107,8 +110,8 @@ def test_distinct_estimates_are_within_five_percent(result, sql):
 @checks("approx_nearest_pois")
 def test_nearly_nearest_pois_keep_their_bound(result, sql):
     pair = ["postcode_id", "tagset"]
-    distances = sql(f"SELECT *, min(d) OVER (PARTITION BY postcode_id, tagset) AS least_d FROM {shared_sql.TAGSET_DISTANCES}")
-    distances = distances.to_pandas()
+    least = "min(d) OVER (PARTITION BY postcode_id, tagset) AS least_d"
+    distances = sql(f"SELECT *, {least} FROM {shared_sql.TAGSET_DISTANCES}").to_pandas()
     found = result.to_pandas().merge(distances)
     assert result.num_rows == len(found.drop_duplicates(pair)) == len(distances.drop_duplicates(pair))
     np.testing.assert_allclose(found.distance_m, found.d, atol=1e-5)
@@ -118,7 +121,8 @@ def test_nearly_nearest_pois_keep_their_bound(result, sql):
 @checks("road_distance_to_school")
 def test_road_distances_equal_repeated_relaxation(result, sql):
     attached, edges = sql(proximity_sql.STREET_ATTACHMENTS).to_pylist(), sql("SELECT * FROM street_edges").to_pylist()
-    arcs = [(edge[a], edge[b], edge["length_m"]) for edge in edges for a, b in (("from_node", "to_node"), ("to_node", "from_node"))]
+    arcs = [(edge["from_node"], edge["to_node"], edge["length_m"]) for edge in edges]
+    arcs += [(end, start, length) for start, end, length in arcs]
     best, before = {row["node_id"]: 0.0 for row in attached if row["postcode_id"] is None}, None
     while best != before:
         before = dict(best)
@@ -146,7 +150,8 @@ def test_geocoding_finds_a_closest_name(result, sql):
     edits = sql(f"""
         SELECT area_id, place_id, levenshtein({plain.format("a")}, {plain.format("b")}) AS edits,
             least(2, length({plain.format("a")}) // 4) AS allowed
-        FROM study_areas a, boundaries b WHERE edits <= allowed QUALIFY edits = min(edits) OVER (PARTITION BY area_id)""")
+        FROM study_areas a, boundaries b WHERE edits <= allowed
+        QUALIFY edits = min(edits) OVER (PARTITION BY area_id)""")
     best = {(row["area_id"], row["place_id"], row["edits"]) for row in edits.to_pylist()}
     named = sql("SELECT area_id FROM study_areas WHERE place_name IS NOT NULL")
     assert sorted(result["area_id"].to_pylist()) == sorted(named["area_id"].to_pylist())

@@ -19,7 +19,8 @@ FEATURES = ["a", "b", "c"]
 
 def designs() -> dict[str, pd.DataFrame]:
     chance = np.random.default_rng(5)
-    plain = pd.DataFrame({"a": chance.uniform(50, 9000, 60), "b": chance.integers(0, 50, 60) * 1.0, "c": chance.normal(12, 0.4, 60)})
+    columns = chance.uniform(50, 9000, 60), chance.integers(0, 50, 60) * 1.0, chance.normal(12, 0.4, 60)
+    plain = pd.DataFrame(dict(zip(FEATURES, columns)))
     plain["y"] = plain.c - plain.a / 1e4 + chance.normal(0, 0.2, 60)
     return {
         "plain": plain,
@@ -38,7 +39,8 @@ def exact_fit(rows: pd.DataFrame) -> least_squares.Fit:
 
 @pytest.fixture(scope="module")
 def observations(spark):
-    return spark.createDataFrame(pd.concat([rows.assign(design=name) for name, rows in designs().items()])).repartition(5)
+    stacked = pd.concat([rows.assign(design=name) for name, rows in designs().items()])
+    return spark.createDataFrame(stacked).repartition(5)
 
 
 @pytest.fixture(scope="module")
@@ -62,10 +64,10 @@ def test_predictions_outside_the_training_rows(models):
         if expected.df == 0:
             assert result.std_error is None and result.obs_margin is None
         else:
-            intervals = expected.intervals([700, 3, 12.5, 1][design == "absent" :])
-            if design != "barely varying":
-                assert math.exp(result.fitted + result.obs_margin) == pytest.approx(intervals["obs_ci_upper"]), design
-            assert result.std_error == pytest.approx(expected.std_error([700, 3, 12.5, 1][design == "absent" :])), design
+            terms = [3, 12.5, 1] if design == "absent" else [700, 3, 12.5, 1]
+            error, t = expected.std_error(terms), least_squares.critical_value(expected.df)
+            margins = t * error, t * math.sqrt(error**2 + expected.rss / expected.df)
+            assert tuple(result) == pytest.approx((expected.coefficients @ terms, error, *margins)), design
 
 
 def test_terms_that_are_absent_or_always_zero(models):
@@ -76,7 +78,8 @@ def test_terms_that_are_absent_or_always_zero(models):
 
 def test_a_perfect_fit_has_no_likelihood(models):
     quality = fit_quality(models, ["design"]).where("design = 'too few'").first()
-    assert (quality.df_resid, quality.r_squared, quality.adj_r_squared, quality.f_value, quality.aic) == (0, 1, None, None, None)
+    assert (quality.df_resid, quality.r_squared) == (0, 1)
+    assert (quality.adj_r_squared, quality.f_value, quality.aic) == (None, None, None)
 
 
 def test_moments_are_the_same_from_rows_cohorts_and_parts(observations):
@@ -93,7 +96,8 @@ def test_moments_are_the_same_from_rows_cohorts_and_parts(observations):
 def test_correlations_use_the_rows_that_each_pair_has(spark):
     table = designs()["plain"].assign(flag=lambda rows: rows.b > 20, flat=0.1, void=np.nan, name="text")
     table.loc[:9, "a"], table.loc[5:19, "c"] = np.nan, np.nan
-    found = correlation_matrix(spark.createDataFrame(table).withColumn("exact", F.col("b").cast("decimal(9,2)"))).toPandas()
+    with_decimals = spark.createDataFrame(table).withColumn("exact", F.col("b").cast("decimal(9,2)"))
+    found = correlation_matrix(with_decimals).toPandas()
     expected = table.corr(numeric_only=True).sort_index().sort_index(axis=1)
     expected.loc["flat", :] = expected.loc[:, "flat"] = np.nan
     np.testing.assert_allclose(found.pivot(index="column_a", columns="column_b", values="correlation"), expected)
@@ -107,7 +111,8 @@ def test_constant_features_never_correlate(observations):
 
 def test_critical_values_match_the_printed_tables():
     df = np.array([1, 2, 5, 30, 1000, 1e12])
-    assert critical_value(0.95, df) == pytest.approx([12.706205, 4.302653, 2.570582, 2.042272, 1.962339, 1.959964], abs=1e-6)
+    printed = [12.706205, 4.302653, 2.570582, 2.042272, 1.962339, 1.959964]
+    assert critical_value(0.95, df) == pytest.approx(printed, abs=1e-6)
 
 
 @settings(deadline=None, database=None)

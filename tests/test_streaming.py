@@ -50,7 +50,8 @@ def test_each_line_is_loaded_or_quarantined_once(data, replay):
     loaded = database.table(sales.INGESTED_SALES).read().select("line_id")
     yearly = data.sale_lines.where(F.col("file_name").isin([f"pp-{year}.csv" for year in range(1995, 2023)]))
     assert loaded.count() == 20
-    assert as_tuples(loaded.union(database.rejected_sales.read().select("line_id"))) == as_tuples(yearly.select("line_id"))
+    quarantined = database.rejected_sales.read().select("line_id")
+    assert as_tuples(loaded.union(quarantined)) == as_tuples(yearly.select("line_id"))
 
 
 def test_repeats_are_dropped(data, replay):
@@ -83,12 +84,21 @@ def test_area_trends_count_every_sale_once(spark, data, replay):
 def test_late_changes_do_not_override_newer_ones(replay):
     database = replay("pp_changes", sales.SALE_STATES, sales.track_changes)
     states = sales.sale_states(database).read().select("transaction_unique_identifier", "change_id", "deleted", "price")
-    assert as_tuples(states) == [("", 3, False, 3000), ("{NEW}", 5, False, 5000), ("{TOWN1}", 1, True, None), ("{UNKNOWN}", 6, True, None)]
+    assert as_tuples(states) == [
+        ("", 3, False, 3000),
+        ("{NEW}", 5, False, 5000),
+        ("{TOWN1}", 1, True, None),
+        ("{UNKNOWN}", 6, True, None),
+    ]
     assert as_tuples(database.rejected_changes.read().select("change_id")) == [(7,), (8,)]
 
 
 def test_each_request_is_answered_once(data, replay):
     valuer = Valuer(standard_market(data))
-    database = replay("valuation_requests", valuations.VALUATIONS, lambda rows, into: valuations.value_requests(rows, valuer, into))
+
+    def start(stream, database):
+        return valuations.value_requests(stream, valuer, database)
+
+    database = replay("valuation_requests", valuations.VALUATIONS, start)
     answers, expected = database.table(valuations.VALUATIONS).read(), valuer.models_for(data.requests).predictions()
     assert_same_rows(answers.drop("box").toArrow(), expected.drop("box").toArrow())

@@ -38,9 +38,10 @@ def test_unknown_periods_are_refused(spark, period):
 
 def test_averages_skip_missing_dates_values_and_groups(spark):
     noon = dt.datetime(2020, 1, 1, 12, 30, tzinfo=dt.timezone.utc)
-    rows = [(noon, 1.0, "a"), (noon, 4.0, "a"), (noon, math.nan, "a"), (noon, None, "a"), (None, 9.0, "a"), (noon, 9.0, None)]
-    averages = trends.periodic_average(spark.createDataFrame(rows, "at timestamp, v double, g string"), "h", "v", "at", ["g"])
-    assert as_tuples(averages.withColumn("period_start", F.date_format("period_start", "HH:mm"))) == [("a", "h", "12:00", 2, 2.5)]
+    rows = [(noon, value, "a") for value in (1.0, 4.0, math.nan, None)] + [(None, 9.0, "a"), (noon, 9.0, None)]
+    averages = trends.periodic_average(spark.createDataFrame(rows, ["at", "v", "g"]), "h", "v", "at", ["g"])
+    hourly = averages.withColumn("period_start", F.date_format("period_start", "HH:mm"))
+    assert as_tuples(hourly) == [("a", "h", "12:00", 2, 2.5)]
 
 
 def test_summaries_use_the_population_deviation(spark):
@@ -76,7 +77,8 @@ def test_sturges_rule_is_exact_at_powers_of_two(spark):
 
 
 def test_a_single_price_has_one_bin_and_no_curve(spark):
-    counts = distributions.price_groups(spark.createDataFrame([("X", 1), ("X", 1), ("D", 0)], "property_type string, price long"))
+    sales = spark.createDataFrame([("X", 1), ("X", 1), ("D", 0)], ["property_type", "price"])
+    counts = distributions.price_groups(sales)
     assert as_tuples(distributions.log_price_histogram(counts, ["price_group"])) == [("all", 0, -0.5, 0.5, 2)]
     assert distributions.log_price_density(counts, ["price_group"]).isEmpty()
 

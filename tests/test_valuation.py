@@ -30,7 +30,8 @@ def valuer(data):
 def test_a_box_stops_growing_as_soon_as_it_meets_the_quota(spark):
     centres = spark.createDataFrame([(52.0, 0.0), (52.0, 0.0), (53.0, 0.0), (54.0, 0.0)], ["latitude", "longitude"])
     counts = [(52.0, 0.0, 9), (52.015, 0.0, 1), (52.03, 0.0, 50), (53.0, 0.0, 9), (53.0, 0.04, 50)]
-    grown = grow_neighbourhoods(centres, spark.createDataFrame(counts, [*centres.columns, "sale_count"]), Growth(1, 2, (1, 2, 4), 10))
+    sale_counts = spark.createDataFrame(counts, [*centres.columns, "sale_count"])
+    grown = grow_neighbourhoods(centres, sale_counts, Growth(width_km=1, height_km=2, scales=(1, 2, 4), quota=10))
     assert as_tuples(grown.select("latitude", "width_km", "height_km", "sale_count", "quota_met")) == [
         (52, 2, 4, 10, True),
         (53, 4, 8, 9, False),
