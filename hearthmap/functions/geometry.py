@@ -37,6 +37,19 @@ def envelope(geometry: str) -> str:
     return _let("corners", vertices(geometry), box)
 
 
+def well_known_text(geometry: str) -> str:
+    """The geometry as WKT, which map tools read. Lines and polygons always take their MULTI form."""
+
+    def listed(items: str, item: str, text: str) -> str:
+        return f"concat('(', array_join(transform({items}, {item} -> {text}), ', '), ')')"
+
+    ring = listed("ring", "v", "concat(v.x, ' ', v.y)")
+    return f"""CASE {geometry}.kind
+        WHEN 'point' THEN concat('POINT (', {first_vertex(geometry)}.x, ' ', {first_vertex(geometry)}.y, ')')
+        WHEN 'line' THEN concat('MULTILINESTRING ', {listed(f"flatten({geometry}.pieces)", "ring", ring)})
+        ELSE concat('MULTIPOLYGON ', {listed(f"{geometry}.pieces", "piece", listed("piece", "ring", ring))}) END"""
+
+
 def project(geometry: str, projection: Albers) -> str:
     """The geometry with every vertex moved from degrees to the projection's metres."""
     pieces = f"transform({geometry}.pieces, piece -> transform(piece, ring -> {projection.ring('ring')}))"

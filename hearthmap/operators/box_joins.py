@@ -4,7 +4,7 @@ Boxes range from a street to a whole country, so there are several grids. Each b
 which it spans a bounded number of cells, and is compared only with what lies in those cells.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.boxes import box_holds, box_within, boxes_overlap
@@ -24,10 +24,10 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pair each row of ``points`` (``latitude``, ``longitude``) with each row of ``boxes`` whose ``box`` holds it."""
     boxes = _with_grid(boxes, "box")
     probes = points.selectExpr("*", "double(latitude) AS _lat", "double(longitude) AS _lon")
-    probes = probes.withColumn("_side", F.explode(_sides_in_use(boxes)))
+    probes = probes.withColumn("_side", F.explode(F.lit(_sides_in_use(boxes))))
     probes = probes.withColumns({"_row": F.expr(_cell("_lat")), "_col": F.expr(_cell("_lon"))})
     keys = ["_side", "_row", "_col"]
-    pairs = lookup_join(probes, _by_cell(boxes, "box"), keys)
+    pairs = lookup_join(probes, _by_cell(boxes.withColumnRenamed("_own_side", "_side"), "box"), keys)
     return pairs.where(box_holds("box", "_lat", "_lon")).drop(*keys, "_lat", "_lon")
 
 
@@ -39,22 +39,17 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     boxes = _with_grid(boxes, "box")
     shapes = _with_grid(with_computed(shapes, {"_envelope": F.expr(envelope("geometry"))}), "_envelope")
 
-    # A pair meets on the coarser of its two grids: one partner is at home there and the other visits.
-    def visits(rows: DataFrame, own_role: str, host_role: str, host_sides: Column) -> DataFrame:
-        def stop(role: str, side: Column) -> Column:
-            return F.struct(F.lit(role).alias("_host"), side.alias("_side"))
-
-        stops = F.array_append(F.transform(host_sides, lambda side: stop(host_role, side)), stop(own_role, own_side))
-        return rows.select(*rows.drop("_side").columns, F.inline(stops))
-
-    own_side = F.col("_side")
-    shape_stops = visits(shapes, "shape", "box", F.filter(_sides_in_use(boxes), lambda side: side >= own_side))
-    shape_sides = F.lit(list(_CELL_SIDES)) if is_tiny(boxes) else _sides_in_use(shapes)
-    box_stops = visits(boxes, "box", "shape", F.filter(shape_sides, lambda side: side > own_side))
-    shape_stops = shape_stops.where((F.col("_host") == "box") | (own_side > _CELL_SIDES[0]))
+    # A pair meets on the coarser of its two grids. The host is part of the key, so two visitors never meet there.
+    shape_sides = _CELL_SIDES if is_tiny(boxes) else _sides_in_use(shapes)
+    venues = [("box", side) for side in _sides_in_use(boxes)]
+    venues += [("shape", side) for side in shape_sides if side > _CELL_SIDES[0]]
+    listed = ", ".join(f"struct('{host}' AS _host, {side}D AS _side)" for host, side in venues)
+    shapes, boxes = (rows.selectExpr("*", f"inline(array({listed}))") for rows in (shapes, boxes))
+    shapes = shapes.where("if(_host = 'shape', _side = _own_side, _side >= _own_side)").drop("_own_side")
+    boxes = boxes.where("if(_host = 'box', _side = _own_side, _side > _own_side)").drop("_own_side")
 
     keys = ["_host", "_side", "_row", "_col"]
-    pairs = lookup_join(_by_cell(shape_stops, "_envelope"), _by_cell(box_stops, "box"), keys)
+    pairs = lookup_join(_by_cell(shapes, "_envelope"), _by_cell(boxes, "box"), keys)
     # A pair may share many cells. It counts in the one that holds the south-west corner of the overlap.
     south, west = (_cell(f"greatest(box.{edge}, _envelope.{edge})") for edge in ("min_lat", "min_lon"))
     overlapping = pairs.where(f"{boxes_overlap('box', '_envelope')} AND _row = {south} AND _col = {west}")
@@ -64,19 +59,19 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def _with_grid(rows: DataFrame, box: str) -> DataFrame:
-    """Drop the rows whose box is upside down, and give the others the cell ``_side`` of their grid."""
+    """Drop the rows whose box is upside down, and give the others ``_own_side``, the cell side of their grid."""
     height, width = f"{box}.max_lat - {box}.min_lat", f"{box}.max_lon - {box}.min_lon"
     finer = " ".join(
         f"WHEN greatest({height}, {width}) <= {side * _MAX_CELLS_ACROSS} THEN {side}D" for side in _CELL_SIDES[:-1]
     )
     side = F.expr(f"CASE {finer} ELSE {_CELL_SIDES[-1]}D END")
-    return rows.where(f"{height} >= 0 AND {width} >= 0").withColumn("_side", side)
+    return rows.where(f"{height} >= 0 AND {width} >= 0").withColumn("_own_side", side)
 
 
-def _sides_in_use(boxes: DataFrame) -> Column:
-    """The grids worth probing. Ruling one out saves a shuffle of the probes, but nothing if the boxes are broadcast."""
-    sides = list(_CELL_SIDES) if is_tiny(boxes) else boxes.agg(F.collect_set("_side")).first()[0]
-    return F.lit(sides).cast("array<double>")
+def _sides_in_use(rows: DataFrame) -> list[float]:
+    """The grids worth probing. Ruling one out saves a shuffle of the probes, but nothing if ``rows`` are broadcast."""
+    in_use = [] if is_tiny(rows) else rows.agg(F.collect_set("_own_side")).first()[0]
+    return sorted(in_use or _CELL_SIDES)
 
 
 def _cell(coordinate: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, NumericType
 
@@ -75,7 +75,7 @@ def correlated_features(
     variables = [target, *[name for name in candidates if name != target]]
     size = len(variables)
 
-    def entry(column_no: int, name: str):
+    def entry(column_no: int, name: str) -> Column:
         at = variables.index(name)
         ratio = f"try_divide(moments.scatter[{at}], sqrt(moments.scatter[0] * moments.scatter[{at * size + at}]))"
         correlation = F.expr(_within_one(ratio)).alias("correlation")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthmap.domain import PROPERTY_TYPES
 from hearthmap.functions.binning import automatic_bins, bin_edge, bin_number
 from hearthmap.functions.hashing import shuffle_key
-from hearthmap.operators.joins import attach_summary, spread
+from hearthmap.operators.joins import attach_summary, lookup_join, spread
 from hearthmap.operators.quantiles import interpolated, order_statistics, rounded_down, value_counts
 from hearthmap.operators.ranking import number_rows
 from hearthmap.sources.scratch import materialise
@@ -30,7 +30,7 @@ def log_price_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From the ``value_counts`` of positive prices, each group's histogram of log price, empty bins included."""
     axes = _log_price_axes(counts, keys).select(*keys, "low", "high", "bins")
     axis, bin_no = [F.col(name) for name in ("low", "high", "bins")], F.col("bin_no")
-    filled = attach_summary(counts, axes, keys).withColumn("bin_no", bin_number(F.log("price"), *axis))
+    filled = lookup_join(counts, axes, keys).withColumn("bin_no", bin_number(F.log("price"), *axis))
     empty = axes.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin_no", "0L AS weight")
     return (
         empty.unionByName(filled.drop("price"))
@@ -51,13 +51,13 @@ def log_price_density(counts: DataFrame, keys: Sequence[str], points: int = 200)
     with a single price has no curve.
     """
     axes = _log_price_axes(counts, keys).where("least < greatest").select(*keys, "n", "low", "high", "bins")
-    values = attach_summary(spread(counts), axes, keys).dropna(subset="n").withColumn("value", F.log("price"))
+    values = lookup_join(spread(counts), axes, keys).withColumn("value", F.log("price"))
     variance = "(sum(weight * pow(value - low, 2)) - pow(sum(weight * (value - low)), 2) / n) / (n - 1)"
     bandwidths = values.groupBy(*keys, "n").agg(F.expr(f"sqrt({variance}) * pow(n, -0.2) AS h")).drop("n")
     at = bin_edge(F.col("low"), F.col("high"), F.lit(points - 1), F.col("point_no"))
     density = F.expr("kernel_sum / (n * h)") / math.sqrt(2 * math.pi)
     return (
-        attach_summary(values, materialise(bandwidths, "bandwidths"), keys)
+        attach_summary(values, bandwidths, keys)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("log_price", at)
         .groupBy(*keys, "point_no")
@@ -81,8 +81,7 @@ def price_outliers(sales: DataFrame, keys: Sequence[str], low: int = 1, high: in
     """The sales priced strictly outside two percentiles of their group, with those bounds and the ``side``."""
     bounds = price_bounds(value_counts(sales, "price", keys), keys, (low, high)).drop("sale_count")
     side = F.expr(f"CASE WHEN price < p{low} THEN 'low' WHEN price > p{high} THEN 'high' END")
-    bounded = attach_summary(sales, materialise(bounds, "price-bounds"), keys)
-    return bounded.withColumn("side", side).dropna(subset="side")
+    return attach_summary(sales, bounds, keys).withColumn("side", side).dropna(subset="side")
 
 
 def scatter_points(located: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.functions.hashing import shuffle_key
-from hearthmap.operators.joins import lookup_join, spread
-from hearthmap.operators.market import SALE_VARIABLES
+from hearthmap.operators.joins import attach_summary, lookup_join, spread
+from hearthmap.operators.market import SALE_VARIABLES, Market
 from hearthmap.operators.moments import cohorts, moments, pool_moments
+from hearthmap.operators.neighbourhoods import Growth
 from hearthmap.operators.ranking import number_rows, running_total
 from hearthmap.operators.regression import fit_quality, solve, squared_error
-from hearthmap.operators.transactions import locate
+from hearthmap.operators.transactions import Day, locate
+from hearthmap.operators.trends import Baseline, with_monthly_average
 from hearthmap.operators.valuation import LocalModels, Valuer
 from hearthmap.sources.scratch import materialise
 
@@ -131,7 +133,7 @@ class CrossValidation:
     def _shuffle(self, members: DataFrame) -> DataFrame:
         """The training sales of the members' postcodes, each with its ``turn`` within its postcode."""
         needed = members.select("postcode").distinct()
-        sales = lookup_join(self.local.market.training_sales, needed, "postcode", "left_semi")
+        sales = attach_summary(self.local.market.training_sales, needed, ["postcode"], "left_semi")
         order = [shuffle_key("fold", "sale_id"), "sale_id"]
         numbered = number_rows(sales.select("sale_id", "postcode", *SALE_VARIABLES), order, "turn", ["postcode"])
         return numbered.withColumn("turn", (F.col("turn") - 1) % self.folds)
@@ -140,7 +142,7 @@ class CrossValidation:
         """The members of sites with enough sales, each with the number ``dealt`` at its site before its own."""
         order = [shuffle_key("fold", "postcode_id"), "postcode_id"]
         sizes = members.groupBy("site_id").agg(F.sum("weight").alias("training_rows"))
-        large = lookup_join(members, sizes.where(F.col("training_rows") >= self.min_rows), "site_id")
+        large = attach_summary(members, sizes, ["site_id"]).where(F.col("training_rows") >= self.min_rows)
         return running_total(large, order, "weight", "dealt", ["site_id"]).withColumn("dealt", F.expr("dealt - weight"))
 
     def _fold(self) -> Column:
@@ -166,9 +168,10 @@ class CrossValidation:
         return pool_moments(lent, ["site_id", "fold"], len(self._regressors) + 1)
 
 
-def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
-    """Value real sales as if they were requests, and add each one's ``log_error`` and whether it was ``covered``."""
-    requests = locate(held_out_sales.where("price > 0"), valuer.market.gazetteer).selectExpr(
+def backtest(market: Market, cutoff: Day, growth: Growth = Growth()) -> DataFrame:
+    """Value the sales from a day on using the earlier ones. Adds ``log_error``, and ``covered`` by the interval."""
+    held_out = market.sales.where((F.col("date_of_transfer") >= F.lit(cutoff).cast("date")) & (F.col("price") > 0))
+    requests = locate(held_out, market.gazetteer).selectExpr(
         "sale_id",
         "postcode_id",
         "price",
@@ -177,12 +180,29 @@ def backtest(held_out_sales: DataFrame, valuer: Valuer) -> DataFrame:
         "date_of_transfer AS valuation_date",
         "property_type",
     )
-    valued = valuer.models_for(materialise(requests, "held-out")).predictions()
+    valued = Valuer(market.before(cutoff), growth).models_for(materialise(requests, "held-out")).predictions()
     return valued.selectExpr(
         "*", "ln(try_divide(price, mean)) AS log_error", "price BETWEEN obs_ci_lower AND obs_ci_upper AS covered"
     )
 
 
+def accuracy(backtested: DataFrame, baseline: Baseline, by: str = "property_type") -> DataFrame:
+    """Sum a ``backtest`` up per value of a column, and over all of them where that column is null.
+
+    ``coverage`` is the share of valued sales that lay in their prediction interval. ``bias`` and ``rmse`` are in log
+    units, and ``baseline_rmse`` is what quoting the monthly average would have scored on the same sales.
+    """
+    measures = [
+        "count(*) AS sale_count",
+        "count(log_error) AS valued_count",
+        "avg(int(covered)) AS coverage",
+        "avg(log_error) AS bias",
+        "sqrt(avg(pow(log_error, 2))) AS rmse",
+        "sqrt(avg(pow(ln(price) - log_map, 2)) FILTER (WHERE log_error IS NOT NULL)) AS baseline_rmse",
+    ]
+    return with_monthly_average(backtested, baseline, "valuation_date").rollup(by).agg(*map(F.expr, measures))
+
+
 def _mse(model: str) -> str:
     return f"{model}.rss / {model}.n"
 

@@ -114,7 +114,7 @@ class PoiFeatures:
         """
         met = geometries_meeting_boxes(spread(self._pois), boxes.select(key, "box"))
         targets = materialise(self._targets(met, key), "pois-in-boxes")
-        present = materialise(targets.groupBy(key).agg(F.collect_set("layer").alias("_present")), "present")
+        present = targets.groupBy(key).agg(F.collect_set("layer").alias("_present"))
         queries = self._queries(attach_summary(points, present, [key]))
         found = nearest_neighbours(queries, targets, self._searches, [key])
         measures = [

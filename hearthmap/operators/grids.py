@@ -107,7 +107,7 @@ def _grids(points: DataFrame, bins: Mapping[str, int | None], keys: Sequence[str
         for grid, count in bins.items()
     ]
     per_key = ranges.groupBy(*keys).agg(F.array(*grids).alias("grids"), F.count("*").alias("axes"))
-    return materialise(per_key.where("axes > 0").drop("axes"), "grids")
+    return per_key.where("axes > 0").drop("axes")
 
 
 def _bin(points: DataFrame, grids: DataFrame, keys: Sequence[str], split_by: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.hashing import row_hash
+from hearthmap.sources.scratch import materialise
 
-# Nothing with more rows is broadcast, however well it compresses on disk.
-MAX_BROADCAST_ROWS = 1_000_000
+# A row counts as at least this many bytes towards the broadcast threshold, however well it compresses on disk.
+_MIN_ROW_BYTES = 10
 
 # Tables estimated at this size or less are broadcast without first counting their rows.
 _TINY_BYTES = 256 << 10
@@ -28,16 +29,16 @@ _ROW_GROUP_BYTES = 128 << 20
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)``, for when some keys are very common.
 
-    The lookup is broadcast if it is within both ``spark.sql.autoBroadcastJoinThreshold`` and ``MAX_BROADCAST_ROWS``.
+    The lookup is broadcast if its estimated size and its row count both fit ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise the join shuffles. The rows of a key that is heavy on one side are then dealt out over several tasks, and
     only that key's rows from the other side are copied to each of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the keys of a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    size = _estimated_bytes(lookup)
-    looks_small = size <= _broadcast_threshold(lookup)
-    if looks_small and (size <= _TINY_BYTES or lookup.count() <= MAX_BROADCAST_ROWS):
+    size, threshold = _estimated_bytes(lookup), _settings(lookup).autoBroadcastJoinThreshold()
+    looks_small = size <= threshold
+    if looks_small and (size <= _TINY_BYTES or lookup.count() * _MIN_ROW_BYTES <= threshold):
         return rows.join(F.broadcast(lookup), keys, how)
 
     sides = {"_row_lot": rows, "_lookup_lot": lookup} if how == "inner" else {"_row_lot": rows}
@@ -51,10 +52,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return rows.join(lookup, keys, how).drop(*sides)
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of ``summary``, which has one row per key, or one row in all if there are no keys."""
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, or one row in all if there are no keys.
+
+    Spark takes an aggregate to be as large as its input. Storing it first reveals its true size, which usually saves a
+    shuffle of ``rows``.
+    """
     if keys:
-        return lookup_join(rows, summary, keys, "left")
+        return lookup_join(rows, summary if is_tiny(summary) else materialise(summary, "summary"), keys, how)
     whole = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", whole).select("*", "_summary.*").drop("_summary")
 
@@ -69,7 +74,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether ``rows`` is so small that ``lookup_join`` broadcasts it without further checks."""
-    return _estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_threshold(rows))
+    return _estimated_bytes(rows) <= min(_TINY_BYTES, _settings(rows).autoBroadcastJoinThreshold())
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -77,8 +82,9 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _settings(rows: DataFrame):
+    """The session's SQL settings as Spark itself reads them, with units and defaults resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _heavy_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | None:
@@ -86,10 +92,9 @@ def _heavy_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | Non
 
     Each holds more than ``_LOT_SHARE`` of a partition, so however large the data, their number is bounded.
     """
-    spark = sides["_row_lot"].sparkSession
-    lots_in_all = int(spark.conf.get("spark.sql.shuffle.partitions")) / _LOT_SHARE
     found = None
     for name, side in sides.items():
+        lots_in_all = _settings(side).numShufflePartitions() / _LOT_SHARE
         counts = side.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
         counts = attach_summary(counts, counts.selectExpr("sum(_sampled) AS _all"))
         lots = f"least(ceil(_sampled / _all * {lots_in_all}), _sampled DIV {_MIN_SAMPLED_PER_LOT}) AS {name}s"
@@ -98,7 +103,7 @@ def _heavy_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | Non
     # Fixing the list now keeps the sampling out of the join's own plan, and the same for both its sides.
     found = found.groupBy(keys).agg(*[F.max(f"{name}s").alias(f"{name}s") for name in sides])
     listed = found.toArrow()
-    return spark.createDataFrame(listed, found.schema) if len(listed) else None
+    return found.sparkSession.createDataFrame(listed, found.schema) if len(listed) else None
 
 
 def _in_lots(side: DataFrame, heavy: DataFrame, keys: list[str], own_lot: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Everything that a map of a study area shows, in one table."""
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.functions.geometry import line, point
+from hearthmap.functions.geometry import first_vertex, line, point, vertices, well_known_text
 from hearthmap.functions.tags import TagSets
 from hearthmap.operators.areas import area_boxes, area_postcodes, in_areas
 from hearthmap.operators.joins import spread
@@ -13,6 +13,8 @@ from hearthmap.operators.places import named_outlines
 from hearthmap.operators.pois import pois_in_boxes
 from hearthmap.operators.streets import edges_in_boxes
 
+_DRAWING = ("kind", "vertex_count", "lon", "lat", "geometry")
+
 
 def area_layers(
     areas: DataFrame,
@@ -23,25 +25,30 @@ def area_layers(
     tag_sets: TagSets,
     boundaries: DataFrame,
 ) -> DataFrame:
-    """Rows of ``area_id``, ``layer``, ``item_id``, ``geometry`` and ``price``, clustered by area for storage.
+    """One row per ``area_id``, ``layer`` and ``item_id``, clustered by area for storage.
 
-    The layers are ``sale``, ``street``, ``outline`` and one for each tag set. Only sales have a price.
+    The layers are ``sale``, ``street``, ``outline`` and one for each tag set. Every item has its whole ``geometry`` as
+    WKT, with its ``kind``, ``vertex_count`` and first vertex ``lon``, ``lat``. Only sales have a ``price``.
     """
-
-    def layer(rows: DataFrame, name: Column, item_id: str, *details: str | Column) -> DataFrame:
-        return rows.select("area_id", name.alias("layer"), F.col(item_id).alias("item_id"), *details)
-
     boxes = area_boxes(areas)
-    street = F.expr(line(("from_lon", "from_lat"), ("to_lon", "to_lat")))
-    area_sales = in_areas(spread(sales.select("db_id", "postcode", "price")), area_postcodes(areas, gazetteer))
+    # Sales far outnumber the rest, so their point is drawn once per postcode.
+    postcodes = _drawn(area_postcodes(areas, gazetteer), point("longitude", "latitude"))
+    area_sales = in_areas(spread(sales.select("db_id", "postcode", "price")), postcodes)
+    streets = _drawn(edges_in_boxes(street_edges, boxes), line(("from_lon", "from_lat"), ("to_lon", "to_lat")))
     layers = [
-        layer(area_sales, F.lit("sale"), "sale_id", "price", "longitude", "latitude"),
-        layer(edges_in_boxes(street_edges, boxes), F.lit("street"), "edge_id", street.alias("geometry")),
-        layer(pois_in_boxes(pois, tag_sets, boxes), F.col("tagset"), "poi_id", "geometry"),
-        layer(named_outlines(areas, boundaries), F.lit("outline"), "place_id", "geometry"),
+        area_sales.selectExpr("area_id", "'sale' AS layer", "sale_id AS item_id", *_DRAWING, "price"),
+        _unpriced(streets, "'street'", "edge_id"),
+        _unpriced(_drawn(pois_in_boxes(pois, tag_sets, boxes)), "tagset", "poi_id"),
+        _unpriced(_drawn(named_outlines(areas, boundaries)), "'outline'", "place_id"),
     ]
-    items = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
-    # Sales far outnumber the rest, so they cross the shuffle as two numbers and get their nested geometry afterwards.
-    geometry = F.coalesce("geometry", F.expr(point("longitude", "latitude")))
-    by_area = items.repartitionByRange("area_id", "item_id").sortWithinPartitions("area_id")
-    return by_area.select("area_id", "layer", "item_id", geometry.alias("geometry"), "price")
+    return reduce(DataFrame.union, layers).repartitionByRange("area_id", "item_id").sortWithinPartitions("area_id")
+
+
+def _drawn(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
+    start = first_vertex(geometry)
+    drawing = f"{geometry}.kind", f"size({vertices(geometry)})", f"{start}.x", f"{start}.y", well_known_text(geometry)
+    return rows.withColumns(dict(zip(_DRAWING, map(F.expr, drawing))))
+
+
+def _unpriced(rows: DataFrame, layer: str, item_id: str) -> DataFrame:
+    return rows.selectExpr("area_id", layer, item_id, *_DRAWING, "NULL")

@@ -58,15 +58,14 @@ def _centred_sums(
 ) -> DataFrame:
     means = [_mean(value, f"sum({weight} * {value}) / sum({weight})") for value in values]
     centres = rows.groupBy(*keys).agg(*[F.expr(f"{mean} AS _mean{i}") for i, mean in enumerate(means)])
-    centre_names = [f"_mean{i}" for i in range(len(values))]
 
     def scatter(i: int, j: int) -> str:
         return f"sum({weight} * ({values[i]} - _mean{i}) * ({values[j]} - _mean{j}) + {within.get((i, j), 0)})"
 
     matrix = ", ".join(scatter(*sorted(pair)) for pair in product(range(len(values)), repeat=2))
-    summary = f"struct(sum({weight}) AS n, array({', '.join(centre_names)}) AS means, array({matrix}) AS scatter)"
-    centred = attach_summary(rows, centres, keys)
-    return centred.groupBy(*keys, *centre_names).agg(F.expr(summary).alias("moments")).drop(*centre_names)
+    centre = ", ".join(f"min(_mean{i})" for i in range(len(values)))
+    summary = F.expr(f"struct(sum({weight}) AS n, array({centre}) AS means, array({matrix}) AS scatter) AS moments")
+    return attach_summary(rows, centres, keys).groupBy(*keys).agg(summary).where("moments.n > 0")
 
 
 def _is_constant(value: str) -> str:

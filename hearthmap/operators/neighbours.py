@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hearthmap.functions.hashing import row_hash
 from hearthmap.operators.cell_search import NEIGHBOURS_TYPE, search_cells
-from hearthmap.operators.joins import lookup_join
+from hearthmap.operators.joins import attach_summary, lookup_join
 from hearthmap.operators.ranking import top_rows
 from hearthmap.sources.scratch import materialise
 
@@ -165,7 +165,7 @@ class _CellPlan:
         cell, share = [*self._keys, *_QUERY_CELL], F.lit(0)
         if self.needs_cutting or self._needs_sharing:
             unusual = self._pairs.where("_cut OR _shares > 1").select(*cell, "_cut", "_shares").distinct()
-            queries = lookup_join(queries, unusual, cell, "left").where("_cut IS NOT TRUE")
+            queries = attach_summary(queries, unusual, cell).where("_cut IS NOT TRUE")
             share = F.pmod("_hash", F.coalesce("_shares", F.lit(1)))
         return self._as_work(queries, share, "_query")
 
@@ -222,7 +222,8 @@ def _summarise(points: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def _first_pairs(query_cells: DataFrame, target_cells: DataFrame, keys: list[str], around: list[str]) -> DataFrame:
     for index, bounds in zip(_TARGET_CELL, around):
         query_cells = query_cells.withColumn(index, F.expr(f"explode(sequence({bounds}))"))
-    return query_cells.join(target_cells, [*keys, *_TARGET_CELL])
+    # Spark's size estimate does not see the exploded rows, so it must not decide to broadcast them.
+    return query_cells.hint("merge").join(target_cells, [*keys, *_TARGET_CELL])
 
 
 def _child_pairs(query_cells: DataFrame, target_cells: DataFrame, keys: list[str], parents: DataFrame) -> DataFrame:
@@ -263,7 +264,7 @@ def _length(widths: str, heights: str) -> str:
 
 
 def _within(points: DataFrame, pairs: DataFrame, cell: list[str]) -> DataFrame:
-    return lookup_join(points, pairs.select(cell).distinct(), cell, "left_semi")
+    return attach_summary(points, pairs.select(cell).distinct(), cell, "left_semi")
 
 
 def _without_surplus_copies(targets: DataFrame, keys: list[str], k: int) -> DataFrame:

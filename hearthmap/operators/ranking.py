@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import lookup_join
+from hearthmap.operators.joins import attach_summary
 from hearthmap.sources.scratch import materialise
 
 
@@ -42,7 +42,7 @@ def number_in_place(
         .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
         .select(*runs, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
     )
-    numbered = lookup_join(sliced, materialise(shifts, "shifts"), runs)
+    numbered = attach_summary(sliced, shifts, runs)
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 

@@ -41,10 +41,13 @@ def fit(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: st
     return summed.select(*keys, solve(F.col("moments"), len(features), **options).alias("model"))
 
 
-def solve(summed: Column, feature_count: int, confidence: float = 0.95, drop_constant: bool = False) -> Column:
+def solve(
+    summed: Column, feature_count: int, confidence: float = 0.95, drop_constant: bool = False, intercept: bool = True
+) -> Column:
     """The model that fits a ``moments`` struct best. Of equally good coefficients it has those of least norm.
 
-    Features with a null mean are left out. With ``drop_constant``, so are those that never vary.
+    Features with a null mean are left out. With ``drop_constant``, so are those that never vary. Without
+    ``intercept``, so is the constant term.
     """
     if not 0 < confidence < 1:
         raise ValueError("confidence must lie between 0 and 1")
@@ -55,11 +58,13 @@ def solve(summed: Column, feature_count: int, confidence: float = 0.95, drop_con
         n = n.to_numpy()
         means = means.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
         scatter = scatter.flatten().to_numpy(zero_copy_only=False).reshape(-1, size, size)
-        left_out = np.isnan(means) | (drop_constant & (np.einsum("mii->mi", scatter) == 0))
-        left_out[:, -1] = False
-        rank, coefficients, factor, rss = _least_norm_fit(
-            n, np.where(left_out, 0, means), np.where(left_out[:, :, None] | left_out[:, None, :], 0, scatter)
-        )
+        unused = np.isnan(means) | (drop_constant & (np.einsum("mii->mi", scatter) == 0))
+        unused[:, -1] = False
+        means, scatter = np.where(unused, 0, means), np.where(unused[:, :, None] | unused[:, None, :], 0, scatter)
+        if not intercept:
+            means, scatter = 0 * means, scatter + np.einsum("m,mi,mj->mij", n, means, means)
+        rank, coefficients, factor, rss = _least_norm_fit(n, means, scatter, intercept)
+        left_out = np.column_stack([unused[:, :-1], np.full(len(n), not intercept)])
         free = n - rank
         fields = {
             "n": n,
@@ -101,7 +106,7 @@ def prediction(model: Column, terms: Column) -> Column:
 def squared_error(model: Column, summed: Column, feature_count: int) -> Column:
     """The model's summed squared error over any rows, from the ``moments`` of those rows alone."""
     slopes = F.array_append(F.slice(model["coefficients"], 1, feature_count), F.lit(-1.0))
-    bias = dot(slopes, summed["means"]) + model["coefficients"][feature_count]
+    bias = dot(slopes, summed["means"]) + F.coalesce(model["coefficients"][feature_count], F.lit(0.0))
     products = F.flatten(F.transform(slopes, lambda a: F.transform(slopes, lambda b: a * b)))
     return F.greatest(dot(products, summed["scatter"]), F.lit(0.0)) + summed["n"] * F.pow(bias, 2)
 
@@ -138,14 +143,15 @@ def coefficient_table(models: DataFrame, keys: Sequence[str], features: Sequence
 def fit_quality(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's size, rank and measures of fit. A measure that would divide by 0 or take the log of 0 is null."""
     log_likelihood = f"(-n / 2 * (ln({2 * math.pi}D * rss / n) + 1))"
+    intercept = "int(element_at(coefficients, -1) IS NOT NULL)"
     return models.select(*keys, "model.*").selectExpr(
         *keys,
         "n AS training_rows",
         "rank AS model_rank",
         "n - rank AS df_resid",
         "1 - try_divide(rss, tss) AS r_squared",
-        "1 - try_divide(rss * (n - 1), tss * (n - rank)) AS adj_r_squared",
-        "try_divide(try_divide(tss - rss, rank - 1), try_divide(rss, n - rank)) AS f_value",
+        f"1 - try_divide(rss * (n - {intercept}), tss * (n - rank)) AS adj_r_squared",
+        f"try_divide(try_divide(tss - rss, rank - {intercept}), try_divide(rss, n - rank)) AS f_value",
         f"{log_likelihood} AS log_likelihood",
         f"2 * rank - 2 * {log_likelihood} AS aic",
         f"rank * ln(n) - 2 * {log_likelihood} AS bic",
@@ -160,7 +166,7 @@ def _as_lists(values: pa.Array, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
 
 
-def _least_norm_fit(n: np.ndarray, means: np.ndarray, scatter: np.ndarray) -> tuple[np.ndarray, ...]:
+def _least_norm_fit(n: np.ndarray, means: np.ndarray, scatter: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
     """Rank, coefficients, factor and residual sum of squares for a stack of models.
 
     Distances in metres beside a constant make X'X too ill-conditioned to invert. So an orthonormal basis of the column
@@ -176,7 +182,7 @@ def _least_norm_fit(n: np.ndarray, means: np.ndarray, scatter: np.ndarray) -> tu
 
     # Constant features are multiples of the constant term. These are the shortest coefficients that add up to 1.
     levels = np.column_stack([means[:, :-1] * ~varies, np.ones(len(n))])
-    unit = (levels / np.square(levels).sum(axis=1, keepdims=True))[:, :, None]
+    unit = intercept * (levels / np.square(levels).sum(axis=1, keepdims=True))[:, :, None]
     slopes = axes * scale[:, :, None]
     centred = np.pad(slopes, [(0, 0), (0, 1), (0, 0)]) - unit * (means[:, None, :-1] @ slopes)
     stretch = independent / np.sqrt(np.where(independent, variances, 1))
@@ -189,5 +195,5 @@ def _least_norm_fit(n: np.ndarray, means: np.ndarray, scatter: np.ndarray) -> tu
     coefficients = (basis @ np.column_stack([explained, means[:, -1] * np.sqrt(n)])[:, :, None])[:, :, 0]
     tss = scatter[:, -1, -1]
     rss = tss - np.square(explained).sum(axis=1)
-    rank = 1 + independent.sum(axis=1) - (~varies).sum(axis=1)
+    rank = intercept + independent.sum(axis=1) - (~varies).sum(axis=1)
     return rank, coefficients + 0.0, basis.transpose(0, 2, 1), np.where(rss > tss * _PERFECT_FIT_BELOW, rss, 0.0)

@@ -8,7 +8,7 @@ from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.features import MAX_DISTANCE_M, MIN_DISTANCE_M
 from hearthmap.operators.graphs import connected_components, curve_position, distances_from
-from hearthmap.operators.joins import lookup_join
+from hearthmap.operators.joins import attach_summary, lookup_join
 from hearthmap.operators.neighbours import Search, nearest_neighbours
 from hearthmap.operators.pois import with_centroid, with_position
 from hearthmap.sources.scratch import materialise
@@ -39,7 +39,7 @@ def largest_networks(edges: DataFrame, key: str) -> DataFrame:
             F.count("*").alias("network_count"),
         )
     )
-    main_nodes = lookup_join(nodes.withColumnRenamed("node", "src"), main, [key, "component"])
+    main_nodes = attach_summary(nodes.withColumnRenamed("node", "src"), main, [key, "component"], "inner")
     kept = lookup_join(graph, materialise(main_nodes, "main-nodes"), [key, "src"])
     return kept.selectExpr(key, "edge_id", "component AS least_node", "node_count", "network_count")
 
@@ -70,7 +70,7 @@ def road_distances(
     sources = attached.where("point IS NULL AND node IS NOT NULL")
     distances = distances_from(_as_graph(edges, "length_m AS length"), sources, max_distance)
     clipped = F.greatest(F.least("distance", F.lit(float(max_distance))), F.lit(MIN_DISTANCE_M))
-    measured = lookup_join(attached.where("point IS NOT NULL"), distances, "node", "left")
+    measured = attach_summary(attached.where("point IS NOT NULL"), distances, ["node"])
     road_m = F.when(F.isnotnull("node"), clipped)
     return measured.select("point.*", F.col("node").alias("node_id"), road_m.alias("road_m"))
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.domain import PROPERTY_TYPES
 from hearthmap.functions.periods import period_start, sale_year
-from hearthmap.operators.areas import area_boxes
-from hearthmap.operators.box_joins import points_in_boxes
+from hearthmap.operators.areas import area_postcodes, in_areas
 from hearthmap.operators.joins import attach_summary, lookup_join
 from hearthmap.operators.transactions import is_sampled, locate, merge_totals, price_totals
 from hearthmap.sources.scratch import materialise
@@ -54,7 +53,7 @@ def periodic_average(
 def mean_price_by_type(totals: DataFrame, keys: Sequence[str], types: Sequence[str] = PROPERTY_TYPES) -> DataFrame:
     """From ``price_totals`` by property type: per key ``sale_count``, ``mean_all`` and one ``mean_<type>`` per type."""
 
-    def mean_of(property_type: str):
+    def mean_of(property_type: str) -> Column:
         chosen = F.col("property_type") == property_type
         total, count = (F.sum(F.when(chosen, F.col(name))) for name in ("total_price", "sale_count"))
         return (total / count).alias(f"mean_{property_type.lower()}")
@@ -90,9 +89,9 @@ def inside_outside_trend(sales: DataFrame, gazetteer: DataFrame, areas: DataFram
 
     The outside is the national total less the inside, so no area is ever paired with the sales outside it.
     """
-    located = materialise(locate(price_totals(sales, "postcode", sale_year()), gazetteer), "yearly-totals")
-    inside = merge_totals(points_in_boxes(located, area_boxes(areas)), "area_id", "sale_year")
-    national = merge_totals(located, "sale_year").selectExpr(
+    totals = materialise(price_totals(sales, "postcode", sale_year()), "yearly-totals")
+    inside = merge_totals(in_areas(totals, area_postcodes(areas, gazetteer)), "area_id", "sale_year")
+    national = merge_totals(locate(totals, gazetteer), "sale_year").selectExpr(
         "collect_list(struct(sale_year, sale_count AS all_count, total_price AS all_price)) AS years"
     )
     return (

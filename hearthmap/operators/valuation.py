@@ -127,11 +127,16 @@ class LocalModels:
         return self._measured.where("postcode_id IS NULL").select("site_id", *self.market.feature_names)
 
     @cached_property
-    def models(self) -> DataFrame:
-        """The ``model`` of each site that has any training sales."""
+    def _fitted_sites(self) -> DataFrame:
         regressors, confidence = self.market.regressors, self.valuer.confidence
         fitted = fit(self.training_cohorts, ["site_id"], regressors, "log_price", confidence=confidence)
-        return materialise(fitted, "models")
+        sites = self.neighbourhoods.join(self.site_features, "site_id")
+        return materialise(sites.join(fitted, "site_id", "left"), "models")
+
+    @property
+    def models(self) -> DataFrame:
+        """The ``model`` of each site that has any training sales."""
+        return self._fitted_sites.select("site_id", "model").dropna()
 
     def per_request(self, site_rows: DataFrame, *request_columns: str) -> DataFrame:
         """Repeat rows that have a ``site_id`` for each valid request at that site, under its ``request_id`` instead."""
@@ -140,8 +145,7 @@ class LocalModels:
 
     def request_models(self) -> DataFrame:
         """Every request with its neighbourhood, its own features and its ``model``: all that ``appraise`` needs."""
-        sites = self.neighbourhoods.join(self.site_features, "site_id").join(self.models, "site_id", "left")
-        return self._with_site(materialise(sites, "site-models")).drop("site_id")
+        return self._with_site(self._fitted_sites).drop("site_id")
 
     def predictions(self) -> DataFrame:
         """Every request with its neighbourhood, ``training_rows`` and the columns of ``appraise``."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmap.functions.geometry import envelope, first_vertex, vertices
+from hearthmap.functions.geometry import envelope, vertices
 from hearthmap.functions.tags import pick
 from hearthmap.operators import places
 from hearthmap.operators.areas import area_boxes
@@ -15,8 +15,6 @@ from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.scratch import materialise
 
-_SHAPE = ("geometry.kind", f"array_size({vertices('geometry')}) AS vertex_count")
-
 
 def select_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of every tag set in every study area."""
@@ -75,12 +73,12 @@ def map_layers(spark: SparkSession, data_dir: str, target: str | None = None) ->
     layers = area_layers(
         data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries
     )
-    stored = Database(spark, target).table("map_layers").replace(layers)
-    start = first_vertex("geometry")
-    return stored.selectExpr("area_id", "layer", "item_id", *_SHAPE, f"{start}.x AS lon", f"{start}.y AS lat", "price")
+    return Database(spark, target).table("map_layers").replace(layers).drop("geometry")
 
 
 def _described(outlines: DataFrame) -> DataFrame:
     """Replace ``geometry`` with its kind, number of vertices and extent."""
-    measured = outlines.selectExpr("*", *_SHAPE, f"{envelope('geometry')} AS extent")
+    measured = outlines.selectExpr(
+        "*", "geometry.kind", f"array_size({vertices('geometry')}) AS vertex_count", f"{envelope('geometry')} AS extent"
+    )
     return measured.select("*", "extent.*").drop("geometry", "extent")

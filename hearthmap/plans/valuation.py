@@ -85,13 +85,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_valuations(spark: SparkSession, data_dir: str, cutoff: Day = "2022-10-01") -> DataFrame:
     """Value the sales from a day onward using only earlier ones, and see whether the intervals hold their prices."""
-    data = Dataset(spark, data_dir)
-    held_out = data.sales.where(F.col("date_of_transfer") >= F.lit(cutoff).cast("date"))
-    results = evaluation.backtest(held_out, Valuer(standard_market(data).before(cutoff)))
+    results = evaluation.backtest(standard_market(Dataset(spark, data_dir)), cutoff)
     outcome = ["mean AS estimate", "obs_ci_lower", "obs_ci_upper", "log_error", "covered"]
     return results.selectExpr("sale_id", "postcode_id", "price", "status", "quota_met", *outcome)
 
 
+def valuation_accuracy(spark: SparkSession, data_dir: str, cutoff: Day = "2022-10-01") -> DataFrame:
+    """The backtest's interval coverage and error per property type and overall, beside the monthly average's error."""
+    market = standard_market(Dataset(spark, data_dir))
+    return evaluation.accuracy(evaluation.backtest(market, cutoff), market.baseline)
+
+
 def revalue_from_saved_models(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2022
 ) -> DataFrame:

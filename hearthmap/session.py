@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The jobs have many short stages, whose generated classes would otherwise push each other out of the cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own case mappings are enough for place names, and ICU's take seconds to load on each executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every Column operation multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.domain import PUBLISHED_YEARS
 from hearthmap.operators.ranking import number_in_place
 from hearthmap.operators.transactions import is_usable, transactions
 from hearthmap.sources.database import Staged, Table
@@ -27,15 +26,6 @@ GAZETTEER_FILE = "postcodes.csv"
 GAZETTEER_BACKUP = "postcode_data_backup"
 
 
-def yearly_file_names(years: Iterable[int], published: range = PUBLISHED_YEARS) -> list[str]:
-    """The names of the sales files of some years. A year for which none is published is refused."""
-    years = sorted(set(years))
-    unknown = [year for year in years if year not in published]
-    if unknown:
-        raise ValueError(f"sales are published for {published[0]} to {published[-1]}, not for {unknown}")
-    return [f"pp-{year}.csv" for year in years]
-
-
 def file_year() -> Column:
     """The year in a line's ``file_name``, which need not be the year of its sale; null for other names."""
     return F.regexp_extract("file_name", r"\App-([0-9]{4})\.csv\z", 1).try_cast("int").alias("file_year")
@@ -54,7 +44,7 @@ def with_ids(checked: DataFrame, after: int = 0) -> DataFrame:
     return numbered.withColumn("db_id", F.when(F.col("_accepted"), F.col("db_id") + after)).drop("_accepted")
 
 
-def load_sales(database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS) -> DataFrame:
+def load_sales(database: PriceDatabase, folder: str, years: Iterable[int] | None = None) -> DataFrame:
     """Replace the sales table with the yearly files in a folder, and return it. A missing file adds nothing."""
     names = _present_files(database, folder, years)
     checked = with_ids(check_lines(read_lines(database.spark, folder, names), SALES))
@@ -100,7 +90,7 @@ class PendingFile:
 
 
 def stage_missing_files(
-    database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS, files_per_job: int = 16
+    database: PriceDatabase, folder: str, years: Iterable[int] | None = None, files_per_job: int = 16
 ) -> Iterator[PendingFile]:
     """Write the yearly files that no ``PendingFile`` has committed, several at a time, and yield each in turn."""
     names = _present_files(database, folder, years)
@@ -118,7 +108,7 @@ def stage_missing_files(
             yield PendingFile(database, name, sales.only(name), rejects.only(name))
 
 
-def resume_load(database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS) -> list[str]:
+def resume_load(database: PriceDatabase, folder: str, years: Iterable[int] | None = None) -> list[str]:
     """Load the yearly files that are still missing, with one commit each, and return their names.
 
     After a stop, call it again: no file is lost or loaded twice.
@@ -130,8 +120,9 @@ def resume_load(database: PriceDatabase, folder: str, years: Iterable[int] = PUB
     return loaded
 
 
-def load_report(database: PriceDatabase, years: range = PUBLISHED_YEARS) -> DataFrame:
+def load_report(database: PriceDatabase) -> DataFrame:
     """Per ``file_year``, the stored ``loaded_rows``, ``rejected_rows`` and ``total_price``."""
+    years = database.years
     every_year = database.spark.range(years.start, years.stop, numPartitions=1)
     lines = [
         every_year.selectExpr("int(id) AS file_year", "0L AS loaded_rows", "0L AS rejected_rows", "0L AS total_price"),
@@ -143,7 +134,7 @@ def load_report(database: PriceDatabase, years: range = PUBLISHED_YEARS) -> Data
 
 
 def build_database(
-    database: PriceDatabase, folder: str, years: Iterable[int] = PUBLISHED_YEARS, gazetteer_file: str = GAZETTEER_FILE
+    database: PriceDatabase, folder: str, years: Iterable[int] | None = None, gazetteer_file: str = GAZETTEER_FILE
 ) -> DataFrame:
     """Rebuild a database from a folder of files: load both tables, clean the gazetteer, and store their join.
 
@@ -187,8 +178,8 @@ def _lay_out_lines(sales: DataFrame, *kept_apart: str) -> DataFrame:
     return lay_out_sales(sales.select("*", file_year()), *kept_apart)
 
 
-def _present_files(database: PriceDatabase, folder: str, years: Iterable[int]) -> list[str]:
-    names, files = yearly_file_names(years), Files(database.spark, folder)
+def _present_files(database: PriceDatabase, folder: str, years: Iterable[int] | None) -> list[str]:
+    names, files = database.yearly_files(years), Files(database.spark, folder)
     if not files.exists(folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     return sorted(set(names).intersection(files.names_in(folder)))

@@ -8,7 +8,7 @@ from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.ranking import latest_rows, number_in_place
 from hearthmap.operators.transactions import is_usable
 from hearthmap.sources.lines import accepted, check_lines, rejected
-from hearthmap.sources.loading import file_year, with_ids, yearly_file_names
+from hearthmap.sources.loading import file_year, with_ids
 from hearthmap.sources.price_database import PriceDatabase, last_id, lay_out_gazetteer, lay_out_sales
 from hearthmap.sources.schemas import GAZETTEER, SALES
 from hearthmap.sources.scratch import materialise
@@ -67,7 +67,7 @@ def replace_year(database: PriceDatabase, lines: DataFrame, year: int) -> bool:
     applied before.
     """
     base = database.sales.head()
-    checked = check_lines(lines.where(F.col("file_name").isin(yearly_file_names([year]))), SALES)
+    checked = check_lines(lines.where(F.col("file_name").isin(database.yearly_files([year]))), SALES)
     problem = F.coalesce("problem", F.when(F.year("date_of_transfer") != year, "other_year"))
     checked = with_ids(checked.withColumn("problem", problem), last_id(database.sales, base))
     database.rejected_sales.append_unseen(rejected(checked))

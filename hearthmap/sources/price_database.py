@@ -1,8 +1,11 @@
 """The tables of a property price database, and the layout of its sales."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.domain import PUBLISHED_YEARS
 from hearthmap.functions.periods import sale_year
 from hearthmap.sources.database import Commit, Database, Table
 from hearthmap.sources.schemas import GAZETTEER, SALES
@@ -12,10 +15,14 @@ REJECTED_LINES = "line_id bigint, file_name string, line_text string, problem st
 
 
 class PriceDatabase(Database):
-    """Sales, the postcode gazetteer, their join, and a quarantine for each kind of input."""
+    """Sales, the postcode gazetteer, their join, and a quarantine for each kind of input.
+
+    ``years`` are those for which a yearly sales file is published.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, years: range = PUBLISHED_YEARS):
         super().__init__(spark, folder)
+        self.years = years
         self.sales = self.table("pp_data", partition_by="sale_year")
         self.gazetteer = self.table("postcode_data")
         self.located_sales = self.table("located_sales")
@@ -23,6 +30,14 @@ class PriceDatabase(Database):
         self.rejected_postcodes = self.table("rejected_postcode_lines")
         self.rejected_changes = self.table("rejected_changes")
 
+    def yearly_files(self, years: Iterable[int] | None = None) -> list[str]:
+        """The names of the sales files of some years, by default of all. A year that has none is refused."""
+        years = sorted(set(self.years if years is None else years))
+        unknown = [year for year in years if year not in self.years]
+        if unknown:
+            raise ValueError(f"sales are published for {self.years[0]} to {self.years[-1]}, not for {unknown}")
+        return [f"pp-{year}.csv" for year in years]
+
     def import_sales(self, sales: DataFrame) -> DataFrame:
         """Make typed sales that already have a ``db_id`` the whole sales table, and return it as stored."""
         return self.sales.replace(lay_out_sales(sales))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthmap.domain import PUBLISHED_YEARS
 from hearthmap.functions.hashing import fingerprint
 from hearthmap.functions.periods import sale_year
 from hearthmap.operators.areas import area_postcodes, passing_sales
@@ -16,7 +15,7 @@ from hearthmap.operators.ranking import latest_rows
 from hearthmap.operators.trends import monthly_baseline
 from hearthmap.sources.database import Database, MergingTable
 from hearthmap.sources.lines import accepted, check_lines, rejected
-from hearthmap.sources.loading import file_year, yearly_file_names
+from hearthmap.sources.loading import file_year
 from hearthmap.sources.maintenance import CHANGE_ORDER, SALE_KEY, has_known_status
 from hearthmap.sources.price_database import PriceDatabase
 from hearthmap.sources.schemas import SALES
@@ -26,7 +25,7 @@ INGESTED_SALES = "ingested_sales"
 DISTINCT_SALES = "distinct_sales"
 MONTHLY_BASELINE = "monthly_baseline"
 AREA_TRENDS = "area_trends"
-SALE_STATES = "sale_states"
+SALE_STATES = "sale_state_upserts"
 
 
 def ingest_lines(lines: DataFrame, database: PriceDatabase, interval: str | None = None) -> StreamingQuery:
@@ -41,7 +40,7 @@ def ingest_lines(lines: DataFrame, database: PriceDatabase, interval: str | None
         finally:
             batch.unpersist()
 
-    wanted = lines.where(F.col("file_name").isin(yearly_file_names(PUBLISHED_YEARS)))
+    wanted = lines.where(F.col("file_name").isin(database.yearly_files()))
     return start(check_lines(wanted, SALES), database, INGESTED_SALES, write, interval)
 
 
@@ -73,8 +72,11 @@ def maintain_baseline(sales: DataFrame, database: Database, interval: str | None
 
 
 def area_trends(database: Database) -> MergingTable:
-    """Per ``area_id`` and ``sale_year``, the count and the least, greatest, total and mean price."""
-    return MergingTable(database.table(AREA_TRENDS), _merge_area_totals)
+    """Per ``area_id`` and ``sale_year``, the count and the least, greatest, total and mean price.
+
+    The table is small beside the sales, so every batch is merged into it at once.
+    """
+    return MergingTable(database.table(AREA_TRENDS), _merge_area_totals, compact_every=1)
 
 
 def maintain_area_trends(

@@ -79,6 +79,15 @@ def test_centroids(spark):
     assert [tuple(centre) for centre in centres] == [pytest.approx(expected, abs=1e-9) for _, expected in cases]
 
 
+def test_well_known_text(spark):
+    shapes = [point(-0.5, 52), geometry("line", [[(0, 0), (1, 1)]], [[(2, 2), (3, 3)]]), polygon([(0, 0)], [(1, 1)])]
+    assert for_each(spark, shapes, geo.well_known_text("geometry")) == [
+        "POINT (-0.5 52.0)",
+        "MULTILINESTRING ((0.0 0.0, 1.0 1.0), (2.0 2.0, 3.0 3.0))",
+        "MULTIPOLYGON (((0.0 0.0), (1.0 1.0)))",
+    ]
+
+
 def test_what_meets_a_box(spark):
     cases = [
         (point(3, 5), True),

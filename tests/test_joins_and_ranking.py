@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmap.operators import joins
 from hearthmap.operators.joins import attach_summary, lookup_join
 from hearthmap.operators.quantiles import interpolated, order_statistics, rounded_down, value_counts
 from hearthmap.operators.ranking import latest_rows, number_in_place, number_rows, running_total
@@ -45,8 +44,8 @@ def test_a_heavy_key_is_spread_over_tasks(lopsided, settings, how, key):
     assert max(per_task) < sum(per_task) / 2
 
 
-def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 200_000)
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "2000000")
     lookup = spark.range(100_000).selectExpr("id AS key", "explode(array(1, 2, 3)) AS copy")
     assert "SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, "key"))
     assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup.where("copy = 1"), "key"))

@@ -71,6 +71,11 @@ def test_unpublished_years_are_refused(database, source, load):
     assert database.table_names() == []
 
 
+def test_a_database_can_cover_later_years(spark, source, tmp_path):
+    database = PriceDatabase(spark, str(tmp_path / "database"), range(2022, 2025))
+    assert as_tuples(loading.load_sales(database, source).select("file_year", "price")) == [(2022, 300), (2023, 4000)]
+
+
 def test_a_load_resumes_after_a_stop_between_its_two_commits(spark, database, source):
     for pending in loading.stage_missing_files(database, source, files_per_job=3):
         if pending.name == "pp-1997.csv":
@@ -82,7 +87,7 @@ def test_a_load_resumes_after_a_stop_between_its_two_commits(spark, database, so
     assert loading.resume_load(restarted, source) == ["pp-1997.csv", "pp-2022.csv"]
     assert loading.resume_load(restarted, source) == []
     assert_loaded_once(restarted)
-    report = as_tuples(loading.load_report(restarted, range(1995, 1999)))
+    report = as_tuples(loading.load_report(PriceDatabase(spark, database.folder, range(1995, 1999))))
     assert report == [(1995, 2, 1, 2), (1996, 0, 1, 0), (1997, 1, 1, 20), (1998, 0, 0, 0)]
 
 

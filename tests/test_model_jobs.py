@@ -28,6 +28,7 @@ def checks(job: str):
 def results(request, spark, folders):
     cases = selected_cases(request, "job", "tables")
     cases += [("assign_folds", tables) for job, tables in cases if job in ("cross_validate", "compare_feature_sets")]
+    cases += [("backtest_valuations", tables) for job, tables in cases if job == "valuation_accuracy"]
     return run_together(cases, lambda job, tables: JOBS[job](spark, folders[tables]))
 
 
@@ -127,6 +128,21 @@ def test_backtest(result, folder):
     assert_matches(decided, [row for row in expected if row["sale_id"] not in undecided])
 
 
+@checks("valuation_accuracy")
+def test_models_beat_the_monthly_average_on_held_out_sales(result, results, tables, folder):
+    types = frame(folder, "SELECT db_id AS sale_id, property_type FROM pp_data")
+    sales = results["backtest_valuations", tables].result().to_pandas().merge(types)
+    assert result.num_rows == sales.property_type.nunique() + (len(sales) > 0)
+    for row in result.to_pylist():
+        own = sales if row["property_type"] is None else sales[sales.property_type == row["property_type"]]
+        assert (row["sale_count"], row["valued_count"]) == (len(own), own.log_error.count())
+        if row["valued_count"]:
+            expected = own.covered.dropna().mean(), own.log_error.mean(), math.sqrt((own.log_error**2).mean())
+            assert (row["coverage"], row["bias"], row["rmse"]) == pytest.approx(expected)
+        if row["property_type"] is None and row["valued_count"] >= 100:
+            assert row["coverage"] > 0.85 and row["rmse"] < row["baseline_rmse"]
+
+
 @checks("revalue_from_saved_models")
 def test_revaluation(result, folder):
     baseline = log_baseline(folder)

@@ -57,6 +57,14 @@ def test_coefficients_have_the_least_norm(models):
         assert model.rss == pytest.approx(expected.rss, abs=1e-9), design
 
 
+def test_fits_without_an_intercept(observations):
+    for design, model in fit(observations, ["design"], FEATURES, "y", intercept=False).collect():
+        rows = designs()[design]
+        expected = least_squares.Fit(rows[FEATURES].dropna(axis=1), rows.y)
+        assert [value for value in model.coefficients if value is not None] == pytest.approx(expected.coefficients)
+        assert (model.rank, model.rss) == (expected.rank, pytest.approx(expected.rss, abs=1e-8)), design
+
+
 def test_predictions_outside_the_training_rows(models):
     predicted = prediction(F.col("model"), terms_of([F.lit(700), F.lit(3), F.lit(12.5)]))
     for design, result in models.select("design", predicted).collect():
