@@ -141,9 +141,9 @@ class CrossValidation:
     def _deal(self, members: DataFrame) -> DataFrame:
         """The members of sites with enough sales, each with the number ``dealt`` at its site before its own."""
         order = [shuffle_key("fold", "postcode_id"), "postcode_id"]
-        sizes = members.groupBy("site_id").agg(F.sum("weight").alias("training_rows"))
-        large = attach_summary(members, sizes, ["site_id"]).where(F.col("training_rows") >= self.min_rows)
-        return running_total(large, order, "weight", "dealt", ["site_id"]).withColumn("dealt", F.expr("dealt - weight"))
+        in_order = running_total(members, order, "weight", ["site_id"])
+        dealt = in_order.withColumnsRenamed({"before": "dealt", "in_all": "training_rows"})
+        return dealt.where(F.col("training_rows") >= self.min_rows)
 
     def _fold(self) -> Column:
         return F.expr(f"int((dealt + turn) % {self.folds} + 1) AS fold")

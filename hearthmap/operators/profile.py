@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from hearthmap.domain import COVERED_COUNTRIES
-from hearthmap.functions.hashing import fingerprint
 from hearthmap.functions.periods import period_start, sale_year
+from hearthmap.operators.joins import attach_summary
 from hearthmap.operators.transactions import is_usable, price_totals
 from hearthmap.sources.schemas import SALES
 
@@ -121,17 +121,17 @@ def repeated_transactions(sales: DataFrame) -> DataFrame:
         ]
 
     identifier = "transaction_unique_identifier"
-    versions = sales.groupBy(identifier, fingerprint(*SALES.names)).agg(
-        F.count("*").alias("copies"), *first_and_last("db_id", "db_id", "price", "price")
+    # Few sales repeat. Finding them by identifier first leaves only those to be compared field by field.
+    repeated = sales.groupBy(identifier).count().where("count > 1").select(identifier)
+    versions = (
+        attach_summary(sales, repeated, [identifier], "left_semi")
+        .groupBy(SALES.names)
+        .agg(F.count("*").alias("copies"), *first_and_last("db_id", "db_id", "price", "price"))
     )
-    return (
-        versions.groupBy(identifier)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            *first_and_last("first_db_id", "last_db_id", "first_price", "last_price"),
-        )
-        .where("copies > 1")
+    return versions.groupBy(identifier).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        *first_and_last("first_db_id", "last_db_id", "first_price", "last_price"),
     )
 
 

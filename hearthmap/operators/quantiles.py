@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import attach_summary
 from hearthmap.operators.ranking import running_total
 from hearthmap.sources.scratch import materialise
 
@@ -23,11 +22,10 @@ def order_statistics(counts: DataFrame, value: str, percents: Sequence[int], key
     holds the values ``below`` and ``above`` that position, and the ``hundredths`` of the way from one to the other.
     Spark's own exact ``percentile`` holds all of a group's distinct values in one task; this does not.
     """
-    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("n"))
-    ranked = attach_summary(running_total(counts, [value], "weight", "_through", keys), sizes, keys)
+    ranked = running_total(counts, [value], "weight", keys).withColumnRenamed("in_all", "n")
 
     def at(position: str) -> Column:
-        return F.max(F.when(F.expr(f"{position} BETWEEN _through - weight AND _through - 1"), F.col(value)))
+        return F.max(F.when(F.expr(f"{position} BETWEEN before AND before + weight - 1"), F.col(value)))
 
     brackets = [
         F.struct(

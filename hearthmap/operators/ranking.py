@@ -47,22 +47,20 @@ def number_in_place(
 
 
 def running_total(
-    rows: DataFrame, order_by: Sequence[str | Column], amount: str, name: str, keys: Sequence[str] = ()
+    rows: DataFrame, order_by: Sequence[str | Column], amount: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``, the sum of ``amount`` over the group's rows up to and including this one, in the given order."""
+    """Add the sums of ``amount`` over the group's rows ``before`` this one in the given order, and ``in_all``."""
     runs = [*keys, "_slice"]
     sliced = materialise(
         rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id()), "sliced"
     )
-    so_far = Window.partitionBy(*keys).orderBy("_slice")
-    offsets = (
-        sliced.groupBy(runs)
-        .agg(F.sum(amount).alias("_total"))
-        .select(*runs, (F.sum("_total").over(so_far) - F.col("_total")).alias("_offset"))
-    )
+    group, total = Window.partitionBy(*keys), F.sum("_total")
+    offset = total.over(group.orderBy("_slice")) - F.col("_total")
+    offsets = sliced.groupBy(runs).agg(F.sum(amount).alias("_total"))
+    offsets = offsets.select(*runs, offset.alias("_offset"), total.over(group).alias("in_all"))
     in_slice = Window.partitionBy(runs).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totalled = sliced.withColumn("_in_slice", F.sum(amount).over(in_slice)).join(offsets, runs)
-    return totalled.select(*rows.columns, (F.col("_in_slice") + F.col("_offset")).alias(name))
+    totalled = sliced.withColumn("_in_slice", F.sum(amount).over(in_slice) - F.col(amount)).join(offsets, runs)
+    return totalled.select(*rows.columns, F.expr("_offset + _in_slice AS before"), "in_all")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], n: int, name: str) -> DataFrame:

@@ -149,7 +149,7 @@ class LocalModels:
 
     def predictions(self) -> DataFrame:
         """Every request with its neighbourhood, ``training_rows`` and the columns of ``appraise``."""
-        appraised = appraise(self.request_models(), self.market.feature_names, self.market.baseline)
+        appraised = appraise(self.request_models(), F.array(*self.market.feature_names), self.market.baseline)
         training_rows = F.when(F.isnotnull("quota_met"), F.coalesce("model.n", F.lit(0)))
         return appraised.withColumn("training_rows", training_rows).drop("model")
 
@@ -173,7 +173,9 @@ class LocalModels:
 
     def _with_site(self, sites: DataFrame) -> DataFrame:
         for_valid_requests = sites.withColumn("status", F.lit("ok"))
-        return lookup_join(self._checked, for_valid_requests, ["latitude", "longitude", "status"], "left")
+        keys = ["latitude", "longitude", "status"]
+        joined = lookup_join(self._checked, for_valid_requests, keys, "left")
+        return joined.select(*self._checked.columns, *sites.drop(*keys).columns)
 
     def _stacked(self, members: DataFrame, per_postcode: list[str], per_sale: list[str], own: DataFrame) -> DataFrame:
         postcodes = self.per_request(members.select("site_id", "postcode", "postcode_id", *per_postcode))
@@ -183,8 +185,8 @@ class LocalModels:
         return training.withColumn("is_request", F.lit(False)).unionByName(own, allowMissingColumns=True)
 
 
-def appraise(request_models: DataFrame, feature_names: list[str], baseline: Baseline) -> DataFrame:
-    """Price each row of ``request_models`` for its ``valuation_date``. No training data is touched.
+def appraise(request_models: DataFrame, features: Column, baseline: Baseline) -> DataFrame:
+    """Price each row of ``request_models`` for its ``valuation_date``, given the array of its POI ``features``.
 
     An ``ok`` status may become ``no_baseline`` or ``too_few_sales``. Rows that stay ``ok`` get ``mean``, its confidence
     interval ``mean_ci_*`` and the prediction interval ``obs_ci_*``. All are exponentials of log prices: ``mean`` thus
@@ -196,7 +198,7 @@ def appraise(request_models: DataFrame, feature_names: list[str], baseline: Base
         .when(F.isnull("model.t_critical"), "too_few_sales")
         .otherwise("ok")
     )
-    in_logs = prediction(F.col("model"), terms_of([*feature_names, "log_map"]))
+    in_logs = prediction(F.col("model"), F.concat(features.cast("array<double>"), terms_of(["log_map"])))
     return (
         with_monthly_average(request_models, baseline, "valuation_date")
         .withColumn("status", status)

@@ -1,5 +1,7 @@
 """Jobs that value the requested properties with local models, and that examine those models."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from hearthmap.operators.evaluation import CrossValidation
 from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.regression import coefficient_table
 from hearthmap.operators.transactions import Day
-from hearthmap.operators.valuation import LocalModels, Valuer, appraise, request_status
+from hearthmap.operators.valuation import LocalModels, Valuer, request_status
 from hearthmap.plans.features import standard_market, tag_sets_for
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
+from hearthmap.sources.saved_models import revalue, save_models
 
 # Reports on a model are only made if it has at least this many training sales.
 MIN_TRAINING_ROWS = 1000
@@ -100,11 +103,9 @@ def revalue_from_saved_models(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2022
 ) -> DataFrame:
     """Save the requests' models, then value each property for every month of a year from the saved copies alone."""
-    local = _local_models(spark, data_dir)
-    reliable = local.request_models().where(F.col("model.n") >= MIN_TRAINING_ROWS)
-    saved = Database(spark, target).table("local_models").replace(reliable)
-    months = F.expr(f"explode(sequence(make_date({year}, 1, 1), make_date({year}, 12, 1), INTERVAL 1 MONTH))")
-    valuations = appraise(saved.withColumn("valuation_date", months), local.market.feature_names, local.market.baseline)
+    database = Database(spark, target)
+    save_models(_local_models(spark, data_dir), database, MIN_TRAINING_ROWS)
+    valuations = revalue(database, [datetime.date(year, month, 1) for month in range(1, 13)])
     renamed = valuations.withColumnsRenamed({"valuation_date": "month_start", "mean": "estimate"})
     return renamed.select("request_id", "month_start", "estimate", "obs_ci_lower", "obs_ci_upper")
 

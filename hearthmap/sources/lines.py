@@ -26,8 +26,8 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
         raise FileNotFoundError(f"{folder} has no {', '.join(sorted(missing))}")
     if not names:
         return spark.createDataFrame([], SCHEMAS["pp_lines"])
-    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    own_name, parent_name = F.element_at(steps, -1), F.element_at(steps, -2)
+    last_steps = F.expr("split(url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')), '/')")
+    parent_name, own_name = last_steps[0], last_steps[1]
     return spark.read.text([f"{folder}/{name}" for name in names]).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.when(own_name.isin(names), own_name).otherwise(parent_name).alias("file_name"),

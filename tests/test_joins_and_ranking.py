@@ -75,8 +75,9 @@ def test_numbering_in_place_has_no_gaps_and_follows_the_leading_column(skewed):
 
 
 def test_running_totals_cross_partitions(skewed):
-    totalled = as_tuples(running_total(skewed, ["id"], "value", "so_far", ["key"]).where("key = 0"))
-    assert [row[3] for row in totalled] == list(accumulate(row[2] for row in totalled))
+    totalled = as_tuples(running_total(skewed, ["id"], "value", ["key"]).where("key = 0"))
+    *before, in_all = accumulate((row[2] for row in totalled), initial=0)
+    assert [row[3:] for row in totalled] == [(total, in_all) for total in before]
     assert [row[:3] for row in totalled] == as_tuples(skewed.where("key = 0"))
 
 

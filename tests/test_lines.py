@@ -1,12 +1,14 @@
 """Checking raw lines. The corrupted lines are made up for these tests."""
 
+import csv
 import datetime as dt
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from hearthmap.sources.lines import check_fields, check_lines, read_lines
-from hearthmap.sources.schemas import GAZETTEER, SALES, code, unsigned
+from hearthmap.sources.schemas import GAZETTEER, SALES, FileFormat, code, unsigned
 from tests.awkward import postcode_line, sale_line
 from tests.support import as_tuples
 
@@ -51,6 +53,19 @@ def test_sale_fields_are_unquoted_and_typed(spark):
     assert (row.price, row.date_of_transfer, row.bad_fields) == (7, dt.date(1500, 3, 1), [])
 
 
+def test_every_short_line_splits_as_in_a_strict_csv_reader(spark):
+    def strictly(text):
+        try:
+            fields = next(csv.reader([text], strict=True))
+        except csv.Error:
+            return None
+        return tuple(field.rstrip(" ") for field in fields) if len(fields) == 2 else None
+
+    texts = ["".join(characters) for length in range(8) for characters in product('a," ', repeat=length)]
+    rows = checked(spark, texts, FileFormat((code("one", 9), code("two", 9)), quoted=True))
+    assert [None if row.problem else (row.one, row.two) for row in rows] == list(map(strictly, texts))
+
+
 def test_gazetteer_fields(spark):
     good = postcode_line(easting="", northing="\\N", lattitude="1.000000005", longitude="-0." + "9" * 60, outcode='"A"')
     bad = postcode_line(status="Live", easting="x", lattitude="999.999999995", longitude="1.", incode="\\N")

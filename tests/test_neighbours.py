@@ -68,6 +68,21 @@ def test_tolerance_bounds_the_error(spark):
     assert all(best[4] <= row[4] <= 1.25 * best[4] for row, best in zip(found, exact))
 
 
+def test_shapes_get_every_target_that_could_be_among_the_nearest(spark):
+    queries, targets = uneven_rows()
+    shapes = spark.createDataFrame(queries, QUERIES).selectExpr("*", "double(query_id % 3) AS reach")
+    discs = spark.createDataFrame(targets, TARGETS).selectExpr("*", "if(target_id % 97 = 0, 9e3, 0) AS reach")
+    found = neighbour_rows(nearest_neighbours(shapes, discs, {"a": Search(2)}, limits=CellLimits(150, 16, 0)))
+    candidates = set(as_tuples(found.select("query_id", "target_id")))
+    everything = brute_force(queries, targets, {"a": Search(len(targets))}, False)
+    second = {query_id: distance for query_id, _, rank, _, distance in everything if rank == 2}
+    surplus_copies = sorted(n for n, _, layer, x, _ in targets if layer == "a" and x == 500 and n % 97)[2:]
+    for query_id, _, rank, target_id, distance in everything:
+        nearest_possible = distance - query_id % 3 - 9e3 * (target_id % 97 == 0)
+        if rank <= 2 or (nearest_possible < second[query_id] and target_id not in surplus_copies):
+            assert (query_id, target_id) in candidates
+
+
 def test_fewer_targets_than_k_and_one_exactly_on_the_radius(spark):
     targets = [(1, 0, "a", 3.0, 4.0), (2, 0, "a", -5.0, 0.001), (3, 0, "unsearched", 0.0, 0.0)]
     assert search_rows(spark, [(9, 0, 0.0, 0.0)], targets, {"a": Search(50, 5)}) == [(9, "a", 1, 1, 5.0)]
