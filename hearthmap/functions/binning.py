@@ -35,7 +35,8 @@ def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column
 
 
 def to_ticks(degrees: str) -> Column:
-    return (F.col(degrees).cast("decimal(11,8)") * TICKS_PER_DEGREE).cast("bigint")
+    """A coordinate in ticks. A double has digits to spare for this, and is much faster than a decimal."""
+    return F.rint(F.col(degrees).cast("double") * TICKS_PER_DEGREE).cast("bigint")
 
 
 def tick_axis(least: Column, greatest: Column, bins: Column) -> Column:
@@ -47,9 +48,10 @@ def tick_axis(least: Column, greatest: Column, bins: Column) -> Column:
 
 
 def tick_bin(ticks: Column, axis: Column) -> Column:
-    """The bin of a coordinate on a ``tick_axis``, in exact arithmetic."""
-    scaled = (ticks - axis["low"]).cast("decimal(13,0)") * axis["bins"]
-    return F.least(whole_quotient(scaled, axis["span"]), axis["bins"] - 1)
+    """The bin of a coordinate on a ``tick_axis``, in exact arithmetic. Decimals step in where 64 bits overflow."""
+    offset = ticks - axis["low"]
+    products = F.try_multiply(offset, axis["bins"]), offset.cast("decimal(13,0)") * axis["bins"]
+    return F.least(F.coalesce(*[whole_quotient(product, axis["span"]) for product in products]), axis["bins"] - 1)
 
 
 def edge_degrees(axis: Column, edge_no: Column) -> Column:

@@ -13,7 +13,7 @@ from hearthmap.operators.moments import cohorts, moments, pool_moments
 from hearthmap.operators.neighbourhoods import Growth
 from hearthmap.operators.ranking import number_rows, running_total
 from hearthmap.operators.regression import fit_quality, solve, squared_error
-from hearthmap.operators.transactions import Day, locate
+from hearthmap.operators.transactions import POINT, Day, locate
 from hearthmap.operators.trends import Baseline, with_monthly_average
 from hearthmap.operators.valuation import LocalModels, Valuer
 from hearthmap.sources.scratch import materialise
@@ -23,9 +23,9 @@ def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
     """Per request with ``min_rows`` training sales or more: ``fit_quality``, and residual skewness and kurtosis."""
     models = local.models.where(F.col("model.n") >= min_rows)
     lines = lookup_join(local.training_cohorts, models.where("model.rss > 0"), "site_id")
-    lines = lines.select("site_id", "postcode", *_price_line(local))
+    lines = lines.select("site_id", *POINT, *_price_line(local))
     shapes = (
-        _residuals(local.market.training_sales, lines, ["postcode"])
+        _residuals(local.valuer.training_sales(*SALE_VARIABLES), lines, POINT)
         .groupBy("site_id")
         .agg(*[F.expr(f"avg({' * '.join(['residual'] * power)}) AS m{power}") for power in (2, 3, 4)])
         .selectExpr("site_id", "try_divide(m3, pow(m2, 1.5)) AS skewness", "try_divide(m4, m2 * m2) AS kurtosis")
@@ -37,10 +37,10 @@ def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
 class CrossValidation:
     """K-fold cross-validation of every local model that has at least ``min_rows`` training sales.
 
-    Folds are dealt like cards. The sales of each postcode are shuffled, once for all sites; each site shuffles its
-    postcodes and deals their sales out in turn. The sales whose ``turn`` within their postcode is the same then share a
-    fold at every site, so they make one cohort, and the fits never need single sales. Fold sizes differ by at most one,
-    and depend neither on row order nor on the other requests.
+    Folds are dealt like cards. The sales at each point are shuffled, once for all sites; each site shuffles its points
+    and deals their sales out in turn. The sales whose ``turn`` at their point is the same then share a fold at every
+    site, so they make one cohort, and the fits never need single sales. Fold sizes differ by at most one, and the folds
+    depend neither on row order nor on the other requests.
     """
 
     def __init__(self, local: LocalModels, folds: int = 5, min_rows: int = 0):
@@ -53,10 +53,10 @@ class CrossValidation:
 
     def assignments(self) -> DataFrame:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
-        members = materialise(self.local.members.select("site_id", "postcode", "postcode_id", "weight"), "members")
+        members = materialise(self.local.members.select("site_id", *POINT, "weight"), "members")
         deals = self.local.per_request(self._deal(members))
-        deals = materialise(deals.select("request_id", "postcode", "postcode_id", "dealt", "training_rows"), "deals")
-        dealt = lookup_join(spread(self._shuffle(deals).select("sale_id", "postcode", "turn")), deals, "postcode")
+        deals = materialise(deals.select("request_id", *POINT, "dealt", "training_rows"), "deals")
+        dealt = lookup_join(spread(self._shuffle(members)), deals, POINT)
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
 
     def fold_errors(self, holdout: bool = True) -> DataFrame:
@@ -75,9 +75,9 @@ class CrossValidation:
         else:
             fits = fits.withColumn("model", F.col("full_model"))
             lines = lookup_join(self._fold_cohorts, full.withColumnRenamed("full_model", "model"), "site_id")
-        lines = lines.select(*fold, "postcode", "turn", *_price_line(self.local))
+        lines = lines.select(*fold, *POINT, "turn", *_price_line(self.local))
         errors = (
-            _residuals(self._shuffled_sales, lines, ["postcode", "turn"])
+            _residuals(self._shuffled_sales, lines, [*POINT, "turn"])
             .groupBy(fold)
             .agg(*map(F.expr, ["count(*) AS test_rows", "avg(abs(residual)) AS mae", "avg(pow(residual, 2)) AS mse"]))
             .join(fits, fold)
@@ -128,19 +128,19 @@ class CrossValidation:
 
     @cached_property
     def _shuffled_sales(self) -> DataFrame:
-        return self._shuffle(self.local.training_cohorts)
-
-    def _shuffle(self, members: DataFrame) -> DataFrame:
-        """The training sales of the members' postcodes, each with its ``turn`` within its postcode."""
-        needed = members.select("postcode").distinct()
-        sales = attach_summary(self.local.market.training_sales, needed, ["postcode"], "left_semi")
-        order = [shuffle_key("fold", "sale_id"), "sale_id"]
-        numbered = number_rows(sales.select("sale_id", "postcode", *SALE_VARIABLES), order, "turn", ["postcode"])
+        return self._shuffle(self.local.training_cohorts, *SALE_VARIABLES)
+
+    def _shuffle(self, members: DataFrame, *columns: str) -> DataFrame:
+        """The training sales at the members' points, each with the given columns and its ``turn`` at its point."""
+        sales = self.local.valuer.training_sales(*columns)
+        needed = attach_summary(sales, members.select(*POINT).distinct(), POINT, "left_semi")
+        ids = ["sale_id", "postcode_id"]
+        numbered = number_rows(needed, [shuffle_key("fold", *ids), *ids], "turn", POINT)
         return numbered.withColumn("turn", (F.col("turn") - 1) % self.folds)
 
     def _deal(self, members: DataFrame) -> DataFrame:
         """The members of sites with enough sales, each with the number ``dealt`` at its site before its own."""
-        order = [shuffle_key("fold", "postcode_id"), "postcode_id"]
+        order = [shuffle_key("fold", *POINT), *POINT]
         in_order = running_total(members, order, "weight", ["site_id"])
         dealt = in_order.withColumnsRenamed({"before": "dealt", "in_all": "training_rows"})
         return dealt.where(F.col("training_rows") >= self.min_rows)
@@ -150,11 +150,11 @@ class CrossValidation:
 
     @cached_property
     def _fold_cohorts(self) -> DataFrame:
-        columns = ["site_id", "postcode", *self.local.market.feature_names]
-        members = self.local.training_cohorts.select(*columns, "postcode_id", "weight")
+        columns = ["site_id", *POINT, *self.local.market.feature_names]
+        members = self.local.training_cohorts.select(*columns, "weight")
         deals = self._deal(members).select(*columns, "dealt")
-        turns = materialise(cohorts(self._shuffled_sales, ["postcode", "turn"], SALE_VARIABLES), "turns")
-        return materialise(lookup_join(deals, turns, "postcode").select("*", self._fold()), "fold-cohorts")
+        turns = materialise(cohorts(self._shuffled_sales, [*POINT, "turn"], SALE_VARIABLES), "turns")
+        return materialise(lookup_join(deals, turns, POINT).select("*", self._fold()), "fold-cohorts")
 
     @cached_property
     def _fold_moments(self) -> DataFrame:
@@ -215,7 +215,7 @@ def _price_line(local: LocalModels) -> list[Column]:
     return [F.expr(f"{intercept} AS intercept"), F.expr(f"model.coefficients[{len(names)}] AS slope")]
 
 
-def _residuals(sales: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
+def _residuals(sales: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each sale's ``residual`` from each of its lines. The pairs stream into an aggregate and are never stored."""
     pairs = lookup_join(spread(sales.select(*keys, *SALE_VARIABLES)), materialise(lines, "lines"), keys)
     return pairs.withColumn("residual", F.expr("log_price - intercept - slope * log_map"))

@@ -11,7 +11,7 @@ from hearthmap.functions.tags import TagSets
 from hearthmap.operators.box_joins import geometries_meeting_boxes
 from hearthmap.operators.joins import attach_summary, spread
 from hearthmap.operators.neighbours import Search, nearest_neighbours
-from hearthmap.operators.pois import with_centroid, with_position, with_tagsets
+from hearthmap.operators.pois import with_centroid, with_position, with_tagsets, without_surplus_copies
 from hearthmap.sources.scratch import materialise
 
 # Distances are clipped to this range, and only this many of the nearest POIs are counted.
@@ -100,6 +100,8 @@ class PoiFeatures:
             new, old = feature.search, self._searches.get(feature.tagset, feature.search)
             self._searches[feature.tagset] = Search(max(new.k, old.k), max(new.radius, old.radius))
         wanted = with_tagsets(pois, {name: tag_sets[name] for name in self._searches})
+        most = max((search.k for search in self._searches.values()), default=1)
+        wanted = without_surplus_copies(wanted, most, ["tagsets", "geometry"])
         self._pois = materialise(with_centroid(wanted, projection), "pois")
 
     def everywhere(self, points: DataFrame) -> DataFrame:

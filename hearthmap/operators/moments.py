@@ -1,6 +1,6 @@
 """Means and co-moments per group: all that correlations and least-squares fits need to know of their rows.
 
-Moments can be pooled. So sales are first reduced to one *cohort* per postcode, and whatever is then computed for many
+Moments can be pooled. So sales are first reduced to one *cohort* per location, and whatever is then computed for many
 overlapping groups works on cohorts. The busiest postcode is one row like any other.
 """
 
@@ -31,6 +31,19 @@ def cohorts(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def merge_cohorts(parts: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Reduce ``cohorts`` to one per coarser key, in one pass. It suits variables of modest size, such as logarithms."""
+    totals = {name: f"sum(weight * `{name}`)" for name in variables}
+    means = [f"{_mean(f'`{name}`', f'try_divide({total}, sum(weight))')} AS `{name}`" for name, total in totals.items()]
+    scatter = []
+    for a, b in combinations_with_replacement(variables, 2):
+        between = f"sum(weight * `{a}` * `{b}`) - try_divide({totals[a]} * {totals[b]}, sum(weight))"
+        level = " OR ".join(_is_constant(f"`{name}`") for name in (a, b))
+        scatter.append(f"sum(`{_scatter_name(a, b)}`) + if({level}, 0, {between}) AS `{_scatter_name(a, b)}`")
+    measures = ["sum(row_count) AS row_count", "sum(weight) AS weight", *means, *scatter]
+    return parts.groupBy(*keys).agg(*map(F.expr, measures))
+
+
 def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Per key, the struct ``moments`` of ``n``, the array ``means`` and the flattened square matrix ``scatter``.
 

@@ -104,7 +104,7 @@ def nearest_neighbours(
         crowded = plan.crowded_pairs
         pending = materialise(_within(pending, crowded, [*keys, *_QUERY_CELL]), "crowded-queries")
         targets = _within(targets, crowded, [*keys, "layer", *_TARGET_CELL])
-        targets = materialise(_without_surplus_copies(targets, keys, most), "crowded-targets")
+        targets = materialise(_thinned(targets, keys, most), "crowded-targets")
         side /= _CUT
 
     task = [*keys, "_side", *_QUERY_CELL, "_share"]
@@ -267,7 +267,7 @@ def _within(points: DataFrame, pairs: DataFrame, cell: list[str]) -> DataFrame:
     return attach_summary(points, pairs.select(cell).distinct(), cell, "left_semi")
 
 
-def _without_surplus_copies(targets: DataFrame, keys: list[str], k: int) -> DataFrame:
+def _thinned(targets: DataFrame, keys: list[str], k: int) -> DataFrame:
     """No cut can part targets at one point, but only the ``k`` with the least ids can ever be anyone's neighbours."""
     points = top_rows(targets.where("reach = 0"), [*keys, "layer", "x", "y"], ["target_id"], k, "_copy")
     return points.drop("_copy").unionByName(targets.where("reach > 0"))

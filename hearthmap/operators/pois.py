@@ -1,15 +1,18 @@
 """Points of interest (POIs): selecting them by tag set and box, and placing them in the measuring plane."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geometry import centroid, project
+from hearthmap.functions.hashing import fingerprint
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.functions.tags import TagSets, memberships
 from hearthmap.operators.box_joins import geometries_meeting_boxes
 from hearthmap.operators.columns import with_computed
 from hearthmap.operators.joins import spread
-from hearthmap.operators.ranking import number_rows
+from hearthmap.operators.ranking import number_rows, top_rows
 
 # Tag rules are settings that become column expressions, so there is a limit to how many make sense.
 MAX_TAG_RULES = 10_000
@@ -53,6 +56,12 @@ def tag_frequency(pois: DataFrame, key: str, boxes: DataFrame, box_id: str) -> D
     return number_rows(counts, [F.desc("poi_count"), "tag_value"], "rank_no", [box_id])
 
 
+def without_surplus_copies(pois: DataFrame, k: int, alike_in: Sequence[str] = ("geometry",)) -> DataFrame:
+    """Of POIs that are exact copies, only the ``k`` with the least ids. No other can be among anyone's k nearest."""
+    digested = pois.withColumn("_digest", fingerprint(*alike_in))
+    return top_rows(digested, ["_digest"], ["poi_id"], k, "_copy").drop("_digest", "_copy")
+
+
 def projected_vertices(shapes: DataFrame, projection: Albers = EPSG_3310) -> DataFrame:
     """One row per stored vertex, with ``piece_no``, ``ring_no``, ``vertex_no`` and ``x``, ``y`` in metres."""
     vertices = (

@@ -11,7 +11,7 @@ from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.columns import with_computed
 from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.neighbours import Search, nearest_neighbours, neighbour_rows
-from hearthmap.operators.pois import with_centroid
+from hearthmap.operators.pois import with_centroid, without_surplus_copies
 from hearthmap.operators.ranking import top_rows
 from hearthmap.sources.scratch import materialise
 
@@ -41,11 +41,10 @@ def nearest_geometries(
     A search on bounding circles narrows the candidates down, and only those are measured segment by segment. Returns
     ``shape_id``, ``rank_no``, ``neighbour_id`` and ``distance_m``, with ties going to the smaller neighbour id.
     """
-    digest = fingerprint("geometry").alias("shape")
-    copies = shapes.select(shape_id, "geometry", digest)
-    # Copies of one geometry are measured once, and of a POI's copies only the k with the least ids can be neighbours.
+    # Copies of one geometry are measured once.
+    copies = shapes.select(shape_id, "geometry", fingerprint("geometry").alias("shape"))
     own = _outlined(top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry"), projection)
-    others = top_rows(pois.select("poi_id", "geometry", digest), ["shape"], ["poi_id"], k, "_copy")
+    others = without_surplus_copies(pois, k)
     others = _outlined(others.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
 
     found = nearest_neighbours(own.select("shape", "x", "y", "reach"), others, Search(k))

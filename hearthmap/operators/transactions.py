@@ -1,6 +1,7 @@
 """Locating sales by their postcode, and filtering and sampling the located sales."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from hearthmap.functions.boxes import stored_point_in
 from hearthmap.functions.geometry import point
 from hearthmap.functions.hashing import unit_hash
 from hearthmap.operators.joins import lookup_join
+from hearthmap.operators.moments import cohorts, merge_cohorts
 
 Day = datetime.date | str
 
+POINT = ("latitude", "longitude")
+
 # What analyses know of a located sale: its own details, then those of its postcode.
 TRANSACTION_COLUMNS = (
     "sale_id",
@@ -52,6 +56,16 @@ def locate(sales: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return lookup_join(sales.withColumnRenamed("db_id", "sale_id"), usable_postcodes(gazetteer), "postcode")
 
 
+def cohorts_by_point(sales: DataFrame, gazetteer: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The located sales as one cohort per distinct ``latitude`` and ``longitude``, which become doubles."""
+    per_postcode = locate(cohorts(sales, ["postcode"], variables), gazetteer)
+    return merge_cohorts(with_double_point(per_postcode), POINT, variables)
+
+
+def with_double_point(located: DataFrame) -> DataFrame:
+    return located.withColumns({name: F.col(name).cast("double") for name in POINT})
+
+
 def in_box(located: DataFrame, box: Box, invert: bool = False) -> DataFrame:
     """The rows in the box, edges included; with ``invert``, all the others."""
     inside = F.expr(stored_point_in(Box(*box)))

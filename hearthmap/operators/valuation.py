@@ -1,7 +1,7 @@
 """Valuing a table of properties, each with its own regression on the sales and map features around it.
 
-Requests at one point share a *site*, and with it a neighbourhood and a model. A model learns from the cohorts of the
-postcodes in its neighbourhood, so no sale is ever copied for each request that it is near to.
+Requests at one point share a *site*, and with it a neighbourhood and a model. A model learns from one cohort of sales
+per point of its neighbourhood, so no sale is ever copied for each request that it is near to.
 """
 
 from dataclasses import replace
@@ -17,10 +17,9 @@ from hearthmap.operators.columns import with_computed
 from hearthmap.operators.features import Closest, PoiFeatures
 from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.market import SALE_VARIABLES, Market
-from hearthmap.operators.moments import cohorts
 from hearthmap.operators.neighbourhoods import Growth, grow_neighbourhoods
 from hearthmap.operators.regression import fit, prediction, terms_of
-from hearthmap.operators.transactions import locate
+from hearthmap.operators.transactions import POINT, cohorts_by_point, locate, with_double_point
 from hearthmap.operators.trends import Baseline, with_monthly_average
 from hearthmap.sources.scratch import materialise
 
@@ -53,10 +52,14 @@ class Valuer:
         self.confidence = confidence
 
     @cached_property
-    def postcode_cohorts(self) -> DataFrame:
-        located = locate(cohorts(self.market.observations, ["postcode"], SALE_VARIABLES), self.market.gazetteer)
-        in_degrees = {name: F.col(name).cast("double") for name in ("latitude", "longitude")}
-        return materialise(located.withColumns(in_degrees).drop("country"), "cohorts")
+    def cohorts(self) -> DataFrame:
+        """One row per point at which anything was sold."""
+        return materialise(cohorts_by_point(self.market.observations, self.market.gazetteer, SALE_VARIABLES), "cohorts")
+
+    def training_sales(self, *columns: str) -> DataFrame:
+        """The single sales behind the ``cohorts``, with their two ids, their point and the given columns."""
+        located = locate(self.market.training_sales.select("sale_id", "postcode", *columns), self.market.gazetteer)
+        return with_double_point(located).drop("postcode", "country")
 
     @cached_property
     def poi_features(self) -> PoiFeatures:
@@ -70,7 +73,7 @@ class Valuer:
 
     def prepare(self) -> tuple[DataFrame, PoiFeatures]:
         """Compute now what all batches share, instead of with the first of them."""
-        return self.postcode_cohorts, self.poi_features
+        return self.cohorts, self.poi_features
 
     def models_for(self, requests: DataFrame) -> "LocalModels":
         return LocalModels(self, requests)
@@ -91,7 +94,7 @@ class LocalModels:
 
     @cached_property
     def neighbourhoods(self) -> DataFrame:
-        sale_counts = self.valuer.postcode_cohorts.withColumnRenamed("row_count", "sale_count")
+        sale_counts = self.valuer.cohorts.withColumnRenamed("row_count", "sale_count")
         return grow_neighbourhoods(self._checked.where("status = 'ok'"), sale_counts, self.valuer.growth)
 
     @cached_property
@@ -102,29 +105,29 @@ class LocalModels:
     @cached_property
     def members(self) -> DataFrame:
         """One row per site and cohort of training sales in its neighbourhood."""
-        trainable = spread(self.valuer.postcode_cohorts.where("weight > 0").drop("row_count"))
+        trainable = spread(self.valuer.cohorts.where("weight > 0").drop("row_count"))
         return points_in_boxes(trainable, self.neighbourhoods.selectExpr("site_id", "box", _MAX_DISTANCE)).drop("box")
 
     @cached_property
     def _measured(self) -> DataFrame:
         """The members and the sites' own points, measured together so that both get the same features."""
-        own_points = self.neighbourhoods.selectExpr("site_id", "latitude", "longitude", _MAX_DISTANCE)
+        own_points = self.neighbourhoods.selectExpr("site_id", *POINT, _MAX_DISTANCE)
         points = self.members.unionByName(own_points, allowMissingColumns=True)
         poi_box = F.expr(km_box(f"{POI_BOX_SCALE} * width_km", f"{POI_BOX_SCALE} * height_km"))
         poi_boxes = with_computed(self.neighbourhoods, {"box": poi_box})
         distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
         clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
         measured = self.valuer.poi_features.within_boxes(points, poi_boxes, "site_id").withColumns(clipped)
-        return materialise(measured.drop("max_distance", "latitude", "longitude"), "featured")
+        return materialise(measured.drop("max_distance"), "featured")
 
     @property
     def training_cohorts(self) -> DataFrame:
         """The ``members`` with their POI features, which differ from site to site."""
-        return self._measured.where("postcode_id IS NOT NULL")
+        return self._measured.where("weight IS NOT NULL")
 
     @property
     def site_features(self) -> DataFrame:
-        return self._measured.where("postcode_id IS NULL").select("site_id", *self.market.feature_names)
+        return self._measured.where("weight IS NULL").select("site_id", *self.market.feature_names)
 
     @cached_property
     def _fitted_sites(self) -> DataFrame:
@@ -155,9 +158,9 @@ class LocalModels:
 
     def comparables(self) -> DataFrame:
         """Each ``request_id``'s training sales and, flagged by ``is_request``, the request itself without a price."""
-        place, details = ["latitude", "longitude"], ["price", "date_of_transfer", "property_type"]
+        details = ["price", "date_of_transfer", "property_type"]
         own = self.requests.where("status = 'ok'").withColumnRenamed("valuation_date", "date_of_transfer")
-        return self._stacked(self.members, place, details, own).select(*_ROW_KEY, *details, *place)
+        return self._stacked(self.members, [], details, own).select(*_ROW_KEY, *details, *POINT)
 
     def design_matrix(self) -> DataFrame:
         """The rows of ``comparables`` with the label and all model terms.
@@ -173,14 +176,13 @@ class LocalModels:
 
     def _with_site(self, sites: DataFrame) -> DataFrame:
         for_valid_requests = sites.withColumn("status", F.lit("ok"))
-        keys = ["latitude", "longitude", "status"]
+        keys = [*POINT, "status"]
         joined = lookup_join(self._checked, for_valid_requests, keys, "left")
         return joined.select(*self._checked.columns, *sites.drop(*keys).columns)
 
-    def _stacked(self, members: DataFrame, per_postcode: list[str], per_sale: list[str], own: DataFrame) -> DataFrame:
-        postcodes = self.per_request(members.select("site_id", "postcode", "postcode_id", *per_postcode))
-        sales = spread(self.market.training_sales.select("sale_id", "postcode", *per_sale))
-        training = lookup_join(sales, materialise(postcodes, "request-postcodes"), "postcode")
+    def _stacked(self, members: DataFrame, per_point: list[str], per_sale: list[str], own: DataFrame) -> DataFrame:
+        points = materialise(self.per_request(members.select("site_id", *POINT, *per_point)), "request-points")
+        training = lookup_join(spread(self.valuer.training_sales(*per_sale)), points, POINT)
         own = own.withColumn("is_request", F.lit(True))
         return training.withColumn("is_request", F.lit(False)).unionByName(own, allowMissingColumns=True)
 

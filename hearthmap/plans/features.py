@@ -12,9 +12,8 @@ from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures, parse_features
 from hearthmap.operators.joins import spread
 from hearthmap.operators.market import STANDARD_FEATURES, Market
-from hearthmap.operators.moments import cohorts
 from hearthmap.operators.pois import read_tag_sets
-from hearthmap.operators.transactions import locate
+from hearthmap.operators.transactions import cohorts_by_point
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.scratch import materialise
@@ -83,4 +82,4 @@ def screen_amenity_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _price_cohorts(data: Dataset) -> DataFrame:
     priced = data.sales.where("price > 0").selectExpr("postcode", "ln(price) AS log_price")
-    return locate(cohorts(priced, ["postcode"], ["log_price"]), data.gazetteer).drop("postcode", "country", "row_count")
+    return cohorts_by_point(priced, data.gazetteer, ["log_price"]).drop("row_count")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.operators.joins import spread
 from hearthmap.operators.ranking import number_rows
 from hearthmap.operators.transactions import between_dates, of_type
 from hearthmap.sources import maintenance
@@ -32,7 +33,8 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field of both file formats, count the well-shaped raw lines and those that break the field's rule."""
 
     def violations(table: str, file_format: FileFormat) -> DataFrame:
-        patterns = check_lines(Dataset(spark, data_dir).read(table), file_format).groupBy("bad_fields").count()
+        lines = spread(Dataset(spark, data_dir).read(table))
+        patterns = check_lines(lines, file_format).groupBy("bad_fields").count()
         by_field = patterns.withColumn("field", F.explode(F.lit(file_format.names))).dropna(subset="bad_fields")
         return by_field.groupBy(F.lit(table).alias("table_name"), "field").agg(
             F.sum("count").alias("checked_rows"),
@@ -106,7 +108,7 @@ def merge_gazetteer_release(spark: SparkSession, data_dir: str, target: str | No
 
 
 def _validate(lines: DataFrame, file_format: FileFormat, quarantine: Table) -> DataFrame:
-    verdicts = check_lines(lines, file_format).selectExpr(
+    verdicts = check_lines(spread(lines), file_format).selectExpr(
         *lines.drop("line_text").columns,
         "if(problem IS NULL, NULL, line_text) AS line_text",
         "problem",

@@ -95,6 +95,7 @@ def _postcodes(chance: random.Random) -> list[dict]:
         postcode("TW0 0AA", 52.2, 0.1),
         postcode("TW0 0AA", 52.2, 0.1, status="terminated"),
         postcode("TW1 0AA", 52.21, 0.11),
+        *[postcode(f"TW{n} 0AA", 52.205, 0.105) for n in range(2, 9)],
         postcode("ON1 0AA", 53.0, -1.0),
         postcode("TO1 0AA", 54.0, -2.0),
         postcode("TO2 0AA", 54.004, -2.005),

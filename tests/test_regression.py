@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.student import critical_value, two_sided_tail
 from hearthmap.operators.correlation import correlated_features, correlation_matrix
-from hearthmap.operators.moments import cohorts, moments, pool_moments
+from hearthmap.operators.moments import cohorts, merge_cohorts, moments, pool_moments
 from hearthmap.operators.regression import coefficient_table, fit, fit_quality, prediction, terms_of
 from hearthmap.sources.scratch import materialise
 from tests import least_squares
@@ -94,7 +94,8 @@ def test_moments_are_the_same_from_rows_cohorts_and_parts(observations):
     rows = observations.where("design = 'plain'")
     expected = designs()["plain"][["b", "c", "y"]]
     variables = list(expected.columns)
-    ways = [moments(rows, [], variables), moments(cohorts(rows, ["b"], ["y", "c"]), [], variables)]
+    merged = merge_cohorts(cohorts(rows.selectExpr("*", "b % 7 AS lot"), ["lot"], variables), [], variables)
+    ways = [moments(each, [], variables) for each in (rows, cohorts(rows, ["b"], ["y", "c"]), merged)]
     for summed in [*ways, pool_moments(moments(rows, ["b"], variables), [], 3)]:
         n, means, scatter = summed.first().moments
         assert n == 60 and means == pytest.approx(expected.mean().tolist())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmap.domain import Box
-from hearthmap.functions.binning import automatic_bins
+from hearthmap.functions.binning import automatic_bins, tick_axis, tick_bin
 from hearthmap.functions.periods import period_start
 from hearthmap.operators import distributions, grids, profile, trends
 from hearthmap.operators.transactions import transactions
@@ -76,6 +76,15 @@ def test_sturges_rule_is_exact_at_powers_of_two(spark):
     assert as_tuples(sizes.select(automatic_bins(F.col("n"), F.lit(1.0), F.lit(0.0)))) == [(2,), (3,), (30,), (31,)]
 
 
+def test_bins_stay_exact_beyond_64_bits(spark):
+    span, bins = 10**10 + 1, 10**13
+    axis = tick_axis(F.lit(0), F.lit(span), F.lit(bins))
+    assert as_tuples(spark.range(span - 1, span + 1).select(tick_bin(F.col("id"), axis))) == [
+        ((span - 1) * bins // span,),
+        (bins - 1,),
+    ]
+
+
 def test_a_single_price_has_one_bin_and_no_curve(spark):
     sales = spark.createDataFrame([("X", 1), ("X", 1), ("D", 0)], ["property_type", "price"])
     counts = distributions.price_groups(sales)
