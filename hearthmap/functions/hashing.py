@@ -15,8 +15,13 @@ def unit_hash(purpose: str, *columns: str | Column) -> Column:
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A number by which to deal rows out over tasks. Unlike ``rand()``, it is the same when a lost task is rerun."""
-    return F.xxhash64(*[f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type])
+    """A number by which to deal rows out over tasks. Unlike ``rand()``, it is the same when a lost task is rerun.
+
+    It uses only the first column, usually an id, so that scans can still skip the others. The partition number parts
+    rows that are copies of each other.
+    """
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.xxhash64(F.spark_partition_id(), *hashable[:1])
 
 
 def fingerprint(*columns: str) -> Column:

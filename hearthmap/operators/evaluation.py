@@ -208,7 +208,7 @@ def _mse(model: str) -> str:
 
 
 def _price_line(local: LocalModels) -> list[Column]:
-    """Within one postcode a model is a straight line in ``log_map``; this gives its ``intercept`` and ``slope``."""
+    """At any one point a model is a straight line in ``log_map``; this gives its ``intercept`` and ``slope``."""
     names = local.market.feature_names
     effects = [f"coalesce(model.coefficients[{at}] * `{name}`, 0)" for at, name in enumerate(names)]
     intercept = " + ".join([*effects, f"model.coefficients[{len(names) + 1}]"])

@@ -67,7 +67,7 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores ahead of a step that multiplies its work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     scanned_bytes = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
     return rows.repartition(cores) if scanned_bytes <= _ROW_GROUP_BYTES else rows
 
@@ -111,10 +111,11 @@ def _in_lots(side: DataFrame, heavy: DataFrame, keys: list[str], own_lot: str) -
     dealt = side.join(F.broadcast(heavy), keys, "left")
     # Rows with a null key match nothing, so they may go anywhere.
     unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    anywhere = row_hash(side.drop(*keys))
     for count in heavy.drop(*keys).columns:
         lot, lots = count.removesuffix("s"), F.coalesce(count, F.lit(1))
         if lot == own_lot:
-            number = F.when(unmatchable, row_hash(side)).otherwise(F.pmod(row_hash(side), lots))
+            number = F.when(unmatchable, anywhere).otherwise(F.pmod(anywhere, lots))
         else:
             number = F.explode(F.sequence(F.lit(0), lots - 1))
         dealt = dealt.withColumn(lot, number).drop(count)

@@ -83,9 +83,7 @@ def nearest_neighbours(
     radius, most = max(each.radius for each in searches), max(each.k for each in searches)
     if math.isfinite(radius) and "reach" in [*queries.columns, *targets.columns]:
         raise ValueError("shapes can only be searched without a radius")
-    pending = queries.select(
-        *keys, "x", "y", _reach(queries), row_hash(queries).alias("_hash"), F.struct("*").alias("_query")
-    )
+    pending = queries.select(*keys, "x", "y", _reach(queries), F.struct("*").alias("_query"))
     targets = _searched_targets(targets, search, keys)
     side, around = _first_grid(targets, radius)
 
@@ -166,7 +164,7 @@ class _CellPlan:
         if self.needs_cutting or self._needs_sharing:
             unusual = self._pairs.where("_cut OR _shares > 1").select(*cell, "_cut", "_shares").distinct()
             queries = attach_summary(queries, unusual, cell).where("_cut IS NOT TRUE")
-            share = F.pmod("_hash", F.coalesce("_shares", F.lit(1)))
+            share = F.pmod(row_hash(queries.select("_query")), F.coalesce("_shares", F.lit(1)))
         return self._as_work(queries, share, "_query")
 
     def candidates(self, targets: DataFrame) -> DataFrame:

@@ -66,10 +66,10 @@ def with_double_point(located: DataFrame) -> DataFrame:
     return located.withColumns({name: F.col(name).cast("double") for name in POINT})
 
 
-def in_box(located: DataFrame, box: Box, invert: bool = False) -> DataFrame:
-    """The rows in the box, edges included; with ``invert``, all the others."""
-    inside = F.expr(stored_point_in(Box(*box)))
-    return located.where(~inside if invert else inside)
+def in_box(gazetteer: DataFrame, box: Box, invert: bool = False) -> DataFrame:
+    """The gazetteer rows in the box, edges included; with ``invert``, all the others."""
+    inside = F.expr(stored_point_in(Box(*box), "lattitude"))
+    return gazetteer.where(~inside if invert else inside)
 
 
 def between_dates(sales: DataFrame, first: Day, last: Day) -> DataFrame:
@@ -112,9 +112,9 @@ def transactions(
         if one_in < 1:
             raise ValueError("one_in must be at least 1")
         sales = sales.where(is_sampled("db_id", one_in))
-    located = locate(sales, gazetteer)
     if box is not None:
-        located = in_box(located, box, outside)
+        gazetteer = in_box(gazetteer, box, outside)
+    located = locate(sales, gazetteer)
     if limit is not None:
         located = located.limit(limit)
     return located.selectExpr(

@@ -1,6 +1,6 @@
 """Jobs that produce the data behind price charts and price maps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthmap.domain import MAINLAND
 from hearthmap.functions.periods import sale_year
@@ -81,5 +81,5 @@ def _price_groups(data: Dataset) -> DataFrame:
     return distributions.price_groups(locate(data.sales.select("postcode", "property_type", "price"), data.gazetteer))
 
 
-def _mainland_totals(data: Dataset, *keys) -> DataFrame:
-    return in_box(locate(price_totals(data.sales, "postcode", *keys), data.gazetteer), MAINLAND)
+def _mainland_totals(data: Dataset, *keys: Column) -> DataFrame:
+    return locate(price_totals(data.sales, "postcode", *keys), in_box(data.gazetteer, MAINLAND))

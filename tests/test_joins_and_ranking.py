@@ -44,6 +44,14 @@ def test_a_heavy_key_is_spread_over_tasks(lopsided, settings, how, key):
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_exact_copies_are_spread_too_and_unused_columns_stay_unread(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    copies = spark.range(50_000, numPartitions=20).selectExpr("0L AS key", "1 AS same", "sqrt(id) AS unused")
+    joined = lookup_join(copies, spark.range(1).toDF("key"), "key").select(F.spark_partition_id())
+    assert joined.distinct().count() > 3 and "SQRT" not in physical_plan(joined)
+
+
 def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "2000000")
     lookup = spark.range(100_000).selectExpr("id AS key", "explode(array(1, 2, 3)) AS copy")
