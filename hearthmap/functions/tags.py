@@ -28,8 +28,9 @@ def belongs_to(tags: Column, tag_set: TagSet) -> Column:
 
 def memberships(tags: Column, tag_sets: TagSets) -> Column:
     """The names of the sets to which a map of tags belongs."""
-    names = [F.when(belongs_to(tags, tag_set), name) for name, tag_set in tag_sets.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    none = F.array().cast("array<string>")
+    names = [F.when(belongs_to(tags, tag_set), F.lit([name])).otherwise(none) for name, tag_set in tag_sets.items()]
+    return F.concat(none, *names)
 
 
 def pick(tag_sets: TagSets, *names: str) -> TagSets:

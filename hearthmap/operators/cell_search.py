@@ -22,7 +22,7 @@ _BLOCK_PAIRS = 1 << 16
 
 
 class _Layer(NamedTuple):
-    """The candidates of one layer in one cell, by rising id. ``points`` has the rows x, y and reach."""
+    """The candidates of one layer in one cell, by rising id. ``points`` has the rows x, y, reach and core."""
 
     k: int
     radius: float
@@ -35,7 +35,7 @@ def search_cells(batches: Iterator[pa.RecordBatch], task: Sequence[str]) -> Iter
     layers: dict[str, _Layer] = {}
     last_task = None
     for batch in filter(len, batches):
-        points = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in ("x", "y", "reach")])
+        points = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in ("x", "y", "reach", "core")])
         ids, ks, radii = (batch[name].fill_null(0).to_numpy() for name in ("target_id", "k", "radius"))
         names = batch["layer"]
         is_query = names.is_null()
@@ -74,14 +74,18 @@ def _joined(head: _Layer, tail: _Layer) -> _Layer:
 
 def _nearest(queries: np.ndarray, layer: _Layer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, neighbour ids and distances, ordered by query, distance and id."""
-    (x, y, reach), (target_x, target_y, target_reach) = queries[:, :, None], layer.points
-    distances = np.sqrt((x - target_x) ** 2 + (y - target_y) ** 2)
+    (x, y, reach, core), (target_x, target_y, target_reach, target_core) = queries[:, :, None], layer.points
+    at_least = distances = np.sqrt((x - target_x) ** 2 + (y - target_y) ** 2)
+    are_shapes = reach.any() or target_reach.any()
+    if are_shapes:
+        at_least, distances = distances - reach - target_reach, np.maximum(distances - core - target_core, 0)
+        # Once k targets are sure to touch a query, those with greater ids cannot even win a tie.
+        at_least[np.cumsum(distances == 0, axis=1) - (distances == 0) >= layer.k] = np.inf
     bound = layer.radius
     if len(layer.ids) > layer.k:
         kth = distances.min(axis=1) if layer.k == 1 else np.partition(distances, layer.k - 1)[:, layer.k - 1]
         bound = np.minimum(kth, bound)[:, None]
-    are_shapes = reach.any() or target_reach.any()
-    rows, columns = np.nonzero((distances - reach - target_reach if are_shapes else distances) <= bound)
+    rows, columns = np.nonzero(at_least <= bound)
     columns = columns[np.lexsort((distances[rows, columns], rows))]
     wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < layer.k
     if are_shapes:

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.operators.joins import lookup_join
@@ -98,10 +98,12 @@ def distances_from(
             .cogroup(news.groupBy("patch"))
             .applyInPandas(lambda roads, starts: _explore(roads, starts, limit), "patch long, node long, found double")
         )
-        known = state.join(reached, ["patch", "node"], "left")
-        known = materialise(known.selectExpr("patch", "node", "least(distance, found) AS own"), "distances")
-        best = known.groupBy("node").agg(F.min("own").alias("distance"))
-        state = known.join(best, "node").selectExpr("patch", "node", "distance", "NOT (own <=> distance) AS is_news")
+        state = (
+            state.join(reached, ["patch", "node"], "left")
+            .withColumn("own", F.least("distance", "found"))
+            .withColumn("distance", F.min("own").over(Window.partitionBy("node")))
+            .selectExpr("patch", "node", "distance", "NOT (own <=> distance) AS is_news")
+        )
 
 
 def _label_patches(batches: Iterator[pd.DataFrame], keys: list[str], size: int) -> Iterator[pd.DataFrame]:

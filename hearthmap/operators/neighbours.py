@@ -75,15 +75,15 @@ def nearest_neighbours(
 
     With a ``tolerance``, a neighbour may be that fraction further away than the true one, which saves work.
 
-    Rows may stand for shapes that reach up to ``reach`` metres from their point, which must be part of the shape. Every
-    target that could be among the nearest is then returned, for the caller to measure exactly.
+    Rows may stand for shapes that lie within ``reach`` metres of their point and cover all within ``core`` of it. Every
+    target that could be among the nearest is then returned, with an upper bound of its distance.
     """
     keys = list(keys)
     searches = [search] if isinstance(search, Search) else list(search.values()) or [Search()]
     radius, most = max(each.radius for each in searches), max(each.k for each in searches)
     if math.isfinite(radius) and "reach" in [*queries.columns, *targets.columns]:
         raise ValueError("shapes can only be searched without a radius")
-    pending = queries.select(*keys, "x", "y", _reach(queries), F.struct("*").alias("_query"))
+    pending = queries.select(*keys, *_place(queries), F.struct("*").alias("_query"))
     targets = _searched_targets(targets, search, keys)
     side, around = _first_grid(targets, radius)
 
@@ -176,11 +176,13 @@ class _CellPlan:
 
     def _as_work(self, rows: DataFrame, share: Column, *columns: str) -> DataFrame:
         side = F.lit(self._side).alias("_side")
-        return rows.select(*self._keys, side, *_QUERY_CELL, share.alias("_share"), "x", "y", "reach", *columns)
+        return rows.select(*self._keys, side, *_QUERY_CELL, share.alias("_share"), *_place(rows), *columns)
 
 
-def _reach(rows: DataFrame) -> Column:
-    return F.col("reach") if "reach" in rows.columns else F.lit(0.0).alias("reach")
+def _place(rows: DataFrame) -> list[Column]:
+    """Where a row lies. A plain point has neither ``reach`` nor ``core``."""
+    extents = [F.col(name) if name in rows.columns else F.lit(0.0).alias(name) for name in ("reach", "core")]
+    return [F.col("x"), F.col("y"), *extents]
 
 
 def _searched_targets(targets: DataFrame, search: Search | Mapping[str, Search], keys: list[str]) -> DataFrame:
@@ -195,7 +197,7 @@ def _searched_targets(targets: DataFrame, search: Search | Mapping[str, Search],
             wanted = F.when(F.col("layer") == layer, as_struct(each)).otherwise(wanted)
         targets = targets.where(F.col("layer").isin(list(search)))
     searched = targets.withColumn("_search", wanted)
-    return searched.select(*keys, "layer", "_search.*", F.col("target_id").cast("bigint"), "x", "y", _reach(targets))
+    return searched.select(*keys, "layer", "_search.*", F.col("target_id").cast("bigint"), *_place(targets))
 
 
 def _first_grid(targets: DataFrame, radius: float) -> tuple[float, list[str]]:

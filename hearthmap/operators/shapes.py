@@ -38,11 +38,11 @@ def nearest_geometries(
 ) -> DataFrame:
     """For each shape, the ``k`` POIs whose geometries come nearest to its own; 0 if they touch or one holds the other.
 
-    A search on bounding circles narrows the candidates down, and only those are measured segment by segment. Returns
-    ``shape_id``, ``rank_no``, ``neighbour_id`` and ``distance_m``, with ties going to the smaller neighbour id.
+    A search on circles around and inside the shapes leaves a few candidates, which are measured segment by segment.
+    Returns ``shape_id``, ``rank_no``, ``neighbour_id`` and ``distance_m``, with ties going to the smaller id.
     """
     # Copies of one geometry are measured once.
-    copies = shapes.select(shape_id, "geometry", fingerprint("geometry").alias("shape"))
+    copies = with_computed(shapes.select(shape_id, "geometry"), {"shape": fingerprint("geometry")})
     own = _outlined(top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry"), projection)
     others = without_surplus_copies(pois, k)
     others = _outlined(others.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
@@ -102,16 +102,25 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str)
 
 
 def _outlined(shapes: DataFrame, projection: Albers) -> DataFrame:
-    """Store the projected shapes with their ``segments``, ``box``, and a middle vertex with the ``reach`` from it."""
+    """Store the projected shapes with their ``segments``, ``box``, and a point with its ``reach`` and ``core``.
+
+    The point is the middle of the box if the shape encloses that, and otherwise its middle vertex.
+    """
     corners = geo.vertices("geometry")
+    to_segment = geo.squared_distance_to_segment("(x - s.ax)", "(y - s.ay)", "(s.bx - s.ax)", "(s.by - s.ay)")
     projected = with_computed(spread(shapes), {"geometry": F.expr(geo.project("geometry", projection))})
-    outlined = projected.selectExpr("*", f"inline(array({corners}[size({corners}) DIV 2]))").selectExpr(
-        "*",
-        f"array_max(transform({corners}, v -> hypot(v.x - x, v.y - y))) * {_MARGIN} AS reach",
-        f"{geo.segments('geometry')} AS segments",
-        f"{geo.envelope('geometry')} AS box",
+    outlined = (
+        projected.selectExpr("*", f"{geo.segments('geometry')} AS segments", f"{geo.envelope('geometry')} AS box")
+        .selectExpr("*", "struct((box.min_lon + box.max_lon) / 2 AS x, (box.min_lat + box.max_lat) / 2 AS y) AS middle")
+        .selectExpr("*", f"{geo.encloses('geometry', 'middle.x', 'middle.y')} AS solid")
+        .selectExpr("*", f"inline(array(if(solid, middle, {corners}[size({corners}) DIV 2])))")
+        .selectExpr(
+            "*",
+            f"array_max(transform({corners}, v -> hypot(v.x - x, v.y - y))) * {_MARGIN} AS reach",
+            f"if(solid, sqrt(array_min(transform(segments, s -> {to_segment}))) / {_MARGIN}, 0) AS core",
+        )
     )
-    return materialise(outlined, "shapes")
+    return materialise(outlined.drop("middle", "solid"), "shapes")
 
 
 def _measure(candidates: DataFrame, own: DataFrame, others: DataFrame) -> DataFrame:

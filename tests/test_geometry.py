@@ -9,9 +9,12 @@ from hearthmap.functions.boxes import OWN_BOX, degree_box, km_box, literal_box,
 from hearthmap.functions.projection import ENGLAND_AND_WALES, EPSG_3310
 from hearthmap.operators.box_joins import geometries_meeting_boxes, points_in_boxes
 from hearthmap.operators.shapes import nearest_geometries, points_in_outlines
+from hearthmap.plans.proximity import knn_geometries
+from hearthmap.plans.proximity_sql import KNN_GEOMETRIES
 from hearthmap.sources.dataset import GEOMETRY
 from hearthmap.sources.scratch import materialise
-from tests.support import as_tuples, geometry, line, point, polygon, rectangle
+from tests.awkward import write_tables
+from tests.support import as_tuples, assert_same_rows, geometry, line, point, polygon, rectangle, run_sql
 
 DOUGHNUT = polygon(rectangle(0, 0, 10, 10), rectangle(2, 2, 6, 6))
 
@@ -141,6 +144,22 @@ def test_outlines_cover_their_borders_but_not_their_holes(spark):
     assert as_tuples(covered) == in_doughnut + [(1, x, y) for x, y in square if y <= 8 - 4 * abs(x % 2 - 1)]
 
 
+def test_nearest_geometries_in_a_heap_equal_brute_force(spark, tmp_path):
+    chance = random.Random(4)
+
+    def any_shape() -> dict:
+        x, y, side = chance.gauss(0, 0.004), chance.gauss(52, 0.004), chance.uniform(0, 0.005)
+        shell = rectangle(x, y, x + side, y + side)
+        hole = rectangle(x + side / 9, y + side / 9, x + side / 3, y + side / 3)
+        triangle, diagonal = polygon([*shell[:3], shell[0]]), line(shell[0], shell[2])
+        return chance.choice([point(x, y), diagonal, polygon(shell), polygon(shell, hole), triangle])
+
+    rules = [{"tagset": name, "tag_key": name} for name in ("school", "park")]
+    pois = [{"poi_id": n, "tags": [("park" if n % 4 else "school", "")], "geometry": any_shape()} for n in range(800)]
+    folder = write_tables({"pois": pois, "tag_sets": rules}, tmp_path)
+    assert_same_rows(knn_geometries(spark, folder).toArrow(), run_sql(folder, KNN_GEOMETRIES))
+
+
 def test_nearest_geometries_touch_nest_and_stay_out_of_holes(spark):
     shapes = [point(1, 1), line((-1, 8), (11, 8)), polygon(rectangle(-1, -1, 11, 11)), point(10, 10), point(4, 4)]
     found = nearest_geometries(shapes_of(spark, shapes), shapes_of(spark, [DOUGHNUT] * 2, "poi_id"), "shape_id", k=3)

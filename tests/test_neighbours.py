@@ -75,11 +75,11 @@ def test_shapes_get_every_target_that_could_be_among_the_nearest(spark):
     found = neighbour_rows(nearest_neighbours(shapes, discs, {"a": Search(2)}, limits=CellLimits(150, 16, 0)))
     candidates = set(as_tuples(found.select("query_id", "target_id")))
     everything = brute_force(queries, targets, {"a": Search(len(targets))}, False)
-    second = {query_id: distance for query_id, _, rank, _, distance in everything if rank == 2}
+    second = {query_id: (distance, target_id) for query_id, _, rank, target_id, distance in everything if rank == 2}
     surplus_copies = sorted(n for n, _, layer, x, _ in targets if layer == "a" and x == 500 and n % 97)[2:]
     for query_id, _, rank, target_id, distance in everything:
-        nearest_possible = distance - query_id % 3 - 9e3 * (target_id % 97 == 0)
-        if rank <= 2 or (nearest_possible < second[query_id] and target_id not in surplus_copies):
+        best_case = max(distance - query_id % 3 - 9e3 * (target_id % 97 == 0), 0), target_id
+        if rank <= 2 or (best_case < second[query_id] and target_id not in surplus_copies):
             assert (query_id, target_id) in candidates
 
 
