@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.target and "target" not in inspect.signature(JOBS[options.job]).parameters:
         parser.error(f"{options.job} stores no tables; use --output to keep its result")
-    result = options.action(build_session(options.master), options)
+    result = options.action(build_session(options.master, dict(options.settings)), options)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -57,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action, description: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=description, description=description)
         added.add_argument("--master", help="the Spark master; by default that of spark-submit, or local")
+        setting = {"dest": "settings", "nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+        added.add_argument("--set", help="a Spark setting; may be repeated", **setting)
         added.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         added.add_argument("--rows", type=int, default=30, help="how many rows to show")
         added.set_defaults(action=action)

@@ -115,5 +115,5 @@ def _validate(lines: DataFrame, file_format: FileFormat, quarantine: Table) -> D
         "array_size(bad_fields) AS bad_fields",
     )
     verdicts = materialise(verdicts, "verdicts")
-    quarantine.replace(rejected(verdicts))
+    quarantine.append_unseen(rejected(verdicts))
     return verdicts.drop("line_text")

@@ -20,6 +20,11 @@ def test_a_job_stores_its_tables_where_sql_can_read_them(spark, folders, tmp_pat
     assert "6 bad" in capsys.readouterr().out
 
 
+def test_settings_reach_the_session(spark, tmp_path, capsys):
+    main(["sql", str(tmp_path), "SET hearthmap.greeting", "--set", "hearthmap.greeting", "hello"])
+    assert "hello" in capsys.readouterr().out
+
+
 def test_loading_reports_each_year(spark, tmp_path, capsys):
     (tmp_path / "pp-1995.csv").write_text(sale_line(price="4321"))
     main(["load", str(tmp_path), str(tmp_path / "database"), "--years", "1995", "1996"])
