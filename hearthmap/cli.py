@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from hearthmap.plans.catalogue import JOBS
 from hearthmap.session import build_session
 from hearthmap.sources import loading
 from hearthmap.sources.price_database import PriceDatabase
+from hearthmap.sources.scratch import use_local_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,6 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.target and "target" not in inspect.signature(JOBS[options.job]).parameters:
         parser.error(f"{options.job} stores no tables; use --output to keep its result")
+    use_local_folder(tempfile.gettempdir())
     result = options.action(build_session(options.master, dict(options.settings)), options)
     if options.output:
         result.write.parquet(options.output)

@@ -112,11 +112,11 @@ def _label_patches(batches: Iterator[pd.DataFrame], keys: list[str], size: int)
             patch = batch.iloc[start : start + size]
             ends = patch.melt([*keys, "position"], ["src", "dst"], value_name="node").groupby([*keys, "node"])
             nodes = ends["position"].min().reset_index()
-            roots = _least_connected(*ends.ngroup().to_numpy().reshape(2, -1), len(nodes))
+            roots = least_connected(*ends.ngroup().to_numpy().reshape(2, -1), len(nodes))
             yield nodes.assign(root=nodes["node"].to_numpy()[roots])
 
 
-def _least_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least number in each one's component, by hooking trees and halving paths."""
     root = np.arange(node_count)
     while (root[src] != root[dst]).any():

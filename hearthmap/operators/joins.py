@@ -36,11 +36,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the keys of a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    size, threshold = _estimated_bytes(lookup), _settings(lookup).autoBroadcastJoinThreshold()
-    looks_small = size <= threshold
-    if looks_small and (size <= _TINY_BYTES or lookup.count() * _MIN_ROW_BYTES <= threshold):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    looks_small = _estimated_bytes(lookup) <= _settings(lookup).autoBroadcastJoinThreshold()
     sides = {"_row_lot": rows, "_lookup_lot": lookup} if how == "inner" else {"_row_lot": rows}
     heavy = _heavy_keys(sides, keys)
     if heavy is not None:
@@ -72,6 +71,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if scanned_bytes <= _ROW_GROUP_BYTES else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of ``rows`` and their number both fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold and (is_tiny(rows) or rows.count() * _MIN_ROW_BYTES <= threshold)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether ``rows`` is so small that ``lookup_join`` broadcasts it without further checks."""
     return _estimated_bytes(rows) <= min(_TINY_BYTES, _settings(rows).autoBroadcastJoinThreshold())

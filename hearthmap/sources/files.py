@@ -14,6 +14,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path, which means the same to every executor and to libraries other than Spark."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

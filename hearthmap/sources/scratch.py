@@ -1,8 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +11,13 @@ from hearthmap.sources.files import Files
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_local_folder: str | None = None
+
+
+def use_local_folder(folder: str | None) -> None:
+    """Name the scratch folder of single-machine sessions that have no ``spark.checkpoint.dir``. Clusters ignore it."""
+    global _local_folder
+    _local_folder = folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,18 +43,27 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but the result is Parquet: later steps read only the columns they
     need, and the planner knows its true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialise`` what ``compute`` returns, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _stored(compute(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and spark.sparkContext.master.partition("[")[0] == "local":
+        shared = _local_folder
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.gettempdir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     place = spark.sparkContext.applicationId, shared
     if place not in _application_folders:
         _application_folders[place] = Files(spark, shared).make_transient_folder(shared)
