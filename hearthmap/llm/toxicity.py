@@ -21,8 +21,11 @@ _STEM_BYTES = range(4, 8)
 _ROW_BITS = 20
 _LOOKUP_BITS = 20
 
-# A feature's value is its count per this many words, with as many added to the text so that short ones are not jumpy.
-_RATE_WORDS = 100
+# A feature's value is its count per so many words, up to a limit. Texts count as somewhat longer than they are, so that
+# one stray word does not condemn a short one.
+_RATE_WORDS = 600
+_MAX_RATE = 6
+_EXTRA_WORDS = 300
 
 _ASSESSMENT = "expected_severity double, grade int, grade_probabilities array<double>, toxic_probability double"
 
@@ -179,7 +182,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """The rate of each of the sorted ``features`` in each text, on a log scale."""
+    """The rate of each of the sorted ``features`` in each text."""
     words = Words(texts, NOT_ALPHANUMERIC)
     found, row = _features(words)
     low_bits = (1 << _LOOKUP_BITS) - 1
@@ -190,5 +193,5 @@ def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
     cells = (row[possible] * len(features) + column)[features[column] == found[possible]]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, max(len(features), 1))
-    values = np.log1p(counts * _RATE_WORDS / (words.counts[rows] + _RATE_WORDS))
+    values = np.minimum(counts * _RATE_WORDS / (words.counts[rows] + _EXTRA_WORDS), _MAX_RATE)
     return SparseRows(rows, columns, values, (len(texts), len(features)))
