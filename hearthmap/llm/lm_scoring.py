@@ -43,7 +43,7 @@ class Schedule:
 
     epochs: float = 0.1
     passes: int = 4
-    step_size: float = 0.2
+    step_size: float = 0.15
     min_ids: int = 4_000_000
     max_epochs: float = 8.0
 
