@@ -11,21 +11,20 @@ ship_with_tasks(__name__)
 
 _MAX_STEPS = 500
 
-# Beyond this many degrees of freedom the continued fraction loses digits, and a normal approximation is the more exact.
-_NEARLY_NORMAL_DF = 1e5
+# The trapezoidal rule's weights for an even function, from 0 outward.
+_WEIGHTS = np.append(1.0, np.full(287, 2.0))
 
 
 def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """The probability of a value further from 0 than ``t``, through the regularised incomplete beta function."""
-    ratio = np.square(t) / df
-    half_df = df / 2
-    far_out = ratio * (half_df + 1) > 1.5
-    inner = ratio / (1 + ratio)
-    front = np.exp(-half_df * np.log1p(ratio) - _log_beta_half(half_df)) * np.sqrt(inner)
-    a, b = np.where(far_out, half_df, 0.5), np.where(far_out, 0.5, half_df)
-    mass = front * _beta_fraction(a, b, np.where(far_out, 1 / (1 + ratio), inner)) / a
-    normal = np.vectorize(math.erfc, otypes=[float])(np.sqrt((df - 0.5) * np.log1p(ratio) / 2))
-    return np.where(df > _NEARLY_NORMAL_DF, normal, np.where(far_out, mass, 1 - mass))
+    """The probability of a value further from 0 than ``t``, by one method for any degrees of freedom from 1.
+
+    By Craig's formula it is the integral of ``(1 + (t cosh u)² / df) ** (-df / 2) / (π cosh u)`` over all u. That
+    integrand is smooth and positive, so the trapezoidal rule reaches full precision once its step suits the peak.
+    """
+    step = 1 / (8 + 2 * np.abs(t) / np.sqrt(1 + t * t / df))
+    cosh = np.cosh(step[:, None] * np.arange(len(_WEIGHTS)))
+    heights = np.exp(-df[:, None] / 2 * np.log1p(np.square(t[:, None] * cosh) / df[:, None])) / cosh
+    return np.minimum(heights @ _WEIGHTS * step / math.pi, 1.0)
 
 
 def critical_value(confidence: float, df: np.ndarray) -> np.ndarray:
@@ -42,22 +41,7 @@ def critical_value(confidence: float, df: np.ndarray) -> np.ndarray:
 
 
 def _log_beta_half(a: np.ndarray) -> np.ndarray:
-    """ln B(a, 1/2). For large ``a`` the log-gamma terms cancel, and their asymptotic series is the more accurate."""
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    series = -np.log(a) / 2 + 1 / (8 * a) - 1 / (192 * a**3)
-    return math.lgamma(0.5) + np.where(a > 300, series, log_gamma(a) - log_gamma(a + 0.5))
-
-
-def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The continued fraction of the incomplete beta function (Abramowitz and Stegun 26.5.8), by Lentz's method."""
-    value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
-    for m in range(_MAX_STEPS):
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        before = value
-        for term in (odd, even):
-            upper, lower = 1 + term / upper, 1 / (1 + term * lower)
-            value = value * upper * lower
-        if not (np.abs(value - before) > 1e-14 * np.abs(value)).any():
-            break
-    return 1 / value
+    """ln B(a, 1/2): the asymptotic series at ``a + 32``, where it is exact enough, brought back by the recurrence."""
+    far = a + 32
+    series = math.lgamma(0.5) - np.log(far) / 2 + 1 / (8 * far) - 1 / (192 * far**3)
+    return series + np.log1p(0.5 / (a[:, None] + np.arange(32))).sum(axis=1)
