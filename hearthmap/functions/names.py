@@ -30,10 +30,11 @@ def without_country(simple_name: Column) -> Column:
     return F.regexp_replace(simple_name, f"( ({'|'.join(_COUNTRIES)}))+$", "")
 
 
-def with_a_letter_less(spellings: Column) -> Column:
-    """An array of spellings, plus every spelling that results from dropping one character of one of them."""
-
-    def shortened(word: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
-
-    return F.array_distinct(F.flatten(F.transform(spellings, shortened)))
+def segment_key(name: str, length: str, edits: str, number: str, shift: str = "0") -> Column:
+    """A hash of the text that ``name`` has, ``shift`` characters on, where one segment of a name of ``length`` lies.
+
+    The arguments are SQL expressions. That name is cut into ``edits + 1`` even segments, numbered from 0.
+    """
+    start, end = (f"(({length}) * ({at}) DIV ({edits} + 1))" for at in (number, f"{number} + 1"))
+    text = f"substr({name}, {start} + {shift} + 1, {end} - {start})"
+    return F.expr(f"xxhash64(int({length}), int({edits}), int({number}), {text})")

@@ -1,18 +1,19 @@
 """Tag sets: named kinds of point of interest (POI), each given by rules on a POI's tags.
 
 A tag set maps a tag key to ``True`` (any value), to one value or to a list of values. A POI belongs to the set if any
-of the rules fits, for example ``{"amenity": ["cafe", "pub"], "shop": True}``.
+of the rules fits, for example ``{"amenity": ["cafe", "pub"], "shop": True}``. Tag sets may also be a table of any
+size, with one rule per row: ``tagset``, ``tag_key`` and ``tag_value``, where a null value stands for any.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TagSet = Mapping[str, bool | str | Sequence[str]]
-TagSets = Mapping[str, TagSet]
+TagSets = Mapping[str, TagSet] | DataFrame
 
 
 def belongs_to(tags: Column, tag_set: TagSet) -> Column:
@@ -26,7 +27,7 @@ def belongs_to(tags: Column, tag_set: TagSet) -> Column:
     return F.coalesce(reduce(or_, fits, F.lit(False)), F.lit(False))
 
 
-def memberships(tags: Column, tag_sets: TagSets) -> Column:
+def memberships(tags: Column, tag_sets: Mapping[str, TagSet]) -> Column:
     """The names of the sets to which a map of tags belongs."""
     none = F.array().cast("array<string>")
     names = [F.when(belongs_to(tags, tag_set), F.lit([name])).otherwise(none) for name, tag_set in tag_sets.items()]
@@ -35,4 +36,6 @@ def memberships(tags: Column, tag_sets: TagSets) -> Column:
 
 def pick(tag_sets: TagSets, *names: str) -> TagSets:
     """Only the named sets. A name without rules is a set to which nothing belongs."""
+    if isinstance(tag_sets, DataFrame):
+        return tag_sets.where(F.col("tagset").isin(list(names)))
     return {name: tag_sets.get(name, {}) for name in names}

@@ -5,12 +5,13 @@ totals then follow by an equi-join on the postcode.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmap.functions.boxes import OWN_BOX
 from hearthmap.operators.box_joins import points_in_boxes
-from hearthmap.operators.joins import lookup_join, spread
+from hearthmap.operators.joins import fits_broadcast, lookup_join, spread
 from hearthmap.operators.ranking import top_rows
-from hearthmap.operators.transactions import locate, usable_postcodes
+from hearthmap.operators.transactions import locate_totals, usable_postcodes
 from hearthmap.sources.scratch import materialise
 
 
@@ -26,10 +27,15 @@ def area_postcodes(areas: DataFrame, gazetteer: DataFrame, with_filters: bool =
 
 
 def in_areas(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
-    """Repeat each sale, or total per postcode, for every area and gazetteer row that places it in that area."""
+    """Repeat each sale for every area and gazetteer row that places it in that area."""
     return lookup_join(sales.withColumnRenamed("db_id", "sale_id"), postcodes_of_areas, "postcode")
 
 
+def totals_in_areas(totals: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
+    """As ``in_areas``, for rows of which each postcode has only a few."""
+    return lookup_join(totals, postcodes_of_areas, "postcode", totalled=True)
+
+
 def passing_sales(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
     """As ``in_areas``, keeping only sales within the area's dates and of its type. A null filter passes everything."""
     return in_areas(spread(sales), postcodes_of_areas).where(
@@ -42,11 +48,13 @@ def passing_sales(sales: DataFrame, postcodes_of_areas: DataFrame) -> DataFrame:
 def preview_sales(sales: DataFrame, gazetteer: DataFrame, areas: DataFrame, n: int = 5) -> DataFrame:
     """``n`` located sales of each area, or all if it has fewer, numbered in ``row_no``.
 
-    They come from the area's ``n`` quietest postcodes, so that hardly any sales have to be sorted.
+    They come from the area's ``n`` quietest postcodes. One scan counts the postcodes' sales and a second fetches them.
     """
-    in_area = points_in_boxes(locate(sales.groupBy("postcode").count(), gazetteer), area_boxes(areas))
-    quietest = top_rows(in_area, ["area_id"], ["count", "postcode_id"], n, "row_no")
+    counts = materialise(locate_totals(sales.groupBy("postcode").count(), gazetteer), "postcode-counts")
+    quietest = top_rows(points_in_boxes(counts, area_boxes(areas)), ["area_id"], ["count", "postcode_id"], n, "row_no")
     chosen = materialise(quietest.select("area_id", "postcode", "postcode_id"), "previewed")
-    their_sales = lookup_join(sales, chosen.select("postcode").distinct(), "postcode", "left_semi")
-    candidates = in_areas(top_rows(their_sales, ["postcode"], ["db_id"], n, "_turn"), chosen)
+    if fits_broadcast(chosen):
+        sales = sales.join(F.broadcast(chosen), "postcode", "left_semi")
+    first_sales = top_rows(sales, ["postcode"], ["db_id"], n, "_turn").withColumnRenamed("db_id", "sale_id")
+    candidates = totals_in_areas(first_sales, chosen)
     return top_rows(candidates, ["area_id"], ["_turn", "postcode_id"], n, "row_no").drop("_turn")

@@ -27,14 +27,14 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     probes = probes.withColumn("_side", F.explode(F.lit(_sides_in_use(boxes))))
     probes = probes.withColumns({"_row": F.expr(_cell("_lat")), "_col": F.expr(_cell("_lon"))})
     keys = ["_side", "_row", "_col"]
-    pairs = lookup_join(probes, _by_cell(boxes.withColumnRenamed("_own_side", "_side"), "box"), keys)
+    pairs = lookup_join(probes, _by_cell(boxes.withColumnRenamed("_own_side", "_side"), "box"), keys, exploded=True)
     return pairs.where(box_holds("box", "_lat", "_lon")).drop(*keys, "_lat", "_lon")
 
 
-def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
+def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame, *alike_in: str) -> DataFrame:
     """Pair each row of ``shapes`` with each row of ``boxes`` whose ``box`` shares a point with its ``geometry``.
 
-    The added ``wholly_inside`` tells whether the box holds the whole geometry.
+    The two must agree in the columns ``alike_in``. The added ``wholly_inside`` tells whether the box holds all of it.
     """
     boxes = _with_grid(boxes, "box")
     shapes = _with_grid(with_computed(shapes, {"_envelope": F.expr(envelope("geometry"))}), "_envelope")
@@ -49,7 +49,7 @@ def geometries_meeting_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     boxes = boxes.where("if(_host = 'box', _side = _own_side, _side > _own_side)").drop("_own_side")
 
     keys = ["_host", "_side", "_row", "_col"]
-    pairs = lookup_join(_by_cell(shapes, "_envelope"), _by_cell(boxes, "box"), keys)
+    pairs = lookup_join(_by_cell(shapes, "_envelope"), _by_cell(boxes, "box"), [*alike_in, *keys], exploded=True)
     # A pair may share many cells. It counts in the one that holds the south-west corner of the overlap.
     south, west = (_cell(f"greatest(box.{edge}, _envelope.{edge})") for edge in ("min_lat", "min_lon"))
     overlapping = pairs.where(f"{boxes_overlap('box', '_envelope')} AND _row = {south} AND _col = {west}")

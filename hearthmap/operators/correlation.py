@@ -9,8 +9,8 @@ from pyspark.sql.types import BooleanType, DecimalType, NumericType
 
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.operators.features import Closest
-from hearthmap.operators.joins import attach_summary, spread
-from hearthmap.operators.moments import moments
+from hearthmap.operators.joins import attach_summary
+from hearthmap.operators.moments import moments, pool_moments
 from hearthmap.operators.neighbours import nearest_neighbours
 from hearthmap.operators.pois import with_centroid, with_position, with_tag
 from hearthmap.sources.scratch import materialise
@@ -29,25 +29,29 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ordered pair ``column_a``, ``column_b``, with ``pair_rows`` and ``correlation``, from one scan.
+    """One row per ordered pair ``column_a``, ``column_b``, with ``pair_rows`` and ``correlation``.
 
     Each pair uses the rows where both its columns are present. The correlation is null if either is constant there.
+    ``rows`` are plain observations or ``cohorts_with_gaps``. They are reduced to one set of moments for each pattern of
+    missing columns, and only those few are repeated for every pair.
     """
     columns = list(columns or numeric_columns(rows))
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    size = len(columns)
+    pairs = combinations_with_replacement(range(size), 2)
     every_pair = F.inline(F.expr(f"array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in pairs)})"))
-    values = F.expr(f"array({', '.join(f'nanvl(double(`{name}`), NULL)' for name in columns)})")
-    coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    measured = (
-        spread(rows.select(values.alias("values")))
-        .select("values", every_pair)
-        .selectExpr("i", "j", "values[i] AS a", "values[j] AS b")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("i", "j")
-        .agg(
-            F.count("*").alias("pair_rows"),
-            F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {_within_one(coefficient)}, NULL) AS correlation"),
-        )
+    rows = rows.withColumns({name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in columns})
+    rows = rows.withColumn("_gaps", F.concat(*[F.expr(f"if(`{name}` IS NULL, '0', '1')") for name in columns]))
+    corner = ", ".join(f"moments.scatter[{a} * {size} + {b}]" for a in "ij" for b in "ij")
+    of_pair = f"struct(moments.n, array(moments.means[i], moments.means[j]) AS means, array({corner}) AS scatter)"
+    parts = (
+        moments(rows, ["_gaps"], columns)
+        .select("moments", every_pair)
+        .where("moments.means[i] IS NOT NULL AND moments.means[j] IS NOT NULL")
+        .selectExpr("i", "j", f"{of_pair} AS moments")
+    )
+    coefficient = _within_one("try_divide(moments.scatter[1], sqrt(moments.scatter[0] * moments.scatter[3]))")
+    measured = pool_moments(parts, ["i", "j"], 2).selectExpr(
+        "i", "j", "moments.n AS pair_rows", f"{coefficient} AS correlation"
     )
     names = F.lit(columns)
     return (

@@ -1,5 +1,6 @@
 """How far the local price models can be trusted: residual shapes, cross-validation and backtests."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -11,23 +12,53 @@ from hearthmap.operators.joins import attach_summary, lookup_join, spread
 from hearthmap.operators.market import SALE_VARIABLES, Market
 from hearthmap.operators.moments import cohorts, moments, pool_moments
 from hearthmap.operators.neighbourhoods import Growth
-from hearthmap.operators.ranking import number_rows, running_total
+from hearthmap.operators.ranking import running_total_of_slices
 from hearthmap.operators.regression import fit_quality, solve, squared_error
-from hearthmap.operators.transactions import POINT, Day, locate
+from hearthmap.operators.transactions import POINT, Day, locate, locate_totals, with_double_point
 from hearthmap.operators.trends import Baseline, with_monthly_average
 from hearthmap.operators.valuation import LocalModels, Valuer
 from hearthmap.sources.scratch import materialise
 
+# Powers of log prices are taken about this value, the log of some 160,000 pounds, so that their sums keep their digits.
+_TYPICAL_LOG_PRICE = 12
+
+# The sales at one point are shuffled in piles of about this many, and each site deals its piles in this many slices.
+_PILE_SIZE = 50_000
+_SLICES = 16
+
+_PILE = (*POINT, "pile")
+
 
 def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
-    """Per request with ``min_rows`` training sales or more: ``fit_quality``, and residual skewness and kurtosis."""
+    """Per request with ``min_rows`` training sales or more: ``fit_quality``, and residual skewness and kurtosis.
+
+    At one point a residual is linear in ``log_map`` and ``log_price``. Its powers therefore add up to a combination of
+    the point's sums of products of those two, and no single sale ever meets a model.
+    """
+    orders = [(i, j) for i in range(5) for j in range(5 - i)]
+    x, y = (f"({name} - {_TYPICAL_LOG_PRICE})" for name in SALE_VARIABLES)
+    sums = local.market.training_sales.groupBy("postcode").agg(
+        *[F.expr(f"sum({' * '.join(['1D', *[x] * i, *[y] * j])}) AS s{i}{j}") for i, j in orders]
+    )
+    sums = with_double_point(locate_totals(sums, local.market.gazetteer)).groupBy(*POINT)
+    sums = materialise(sums.agg(*[F.sum(f"s{i}{j}").alias(f"s{i}{j}") for i, j in orders]), "power-sums")
+
+    def mean_power(power: int) -> Column:
+        terms = [
+            f"{math.comb(power, i) * math.comb(power - i, j)} * s{i}{j}"
+            f" * pow(-slope, {i}) * pow(level, {power - i - j})"
+            for i, j in orders
+            if i + j <= power
+        ]
+        return F.expr(f"sum({' + '.join(terms)}) / sum(s00) AS m{power}")
+
     models = local.models.where(F.col("model.n") >= min_rows)
     lines = lookup_join(local.training_cohorts, models.where("model.rss > 0"), "site_id")
-    lines = lines.select("site_id", *POINT, *_price_line(local))
     shapes = (
-        _residuals(local.valuer.training_sales(*SALE_VARIABLES), lines, POINT)
+        lookup_join(lines.select("site_id", *POINT, *_price_line(local)), sums, POINT, "left")
+        .withColumn("level", F.expr(f"(1 - slope) * {_TYPICAL_LOG_PRICE} - intercept"))
         .groupBy("site_id")
-        .agg(*[F.expr(f"avg({' * '.join(['residual'] * power)}) AS m{power}") for power in (2, 3, 4)])
+        .agg(*map(mean_power, (2, 3, 4)))
         .selectExpr("site_id", "try_divide(m3, pow(m2, 1.5)) AS skewness", "try_divide(m4, m2 * m2) AS kurtosis")
     )
     per_site = fit_quality(models, ["site_id"]).join(shapes, "site_id", "left")
@@ -37,10 +68,10 @@ def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
 class CrossValidation:
     """K-fold cross-validation of every local model that has at least ``min_rows`` training sales.
 
-    Folds are dealt like cards. The sales at each point are shuffled, once for all sites; each site shuffles its points
-    and deals their sales out in turn. The sales whose ``turn`` at their point is the same then share a fold at every
-    site, so they make one cohort, and the fits never need single sales. Fold sizes differ by at most one, and the folds
-    depend neither on row order nor on the other requests.
+    Folds are dealt like cards. The sales at each point are shuffled once for all sites, in several piles if they are
+    many; each site shuffles its piles and deals them out in turn. The sales whose ``turn`` in their pile is the same
+    then share a fold at every site, so they make one cohort, and only the absolute errors need single sales. Fold
+    sizes differ by at most one, and the folds depend neither on row order nor on the other requests.
     """
 
     def __init__(self, local: LocalModels, folds: int = 5, min_rows: int = 0):
@@ -53,10 +84,9 @@ class CrossValidation:
 
     def assignments(self) -> DataFrame:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
-        members = materialise(self.local.members.select("site_id", *POINT, "weight"), "members")
-        deals = self.local.per_request(self._deal(members))
-        deals = materialise(deals.select("request_id", *POINT, "dealt", "training_rows"), "deals")
-        dealt = lookup_join(spread(self._shuffle(members)), deals, POINT)
+        deals = self.local.per_request(self._deal(self.local.members.select("site_id", *POINT)))
+        deals = materialise(deals.select("request_id", *_PILE, "dealt", "training_rows"), "deals")
+        dealt = lookup_join(spread(self._shuffled_sales), deals, _PILE)
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
 
     def fold_errors(self, holdout: bool = True) -> DataFrame:
@@ -67,23 +97,21 @@ class CrossValidation:
         """
         fold = ["site_id", "fold"]
         fitted = self._training_moments.select(*fold, solve(F.col("moments"), len(self._regressors)).alias("model"))
-        fitted = materialise(fitted, "fold-models")
-        full = fitted.where("fold = 0").selectExpr("site_id", "model AS full_model")
-        fits = fitted.where("fold > 0").join(full, "site_id")
-        if holdout:
-            lines = lookup_join(self._fold_cohorts, fitted, fold)
-        else:
-            fits = fits.withColumn("model", F.col("full_model"))
-            lines = lookup_join(self._fold_cohorts, full.withColumnRenamed("full_model", "model"), "site_id")
-        lines = lines.select(*fold, *POINT, "turn", *_price_line(self.local))
+        site = Window.partitionBy("site_id")
+        full_model = F.first(F.when(F.col("fold") == 0, F.col("model")), ignorenulls=True).over(site)
+        fits = fitted.withColumn("full_model", full_model).where("fold > 0")
+        fits = materialise(fits if holdout else fits.withColumn("model", F.col("full_model")), "fold-models")
+        lines = lookup_join(self._fold_cohorts, fits.drop("full_model"), fold, "left")
+        lines = materialise(lines.select(*fold, *_PILE, "turn", *_price_line(self.local)), "lines")
+        # The pairs of a sale and a line stream into the aggregate and are never stored.
         errors = (
-            _residuals(self._shuffled_sales, lines, [*POINT, "turn"])
+            lookup_join(spread(self._shuffled_sales.select(*_PILE, "turn", *SALE_VARIABLES)), lines, [*_PILE, "turn"])
+            .withColumn("residual", F.expr("log_price - intercept - slope * log_map"))
             .groupBy(fold)
             .agg(*map(F.expr, ["count(*) AS test_rows", "avg(abs(residual)) AS mae", "avg(pow(residual, 2)) AS mse"]))
             .join(fits, fold)
             .selectExpr(*fold, "test_rows", "model.n AS train_rows", f"{_mse('full_model')} AS full_mse", "mae", "mse")
         )
-        site = Window.partitionBy("site_id")
         summaries = {
             f"{prefix}_{error}": statistic(error).over(site)
             for error in ("mae", "mse")
@@ -128,20 +156,27 @@ class CrossValidation:
 
     @cached_property
     def _shuffled_sales(self) -> DataFrame:
-        return self._shuffle(self.local.training_cohorts, *SALE_VARIABLES)
+        """The training sales, each with its ``pile`` and its ``turn`` there."""
+        valuer, ids = self.local.valuer, ["sale_id", "postcode_id"]
+        busy = valuer.cohorts.where(F.col("weight") > _PILE_SIZE).select(*POINT, "weight")
+        piles = F.coalesce(F.ceil(F.col("weight") / _PILE_SIZE), F.lit(1))
+        place = F.row_number().over(Window.partitionBy(*_PILE).orderBy(shuffle_key("fold", *ids), *ids))
+        sales = attach_summary(valuer.training_sales(*SALE_VARIABLES), busy, POINT)
+        sales = sales.withColumn("pile", F.pmod(shuffle_key("pile", *ids), piles))
+        return materialise(sales.withColumn("turn", (place - 1) % self.folds).drop("weight"), "shuffled-sales")
 
-    def _shuffle(self, members: DataFrame, *columns: str) -> DataFrame:
-        """The training sales at the members' points, each with the given columns and its ``turn`` at its point."""
-        sales = self.local.valuer.training_sales(*columns)
-        needed = attach_summary(sales, members.select(*POINT).distinct(), POINT, "left_semi")
-        ids = ["sale_id", "postcode_id"]
-        numbered = number_rows(needed, [shuffle_key("fold", *ids), *ids], "turn", POINT)
-        return numbered.withColumn("turn", (F.col("turn") - 1) % self.folds)
+    @cached_property
+    def _piles(self) -> DataFrame:
+        """Each pile's ``size``, and the cohorts of its ``turns``."""
+        turns = cohorts(self._shuffled_sales, [*_PILE, "turn"], SALE_VARIABLES)
+        listed = F.collect_list(F.struct(*turns.drop(*_PILE).columns)).alias("turns")
+        return materialise(turns.groupBy(*_PILE).agg(F.sum("weight").alias("size"), listed), "piles")
 
     def _deal(self, members: DataFrame) -> DataFrame:
-        """The members of sites with enough sales, each with the number ``dealt`` at its site before its own."""
-        order = [shuffle_key("fold", *POINT), *POINT]
-        in_order = running_total(members, order, "weight", ["site_id"])
+        """The piles of sites with enough sales, each with the number ``dealt`` at its site before its own."""
+        piles = lookup_join(members, self._piles, POINT, "left")
+        piles = piles.withColumn("_slice", F.pmod(shuffle_key("slice", *_PILE), _SLICES))
+        in_order = running_total_of_slices(piles, [shuffle_key("fold", *_PILE), *_PILE], "size", ["site_id"])
         dealt = in_order.withColumnsRenamed({"before": "dealt", "in_all": "training_rows"})
         return dealt.where(F.col("training_rows") >= self.min_rows)
 
@@ -150,11 +185,8 @@ class CrossValidation:
 
     @cached_property
     def _fold_cohorts(self) -> DataFrame:
-        columns = ["site_id", *POINT, *self.local.market.feature_names]
-        members = self.local.training_cohorts.select(*columns, "weight")
-        deals = self._deal(members).select(*columns, "dealt")
-        turns = materialise(cohorts(self._shuffled_sales, [*POINT, "turn"], SALE_VARIABLES), "turns")
-        return materialise(lookup_join(deals, turns, POINT).select("*", self._fold()), "fold-cohorts")
+        deals = self._deal(self.local.training_cohorts.select("site_id", *POINT, *self.local.market.feature_names))
+        return materialise(deals.select("*", F.inline("turns")).drop("turns").select("*", self._fold()), "fold-cohorts")
 
     @cached_property
     def _fold_moments(self) -> DataFrame:
@@ -164,7 +196,7 @@ class CrossValidation:
     def _training_moments(self) -> DataFrame:
         """Per site and fold, the moments of all the other folds. Fold 0 has no rows, so its entry covers them all."""
         other_folds = F.expr(f"explode(array_remove(sequence(0, {self.folds}), fold)) AS fold")
-        lent = self._fold_moments.select("site_id", other_folds, "moments")
+        lent = self._fold_moments.repartition("site_id").select("site_id", other_folds, "moments")
         return pool_moments(lent, ["site_id", "fold"], len(self._regressors) + 1)
 
 
@@ -213,9 +245,3 @@ def _price_line(local: LocalModels) -> list[Column]:
     effects = [f"coalesce(model.coefficients[{at}] * `{name}`, 0)" for at, name in enumerate(names)]
     intercept = " + ".join([*effects, f"model.coefficients[{len(names) + 1}]"])
     return [F.expr(f"{intercept} AS intercept"), F.expr(f"model.coefficients[{len(names)}] AS slope")]
-
-
-def _residuals(sales: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each sale's ``residual`` from each of its lines. The pairs stream into an aggregate and are never stored."""
-    pairs = lookup_join(spread(sales.select(*keys, *SALE_VARIABLES)), materialise(lines, "lines"), keys)
-    return pairs.withColumn("residual", F.expr("log_price - intercept - slope * log_map"))

@@ -1,17 +1,20 @@
 """Model features that describe the points of interest (POIs) around a location."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions.boxes import box_within
+from hearthmap.functions.geometry import first_vertex
 from hearthmap.functions.projection import EPSG_3310, Albers
-from hearthmap.functions.tags import TagSets
+from hearthmap.functions.tags import TagSets, pick
 from hearthmap.operators.box_joins import geometries_meeting_boxes
-from hearthmap.operators.joins import attach_summary, spread
+from hearthmap.operators.joins import attach_summary, lookup_join, spread
 from hearthmap.operators.neighbours import Search, nearest_neighbours
 from hearthmap.operators.pois import with_centroid, with_position, with_tagsets, without_surplus_copies
+from hearthmap.operators.transactions import POINT
 from hearthmap.sources.scratch import materialise
 
 # Distances are clipped to this range, and only this many of the nearest POIs are counted.
@@ -19,6 +22,9 @@ MIN_DISTANCE_M = 50.0
 MAX_DISTANCE_M = 5000.0
 MAX_COUNT = 50
 
+# The tag set of a feature that ``by_tagset`` measures for each set in turn.
+EVERY_SET = "*"
+
 
 @dataclass(frozen=True)
 class Closest:
@@ -40,6 +46,10 @@ class Closest:
         nearest = F.least(F.get(distances, 0), F.lit(float(self.max_distance)))
         return F.greatest(nearest, F.lit(float(self.min_distance)))
 
+    def rests_on(self, distances: Column) -> Column:
+        """How many of the nearest POIs decide the value."""
+        return F.lit(1)
+
 
 @dataclass(frozen=True)
 class Count:
@@ -61,6 +71,10 @@ class Count:
         closer = F.array_size(F.filter(distances, lambda distance: distance < self.radius))
         return F.least(F.coalesce(closer, F.lit(0)), F.lit(self.at_most))
 
+    def rests_on(self, distances: Column) -> Column:
+        """How many of the nearest POIs decide the value."""
+        return self.measure(distances)
+
 
 Feature = Closest | Count
 FeatureSpec = Feature | tuple
@@ -95,14 +109,13 @@ class PoiFeatures:
         self._projection = projection
         self._searches: dict[str, Search] = {}
         for feature in self.features:
-            if feature.tagset not in tag_sets:
+            if isinstance(tag_sets, Mapping) and feature.tagset not in tag_sets:
                 raise ValueError(f"{feature.name} names an unknown tag set")
             new, old = feature.search, self._searches.get(feature.tagset, feature.search)
             self._searches[feature.tagset] = Search(max(new.k, old.k), max(new.radius, old.radius))
-        wanted = with_tagsets(pois, {name: tag_sets[name] for name in self._searches})
+        wanted = materialise(with_centroid(with_tagsets(pois, pick(tag_sets, *self._searches)), projection), "pois")
         most = max((search.k for search in self._searches.values()), default=1)
-        wanted = without_surplus_copies(wanted, most, ["tagsets", "geometry"])
-        self._pois = materialise(with_centroid(wanted, projection), "pois")
+        self._pois = without_surplus_copies(wanted, most, ["tagsets", "geometry"])
 
     def everywhere(self, points: DataFrame) -> DataFrame:
         """Add a column per feature to rows with ``latitude`` and ``longitude``. Every POI counts."""
@@ -125,17 +138,76 @@ class PoiFeatures:
         ]
         return found.select(*points.columns, *measures)
 
-    def by_tagset(self, points: DataFrame) -> DataFrame:
-        """As ``everywhere``, but as rows of ``tagset``, ``radius_m`` and ``value``. Sets without POIs give no rows."""
-        found = nearest_neighbours(self._queries(points), self._targets(self._pois), self._searches)
-        present = self._targets(self._pois).agg(F.collect_set("layer").alias("_present"))
-        rows = [
-            F.struct(F.lit(feature.tagset), F.lit(float(feature.search.radius)), self._measure(feature).cast("double"))
+    def within_wide_boxes(self, points: DataFrame, key: str) -> DataFrame:
+        """As ``within_boxes``, for rows that carry their key's ``box``, where boxes overlap and reach far past them.
+
+        Each distinct point is measured once, to all POIs. That answer holds for every box that meets the POIs which
+        it rests on. Only for the other pairs of a box and a tag set are POIs copied, and only the points in doubt
+        search them. Those are the sets that are thin on the ground, so a dense town adds next to nothing.
+        """
+        columns = points.drop("box").columns
+        if not self.features:
+            return points.select(columns)
+        nationwide = self._with_witnesses(points.select(*POINT).distinct())
+        holds = f"map_keys(map_filter(_witnesses, (layer, extent) -> {box_within('extent', 'box')}))"
+        rows = lookup_join(points, nationwide, POINT, "left").withColumn("_met", F.expr(holds))
+        rows = rows.withColumn("_doubted", F.array_except(F.map_keys("_witnesses"), "_met")).drop("_witnesses")
+        rows = materialise(rows, "measured")
+
+        def of_any_point(name: str) -> Column:
+            return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+
+        boxes = materialise(rows.groupBy(key, "box").agg(of_any_point("_met"), of_any_point("_doubted")), "boxes")
+        targets = self._open_targets(boxes, key)
+        searched = nearest_neighbours(rows.where("size(_doubted) > 0"), targets.dropna(), self._searches, [key])
+        corrected = {
+            feature.name: F.when(F.array_contains("_doubted", feature.tagset), self._measure(feature)).otherwise(
+                F.col(feature.name)
+            )
             for feature in self.features
-        ]
-        typed = F.array(*rows).cast("array<struct<tagset: string, radius_m: double, value: double>>")
-        long = attach_summary(found, present).select(*points.columns, "_present", F.inline(typed))
-        return long.where("array_contains(_present, tagset)").drop("_present")
+        }
+        rows = rows.where("size(_doubted) = 0").unionByName(searched.withColumns(corrected).drop("neighbours"))
+        layers = boxes.select(key, F.explode("_met").alias("layer")).union(targets.select(key, "layer"))
+        rows = attach_summary(rows, layers.groupBy(key).agg(F.collect_set("layer").alias("_present")), [key])
+        values = [F.when(F.array_contains("_present", each.tagset), F.col(each.name)) for each in self.features]
+        return rows.select(*columns, *[value.alias(name) for value, name in zip(values, self.names)])
+
+    def _with_witnesses(self, points: DataFrame) -> DataFrame:
+        """Store the nationwide features, and per tag set a box around one vertex of each POI that they rest on."""
+        found = nearest_neighbours(self._queries(points), self._targets(self._pois), self._searches)
+        place = [*POINT, "x", "y"]
+
+        def deciding(layer: Column, nearest: Column) -> Column:
+            counts = [F.when(layer == each.tagset, each.rests_on(nearest["distances"])) for each in self.features]
+            return F.slice(nearest["ids"], 1, F.greatest(F.lit(0), *counts))
+
+        witnesses = found.select(
+            *place,
+            *[self._measure(feature).alias(feature.name) for feature in self.features],
+            F.map_filter(F.transform_values("neighbours", deciding), lambda _, ids: F.size(ids) > 0).alias("_ids"),
+        )
+        witnesses = materialise(witnesses, "nationwide").select("*", F.explode_outer("_ids").alias("layer", "_found"))
+        witnesses = witnesses.withColumn("poi_id", F.explode_outer("_found")).drop("_ids", "_found")
+        anchors = self._pois.selectExpr("poi_id", f"{first_vertex('geometry')} AS _at")
+        extent = "struct(min(_at.y) AS min_lat, max(_at.y) AS max_lat, min(_at.x) AS min_lon, max(_at.x) AS max_lon)"
+        by_layer = "map_from_entries(collect_list(struct(layer, _extent)) FILTER (WHERE layer IS NOT NULL))"
+        return materialise(
+            lookup_join(witnesses, anchors, "poi_id", "left")
+            .groupBy(*place, *self.names, "layer")
+            .agg(F.expr(extent).alias("_extent"))
+            .groupBy(*place, *self.names)
+            .agg(F.expr(by_layer).alias("_witnesses")),
+            "witnessed",
+        )
+
+    def _open_targets(self, boxes: DataFrame, key: str) -> DataFrame:
+        """Store the POIs of each box's ``_doubted`` sets, and one blank row for any other set that meets it."""
+        open_layers = F.array_union("_doubted", F.array_except(F.lit(list(self._searches)), "_met"))
+        boxes = boxes.select(key, "box", "_doubted", F.explode(open_layers).alias("layer"))
+        met = geometries_meeting_boxes(self._pois.withColumn("layer", F.explode("tagsets")), boxes, "layer")
+        target = F.when(F.expr("array_contains(_doubted, layer)"), F.expr("struct(poi_id AS target_id, x, y)"))
+        targets = met.withColumn("_target", target).select(key, "layer", "_target.*")
+        return materialise(targets.distinct(), "pois-in-boxes")
 
     def _queries(self, points: DataFrame) -> DataFrame:
         return materialise(with_position(points, self._projection), "positions")
@@ -147,3 +219,18 @@ class PoiFeatures:
     @staticmethod
     def _measure(feature: Feature) -> Column:
         return feature.measure(F.try_element_at("neighbours", F.lit(feature.tagset))["distances"])
+
+
+def by_tagset(
+    points: DataFrame, pois: DataFrame, tag_sets: TagSets, features: Sequence[Feature], projection: Albers = EPSG_3310
+) -> DataFrame:
+    """Measure features of ``EVERY_SET`` as rows of ``tagset``, ``radius_m`` and ``value``, for all sets with POIs."""
+    search = Search(max(each.search.k for each in features), max(each.search.radius for each in features))
+    targets = with_centroid(with_tagsets(pois, tag_sets), projection)
+    targets = materialise(targets.selectExpr("explode(tagsets) AS layer", "poi_id AS target_id", "x", "y"), "pois")
+    found = nearest_neighbours(materialise(with_position(points, projection), "positions"), targets, search)
+    found = attach_summary(found, targets.agg(F.collect_set("layer").alias("_present")))
+    distances = F.try_element_at("neighbours", F.col("tagset"))["distances"]
+    values = [F.struct(F.lit(float(each.search.radius)), each.measure(distances).cast("double")) for each in features]
+    typed = F.array(*values).cast("array<struct<radius_m: double, value: double>>")
+    return found.withColumn("tagset", F.explode("_present")).select(*points.columns, "tagset", F.inline(typed))

@@ -1,9 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthmap.functions.hashing import row_hash
 from hearthmap.sources.scratch import materialise
@@ -21,26 +24,38 @@ _LOT_SHARE = 1 / 16
 # Heavy keys are spotted in a sample of this share of the rows, and each lot must show up in it at least so many times.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_PER_LOT = 10
+_KEYS_PER_TASK = 128
 
 # Files of up to this many bytes may be a single Parquet row group, which one task has to read alone.
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    *,
+    totalled: bool = False,
+    exploded: bool = False,
+    broadcast_bytes: int = -1,
+) -> DataFrame:
     """``rows.join(lookup, keys, how)``, for when some keys are very common.
 
-    The lookup is broadcast if its estimated size and its row count both fit ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise the join shuffles. The rows of a key that is heavy on one side are then dealt out over several tasks, and
-    only that key's rows from the other side are copied to each of them.
+    The lookup is broadcast if it ``fits_broadcast``. Otherwise the join shuffles. The rows of a key that is heavy on
+    one side are then dealt out over several tasks, and only that key's rows from the other side are copied to each.
+
+    Finding heavy keys costs a pass over the key columns. ``totalled`` spares ``rows`` that pass, by saying that they
+    are already reduced to a few per key. ``exploded`` and ``broadcast_bytes`` are as for ``fits_broadcast``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the keys of a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, exploded, broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     looks_small = _estimated_bytes(lookup) <= _settings(lookup).autoBroadcastJoinThreshold()
-    sides = {"_row_lot": rows, "_lookup_lot": lookup} if how == "inner" else {"_row_lot": rows}
+    sides = ({} if totalled else {"_row_lot": rows}) | ({"_lookup_lot": lookup} if how == "inner" else {})
     heavy = _heavy_keys(sides, keys)
     if heavy is not None:
         rows, lookup = _in_lots(rows, heavy, keys, "_row_lot"), _in_lots(lookup, heavy, keys, "_lookup_lot")
@@ -71,10 +86,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if scanned_bytes <= _ROW_GROUP_BYTES else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` and their number both fit ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = _settings(rows).autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold and (is_tiny(rows) or rows.count() * _MIN_ROW_BYTES <= threshold)
+def fits_broadcast(rows: DataFrame, exploded: bool = False, broadcast_bytes: int = -1) -> bool:
+    """Whether the estimated size of ``rows`` and their number both fit ``spark.sql.autoBroadcastJoinThreshold``.
+
+    ``broadcast_bytes`` may raise that limit. A tiny table is not counted unless it was ``exploded``, which the estimate
+    ignores.
+    """
+    size, threshold = _estimated_bytes(rows), max(_settings(rows).autoBroadcastJoinThreshold(), broadcast_bytes)
+    if size > threshold:
+        return False
+    return (size <= _TINY_BYTES and not exploded) or rows.coalesce(1).count() * _MIN_ROW_BYTES <= threshold
 
 
 def is_tiny(rows: DataFrame) -> bool:
@@ -95,20 +116,33 @@ def _settings(rows: DataFrame):
 def _heavy_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | None:
     """The keys that need more than one lot on some side, with a column of lots per side; None if there are none.
 
-    Each holds more than ``_LOT_SHARE`` of a partition, so however large the data, their number is bounded.
+    Each side is sampled once. Its tasks report only their commonest keys, so however large the data, what is collected
+    is bounded by the number of partitions.
     """
-    found = None
+    found = {}
     for name, side in sides.items():
+        sample = side.select(keys).sample(_SAMPLE_SHARE, seed=0)
+        commonest = (
+            sample.groupingSets([keys, []], *keys)
+            .agg(F.count("*").alias("_sampled"), F.grouping_id().alias("_all"))
+            .where(F.col("_sampled") >= 2 * _MIN_SAMPLED_PER_LOT)
+            .sortWithinPartitions(F.desc("_sampled"))
+            .where(F.monotonically_increasing_id() % (1 << 33) < _KEYS_PER_TASK)
+            .collect()
+        )
+        sampled = max((row._sampled for row in commonest), default=0)
         lots_in_all = _settings(side).numShufflePartitions() / _LOT_SHARE
-        counts = side.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
-        counts = attach_summary(counts, counts.selectExpr("sum(_sampled) AS _all"))
-        lots = f"least(ceil(_sampled / _all * {lots_in_all}), _sampled DIV {_MIN_SAMPLED_PER_LOT}) AS {name}s"
-        heavy = counts.selectExpr(*keys, lots).where(f"{name}s > 1")
-        found = heavy if found is None else found.unionByName(heavy, allowMissingColumns=True)
+        for row in commonest:
+            lots = min(math.ceil(row._sampled / sampled * lots_in_all), row._sampled // _MIN_SAMPLED_PER_LOT)
+            if lots > 1 and not row._all:
+                key = dict(zip(keys, row))
+                found.setdefault(repr(key), key)[f"{name}s"] = lots
+    if not found:
+        return None
     # Fixing the list now keeps the sampling out of the join's own plan, and the same for both its sides.
-    found = found.groupBy(keys).agg(*[F.max(f"{name}s").alias(f"{name}s") for name in sides])
-    listed = found.toArrow()
-    return found.sparkSession.createDataFrame(listed, found.schema) if len(listed) else None
+    schema = side.select(*keys, *[F.lit(None).cast("bigint").alias(f"{name}s") for name in sides]).schema.toNullable()
+    listed = pa.Table.from_pylist(list(found.values()), to_arrow_schema(schema))
+    return side.sparkSession.createDataFrame(listed, schema)
 
 
 def _in_lots(side: DataFrame, heavy: DataFrame, keys: list[str], own_lot: str) -> DataFrame:

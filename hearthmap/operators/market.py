@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.functions.tags import TagSets
-from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures, parse_features
+from hearthmap.operators.features import EVERY_SET, Closest, Count, FeatureSpec, PoiFeatures, by_tagset, parse_features
 from hearthmap.operators.joins import lookup_join
-from hearthmap.operators.moments import cohorts
+from hearthmap.operators.moments import cohorts, cohorts_with_gaps
 from hearthmap.operators.regression import dot, fit, terms_of
-from hearthmap.operators.transactions import Day, locate, usable_postcodes
+from hearthmap.operators.transactions import Day, locate_totals, usable_postcodes
 from hearthmap.operators.trends import Baseline, monthly_baseline, with_monthly_average
 from hearthmap.sources.scratch import materialise
 
@@ -66,14 +66,11 @@ class Market:
         """The observations from which a model can learn."""
         return self.observations.dropna(subset=list(SALE_VARIABLES))
 
-    @cached_property
-    def _poi_features(self) -> PoiFeatures:
-        return PoiFeatures(self.pois, self.tag_sets, self.features, self.projection)
-
     @cached_property
     def postcode_features(self) -> DataFrame:
         """Every usable postcode with its POI features, measured to all POIs in the country."""
-        measured = self._poi_features.everywhere(usable_postcodes(self.gazetteer).drop("country"))
+        measurer = PoiFeatures(self.pois, self.tag_sets, self.features, self.projection)
+        measured = measurer.everywhere(usable_postcodes(self.gazetteer).drop("country"))
         return materialise(measured.drop("latitude", "longitude"), "postcode-features")
 
     def feature_table(self) -> DataFrame:
@@ -88,14 +85,18 @@ class Market:
             *self.feature_names,
         )
 
+    def feature_cohorts(self) -> DataFrame:
+        """The ``feature_table`` as stored ``cohorts_with_gaps``, a few per postcode. No single sale is joined."""
+        sales = self.observations.withColumn("new_build", F.col("new_build_flag") == "Y")
+        return self._featured(cohorts_with_gaps(sales, ["postcode"], [*SALE_VARIABLES, "new_build"]))
+
     def premium_by_distance(self, band_m: int) -> DataFrame:
-        """Per ``tagset`` and band of its ``Closest`` feature, the mean price and mean log premium over the baseline."""
-        if not all(isinstance(feature, Closest) for feature in self.features):
-            raise ValueError("only distances can be cut into bands")
+        """Per ``tagset`` and band of distance to its nearest POI, the mean price and log premium over the baseline."""
         totals = self.training_sales.groupBy("postcode").agg(
             F.count("*").alias("sales"), F.sum("price").alias("prices"), F.expr("sum(log_price - log_map) AS premiums")
         )
-        distances = self._poi_features.by_tagset(locate(totals, self.gazetteer).drop("postcode", "country"))
+        points = locate_totals(totals, self.gazetteer).drop("postcode", "country")
+        distances = by_tagset(points, self.pois, self.tag_sets, [Closest(EVERY_SET)], self.projection)
         return distances.groupBy("tagset", F.expr(f"int(floor(value / {band_m}) * {band_m}) AS band_m")).agg(
             F.sum("sales").alias("sale_count"),
             F.expr("sum(prices) / sum(sales) AS mean_price"),
@@ -105,8 +106,7 @@ class Market:
     def fit_by(self, keys: Sequence[str] = (), **options) -> DataFrame:
         """One ``model`` on the nationwide features for each value of some sale columns, or one for the country."""
         per_postcode = cohorts(self.training_sales, [*keys, "postcode"], SALE_VARIABLES)
-        featured = materialise(lookup_join(per_postcode, self.postcode_features, "postcode"), "cohorts")
-        return fit(featured, keys, self.regressors, "log_price", **options)
+        return fit(self._featured(per_postcode), keys, self.regressors, "log_price", **options)
 
     def estimate(self, properties: DataFrame, model: DataFrame, date: str) -> DataFrame:
         """Add the ``estimate`` of a one-row ``model`` table to rows that have the features, a type and a date."""
@@ -115,3 +115,6 @@ class Market:
         estimate = F.exp(dot(F.col("_coefficients"), terms_of(self.regressors)))
         known = F.isnotnull("log_map") & F.isnotnull("_coefficients")
         return scored.select(*properties.columns, F.when(known, estimate).alias("estimate"))
+
+    def _featured(self, per_postcode: DataFrame) -> DataFrame:
+        return materialise(lookup_join(per_postcode, self.postcode_features, "postcode", totalled=True), "cohorts")

@@ -7,7 +7,7 @@ overlapping groups works on cohorts. The busiest postcode is one row like any ot
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.operators.joins import attach_summary
@@ -31,6 +31,14 @@ def cohorts(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def cohorts_with_gaps(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """As ``cohorts``, but no row is left out: those that lack the same variables make a cohort that lacks them too."""
+    present = {f"_has_{name}": F.isnotnull(name) for name in variables}
+    filled = rows.withColumns(present | {name: F.zeroifnull(F.col(name).cast("double")) for name in variables})
+    means = {name: F.when(F.col(flag), F.col(name)) for flag, name in zip(present, variables)}
+    return cohorts(filled, [*keys, *present], variables).withColumns(means).drop(*present)
+
+
 def merge_cohorts(parts: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Reduce ``cohorts`` to one per coarser key, in one pass. It suits variables of modest size, such as logarithms."""
     totals = {name: f"sum(weight * `{name}`)" for name in variables}
@@ -57,28 +65,39 @@ def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
         if _scatter_name(a, b) in rows.columns
     }
     weight = "weight" if "weight" in rows.columns else "1L"
-    return _centred_sums(rows.where(f"{weight} > 0"), keys, weight, [f"double(`{name}`)" for name in variables], within)
+    rows, values = rows.where(f"{weight} > 0"), [f"double(`{name}`)" for name in variables]
+    centres = rows.groupBy(*keys).agg(*_centres(weight, values))
+    return _centred_sums(attach_summary(rows, centres, keys), keys, weight, values, within)
 
 
 def pool_moments(parts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Per key, the ``moments`` of the union of its parts, from the parts' own moments of ``size`` variables."""
+    """Per key, the ``moments`` of the union of its few parts, from their own moments of ``size`` variables."""
     within = {(i, j): f"moments.scatter[{i * size + j}]" for i, j in combinations_with_replacement(range(size), 2)}
-    return _centred_sums(parts, keys, "moments.n", [f"moments.means[{i}]" for i in range(size)], within)
+    values, group = [f"moments.means[{i}]" for i in range(size)], f"OVER (PARTITION BY {', '.join(keys) or 'true'})"
+    return _centred_sums(parts.select("*", *_centres("moments.n", values, group)), keys, "moments.n", values, within)
+
+
+def _centres(weight: str, values: list[str], over: str = "") -> list[Column]:
+    """The weighted means as aggregates, or ``over`` a window. That of equal values is exactly their value."""
+    return [
+        F.expr(
+            f"if(min({value}) {over} = max({value}) {over}, min({value}) {over}, "
+            f"sum({weight} * {value}) {over} / sum({weight}) {over}) AS _mean{i}"
+        )
+        for i, value in enumerate(values)
+    ]
 
 
 def _centred_sums(
     rows: DataFrame, keys: Sequence[str], weight: str, values: list[str], within: Mapping[tuple[int, int], str]
 ) -> DataFrame:
-    means = [_mean(value, f"sum({weight} * {value}) / sum({weight})") for value in values]
-    centres = rows.groupBy(*keys).agg(*[F.expr(f"{mean} AS _mean{i}") for i, mean in enumerate(means)])
-
     def scatter(i: int, j: int) -> str:
         return f"sum({weight} * ({values[i]} - _mean{i}) * ({values[j]} - _mean{j}) + {within.get((i, j), 0)})"
 
     matrix = ", ".join(scatter(*sorted(pair)) for pair in product(range(len(values)), repeat=2))
     centre = ", ".join(f"min(_mean{i})" for i in range(len(values)))
     summary = F.expr(f"struct(sum({weight}) AS n, array({centre}) AS means, array({matrix}) AS scatter) AS moments")
-    return attach_summary(rows, centres, keys).groupBy(*keys).agg(summary).where("moments.n > 0")
+    return rows.groupBy(*keys).agg(summary).where("moments.n > 0")
 
 
 def _is_constant(value: str) -> str:

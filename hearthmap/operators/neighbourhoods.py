@@ -1,16 +1,21 @@
 """Growing a box around a property until it holds enough sales to learn from."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.functions.boxes import box_holds, km_box
+from hearthmap.functions.boxes import EARTH_RADIUS_KM, box_holds, box_within, boxes_overlap, km_box
 from hearthmap.operators.box_joins import points_in_boxes
-from hearthmap.operators.joins import spread
+from hearthmap.operators.columns import with_computed
+from hearthmap.operators.joins import lookup_join
 from hearthmap.sources.scratch import materialise
 
+# Sales are totalled in cells of which about this many span the largest box.
+_CELLS_ACROSS = 16
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -31,25 +36,70 @@ class Growth:
 def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Growth = Growth()) -> DataFrame:
     """For each distinct centre, the first box that meets the quota, or else the largest.
 
-    Both inputs have ``latitude`` and ``longitude``, and the second a ``sale_count`` at that point. They are joined
-    once, at the largest box, and the smaller boxes are counted in the same pass. Returns a stored table of a new
-    ``site_id``, the centre, ``width_km``, ``height_km``, ``box``, ``sale_count`` and ``quota_met``.
+    Both inputs have ``latitude`` and ``longitude``, and the second, which should be stored, a ``sale_count`` at that
+    point. A centre meets only the totals of a bounded number of grid cells, which bound each box's count from both
+    sides. Single points are tested just in the cells that lie across the edge of a box that may be the chosen one.
+    Returns a stored table of a new ``site_id``, the centre, ``width_km``, ``height_km``, ``box``, ``sale_count`` and
+    ``quota_met``.
     """
+    steps, last = range(len(growth.scales)), len(growth.scales) - 1
     sizes = [(f"{growth.width_km * scale}D", f"{growth.height_km * scale}D") for scale in growth.scales]
-    steps = ", ".join(f"struct({w} AS width_km, {h} AS height_km, {km_box(w, h)} AS box)" for w, h in sizes)
-    sites = centres.select("latitude", "longitude").distinct().withColumn("site_id", F.monotonically_increasing_id())
-    sites = materialise(sites.selectExpr("*", f"array({steps}) AS steps"), "sites")
-
-    last = len(growth.scales) - 1
-    counted = spread(sale_counts.selectExpr("double(latitude)", "double(longitude)", "sale_count"))
-    nearby = points_in_boxes(counted, sites.selectExpr("site_id", "steps", f"steps[{last}].box AS box"))
-    held = [F.expr(f"sum(sale_count) FILTER (WHERE {box_holds(f'steps[{step}].box')})") for step in range(last + 1)]
-    first_enough = " ".join(f"WHEN held[{step}] >= {growth.quota} THEN {step}" for step in range(last + 1))
+    boxes = [km_box(width, height, "site.latitude", "site.longitude") for width, height in sizes]
+    tried = ", ".join(f"struct({w} AS width_km, {h} AS height_km, {box} AS box)" for (w, h), box in zip(sizes, boxes))
+    sites = centres.select(F.struct("latitude", "longitude").alias("site")).distinct()
+    sites = with_computed(sites, {"steps": F.expr(f"array({tried})")})
+
+    reach = growth.scales[-1] / _CELLS_ACROSS / EARTH_RADIUS_KM
+    up, across = math.degrees(growth.height_km * reach), math.degrees(growth.width_km * reach)
+    points = sale_counts.selectExpr("double(latitude)", "double(longitude)", "sale_count").withColumn(
+        "cell", F.expr(f"shiftleft(floor(latitude / {up}D), 32) + floor(longitude / {across}D)")
+    )
+    extent = "struct(min(latitude) min_lat, max(latitude) max_lat, min(longitude) min_lon, max(longitude) max_lon)"
+    cells = points.groupBy("cell").agg(F.sum("sale_count").alias("total"), F.expr(extent).alias("extent"))
+
+    def first_enough(count: str) -> str:
+        options = " ".join(f"WHEN {count.format(step)} >= {growth.quota} THEN {step}" for step in steps)
+        return f"CASE {options} ELSE {last} END"
+
+    bounded = _with_bounds(sites, cells, len(steps), up, across).selectExpr(
+        "monotonically_increasing_id() AS site_id",
+        "site",
+        "steps",
+        "bounds.sure",
+        f"""transform(sequence({first_enough("bounds[{}].possible")}, {first_enough("bounds[{}].sure")}),
+            step -> struct(step AS step, bounds[step].border AS border)) AS undecided""",
+    )
+    bounded = materialise(bounded, "sites")
+    borders = bounded.select("site_id", "steps", F.inline("undecided")).selectExpr(
+        "site_id", "step", "steps[step].box AS box", "explode(border) AS cell"
+    )
+    per_step = F.array(*[F.expr(f"sum(if(step = {step}, sale_count, 0))") for step in steps]).alias("edge")
+    at_edges = lookup_join(borders, points, "cell").where(box_holds("box")).groupBy("site_id").agg(per_step)
+    held = "zeroifnull(sure[{0}]) + zeroifnull(edge[{0}])"
     chosen = (
-        sites.join(nearby.groupBy("site_id").agg(F.array(*held).alias("held")), "site_id", "left")
-        .withColumn("step_no", F.expr(f"CASE {first_enough} ELSE {last} END"))
-        .withColumns({"step": F.expr("steps[step_no]"), "sale_count": F.expr("coalesce(held[step_no], 0)")})
+        bounded.join(at_edges, "site_id", "left")
+        .withColumn("step_no", F.expr(first_enough(held)))
+        .withColumns({"step": F.expr("steps[step_no]"), "sale_count": F.expr(held.format("step_no"))})
         .withColumn("quota_met", F.col("sale_count") >= growth.quota)
-        .select("site_id", "latitude", "longitude", "step.*", "sale_count", "quota_met")
+        .select("site_id", "site.*", "step.*", "sale_count", "quota_met")
     )
     return materialise(chosen, "neighbourhoods")
+
+
+def _with_bounds(sites: DataFrame, cells: DataFrame, n_steps: int, up: float, across: float) -> DataFrame:
+    """Add ``bounds`` for each step: the ``sure`` and ``possible`` sales in its box, and its ``border`` cells."""
+    largest = f"steps[{n_steps - 1}].box"
+    # A cell is filed under the south-west corner of its points, which may lie a cell short of a box that it overlaps.
+    padded = f"""struct({largest}.min_lat - {1.01 * up}D AS min_lat, {largest}.max_lat AS max_lat,
+        {largest}.min_lon - {1.01 * across}D AS min_lon, {largest}.max_lon AS max_lon) AS box"""
+    sites = materialise(sites.selectExpr("*", padded), "centres")
+    corners = cells.selectExpr("*", "extent.min_lat AS latitude", "extent.min_lon AS longitude")
+
+    def bounds(box: str) -> str:
+        inside, overlapping = box_within("extent", box), boxes_overlap("extent", box)
+        return f"""struct(sum(total) FILTER (WHERE {inside}) AS sure,
+            sum(total) FILTER (WHERE {overlapping}) AS possible,
+            collect_list(cell) FILTER (WHERE {overlapping} AND NOT {inside}) AS border)"""
+
+    per_step = F.array(*[F.expr(bounds(f"steps[{step}].box")) for step in range(n_steps)])
+    return sites.join(points_in_boxes(corners, sites).groupBy("site").agg(per_step.alias("bounds")), "site", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geometry import envelope
-from hearthmap.functions.names import caseless, simplified, with_a_letter_less, without_country
+from hearthmap.functions.names import caseless, segment_key, simplified, without_country
 from hearthmap.operators.areas import area_boxes
 from hearthmap.operators.joins import lookup_join
 from hearthmap.operators.neighbours import Search, nearest_neighbours
@@ -74,23 +74,29 @@ def _at_centre(rows: DataFrame) -> DataFrame:
 def _closest_spellings(typed: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """For each distinct ``typed`` name, the ``known`` name with the fewest ``edits``, if any is close enough.
 
-    Two names within n edits become equal when each drops at most n characters, so an equi-join on those shortened forms
-    finds every close pair without comparing all names.
+    If a name is cut into n + 1 segments, n edits leave one of them whole and move it by n places at most (Li, Deng,
+    Wang and Feng, 2011). So an equi-join on segments finds every close pair, with a fixed number of keys per name.
     """
-
-    def by_short_form(names: DataFrame, name: str) -> DataFrame:
-        forms = F.array(name)
-        for _ in range(max_edits):
-            forms = with_a_letter_less(forms)
-        return names.where(F.col(name) != "").distinct().withColumn("_form", F.explode(forms))
-
-    readings = typed.withColumn("reading", F.explode(F.array("typed", without_country(F.col("typed")))))
+    readings = (
+        typed.withColumn("reading", F.explode(F.array("typed", without_country(F.col("typed")))))
+        .where("reading != ''")
+        .distinct()
+        .selectExpr("*", f"int(least({max_edits}, length(reading) DIV {_CHARACTERS_PER_EDIT})) AS allowed")
+        .selectExpr("*", "explode(sequence(-allowed, allowed)) AS longer_by")
+        .selectExpr("*", "explode(sequence(0, allowed)) AS segment")
+        .selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
+        .withColumn("_key", segment_key("reading", "length(reading) + longer_by", "allowed", "segment", "shift"))
+    )
+    segments = (
+        known.distinct()
+        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS allowed")
+        .selectExpr("*", "explode(sequence(0, allowed)) AS segment")
+        .select("known", segment_key("known", "length(known)", "allowed", "segment").alias("_key"))
+    )
     close = (
-        by_short_form(readings, "reading")
-        .where(f"length(reading) - length(_form) <= length(reading) DIV {_CHARACTERS_PER_EDIT}")
-        .join(by_short_form(known, "known").hint("merge"), "_form")
-        .withColumn("edits", F.levenshtein("reading", "known"))
-        .where(f"edits <= least({max_edits}, length(reading) DIV {_CHARACTERS_PER_EDIT})")
+        lookup_join(readings, segments, "_key", exploded=True)
+        .withColumn("edits", F.levenshtein("reading", "known", max_edits))
+        .where("edits BETWEEN 0 AND allowed")
     )
     best = top_rows(close, ["typed"], ["edits", F.desc(F.length("reading")), "known"], 1, "_choice")
     return best.select("typed", "known", "edits")

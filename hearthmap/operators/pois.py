@@ -11,31 +11,23 @@ from hearthmap.functions.projection import EPSG_3310, Albers
 from hearthmap.functions.tags import TagSets, memberships
 from hearthmap.operators.box_joins import geometries_meeting_boxes
 from hearthmap.operators.columns import with_computed
-from hearthmap.operators.joins import spread
+from hearthmap.operators.joins import attach_summary, lookup_join, spread
 from hearthmap.operators.ranking import number_rows, top_rows
-
-# Tag rules are settings that become column expressions, so there is a limit to how many make sense.
-MAX_TAG_RULES = 10_000
-
-
-def read_tag_sets(rules: DataFrame) -> TagSets:
-    """Tag sets from rows of ``tagset``, ``tag_key`` and ``tag_value``, where a null value stands for any."""
-    rows = rules.select("tagset", "tag_key", "tag_value").head(MAX_TAG_RULES + 1)
-    if len(rows) > MAX_TAG_RULES:
-        raise ValueError(f"more than {MAX_TAG_RULES} tag rules")
-    values: dict[str, dict[str, set]] = {}
-    for name, key, value in rows:
-        values.setdefault(name, {}).setdefault(key, set()).add(value)
-    return {
-        name: {key: True if None in wanted else sorted(wanted) for key, wanted in by_key.items()}
-        for name, by_key in sorted(values.items())
-    }
+from hearthmap.sources.scratch import materialise
 
 
 def with_tagsets(pois: DataFrame, tag_sets: TagSets) -> DataFrame:
-    """The POIs that belong to any of the sets, with the array ``tagsets`` in place of their tags."""
-    tagged = with_computed(pois, {"tagsets": memberships(F.col("tags"), tag_sets)})
-    return tagged.where("size(tagsets) > 0").drop("tags")
+    """The POIs that belong to any of the sets, with the sorted array ``tagsets`` in place of their tags."""
+    if not isinstance(tag_sets, DataFrame):
+        tagged = with_computed(pois, {"tagsets": F.sort_array(memberships(F.col("tags"), tag_sets))})
+        return tagged.where("size(tagsets) > 0").drop("tags")
+    # Each tag is looked up twice: among the rules for its value, and among those for any value.
+    tags = pois.select("*", F.explode("tags").alias("_key", "_value")).drop("tags")
+    tags = tags.withColumn("_rule", F.explode(F.array(F.array("_key", "_value"), F.array("_key"))))
+    rules = tag_sets.selectExpr("if(tag_value IS NULL, array(tag_key), array(tag_key, tag_value)) AS _rule", "tagset")
+    others = [F.first(name).alias(name) for name in pois.drop("poi_id", "tags").columns]
+    matched = lookup_join(tags, rules, "_rule").groupBy("poi_id")
+    return matched.agg(*others, F.sort_array(F.collect_set("tagset")).alias("tagsets"))
 
 
 def pois_in_boxes(pois: DataFrame, tag_sets: TagSets, boxes: DataFrame) -> DataFrame:
@@ -56,10 +48,20 @@ def tag_frequency(pois: DataFrame, key: str, boxes: DataFrame, box_id: str) -> D
     return number_rows(counts, [F.desc("poi_count"), "tag_value"], "rank_no", [box_id])
 
 
-def without_surplus_copies(pois: DataFrame, k: int, alike_in: Sequence[str] = ("geometry",)) -> DataFrame:
-    """Of POIs that are exact copies, only the ``k`` with the least ids. No other can be among anyone's k nearest."""
-    digested = pois.withColumn("_digest", fingerprint(*alike_in))
-    return top_rows(digested, ["_digest"], ["poi_id"], k, "_copy").drop("_digest", "_copy")
+def without_surplus_copies(
+    pois: DataFrame, k: int, alike_in: Sequence[str] = ("geometry",), poi_id: str = "poi_id"
+) -> DataFrame:
+    """Of stored POIs that are exact copies, only the ``k`` with the least ids. No other can be among the k nearest.
+
+    Copies share their ``x`` and ``y``, so geometries are compared only where more than ``k`` POIs lie at one point.
+    """
+    crowded = pois.groupBy("x", "y").count().where(F.col("count") > k).selectExpr("x", "y", "true AS _crowded")
+    if crowded.isEmpty():
+        return pois
+    marked = attach_summary(pois, crowded, ["x", "y"])
+    digested = marked.where("_crowded").withColumn("_digest", fingerprint(*alike_in))
+    thinned = top_rows(digested, ["_digest"], [poi_id], k, "_copy").select(pois.columns)
+    return materialise(marked.where("_crowded IS NULL").select(pois.columns).union(thinned), "thinned")
 
 
 def projected_vertices(shapes: DataFrame, projection: Albers = EPSG_3310) -> DataFrame:

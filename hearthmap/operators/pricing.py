@@ -34,5 +34,5 @@ def value_properties(
     if result not in ("predictions", "fold_errors"):
         raise ValueError(f"result must be 'predictions' or 'fold_errors', not {result!r}")
     market = Market(sales, gazetteer, pois, tag_sets, features, baseline)
-    local = Valuer(market, growth, confidence).models_for(requests)
+    local = Valuer(market, growth, confidence, keep_sales=result == "fold_errors").models_for(requests)
     return local.predictions() if result == "predictions" else CrossValidation(local).fold_errors()

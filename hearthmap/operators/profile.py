@@ -39,21 +39,32 @@ def summarise_table(rows: DataFrame, numeric: Subjects = (), groupings: Subjects
     """A profile as rows of ``section``, ``subject``, ``label`` and ``amount``.
 
     Section ``total`` has the row count, ``numeric`` the ``numeric_summary`` and ``group`` the rows per value of each
-    grouping. Each section takes one scan of just its columns, however many subjects it has.
+    grouping. All of it comes from one scan and one aggregate over grouping sets.
     """
-    total = rows.agg(F.count("*").cast("double").alias("amount"))
-    profile = total.selectExpr("'total' AS section", "'rows' AS subject", "'count' AS label", "amount")
-    if numeric:
-        statistics = numeric_summary(rows, numeric).unpivot("subject", list(_STATISTICS), "label", "amount")
-        profile = profile.unionByName(statistics.withColumn("section", F.lit("numeric")))
-    if groupings:
-        labels = [
-            F.struct(F.lit(name).alias("subject"), value.cast("string").alias("label"))
-            for name, value in _named(groupings).items()
-        ]
-        counts = group_count(rows.select(F.inline(F.array(*labels))), "subject", "label")
-        profile = profile.union(counts.selectExpr("'group'", "subject", "label", "row_count"))
-    return profile
+    numeric, groupings = _named(numeric), _named(groupings)
+    values = [value.cast("double").alias(f"value{at}") for at, value in enumerate(numeric.values())]
+    labels = [value.cast("string").alias(f"label{at}") for at, value in enumerate(groupings.values())]
+    keys = [f"label{at}" for at in range(len(labels))]
+    # Grouping sets give nothing for an empty table, so one row that counts for nothing is added.
+    nothing = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS weight")
+    counted = rows.select(F.lit(1).alias("weight"), *values, *labels).unionByName(nothing, allowMissingColumns=True)
+
+    def entry(section: str, subject: str, label: Column, amount: Column) -> Column:
+        fields = {"section": F.lit(section), "subject": F.lit(subject), "label": label, "amount": amount.cast("double")}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    count = F.sum("weight")
+    statistics = [
+        entry("numeric", name, F.lit(label), statistic(f"value{at}"))
+        for at, name in enumerate(numeric)
+        for label, statistic in _STATISTICS.items()
+    ]
+    entries = F.array(entry("total", "rows", F.lit("count"), count), *statistics)
+    for key, name in zip(keys, groupings):
+        group = F.when(count > 0, F.array(entry("group", name, F.col(key), count)))
+        entries = F.when(F.grouping(key) == 0, group).otherwise(entries)
+    grouped = counted.groupingSets([[], *[[key] for key in keys]], *keys) if keys else counted.groupBy()
+    return grouped.agg(entries.alias("entries")).select(F.inline("entries"))
 
 
 def missing_values(rows: DataFrame) -> DataFrame:

@@ -50,17 +50,22 @@ def running_total(
     rows: DataFrame, order_by: Sequence[str | Column], amount: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sums of ``amount`` over the group's rows ``before`` this one in the given order, and ``in_all``."""
+    sliced = rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
+    return running_total_of_slices(materialise(sliced, "sliced"), order_by, amount, keys)
+
+
+def running_total_of_slices(
+    sliced: DataFrame, order_by: Sequence[str | Column], amount: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """As ``running_total``, for rows that go by their ``_slice`` first and by the given order within it."""
     runs = [*keys, "_slice"]
-    sliced = materialise(
-        rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id()), "sliced"
-    )
     group, total = Window.partitionBy(*keys), F.sum("_total")
     offset = total.over(group.orderBy("_slice")) - F.col("_total")
     offsets = sliced.groupBy(runs).agg(F.sum(amount).alias("_total"))
     offsets = offsets.select(*runs, offset.alias("_offset"), total.over(group).alias("in_all"))
     in_slice = Window.partitionBy(runs).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totalled = sliced.withColumn("_in_slice", F.sum(amount).over(in_slice) - F.col(amount)).join(offsets, runs)
-    return totalled.select(*rows.columns, F.expr("_offset + _in_slice AS before"), "in_all")
+    return totalled.select(*sliced.drop("_slice").columns, F.expr("_offset + _in_slice AS before"), "in_all")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], n: int, name: str) -> DataFrame:

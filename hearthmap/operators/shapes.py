@@ -44,8 +44,8 @@ def nearest_geometries(
     # Copies of one geometry are measured once.
     copies = with_computed(shapes.select(shape_id, "geometry"), {"shape": fingerprint("geometry")})
     own = _outlined(top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry"), projection)
-    others = without_surplus_copies(pois, k)
-    others = _outlined(others.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
+    others = _outlined(pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
+    others = without_surplus_copies(others, k, poi_id="target_id")
 
     found = nearest_neighbours(own.select("shape", "x", "y", "reach"), others, Search(k))
     candidates = found.selectExpr("shape", "explode(map_values(neighbours)) AS found").selectExpr(
@@ -88,7 +88,7 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, outline_id: str)
         *pair, "double(longitude) AS _x", "double(latitude) AS _y", f"{band('double(latitude)')} AS _band"
     )
     rings = (
-        lookup_join(nearby, borders, [outline_id, "_band"])
+        lookup_join(nearby, borders, [outline_id, "_band"], exploded=True)
         .groupBy(*pair, "_piece_no", "_ring_no")
         .agg(
             F.expr(f"count_if({geo.crosses_ray('_segment', '_x', '_y')}) % 2 = 1 AS _inside"),
@@ -131,11 +131,13 @@ def _measure(candidates: DataFrame, own: DataFrame, others: DataFrame) -> DataFr
     within_bound = """
         pow(greatest(least(s.ax, s.bx) - box.max_lon, box.min_lon - greatest(s.ax, s.bx), 0), 2)
         + pow(greatest(least(s.ay, s.by) - box.max_lat, box.min_lat - greatest(s.ay, s.by), 0), 2) <= bound * bound"""
+    # Nested shapes are 0 apart. They pass through as one row without any segments.
     segment_pairs = (
         pairs.selectExpr("shape", "target_id", "bound", nested, "own.box", "own.segments", "other.segments AS theirs")
-        .withColumn("s", F.explode("theirs"))
+        .withColumn("s", F.expr("explode_outer(if(nested, NULL, theirs))"))
         .where(f"nested OR {within_bound}")
-        .selectExpr("shape", "target_id AS neighbour_id", "nested", "s", "explode(segments) AS t")
+        .selectExpr("shape", "target_id AS neighbour_id", "nested", "s", "explode_outer(if(nested, NULL, segments)) t")
+        .where("nested OR t IS NOT NULL")
     )
     least_gap = F.expr("sqrt(min(if(nested, 0, squared_gap))) AS distance_m")
     return _with_squared_gap(segment_pairs).groupBy("shape", "neighbour_id").agg(least_gap)

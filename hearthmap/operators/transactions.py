@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.domain import COVERED_COUNTRIES, Box
+from hearthmap.domain import COVERED_COUNTRIES, PROPERTY_TYPES, Box
 from hearthmap.functions.boxes import stored_point_in
 from hearthmap.functions.geometry import point
 from hearthmap.functions.hashing import unit_hash
@@ -49,16 +49,18 @@ def usable_postcodes(gazetteer: DataFrame) -> DataFrame:
 
 
 def locate(sales: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Pair each row with every usable gazetteer row of exactly its postcode. A ``db_id`` becomes ``sale_id``.
-
-    The rows may be sales or totals per postcode. Totalling first is much cheaper wherever a job allows it.
-    """
+    """Pair each sale with every usable gazetteer row of exactly its postcode. A ``db_id`` becomes ``sale_id``."""
     return lookup_join(sales.withColumnRenamed("db_id", "sale_id"), usable_postcodes(gazetteer), "postcode")
 
 
+def locate_totals(totals: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """As ``locate``, for totals per postcode. Totalling first is much cheaper wherever a job allows it."""
+    return lookup_join(totals, usable_postcodes(gazetteer), "postcode", totalled=True)
+
+
 def cohorts_by_point(sales: DataFrame, gazetteer: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The located sales as one cohort per distinct ``latitude`` and ``longitude``, which become doubles."""
-    per_postcode = locate(cohorts(sales, ["postcode"], variables), gazetteer)
+    per_postcode = locate_totals(cohorts(sales, ["postcode"], variables), gazetteer)
     return merge_cohorts(with_double_point(per_postcode), POINT, variables)
 
 
@@ -81,9 +83,17 @@ def between_dates(sales: DataFrame, first: Day, last: Day) -> DataFrame:
 
 
 def of_type(sales: DataFrame, property_type: str) -> DataFrame:
+    """The sales of exactly one type. A table partitioned by type reads only that type's files."""
+    if "type_code" in sales.columns:
+        sales = sales.where(F.col("type_code") == type_code(F.lit(property_type)))
     return sales.where(F.col("property_type") == property_type)
 
 
+def type_code(property_type: Column) -> Column:
+    """A type as a folder name that is safe where case is ignored: itself if it is known, and else ``other``."""
+    return F.when(property_type.isin(*PROPERTY_TYPES), property_type).otherwise("other")
+
+
 def is_sampled(sale_id: str, one_in: Column | float) -> Column:
     """Whether a sale is in the one-in-n sample. Its id alone decides, so samples repeat and smaller ones nest."""
     return unit_hash("sample", sale_id) * one_in < 1

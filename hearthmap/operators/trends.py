@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from hearthmap.domain import PROPERTY_TYPES
 from hearthmap.functions.periods import period_start, sale_year
-from hearthmap.operators.areas import area_postcodes, in_areas
+from hearthmap.operators.areas import area_postcodes, totals_in_areas
 from hearthmap.operators.joins import attach_summary, lookup_join
-from hearthmap.operators.transactions import is_sampled, locate, merge_totals, price_totals
+from hearthmap.operators.transactions import is_sampled, locate, locate_totals, merge_totals, price_totals
 from hearthmap.sources.scratch import materialise
 
 # The mean price per month and property type: either a table as from ``monthly_baseline``, or a function that adds
 # ``monthly_average`` to rows that have ``month_start`` and ``property_type``.
 Baseline = DataFrame | Callable[[DataFrame], DataFrame]
 
+# A baseline grows with the calendar, not with the sales. Up to this size it is broadcast whatever the session's limit.
+_BASELINE_BYTES = 8 << 20
+
 
 def periodic_average(
     rows: DataFrame,
@@ -78,7 +81,8 @@ def with_monthly_average(rows: DataFrame, baseline: Baseline, date: str = "date_
     if isinstance(baseline, DataFrame):
         keys = ["month_start", "property_type"]
         counts = ["sale_count AS baseline_sales"] if "sale_count" in baseline.columns else []
-        rows = lookup_join(rows, baseline.selectExpr(*keys, "mean_price AS monthly_average", *counts), keys, "left")
+        averages = baseline.selectExpr(*keys, "mean_price AS monthly_average", *counts)
+        rows = lookup_join(rows, averages, keys, "left", broadcast_bytes=_BASELINE_BYTES)
     else:
         rows = baseline(rows)
     return rows.withColumn("log_map", F.log("monthly_average"))
@@ -90,8 +94,8 @@ def inside_outside_trend(sales: DataFrame, gazetteer: DataFrame, areas: DataFram
     The outside is the national total less the inside, so no area is ever paired with the sales outside it.
     """
     totals = materialise(price_totals(sales, "postcode", sale_year()), "yearly-totals")
-    inside = merge_totals(in_areas(totals, area_postcodes(areas, gazetteer)), "area_id", "sale_year")
-    national = merge_totals(locate(totals, gazetteer), "sale_year").selectExpr(
+    inside = merge_totals(totals_in_areas(totals, area_postcodes(areas, gazetteer)), "area_id", "sale_year")
+    national = merge_totals(locate_totals(totals, gazetteer), "sale_year").selectExpr(
         "collect_list(struct(sale_year, sale_count AS all_count, total_price AS all_price)) AS years"
     )
     return (

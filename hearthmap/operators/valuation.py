@@ -44,22 +44,28 @@ def request_status() -> Column:
 
 
 class Valuer:
-    """Prepares a market once, for valuing any number of batches of requests."""
+    """Prepares a market once, for valuing any number of batches of requests.
 
-    def __init__(self, market: Market, growth: Growth = Growth(), confidence: float = 0.95):
+    ``keep_sales`` stores a narrow copy of the sales, for work such as cross-validation that returns to them.
+    """
+
+    def __init__(self, market: Market, growth: Growth = Growth(), confidence: float = 0.95, keep_sales: bool = False):
         self.market = market
         self.growth = growth
         self.confidence = confidence
+        narrow = market.observations.select("sale_id", "postcode", *SALE_VARIABLES)
+        self._observations = materialise(narrow, "observations") if keep_sales else narrow
 
     @cached_property
     def cohorts(self) -> DataFrame:
         """One row per point at which anything was sold."""
-        return materialise(cohorts_by_point(self.market.observations, self.market.gazetteer, SALE_VARIABLES), "cohorts")
+        return materialise(cohorts_by_point(self._observations, self.market.gazetteer, SALE_VARIABLES), "cohorts")
 
     def training_sales(self, *columns: str) -> DataFrame:
         """The single sales behind the ``cohorts``, with their two ids, their point and the given columns."""
-        located = locate(self.market.training_sales.select("sale_id", "postcode", *columns), self.market.gazetteer)
-        return with_double_point(located).drop("postcode", "country")
+        sales = self._observations if set(columns) <= set(SALE_VARIABLES) else self.market.observations
+        sales = sales.dropna(subset=list(SALE_VARIABLES)).select("sale_id", "postcode", *columns)
+        return with_double_point(locate(sales, self.market.gazetteer)).drop("postcode", "country")
 
     @cached_property
     def poi_features(self) -> PoiFeatures:
@@ -106,18 +112,22 @@ class LocalModels:
     def members(self) -> DataFrame:
         """One row per site and cohort of training sales in its neighbourhood."""
         trainable = spread(self.valuer.cohorts.where("weight > 0").drop("row_count"))
-        return points_in_boxes(trainable, self.neighbourhoods.selectExpr("site_id", "box", _MAX_DISTANCE)).drop("box")
+        return points_in_boxes(trainable, self._sites.drop(*POINT)).drop("box")
+
+    @cached_property
+    def _sites(self) -> DataFrame:
+        poi_box = F.expr(km_box(f"{POI_BOX_SCALE} * width_km", f"{POI_BOX_SCALE} * height_km"))
+        sites = with_computed(self.neighbourhoods, {"poi_box": poi_box})
+        return sites.selectExpr("site_id", *POINT, "box", "poi_box", _MAX_DISTANCE)
 
     @cached_property
     def _measured(self) -> DataFrame:
         """The members and the sites' own points, measured together so that both get the same features."""
-        own_points = self.neighbourhoods.selectExpr("site_id", *POINT, _MAX_DISTANCE)
-        points = self.members.unionByName(own_points, allowMissingColumns=True)
-        poi_box = F.expr(km_box(f"{POI_BOX_SCALE} * width_km", f"{POI_BOX_SCALE} * height_km"))
-        poi_boxes = with_computed(self.neighbourhoods, {"box": poi_box})
+        points = self.members.unionByName(self._sites.drop("box"), allowMissingColumns=True)
+        points = materialise(points.withColumnRenamed("poi_box", "box"), "members")
         distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
         clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
-        measured = self.valuer.poi_features.within_boxes(points, poi_boxes, "site_id").withColumns(clipped)
+        measured = self.valuer.poi_features.within_wide_boxes(points, "site_id").withColumns(clipped)
         return materialise(measured.drop("max_distance"), "featured")
 
     @property

@@ -5,12 +5,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from hearthmap.domain import MAINLAND
 from hearthmap.functions.periods import sale_year
 from hearthmap.operators import distributions, grids
-from hearthmap.operators.areas import area_boxes, area_postcodes, in_areas
-from hearthmap.operators.box_joins import points_in_boxes
+from hearthmap.operators.areas import area_postcodes, totals_in_areas
 from hearthmap.operators.quantiles import approximate_percentiles, value_counts
-from hearthmap.operators.transactions import in_box, locate, price_totals
+from hearthmap.operators.transactions import in_box, locate, locate_totals, price_totals
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
+from hearthmap.sources.scratch import scratch_scope
 
 
 def log_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def log_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 1st and 99th price percentiles of every study area, as bounds for its colour scales."""
     data = Dataset(spark, data_dir)
-    prices = in_areas(price_totals(data.sales, "postcode", "price"), area_postcodes(data.study_areas, data.gazetteer))
+    postcodes = area_postcodes(data.study_areas, data.gazetteer)
+    prices = totals_in_areas(price_totals(data.sales, "postcode", "price"), postcodes)
     return distributions.price_bounds(value_counts(prices, "price", ["area_id"], "sale_count"), ["area_id"])
 
 
@@ -70,11 +71,12 @@ def grid_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_price_atlas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Maps of sale count, mean price and total value for every study area, stored with their cell edges."""
-    data = Dataset(spark, data_dir)
-    totals = points_in_boxes(locate(price_totals(data.sales, "postcode"), data.gazetteer), area_boxes(data.study_areas))
+    data, table = Dataset(spark, data_dir), Database(spark, target).table("price_atlas")
     order = ["area_id", "panel", "ix", "iy"]
-    atlas = grids.price_atlas(totals, ["area_id"]).repartitionByRange(*order).sortWithinPartitions(order)
-    return Database(spark, target).table("price_atlas").replace(atlas).select(*order, "bins_x", "bins_y", "amount")
+    with scratch_scope(spark):
+        totals = totals_in_areas(price_totals(data.sales, "postcode"), area_postcodes(data.study_areas, data.gazetteer))
+        atlas = grids.price_atlas(totals, ["area_id"]).repartitionByRange(*order).sortWithinPartitions(order)
+        return table.replace(atlas).select(*order, "bins_x", "bins_y", "amount")
 
 
 def _price_groups(data: Dataset) -> DataFrame:
@@ -82,4 +84,4 @@ def _price_groups(data: Dataset) -> DataFrame:
 
 
 def _mainland_totals(data: Dataset, *keys: Column) -> DataFrame:
-    return locate(price_totals(data.sales, "postcode", *keys), in_box(data.gazetteer, MAINLAND))
+    return locate_totals(price_totals(data.sales, "postcode", *keys), in_box(data.gazetteer, MAINLAND))

@@ -5,36 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.tags import TagSets, pick
 from hearthmap.operators import correlation
 from hearthmap.operators.areas import area_boxes, area_postcodes, in_areas
 from hearthmap.operators.box_joins import points_in_boxes
-from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures, parse_features
+from hearthmap.operators.features import Closest, Count, FeatureSpec, PoiFeatures
 from hearthmap.operators.joins import spread
-from hearthmap.operators.market import STANDARD_FEATURES, Market
-from hearthmap.operators.pois import read_tag_sets
+from hearthmap.operators.market import Market
 from hearthmap.operators.transactions import cohorts_by_point
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
-from hearthmap.sources.scratch import materialise
+from hearthmap.sources.scratch import materialise, scratch_scope
 
 AREA_FEATURES = (Closest("school"), Count("food", 500), Count("amenity", 2000), Closest("airfield"))
 
 
-def tag_sets_for(data: Dataset, features: Sequence[FeatureSpec] = STANDARD_FEATURES) -> TagSets:
-    """The dataset's tag sets that some features refer to."""
-    return pick(read_tag_sets(data.tag_rules), *[feature.tagset for feature in parse_features(features)])
-
-
 def standard_market(data: Dataset) -> Market:
     """All of a dataset's sales, with the standard features and baseline."""
-    return Market(data.sales, data.gazetteer, data.pois, tag_sets_for(data))
+    return Market(data.sales, data.gazetteer, data.pois, data.tag_rules)
 
 
 def poi_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES) -> DataFrame:
     """Distance and count features for the sales of every study area, from the POIs that meet that area's box."""
     data = Dataset(spark, data_dir)
-    measurer = PoiFeatures(data.pois, tag_sets_for(data, features), features)
+    measurer = PoiFeatures(data.pois, data.tag_rules, features)
     postcodes = area_postcodes(data.study_areas, data.gazetteer)
     postcodes = measurer.within_boxes(postcodes, area_boxes(data.study_areas), "area_id")
     postcodes = materialise(postcodes.drop("latitude", "longitude"), "area-features")
@@ -47,30 +40,29 @@ def correlated_features(
 ) -> DataFrame:
     """For every study area, the features of ``poi_features`` that correlate with log price."""
     data = Dataset(spark, data_dir)
-    measurer, boxes = PoiFeatures(data.pois, tag_sets_for(data, features), features), area_boxes(data.study_areas)
-    members = points_in_boxes(_price_cohorts(data), boxes).drop("box")
+    measurer, boxes = PoiFeatures(data.pois, data.tag_rules, features), area_boxes(data.study_areas)
+    members = points_in_boxes(materialise(_price_cohorts(data), "cohorts"), boxes).drop("box")
     featured = materialise(measurer.within_boxes(members, boxes, "area_id"), "area-features")
     return correlation.correlated_features(featured, ["log_price", *measurer.names], "log_price", ["area_id"])
 
 
 def sale_feature_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the label and the nationwide model features of every located sale, for other jobs to reuse."""
-    features = standard_market(Dataset(spark, data_dir)).feature_table()
-    return Database(spark, target).table("sale_features").replace(features)
+    table = Database(spark, target).table("sale_features")
+    with scratch_scope(spark):
+        return table.replace(standard_market(Dataset(spark, data_dir)).feature_table())
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nationwide correlations between log price and all sale features."""
-    features = standard_market(Dataset(spark, data_dir)).feature_table().drop("sale_id", "postcode_id")
-    return correlation.correlation_matrix(features.withColumn("const", F.lit(1)))
+    market = standard_market(Dataset(spark, data_dir))
+    columns = ["log_price", "log_map", "new_build", *market.feature_names, "const"]
+    return correlation.correlation_matrix(market.feature_cohorts().withColumn("const", F.lit(1)), columns)
 
 
 def price_by_poi_distance(spark: SparkSession, data_dir: str, band_m: int = 250) -> DataFrame:
     """Mean price, and mean premium over the month and type, by distance from the nearest POI of each tag set."""
-    data = Dataset(spark, data_dir)
-    tag_sets = read_tag_sets(data.tag_rules)
-    market = Market(data.sales, data.gazetteer, data.pois, tag_sets, [Closest(name) for name in tag_sets])
-    return market.premium_by_distance(band_m)
+    return standard_market(Dataset(spark, data_dir)).premium_by_distance(band_m)
 
 
 def screen_amenity_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

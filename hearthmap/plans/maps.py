@@ -7,19 +7,19 @@ from hearthmap.functions.tags import pick
 from hearthmap.operators import places
 from hearthmap.operators.areas import area_boxes
 from hearthmap.operators.layers import area_layers
-from hearthmap.operators.pois import pois_in_boxes, read_tag_sets, tag_frequency
+from hearthmap.operators.pois import pois_in_boxes, tag_frequency
 from hearthmap.operators.shapes import points_in_outlines
 from hearthmap.operators.streets import edges_in_boxes, largest_networks
-from hearthmap.operators.transactions import locate, merge_totals, price_totals
+from hearthmap.operators.transactions import locate_totals, merge_totals, price_totals
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
-from hearthmap.sources.scratch import materialise
+from hearthmap.sources.scratch import materialise, scratch_scope
 
 
 def select_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of every tag set in every study area."""
     data = Dataset(spark, data_dir)
-    found = pois_in_boxes(data.pois, read_tag_sets(data.tag_rules), area_boxes(data.study_areas))
+    found = pois_in_boxes(data.pois, data.tag_rules, area_boxes(data.study_areas))
     return found.select("area_id", "tagset", "poi_id", "geometry.kind", "wholly_inside")
 
 
@@ -59,7 +59,7 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, total and mean price of the sales within each named place's outline."""
     data = Dataset(spark, data_dir)
-    totals = locate(price_totals(data.sales, "postcode"), data.gazetteer)
+    totals = locate_totals(price_totals(data.sales, "postcode"), data.gazetteer)
     per_point = materialise(merge_totals(totals, "latitude", "longitude").drop("mean_price"), "point-totals")
     per_place = merge_totals(points_in_outlines(per_point, data.boundaries, "place_id"), "place_id")
     polygons = data.boundaries.where("geometry.kind = 'polygon'").select("place_id", "place_name")
@@ -68,12 +68,13 @@ def place_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each study area's sales, streets, schools, food, parks and outline in one table, and list its items."""
-    data = Dataset(spark, data_dir)
-    tag_sets = pick(read_tag_sets(data.tag_rules), "school", "food", "park")
-    layers = area_layers(
-        data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries
-    )
-    return Database(spark, target).table("map_layers").replace(layers).drop("geometry")
+    data, table = Dataset(spark, data_dir), Database(spark, target).table("map_layers")
+    tag_sets = pick(data.tag_rules, "school", "food", "park")
+    with scratch_scope(spark):
+        layers = area_layers(
+            data.study_areas, data.sales, data.gazetteer, data.street_edges, data.pois, tag_sets, data.boundaries
+        )
+        return table.replace(layers).drop("geometry")
 
 
 def _described(outlines: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ from hearthmap.operators.transactions import Day
 from hearthmap.plans.features import standard_market
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
+from hearthmap.sources.scratch import scratch_scope
 
 _RMSE = "sqrt(model.rss / model.n) AS rmse"
 
 
 def national_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit and save one least-squares model of log price for all sales, and return its coefficients."""
-    saved = _saved_national_model(standard_market(Dataset(spark, data_dir)), Database(spark, target))
+    database = Database(spark, target)
+    with scratch_scope(spark):
+        saved = _saved_national_model(standard_market(Dataset(spark, data_dir)), database)
     return saved.selectExpr(
         "inline(arrays_zip(terms, model.coefficients)) AS (term, coefficient)",
         "model.n AS training_rows",
@@ -28,16 +31,18 @@ def district_price_models(
     spark: SparkSession, data_dir: str, target: str | None = None, min_rows: int = 1000
 ) -> DataFrame:
     """Fit and save a model for every district with enough sales, to compare how the effects of location vary."""
-    market = standard_market(Dataset(spark, data_dir))
-    models = market.fit_by(["district"], drop_constant=True).select(
-        "district",
-        F.col("model.n").alias("training_rows"),
-        F.lit([*market.regressors, "const"]).alias("terms"),
-        F.when(F.col("model.n") >= min_rows, F.col("model")).alias("model"),
-    )
+    table = Database(spark, target).table("district_models")
+    with scratch_scope(spark):
+        market = standard_market(Dataset(spark, data_dir))
+        models = market.fit_by(["district"], drop_constant=True).select(
+            "district",
+            F.col("model.n").alias("training_rows"),
+            F.lit([*market.regressors, "const"]).alias("terms"),
+            F.when(F.col("model.n") >= min_rows, F.col("model")).alias("model"),
+        )
+        saved = table.replace(models)
     names = ["b_school", "b_station", "b_food", "b_log_map", "b_const"]
     coefficients = [f"model.coefficients[{at}] AS {name}" for at, name in enumerate(names)]
-    saved = Database(spark, target).table("district_models").replace(models)
     return saved.selectExpr("district", "training_rows", *coefficients, _RMSE)
 
 
@@ -46,16 +51,17 @@ def postcode_price_surface(
 ) -> DataFrame:
     """Estimate and store a price for every live postcode and property type, from the saved national model."""
     data, database = Dataset(spark, data_dir), Database(spark, target)
-    market = standard_market(data)
-    live = data.gazetteer.where("status = 'live'").selectExpr("db_id AS postcode_id")
-    properties = (
-        market.postcode_features.join(live, "postcode_id", "left_semi")
-        .withColumn("property_type", F.explode(F.lit(list(PROPERTY_TYPES))))
-        .withColumn("day", F.lit(day).cast("date"))
-    )
-    surface = market.estimate(properties, _saved_national_model(market, database), "day")
-    surface = surface.select("postcode_id", "property_type", "postcode", "estimate")
-    return database.table("price_surface").replace(surface)
+    with scratch_scope(spark):
+        market = standard_market(data)
+        live = data.gazetteer.where("status = 'live'").selectExpr("db_id AS postcode_id")
+        properties = (
+            market.postcode_features.join(live, "postcode_id", "left_semi")
+            .withColumn("property_type", F.explode(F.lit(list(PROPERTY_TYPES))))
+            .withColumn("day", F.lit(day).cast("date"))
+        )
+        surface = market.estimate(properties, _saved_national_model(market, database), "day")
+        surface = surface.select("postcode_id", "property_type", "postcode", "estimate")
+        return database.table("price_surface").replace(surface)
 
 
 def _saved_national_model(market: Market, database: Database) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.functions.geometry import point
 from hearthmap.functions.tags import pick
-from hearthmap.operators.features import Closest, Count, PoiFeatures
+from hearthmap.operators.features import EVERY_SET, Closest, Count, by_tagset
 from hearthmap.operators.neighbours import nearly_nearest
-from hearthmap.operators.pois import read_tag_sets, with_centroid, with_position, with_tag, with_tagsets
+from hearthmap.operators.pois import with_centroid, with_position, with_tag, with_tagsets
 from hearthmap.operators.shapes import nearest_centroids, nearest_geometries
 from hearthmap.operators.streets import road_distances
 from hearthmap.operators.transactions import usable_postcodes
@@ -23,33 +23,29 @@ def knn_centroids(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
 def knn_geometries(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The parks or waters nearest to every school, measured between the shapes themselves."""
     data = Dataset(spark, data_dir)
-    tag_sets = read_tag_sets(data.tag_rules)
-    schools = with_tagsets(data.pois, pick(tag_sets, "school"))
-    open_spaces = with_tagsets(data.pois, pick(tag_sets, "park", "water"))
+    schools = with_tagsets(data.pois, pick(data.tag_rules, "school"))
+    open_spaces = with_tagsets(data.pois, pick(data.tag_rules, "park", "water"))
     return nearest_geometries(schools, open_spaces, "poi_id", k)
 
 
 def nearest_poi_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every postcode's clipped distance to the nearest POI of each tag set."""
     data = Dataset(spark, data_dir)
-    tag_sets = read_tag_sets(data.tag_rules)
-    distances = PoiFeatures(data.pois, tag_sets, [Closest(name) for name in tag_sets]).by_tagset(_postcodes(data))
+    distances = by_tagset(_postcodes(data), data.pois, data.tag_rules, [Closest(EVERY_SET)])
     return distances.selectExpr("postcode_id", "tagset", "value AS closest_m")
 
 
 def count_pois_within(spark: SparkSession, data_dir: str, radii: tuple[int, ...] = (500, 2000)) -> DataFrame:
     """The number of POIs of each tag set within each radius of every postcode."""
     data = Dataset(spark, data_dir)
-    tag_sets = read_tag_sets(data.tag_rules)
-    features = [Count(name, radius) for name in tag_sets for radius in radii]
-    counts = PoiFeatures(data.pois, tag_sets, features).by_tagset(_postcodes(data))
+    counts = by_tagset(_postcodes(data), data.pois, data.tag_rules, [Count(EVERY_SET, radius) for radius in radii])
     return counts.selectExpr("postcode_id", "tagset", "int(radius_m)", "int(value) AS poi_count")
 
 
 def approx_nearest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every postcode and tag set, a POI that is at most a tenth and 50 metres further away than the nearest."""
     data = Dataset(spark, data_dir)
-    pois = with_centroid(with_tagsets(data.pois, read_tag_sets(data.tag_rules)))
+    pois = with_centroid(with_tagsets(data.pois, data.tag_rules))
     targets = pois.selectExpr("explode(tagsets) AS layer", "poi_id AS target_id", "x", "y")
     found = nearly_nearest(with_position(_postcodes(data)), targets, tolerance=0.1, slack_m=50)
     return found.selectExpr("postcode_id", "layer AS tagset", "target_id AS poi_id", "distance_m")
@@ -58,7 +54,7 @@ def approx_nearest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_distance_to_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every postcode's clipped distance to the nearest school along the streets."""
     data = Dataset(spark, data_dir)
-    schools = with_tagsets(data.pois, pick(read_tag_sets(data.tag_rules), "school"))
+    schools = with_tagsets(data.pois, pick(data.tag_rules, "school"))
     return road_distances(_postcodes(data), schools, data.street_edges).select("postcode_id", "node_id", "road_m")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.functions.periods import period_start
 from hearthmap.operators import trends
-from hearthmap.operators.areas import area_postcodes, in_areas
+from hearthmap.operators.areas import area_postcodes, totals_in_areas
+from hearthmap.operators.resales import resale_index
 from hearthmap.operators.transactions import locate, price_totals
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.scratch import materialise
@@ -35,7 +36,7 @@ def price_trend_pivot(spark: SparkSession, data_dir: str, period: str = "Y") ->
     data = Dataset(spark, data_dir)
     start = period_start("date_of_transfer", period).alias("period_start")
     totals = price_totals(data.sales, "postcode", start, "property_type")
-    area_totals = in_areas(totals, area_postcodes(data.study_areas, data.gazetteer))
+    area_totals = totals_in_areas(totals, area_postcodes(data.study_areas, data.gazetteer))
     return trends.mean_price_by_type(area_totals, ["area_id", "period_start"])
 
 
@@ -60,3 +61,8 @@ def sampled_price_trend(spark: SparkSession, data_dir: str, one_in: int = 10) ->
     data = Dataset(spark, data_dir)
     sales = data.sales.select("db_id", "postcode", "date_of_transfer", "price")
     return trends.sampled_trend(sales, data.gazetteer, one_in)
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly price index from resales of the same properties, which a changing mix of homes cannot distort."""
+    return resale_index(Dataset(spark, data_dir).sales)

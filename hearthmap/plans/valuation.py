@@ -11,10 +11,11 @@ from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.regression import coefficient_table
 from hearthmap.operators.transactions import Day
 from hearthmap.operators.valuation import LocalModels, Valuer, request_status
-from hearthmap.plans.features import standard_market, tag_sets_for
+from hearthmap.plans.features import standard_market
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.saved_models import revalue, save_models
+from hearthmap.sources.scratch import scratch_scope
 
 # Reports on a model are only made if it has at least this many training sales.
 MIN_TRAINING_ROWS = 1000
@@ -48,7 +49,9 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Value every request with its own regression on nearby sales, with 95% intervals, and store the valuations."""
-    stored = Database(spark, target).table("valuations").replace(_valuations(spark, data_dir))
+    table = Database(spark, target).table("valuations")
+    with scratch_scope(spark):
+        stored = table.replace(_valuations(spark, data_dir))
     return stored.selectExpr("request_id", "status", _SIDE_KM, "quota_met", "training_rows", *_INTERVALS)
 
 
@@ -104,7 +107,8 @@ def revalue_from_saved_models(
 ) -> DataFrame:
     """Save the requests' models, then value each property for every month of a year from the saved copies alone."""
     database = Database(spark, target)
-    save_models(_local_models(spark, data_dir), database, MIN_TRAINING_ROWS)
+    with scratch_scope(spark):
+        save_models(_local_models(spark, data_dir), database, MIN_TRAINING_ROWS)
     valuations = revalue(database, [datetime.date(year, month, 1) for month in range(1, 13)])
     renamed = valuations.withColumnsRenamed({"valuation_date": "month_start", "mean": "estimate"})
     return renamed.select("request_id", "month_start", "estimate", "obs_ci_lower", "obs_ci_upper")
@@ -112,13 +116,13 @@ def revalue_from_saved_models(
 
 def _valuations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return value_properties(data.requests, data.sales, data.gazetteer, data.pois, tag_sets_for(data), **options)
+    return value_properties(data.requests, data.sales, data.gazetteer, data.pois, data.tag_rules, **options)
 
 
-def _local_models(spark: SparkSession, data_dir: str) -> LocalModels:
+def _local_models(spark: SparkSession, data_dir: str, keep_sales: bool = False) -> LocalModels:
     data = Dataset(spark, data_dir)
-    return Valuer(standard_market(data)).models_for(data.requests)
+    return Valuer(standard_market(data), keep_sales=keep_sales).models_for(data.requests)
 
 
 def _cross_validation(spark: SparkSession, data_dir: str) -> CrossValidation:
-    return CrossValidation(_local_models(spark, data_dir), min_rows=MIN_TRAINING_ROWS)
+    return CrossValidation(_local_models(spark, data_dir, keep_sales=True), min_rows=MIN_TRAINING_ROWS)

@@ -2,9 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthmap.session import build_session
+from hearthmap.sources import scratch
 from tests import awkward
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,37 @@ def either_join(request, settings):
     """Runs a test once as on small data, and once as if nothing were small enough to broadcast."""
     if request.param == "shuffle":
         settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def plans(spark, settings, monkeypatch) -> list[str]:
+    """Fills up with the physical plan of every write and every other action that the test causes."""
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    seen, frame = [], type(spark.range(0))
+
+    def watch(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def note_and_run(target, *arguments):
+            seen.append(physical_plan(target._df if owner is DataFrameWriter else target))
+            return action(target, *arguments)
+
+        monkeypatch.setattr(owner, name, note_and_run)
+
+    watch(DataFrameWriter, "parquet")
+    for action_name in ("count", "collect", "toArrow", "isEmpty"):
+        watch(frame, action_name)
+    return seen
+
+
+@pytest.fixture
+def stored_tables(monkeypatch) -> list[tuple]:
+    """Fills up with the label and the rows of every intermediate table that the test causes."""
+    seen, store = [], scratch._stored
+
+    def store_and_note(rows, path):
+        seen.append((Path(path).name.rpartition("-")[0], store(rows, path)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(scratch, "_stored", store_and_note)
+    return seen

@@ -64,6 +64,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(lookup: DataFrame) -> int:
+    """Run a filter on one table, and return how many rows its scan could not skip."""
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def geometry(kind: str, *pieces: list[list[tuple]]) -> dict:
     nested = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in piece] for piece in pieces]
     return {"kind": kind, "pieces": nested}

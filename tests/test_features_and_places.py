@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from hearthmap.functions.tags import memberships
 from hearthmap.operators.features import Closest, Count, PoiFeatures, parse_features
 from hearthmap.operators.places import geocode, unmatched_names
-from hearthmap.operators.pois import read_tag_sets
-from hearthmap.sources.dataset import SCHEMAS, Dataset
+from hearthmap.operators.pois import with_tagsets, without_surplus_copies
+from hearthmap.sources.dataset import SCHEMAS
 from tests.support import as_tuples, point, polygon, rectangle
 
 
@@ -22,9 +22,20 @@ def test_tag_rules(spark):
     assert [names for _, names in found] == [["any", "one", "some"], ["any"], ["some"], []]
 
 
-def test_a_rule_for_any_value_absorbs_the_others(spark, folders):
-    tag_sets = read_tag_sets(Dataset(spark, folders["awkward"]).tag_rules)
-    assert (tag_sets["amenity"], tag_sets["park"]) == ({"amenity": True}, {"leisure": ["park"]})
+def test_a_table_of_rules_may_have_any_size_and_a_poi_belongs_to_a_set_once(spark):
+    rules = spark.range(30_000).selectExpr("concat('set', id) AS tagset", "'ref' AS tag_key", "string(id) AS tag_value")
+    general = [("any", "ref", None), ("any", "ref", "7"), ("any", "ref", "7"), ("any", "shop", None)]
+    tags = [{"ref": "7", "shop": ""}, {"ref": "29999"}, {"ref": "x"}, {"other": "7"}, {}]
+    pois = spark.createDataFrame(list(enumerate(tags)), "poi_id bigint, tags map<string, string>")
+    found = with_tagsets(pois, rules.union(spark.createDataFrame(general, SCHEMAS["tag_sets"])))
+    assert as_tuples(found) == [(0, ["any", "set7"]), (1, ["any", "set29999"]), (2, ["any"])]
+
+
+def test_only_exact_copies_beyond_k_are_dropped(spark):
+    rows = [(n, "a" if n < 5 else "b", 0.0, 0.0) for n in range(6)] + [(6, "c", 1.0, 0.0)]
+    pois = spark.createDataFrame(rows, "poi_id bigint, geometry string, x double, y double")
+    assert as_tuples(without_surplus_copies(pois, 2).select("poi_id")) == [(0,), (1,), (5,), (6,)]
+    assert without_surplus_copies(pois, 6) is pois
 
 
 def test_distances_are_clipped_and_counts_are_strict_and_capped(spark):
@@ -46,6 +57,7 @@ def test_bad_features_are_refused(spark, specs):
 
 
 def test_geocoding(spark):
+    long_name = "".join(f"llan{number:04}" for number in range(625))
     outlines = [
         (1, "Newton", None, polygon(rectangle(-3, 54, -2.9, 54.1))),
         (2, "NEWTON", None, polygon(rectangle(0, 52.3, 0.1, 52.4))),
@@ -54,6 +66,8 @@ def test_geocoding(spark):
         (5, "Tŷ Mawr", None, point(-4, 52)),
         (6, "New England", None, point(0, 53)),
         (7, "New", None, point(0, 52)),
+        (8, long_name, None, point(-4, 53)),
+        (9, long_name[:-4] + "gogo", None, point(0, 52)),
     ]
     answers = {
         " newton ": ("exact", 2),
@@ -63,6 +77,7 @@ def test_geocoding(spark):
         "St Mrays on Sea, England": ("fuzzy", 4),
         "Ty Mawr": ("normalised", 5),
         "New England": ("exact", 6),
+        "x" + long_name[:2500] + long_name[2501:]: ("fuzzy", 8),
         "Now": ("none", None),
         "England": ("none", None),
         "": ("none", None),

@@ -25,3 +25,15 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", TABLE_SETS)
 def test_job_returns_what_its_sql_states(job, tables, results, folders):
     assert_same_rows(results[job, tables].result(), run_sql(folders[tables], STATEMENTS[job]))
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(request, spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return run_together(selected_cases(request, "shuffled_job"), lambda job: JOBS[job](session, folders["awkward"]))
+
+
+@pytest.mark.parametrize("shuffled_job", STATEMENTS)
+def test_job_returns_the_same_when_nothing_is_small_enough_to_broadcast(shuffled_job, shuffled_results, folders):
+    assert_same_rows(shuffled_results[shuffled_job,].result(), run_sql(folders["awkward"], STATEMENTS[shuffled_job]))

@@ -130,7 +130,8 @@ def test_backtest(result, folder):
 
 @checks("valuation_accuracy")
 def test_models_beat_the_monthly_average_on_held_out_sales(result, results, tables, folder):
-    types = frame(folder, "SELECT db_id AS sale_id, property_type FROM pp_data")
+    monthly = "avg(price) OVER (PARTITION BY date_trunc('month', date_of_transfer), property_type) AS monthly"
+    types = frame(folder, f"SELECT db_id AS sale_id, property_type, {monthly} FROM pp_data")
     sales = results["backtest_valuations", tables].result().to_pandas().merge(types)
     assert result.num_rows == sales.property_type.nunique() + (len(sales) > 0)
     for row in result.to_pylist():
@@ -139,6 +140,8 @@ def test_models_beat_the_monthly_average_on_held_out_sales(result, results, tabl
         if row["valued_count"]:
             expected = own.covered.dropna().mean(), own.log_error.mean(), math.sqrt((own.log_error**2).mean())
             assert (row["coverage"], row["bias"], row["rmse"]) == pytest.approx(expected)
+            misses = (own.price / own.monthly)[own.log_error.notna()].map(math.log)
+            assert row["baseline_rmse"] == pytest.approx(math.sqrt((misses**2).mean()))
         if row["property_type"] is None and row["valued_count"] >= 100:
             assert row["coverage"] > 0.85 and row["rmse"] < row["baseline_rmse"]
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from hearthmap.operators.neighbours import CellLimits, Search, nearest_neighbours, neighbour_rows
+from hearthmap.operators.neighbours import CellLimits, Search, nearest_neighbours, nearly_nearest, neighbour_rows
 from tests.support import as_tuples
 
 QUERIES = "query_id long, scope int, x double, y double"
@@ -68,6 +68,18 @@ def test_tolerance_bounds_the_error(spark):
     assert all(best[4] <= row[4] <= 1.25 * best[4] for row, best in zip(found, exact))
 
 
+def test_the_nearly_nearest_search_compares_far_fewer_pairs_in_a_dense_town(spark, stored_tables):
+    def scattered(count: int, seed: int):
+        return spark.range(count).selectExpr("id", f"200 * randn({seed}) AS x", f"200 * randn({seed + 100}) AS y")
+
+    def pairs_compared(search) -> int:
+        stored_tables.clear()
+        search(scattered(500, 1), scattered(20_000, 20).selectExpr("id AS target_id", "'a' AS layer", "x", "y"))
+        return dict(stored_tables)["cell-pairs"].selectExpr("sum(q_n * t_n)").first()[0]
+
+    assert 5 * pairs_compared(nearly_nearest) < pairs_compared(lambda *sides: nearest_neighbours(*sides, Search()))
+
+
 def test_shapes_get_every_target_that_could_be_among_the_nearest(spark):
     queries, targets = uneven_rows()
     shapes = spark.createDataFrame(queries, QUERIES).selectExpr("*", "double(query_id % 3) AS reach")

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from hearthmap.domain import Box
 from hearthmap.operators.transactions import transactions
@@ -11,25 +10,46 @@ from hearthmap.plans.catalogue import JOBS
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.lines import accepted, check_lines
 from hearthmap.sources.schemas import SALES
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 # Between them, these use every spatial join and every kind of summary.
 JOINING_JOBS = ["inside_outside_trend", "grid_average_price", "place_price_summary", "knn_geometries", "predict_prices"]
 
 
 @pytest.mark.parametrize("job", JOINING_JOBS)
-def test_no_step_compares_all_pairs_or_calls_python_row_by_row(spark, folders, monkeypatch, job):
-    plans, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer, path):
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+def test_no_step_compares_all_pairs_or_calls_python_row_by_row(spark, folders, plans, job):
     plans.append(physical_plan(JOBS[job](spark, folders["awkward"])))
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        ("profile_sales_table", 1),
+        ("grid_average_price", 1),
+        ("price_trend_pivot", 1),
+        ("limit_rows", 2),
+        ("correlation_matrix", 2),
+        ("cross_validate", 2),
+    ],
+)
+def test_without_broadcasts_jobs_read_the_sales_few_times_and_agree(spark, folders, settings, plans, job, most_scans):
+    expected = JOBS[job](spark, folders["awkward"]).toArrow()
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans.clear()
+    assert_same_rows(JOBS[job](spark, folders["awkward"]).toArrow(), expected)
+    assert 0 < "".join(plans).count("pp_data.parquet") <= most_scans
+
+
+@pytest.mark.parametrize("job", ["correlation_matrix", "model_diagnostics"])
+def test_sales_are_totalled_per_postcode_before_anything_multiplies_them(spark, folders, plans, job):
+    JOBS[job](spark, folders["awkward"]).collect()
+    for plan in plans:
+        if "pp_data.parquet" in plan:
+            below_aggregate = plan.partition("pp_data.parquet")[0].rpartition("HashAggregate")[2]
+            assert "Generate" not in below_aggregate and "Join [postcode" not in below_aggregate
+
+
 def test_filters_and_columns_reach_the_scans(spark, folders, settings):
     settings("spark.sql.maxMetadataStringLength", "2000")
     data = Dataset(spark, folders["awkward"])

@@ -2,16 +2,21 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmap.functions.boxes import box_holds, km_box
+from hearthmap.operators import evaluation
+from hearthmap.operators.box_joins import points_in_boxes
 from hearthmap.operators.evaluation import CrossValidation
+from hearthmap.operators.features import Closest, Count, PoiFeatures
 from hearthmap.operators.market import Market
 from hearthmap.operators.neighbourhoods import Growth, grow_neighbourhoods
 from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.valuation import Valuer
-from hearthmap.sources.dataset import Dataset
-from tests.support import as_tuples
+from hearthmap.sources.dataset import SCHEMAS, Dataset
+from tests.support import as_tuples, line, point
 
 TAG_SETS = {"pubs & inns": {"amenity": "pub"}}
 
@@ -39,6 +44,53 @@ def test_a_box_stops_growing_as_soon_as_it_meets_the_quota(spark):
     ]
 
 
+def town(spark, n_points: int, seed: int, half_side: float):
+    """Points scattered evenly within so many degrees of 52 north on the meridian."""
+    offsets = np.random.default_rng(seed).uniform(-half_side, half_side, (n_points, 2))
+    return spark.createDataFrame((offsets + [52, 0]).tolist(), "latitude double, longitude double")
+
+
+def test_counts_from_cell_totals_equal_counts_of_single_points(spark, either_join):
+    centres, points = town(spark, 60, 1, 0.06), town(spark, 4000, 2, 0.04).withColumn("sale_count", F.lit(2))
+    boxes = centres.selectExpr("latitude AS centre", "explode(array(2, 3, 4, 6, 9)) AS side", "latitude", "longitude")
+    boxes = boxes.selectExpr("centre", "side", f"{km_box('side', 'side')} AS box")
+    counts = boxes.join(points, F.expr(box_holds("box")), "left").groupBy("centre", "side").sum("sale_count")
+    expected = {}
+    for centre, side, count in as_tuples(counts.fillna(0)):
+        if count >= 1000 or side == 9:
+            expected.setdefault(centre, (centre, side, count))
+    assert len({side for _, side, _ in expected.values()}) >= 4
+    grown = grow_neighbourhoods(centres, points)
+    assert as_tuples(grown.select("latitude", "width_km", "sale_count")) == list(expected.values())
+
+
+def test_a_dense_town_does_not_copy_its_pois_for_each_site(spark, stored_tables):
+    shapes = [("shop", point(longitude, latitude)) for latitude, longitude in town(spark, 3000, 3, 0.03).collect()]
+    shapes += [("halt", point(0.027, 52.0)), ("halt", point(0.0, 52.021)), ("river", line((-1, 52.02), (1.01, 52.02)))]
+    pois = spark.createDataFrame([(n, {key: "yes"}, shape) for n, (key, shape) in enumerate(shapes)], SCHEMAS["pois"])
+    features = [Closest("shop"), Count("shop", 300), Closest("halt"), Closest("river"), Count("zoo", 900)]
+    measurer = PoiFeatures(pois, {each.tagset: {each.tagset: True} for each in features}, features)
+    boxes = f"{km_box(2, 2)} AS box", f"{km_box(4, 4)} AS wide"
+    sites = town(spark, 100, 4, 0.008).selectExpr("latitude AS site", *boxes)
+    members = points_in_boxes(town(spark, 150, 5, 0.02), sites).drop("box").withColumnRenamed("wide", "box")
+
+    shared = as_tuples(measurer.within_wide_boxes(members, "site"))
+    copied = as_tuples(measurer.within_boxes(members.drop("box"), sites.selectExpr("site", "wide AS box"), "site"))
+    assert shared == copied
+    assert all(len({row[column] is None for row in shared}) == 2 for column in (5, 6))
+    few, many = (rows.count() for label, rows in stored_tables if label == "pois-in-boxes")
+    assert few <= 3 * 100 and many > 1000 * 100
+
+
+def test_folds_stay_even_when_a_busy_point_is_shuffled_in_piles(data, valuer, monkeypatch):
+    monkeypatch.setattr(evaluation, "_PILE_SIZE", 7)
+    folds = CrossValidation(valuer.models_for(data.requests.where("latitude = 52.215")))
+    sizes = as_tuples(folds.assignments().groupBy("request_id", "fold", "training_rows").count())
+    assert sizes and all(size == n // 5 + (fold <= n % 5) for _, fold, n, size in sizes)
+    tested = folds.fold_errors().selectExpr("request_id", "fold", "test_rows + train_rows", "test_rows")
+    assert as_tuples(tested) == sizes
+
+
 def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
