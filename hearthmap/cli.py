@@ -1,18 +1,22 @@
 """The command line: ``python -m hearthmap --help``."""
 
 import argparse
+import datetime
 import inspect
+import json
 import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.domain import PUBLISHED_YEARS
+from hearthmap.plans import stored
 from hearthmap.plans.catalogue import JOBS
 from hearthmap.session import build_session
-from hearthmap.sources import loading
+from hearthmap.sources import loading, releases
+from hearthmap.sources.dataset import SCHEMAS, Dataset
 from hearthmap.sources.price_database import PriceDatabase
-from hearthmap.sources.scratch import use_local_folder
+from hearthmap.sources.scratch import scratch_scope, use_local_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,20 +24,64 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            takes = f" [{', '.join(_parameters(name))}]" if _parameters(name) else ""
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}{takes}")
         return
-    if options.command == "run" and options.target and "target" not in inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} stores no tables; use --output to keep its result")
+    if options.command == "run":
+        options.parameters = {name: _parsed(value) for name, value in options.parameters}
+        options.parameters |= {"target": options.target} if options.target else {}
+        if unknown := sorted(options.parameters.keys() - _parameters(options.job)):
+            parser.error(f"{options.job} takes no {' or '.join(unknown)}; 'jobs' lists what each job takes")
+    if options.command == "report" and not options.box and (options.dates or options.type):
+        parser.error("--dates and --type go with --box")
     use_local_folder(tempfile.gettempdir())
-    result = options.action(build_session(options.master, dict(options.settings)), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    spark = build_session(options.master, dict(options.settings))
+    with scratch_scope(spark):
+        result = options.action(spark, options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=False)
+
+
+def _parameters(job: str) -> list[str]:
+    return list(inspect.signature(JOBS[job]).parameters)[2:]
+
+
+def _parsed(value: str) -> object:
+    try:
+        return json.loads(value)
+    except ValueError:
+        return value
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return JOBS[options.job](spark, options.data_dir, **({"target": options.target} if options.target else {}))
+    return JOBS[options.job](spark, ",".join(options.tables), **options.parameters)
+
+
+def _value(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    data = Dataset(spark, options.tables)
+    if options.property:
+        latitude, longitude, day, property_type = options.property
+        request = 1, float(latitude), float(longitude), datetime.date.fromisoformat(day), property_type, None
+        requests = spark.createDataFrame([request], SCHEMAS["valuation_requests"])
+    else:
+        requests = data.requests
+    return stored.value_requests(PriceDatabase(spark, options.database), requests, data.pois, data.tag_rules)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    data = Dataset(spark, options.tables)
+    if options.box:
+        area = 1, *options.box, *(options.dates or (None, None)), options.type, None
+        areas = spark.createDataFrame([area], SCHEMAS["study_areas"])
+    else:
+        areas = data.study_areas
+    return stored.report_areas(PriceDatabase(spark, options.database), areas, data.pois, options.period, options.k)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return releases.refresh(PriceDatabase(spark, options.database), Dataset(spark, options.tables).sale_changes)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -69,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder of input tables")
+    run.add_argument("tables", nargs="+", help="databases or folders of input tables; the first that has a table wins")
+    parameter = {"dest": "parameters", "nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    run.add_argument("--param", help="a parameter of the job, in JSON or plain text; may be repeated", **parameter)
     run.add_argument("--target", help="the database folder in which the job keeps the tables that it stores")
 
     build = command("build", _build, "rebuild a database from a folder of CSV files")
@@ -81,6 +131,21 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--years", type=int, nargs="+", choices=PUBLISHED_YEARS, metavar="YEAR")
         each.set_defaults(years=PUBLISHED_YEARS)
 
+    value = command("value", _value, "value properties from the sales in a database")
+    one_property = {"nargs": 4, "metavar": ("LATITUDE", "LONGITUDE", "DATE", "TYPE")}
+    value.add_argument("--property", help="one property, instead of the table valuation_requests", **one_property)
+    report = command("report", _report, "report on study areas from the sales in a database")
+    edges = {"nargs": 4, "type": float, "metavar": ("MIN_LAT", "MAX_LAT", "MIN_LON", "MAX_LON")}
+    report.add_argument("--box", help="one area, instead of the table study_areas", **edges)
+    report.add_argument("--dates", nargs=2, type=datetime.date.fromisoformat, metavar=("FIRST", "LAST"))
+    report.add_argument("--type", help="the one property type to count in the box")
+    report.add_argument("--period", default="Y", help="the period of the trend, such as Y, Q or M")
+    report.add_argument("-k", type=int, default=50, help="how many nearest amenities to measure")
+    refresh = command("refresh", _refresh, "bring a database up to date from the change feed pp_changes")
+    for each in (value, report, refresh):
+        each.add_argument("database", help="the database folder")
+        each.add_argument("tables", help="the folder of the other input tables")
+
     sql = command("sql", _sql, "query the tables of a database in Spark SQL")
     sql.add_argument("database", help="the database folder")
     sql.add_argument("statement")

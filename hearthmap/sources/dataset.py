@@ -1,9 +1,13 @@
-"""The input tables of the analysis jobs, read from one folder with fixed schemas."""
+"""The input tables of the analysis jobs, read with fixed schemas from folders of files or from databases."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hearthmap.sources.database import Table
+from hearthmap.sources.files import Files
+from hearthmap.sources.price_database import SALE_PARTITIONS
 from hearthmap.sources.schemas import GAZETTEER, SALES
 
 # A point, line or polygon, nested as piece, ring, vertex. Ring 0 of a piece is its shell and later rings are holes.
@@ -39,12 +43,14 @@ def _table(name: str, description: str) -> property:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files, or a database.
+
+    ``folder`` may list several, parted by commas. Each table then comes from the first that has it.
+    """
 
     spark: SparkSession
     folder: str
 
-    sales = _table("pp_data", "Stored property sales.")
     sale_lines = _table("pp_lines", "Raw lines of yearly sales files.")
     sale_changes = _table("pp_changes", "The feed of added, changed and deleted sales.")
     gazetteer = _table("postcode_data", "Postcodes with their positions, not yet cleaned.")
@@ -56,5 +62,16 @@ class Dataset:
     study_areas = _table("study_areas", "Boxes under study, with optional filters and a place name.")
     requests = _table("valuation_requests", "Properties to value.")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    @property
+    def sales(self) -> DataFrame:
+        """Stored property sales. Those of a database keep the columns by which filters skip years and types."""
+        return self.read("pp_data", *SALE_PARTITIONS)
+
+    def read(self, name: str, *stored_columns: str) -> DataFrame:
+        for folder in self.folder.split(","):
+            table, path = Table(self.spark, f"{folder.rstrip('/')}/{name}"), f"{folder}/{name}.parquet"
+            if table.exists():
+                return table.read().select(*StructType.fromDDL(SCHEMAS[name]).names, *stored_columns)
+            if Files(self.spark, folder).exists(path):
+                return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        raise FileNotFoundError(f"there is no table {name} in {self.folder}")

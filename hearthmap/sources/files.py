@@ -13,6 +13,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def uri(self, path: str) -> str:
         """The full URI of a path, which means the same to every executor and to libraries other than Spark."""
@@ -30,9 +31,21 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def new_path(self, parent: str, prefix: str = "") -> str:
+        """A new, random name under ``parent``. Whatever is written there counts as made by this object."""
+        path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def remove_if_made_here(self, path: str) -> None:
+        """Remove a file or folder that this very object made. Any other path is left alone."""
+        if path in self._made:
+            self._system.delete(self._path(path), True)
+            self._made.remove(path)
+
     def make_transient_folder(self, parent: str) -> str:
         """Make a folder with a new, random name under ``parent``. It is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/hearthmap-{uuid.uuid4().hex}"
+        folder = self.new_path(parent, "hearthmap-")
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
@@ -40,12 +53,12 @@ class Files:
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A folder with a new, random name under ``parent``, which is removed at the end of the block."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
+        folder = self.new_path(parent)
         self.make_folder(folder)
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_if_made_here(folder)
 
     def rename(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
@@ -68,3 +81,4 @@ class Files:
         finally:
             stream.close()
         self.rename(draft, path)
+        self._made.add(path)

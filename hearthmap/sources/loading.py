@@ -68,6 +68,14 @@ def append_sales(database: PriceDatabase, lines: DataFrame, quoted: bool = True)
     return _append(lines, replace(SALES, quoted=quoted), database.sales, database.rejected_sales, _lay_out_lines)
 
 
+def append_typed_sales(database: PriceDatabase, sales: DataFrame) -> None:
+    """Add rows that have the sale fields to the sales table in one commit, under new ids."""
+    base = database.sales.head()
+    numbered = number_in_place(sales.select(SALES.names), ["date_of_transfer"], "db_id")
+    after = last_id(database.sales, base)
+    database.sales.append(lay_out_sales(numbered.withColumn("db_id", F.col("db_id") + after)), base)
+
+
 def append_postcodes(database: PriceDatabase, lines: DataFrame, quoted: bool = False) -> DataFrame:
     """As ``append_sales``, for lines of the gazetteer."""
     file_format = replace(GAZETTEER, quoted=quoted)

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from hearthmap.domain import PUBLISHED_YEARS
 from hearthmap.functions.periods import sale_year
+from hearthmap.operators.transactions import type_code
 from hearthmap.sources.database import Commit, Database, Table
 from hearthmap.sources.schemas import GAZETTEER, SALES
 
-STORED_SALES = f"db_id bigint, file_year int, {SALES.ddl}, sale_year int"
+# ``file_year`` is that of a sale's yearly file, if it came from one, and ``streamed_line`` its line if it was streamed.
+STORED_SALES = f"db_id bigint, file_year int, streamed_line bigint, {SALES.ddl}, sale_year int, type_code string"
 REJECTED_LINES = "line_id bigint, file_name string, line_text string, problem string"
 
+SALE_PARTITIONS = ("sale_year", "type_code")
+_POSTCODE_FILTER = {"parquet.bloom.filter.enabled#postcode": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 class PriceDatabase(Database):
     """Sales, the postcode gazetteer, their join, and a quarantine for each kind of input.
@@ -23,9 +28,10 @@ class PriceDatabase(Database):
     def __init__(self, spark: SparkSession, folder: str | None = None, years: range = PUBLISHED_YEARS):
         super().__init__(spark, folder)
         self.years = years
-        self.sales = self.table("pp_data", partition_by="sale_year")
+        self.sales = self.table("pp_data", SALE_PARTITIONS, _POSTCODE_FILTER)
         self.gazetteer = self.table("postcode_data")
         self.located_sales = self.table("located_sales")
+        self.monthly_baseline = self.table("monthly_baseline")
         self.rejected_sales = self.table("rejected_sale_lines")
         self.rejected_postcodes = self.table("rejected_postcode_lines")
         self.rejected_changes = self.table("rejected_changes")
@@ -50,12 +56,15 @@ class PriceDatabase(Database):
 def lay_out_sales(sales: DataFrame, *kept_apart: str) -> DataFrame:
     """Arrange sales so that, once stored, lookups by date, type or postcode each skip most of the table.
 
-    The table is partitioned by year and sorted by month, type and postcode, so Parquet's statistics rule out row groups
-    and pages. Unlike buckets, ranges that end on the row id can spread the busiest postcode over many files.
+    The table is partitioned by year and type, and sorted by postcode within those. Parquet's statistics, dictionaries
+    and Bloom filters then rule out the row groups and pages that lack a postcode. Unlike buckets, ranges that end on
+    the row id can spread the busiest postcode over many files.
     """
-    file_year = F.col("file_year") if "file_year" in sales.columns else F.lit(None).cast("int").alias("file_year")
-    stored = sales.select(*kept_apart, "db_id", file_year, *SALES.names, sale_year())
-    order = [*kept_apart, "sale_year", F.month("date_of_transfer"), "property_type", "postcode", "db_id"]
+    origins = {"file_year": "int", "streamed_line": "bigint"}
+    unknown = {name: F.lit(None).cast(kind) for name, kind in origins.items() if name not in sales.columns}
+    code = type_code(F.col("property_type")).alias("type_code")
+    stored = sales.withColumns(unknown).select(*kept_apart, "db_id", *origins, *SALES.names, sale_year(), code)
+    order = [*kept_apart, *SALE_PARTITIONS, "postcode", "db_id"]
     return stored.repartitionByRange(*order).sortWithinPartitions(order)
 
 

@@ -1,26 +1,23 @@
 """Streams of sales and of changes to them. None has a watermark: a row counts however late it arrives."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthmap.functions.hashing import fingerprint
 from hearthmap.functions.periods import sale_year
 from hearthmap.operators.areas import area_postcodes, passing_sales
 from hearthmap.operators.ranking import latest_rows
 from hearthmap.operators.trends import monthly_baseline
-from hearthmap.sources.database import Database, MergingTable
+from hearthmap.sources.database import MERGE_EVERY, Database, MergingTable
 from hearthmap.sources.lines import accepted, check_lines, rejected
-from hearthmap.sources.loading import file_year
+from hearthmap.sources.loading import file_year, with_ids
 from hearthmap.sources.maintenance import CHANGE_ORDER, SALE_KEY, has_known_status
-from hearthmap.sources.price_database import PriceDatabase
+from hearthmap.sources.price_database import STORED_SALES, PriceDatabase, last_id, lay_out_sales
 from hearthmap.sources.schemas import SALES
+from hearthmap.sources.scratch import scratch_scope
 from hearthmap.streaming.runtime import LARGE_STATE, SMALL_STATE, start
 
+APPENDED_SALES = "appended_sales"
 INGESTED_SALES = "ingested_sales"
 DISTINCT_SALES = "distinct_sales"
 MONTHLY_BASELINE = "monthly_baseline"
@@ -30,67 +27,92 @@ SALE_STATES = "sale_state_upserts"
 
 def ingest_lines(lines: DataFrame, database: PriceDatabase, interval: str | None = None) -> StreamingQuery:
     """Append arriving lines of the yearly files to ``ingested_sales`` or to the quarantine, each exactly once."""
+    table = database.table(INGESTED_SALES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            database.rejected_sales.append_once(rejected(batch), INGESTED_SALES, batch_id)
-            sales = accepted(batch).select("line_id", file_year(), *SALES.names)
-            database.table(INGESTED_SALES).append_once(sales, INGESTED_SALES, batch_id)
+            database.rejected_sales.append_batch(rejected(batch), INGESTED_SALES, batch_id)
+            table.append_batch(accepted(batch).select("line_id", file_year(), *SALES.names), INGESTED_SALES, batch_id)
         finally:
             batch.unpersist()
 
-    wanted = lines.where(F.col("file_name").isin(database.yearly_files()))
-    return start(check_lines(wanted, SALES), database, INGESTED_SALES, write, interval)
+    return start(_checked(lines, database), database, INGESTED_SALES, write, interval)
+
+
+def append_lines(lines: DataFrame, database: PriceDatabase, interval: str | None = None) -> StreamingQuery:
+    """As ``ingest_lines``, but into the sales table itself, where batch jobs see each batch once it is committed.
+
+    New sales are laid out like the others, and their ids continue from the greatest stored one.
+    """
+    sales = database.sales
+    sales.create_if_absent(STORED_SALES)
+    known_version, known_id = None, 0
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal known_version, known_id
+        base = sales.head()
+        if base.includes(APPENDED_SALES, batch_id):
+            return
+        # The table is searched for its greatest id only at the start, and after another writer has changed it.
+        after = known_id if base.version == known_version else last_id(sales, base)
+        with scratch_scope(batch.sparkSession):
+            numbered = with_ids(batch, after)
+            new = accepted(numbered).select("*", file_year(), F.col("line_id").alias("streamed_line"))
+            database.rejected_sales.append_batch(rejected(numbered), APPENDED_SALES, batch_id)
+            known_version = sales.append_batch(lay_out_sales(new), APPENDED_SALES, batch_id, lay_out_sales, base)
+            known_id = after + new.count()
+
+    return start(_checked(lines, database), database, APPENDED_SALES, write, interval)
 
 
 def drop_repeats(sales: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
-    """Append each sale to ``distinct_sales`` the first time that it arrives. The state is one digest per sale."""
+    """Append each sale to ``distinct_sales`` the first time that it arrives. The state is one row per sale.
+
+    A stream's ``dropDuplicates`` would send all copies of a sale to one task. An aggregate thins them out before its
+    shuffle, and a sale is new if the first and the last batch that brought it are the same.
+    """
     table = database.table(DISTINCT_SALES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch has to be computed in full, or its state would not be saved.
-        table.append_once(table.stage(batch), DISTINCT_SALES, batch_id)
+        if table.head().includes(DISTINCT_SALES, batch_id):
+            # Even a repeated batch has to be computed in full, or its state would not be saved.
+            batch.write.format("noop").mode("append").save()
+        table.append_batch(batch, DISTINCT_SALES, batch_id)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A stream's ``dropDuplicates`` has no step before its shuffle, so one task would get all copies of a sale."""
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
-
-    digested = sales.select(*SALES.names, fingerprint(*SALES.names).alias("digest"))
-    first_seen = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
-    return start(first_seen, database, DISTINCT_SALES, write, interval, settings=LARGE_STATE)
+    arrivals = sales.withColumn("batch_time", F.current_timestamp()).groupBy(SALES.names)
+    first_seen = arrivals.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+    return start(first_seen, database, DISTINCT_SALES, write, interval, "update", LARGE_STATE)
 
 
 def maintain_baseline(sales: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
     """Keep ``monthly_baseline`` current. It has one row per month and type, so each batch simply replaces it."""
+    table = database.table(MONTHLY_BASELINE)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        database.table(MONTHLY_BASELINE).replace(batch)
+        table.replace(batch)
+        table.retire()
 
     return start(monthly_baseline(sales), database, MONTHLY_BASELINE, write, interval, "complete", SMALL_STATE)
 
 
 def area_trends(database: Database) -> MergingTable:
-    """Per ``area_id`` and ``sale_year``, the count and the least, greatest, total and mean price.
-
-    The table is small beside the sales, so every batch is merged into it at once.
-    """
-    return MergingTable(database.table(AREA_TRENDS), _merge_area_totals, compact_every=1)
+    """Per ``area_id`` and ``sale_year``, the count and the least, greatest, total and mean price."""
+    return MergingTable(database.table(AREA_TRENDS), _merge_area_totals, compact_every=MERGE_EVERY)
 
 
 def maintain_area_trends(
     sales: DataFrame, gazetteer: DataFrame, areas: DataFrame, database: Database, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``area_trends`` current for the sales that pass each area's box and filters."""
-    postcodes_of_areas = area_postcodes(areas, gazetteer, with_filters=True)
+    postcodes_of_areas, trends = area_postcodes(areas, gazetteer, with_filters=True), area_trends(database)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("db_id", "postcode", "date_of_transfer", "property_type", "price")
         passed = passing_sales(arrived, postcodes_of_areas)
         prices = [F.col("price").alias(name) for name in ("min_price", "max_price", "total_price")]
         singles = passed.select("area_id", sale_year(), F.lit(1).alias("sale_count"), *prices)
-        area_trends(database).upsert(singles, AREA_TRENDS, batch_id)
+        trends.upsert(singles, AREA_TRENDS, batch_id)
 
     return start(sales, database, AREA_TRENDS, write, interval)
 
@@ -102,18 +124,22 @@ def sale_states(database: Database) -> MergingTable:
 
 def track_changes(changes: DataFrame, database: PriceDatabase, interval: str | None = None) -> StreamingQuery:
     """Keep ``sale_states`` current from a change feed, whatever the order and number of deliveries."""
-    deleted = F.col("record_status") == "D"
+    table, deleted = sale_states(database), F.col("record_status") == "D"
     details = [F.when(~deleted, F.col(name)).alias(name) for name in ("price", "date_of_transfer", "postcode")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        database.rejected_changes.append_once(batch.where(~has_known_status()).distinct(), SALE_STATES, batch_id)
+        database.rejected_changes.append_batch(batch.where(~has_known_status()).distinct(), SALE_STATES, batch_id)
         known = batch.where(has_known_status())
         states = known.select(SALE_KEY, "change_id", "published_at", deleted.alias("deleted"), *details)
-        sale_states(database).upsert(states, SALE_STATES, batch_id)
+        table.upsert(states, SALE_STATES, batch_id)
 
     return start(changes, database, SALE_STATES, write, interval)
 
 
+def _checked(lines: DataFrame, database: PriceDatabase) -> DataFrame:
+    return check_lines(lines.where(F.col("file_name").isin(database.yearly_files())), SALES)
+
+
 def _merge_area_totals(totals: DataFrame) -> DataFrame:
     merges = {"sale_count": F.sum, "min_price": F.min, "max_price": F.max, "total_price": F.sum}
     merged = totals.groupBy("area_id", "sale_year").agg(*[merge(name).alias(name) for name, merge in merges.items()])

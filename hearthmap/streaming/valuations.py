@@ -21,6 +21,6 @@ def value_requests(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.head().includes(VALUATIONS, batch_id):
             with scratch_scope(batch.sparkSession):
-                table.append_once(valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
+                table.append_batch(valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
 
     return start(requests, database, VALUATIONS, write, interval)

@@ -1,9 +1,11 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from hearthmap.cli import main
 from hearthmap.plans.catalogue import JOBS
-from tests.awkward import sale_line
+from tests.awkward import postcode_line, sale_line
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -31,7 +33,63 @@ def test_loading_reports_each_year(spark, tmp_path, capsys):
     assert "4321" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", ["run nothing x", "run group_count x --target y", "load x y --years 1"])
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory) -> str:
+    """A database built from made-up files, with one sale in each of six months of three years."""
+    source = tmp_path_factory.mktemp("csv")
+    for year in (2000, 2001, 2002):
+        sales = [
+            sale_line(price=f"{year}{month}0", date_of_transfer=f"{year}-0{month}-15", postcode="A1", property_type="D")
+            for month in range(1, 7)
+        ]
+        (source / f"pp-{year}.csv").write_text("\n".join(sales))
+    (source / "postcodes.csv").write_text(postcode_line(postcode="A1", lattitude="52.2", longitude="0.1"))
+    main(["build", str(source), str(source / "database")])
+    return str(source / "database")
+
+
+@pytest.fixture
+def result_of(tmp_path):
+    def run(*arguments: str) -> list[dict]:
+        output = str(tmp_path / str(len(list(tmp_path.iterdir()))))
+        main([*arguments, "--output", output])
+        return pq.read_table(output).to_pylist()
+
+    return run
+
+
+def test_a_job_takes_parameters_and_reads_only_the_years_that_it_needs(built, result_of, plans):
+    rows = result_of("run", "filter_date_range", built, "--param", "dates", '["2001-03-01", "2001-04-30"]')
+    assert sorted(row["price"] for row in rows) == [200130, 200140]
+    assert re.search(r"PartitionFilters: \[[^]]*sale_year#\d+ >= 2001[^]]*sale_year#\d+ <= 2001", plans[-1])
+
+
+def test_tables_of_requests_and_single_properties_are_valued_from_a_database(built, folders, result_of):
+    assert 18 in {row["training_rows"] for row in result_of("run", "predict_prices", built, folders["awkward"])}
+    (row,) = result_of("value", built, folders["awkward"], "--property", "52.2", "0.1", "2001-03-02", "D")
+    assert (row["status"], row["monthly_average"], row["mean"]) == ("ok", 200130, pytest.approx(200130))
+
+
+def test_one_box_is_reported_from_only_its_years(built, folders, result_of, plans):
+    area = "--box 52 53 -1 1 --dates 2002-01-01 2002-12-31 --type D --period Q -k 2".split()
+    rows = result_of("report", built, folders["awkward"], *area)
+    report = {(row["section"], row["label"]): row["amount"] for row in rows}
+    assert (report["total", "count"], report["price", "max"], report["trend", "2002-04-01"]) == (6, 200260, 200250)
+    assert sorted(label for section, label in report if section == "nearest") == ["1", "2"]
+    (scan,) = re.findall(r"pp_data/data.*PartitionFilters: (.*), PushedFilters", "".join(plans))
+    assert "2002" in scan
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "run nothing x",
+        "run group_count x --target y",
+        "run limit_rows x --param size 3",
+        "load x y --years 1",
+        "report x y --type D",
+    ],
+)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments.split())

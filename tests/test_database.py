@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hearthmap.sources import database as storage
+from hearthmap.sources import scratch
 from hearthmap.sources.database import Database, MergingTable
 from hearthmap.sources.scratch import materialise, scratch_path, scratch_scope
 from tests.support import as_tuples
@@ -65,6 +68,38 @@ def test_upserts_survive_compaction_and_repeats(spark, database):
     assert len(totals.table.head().folders) == 2
 
 
+def test_a_long_stream_keeps_few_folders_and_removes_only_what_it_wrote(spark, database, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_EVERY", 3)
+    monkeypatch.setattr(storage, "KEPT_VERSIONS", 2)
+    database.table("numbers").append_batch(spark.range(1), "stream", 0)
+    table = database.table("numbers")
+    (of_earlier_run,) = Path(table.folder, "data").iterdir()
+    for step in range(1, 20):
+        table.append_batch(spark.range(step, step + 1, numPartitions=1), "stream", step)
+    assert as_tuples(table.read()) == [(step,) for step in range(20)]
+    assert len(table.head().folders) == 4 and table.unused_folders() == [str(of_earlier_run)]
+    assert len(list(Path(table.folder, "commits").glob("*.json"))) == 3
+
+
+def test_a_transaction_shows_its_changes_together_or_never(spark, database):
+    def seen_by_others():
+        with ThreadPoolExecutor(1) as pool:
+            counts = pool.submit(lambda: [database.table(name).read().count() for name in database.table_names()])
+        return counts.result()
+
+    first, second = database.table("first"), database.table("second")
+    first.replace(spark.range(1))
+    with pytest.raises(ZeroDivisionError), database.transaction():
+        first.append(spark.range(10))
+        second.replace(spark.range(10))
+        raise ZeroDivisionError
+    with database.transaction():
+        first.append(spark.range(2))
+        second.replace(first.read())
+        assert seen_by_others() == [1]
+    assert seen_by_others() == [3, 3]
+
+
 def test_tables_can_be_queried_in_sql(spark, database):
     database.table("numbers").replace(spark.range(3))
     database.table("nothing_yet").create_if_absent("id bigint")
@@ -80,7 +115,9 @@ def test_scratch_space_is_under_the_checkpoint_folder_and_a_scope_frees_only_its
     assert not passing.exists() and kept.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "x"), ("local-cluster[2,1,512]", "x"), ("local", None)])
+def test_a_scratch_folder_must_be_named_and_on_a_cluster_be_shared(monkeypatch, master, local_folder):
+    monkeypatch.setattr(scratch, "_local_folder", local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")

@@ -1,16 +1,17 @@
 """Loading and maintaining a price database. The sales and the corrupted lines are made up for these tests."""
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hearthmap.operators.transactions import between_dates
-from hearthmap.sources import loading, maintenance
+from hearthmap.operators.transactions import between_dates, of_type, transactions
+from hearthmap.operators.trends import monthly_baseline
+from hearthmap.sources import loading, maintenance, releases
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.lines import read_lines
 from hearthmap.sources.price_database import PriceDatabase
 from hearthmap.sources.schemas import SALES
 from tests.awkward import postcode_line, sale_line
-from tests.support import as_tuples, physical_plan
+from tests.support import as_tuples, rows_scanned
 
 
 @pytest.fixture
@@ -103,13 +104,55 @@ def test_appended_rows_continue_the_ids(spark, database, source):
     assert as_tuples(database.sales.read().select("db_id", "price")) == [(1, 300), (2, 1), (3, 1), (4, 300)]
 
 
-def test_stored_sales_are_sorted_and_pruned_by_year(database, data):
-    stored = database.import_sales(data.sales)
-    for path in stored.inputFiles():
-        rows = pq.ParquetFile(path.removeprefix("file://")).read().to_pylist()
-        keys = [(row["date_of_transfer"].month, row["property_type"], row["postcode"]) for row in rows]
-        assert keys == sorted(keys)
-    assert "PartitionFilters: [isnotnull(sale_year" in physical_plan(between_dates(stored, "2007-12-01", "2008-02-29"))
+def test_lookups_by_postcode_type_and_date_each_skip_most_of_the_stored_sales(spark, database, folders):
+    sales = Dataset(spark, folders["sf0.01"]).sales
+    stored = database.import_sales(sales)
+    rare = sales.groupBy("postcode").count().where("count <= 8").orderBy(F.desc("count"), "postcode").first().postcode
+    lookups = [
+        (stored.where(F.col("postcode") == rare), 0.15),
+        (of_type(stored, "D"), 0.35),
+        (between_dates(stored, "2007-12-01", "2008-02-29"), 0.15),
+    ]
+    for lookup, share in lookups:
+        assert 0 < rows_scanned(lookup) < share * sales.count()
+
+
+def test_types_that_differ_in_case_or_are_empty_stay_apart(database, data):
+    types = F.expr("array('', 'd', 'D', 'X')[pmod(db_id, 4)]")
+    sales = data.sales.withColumn("property_type", types)
+    stored = database.import_sales(sales)
+    assert as_tuples(stored.select(sales.columns)) == as_tuples(sales)
+    for wanted in ("", "d", "D"):
+        assert as_tuples(of_type(stored, wanted).select("db_id")) == as_tuples(of_type(sales, wanted).select("db_id"))
+
+
+def test_typed_sales_are_appended_under_new_ids(database, source, data):
+    loading.load_sales(database, source)
+    loading.append_typed_sales(database, data.sales)
+    stored = database.sales.read()
+    assert as_tuples(stored.select("db_id")) == [(n + 1,) for n in range(4 + data.sales.count())]
+    assert as_tuples(stored.where("db_id > 4").select(SALES.names)) == as_tuples(data.sales.drop("db_id"))
+
+
+def test_a_refresh_changes_all_its_tables_or_none_and_a_repeat_changes_nothing(database, data, monkeypatch):
+    def contents():
+        return {name: as_tuples(database.table(name).read().drop("geometry")) for name in database.table_names()}
+
+    database.import_sales(data.sales)
+    database.import_gazetteer(data.gazetteer)
+    before = contents()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(releases, "monthly_baseline", lambda sales: 1 / 0)
+        releases.refresh(database, data.sale_changes)
+    assert contents() == before
+
+    assert releases.refresh(database, data.sale_changes).count() > 0
+    after, sales = contents(), database.sales.read()
+    assert after["pp_data"] != before["pp_data"] and len(after["rejected_changes"]) == 2
+    assert after["monthly_baseline"] == as_tuples(monthly_baseline(sales))
+    assert after["located_sales"] == as_tuples(transactions(sales, data.gazetteer).drop("geometry"))
+    releases.refresh(database, data.sale_changes)
+    assert contents() == after
 
 
 def test_cleaning_refuses_a_taken_backup_name_and_is_idempotent(database, data):

@@ -32,9 +32,10 @@ def replay(spark, data, tmp_path, monkeypatch):
         database, commit = PriceDatabase(spark, str(tmp_path / "database")), Table.commit
 
         def commit_and_fail(self, *arguments):
-            commit(self, *arguments)
+            made = commit(self, *arguments)
             if self.folder.endswith(output):
                 raise OSError("stopped for the test")
+            return made
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             patch.setattr(Table, "commit", commit_and_fail)
@@ -54,6 +55,18 @@ def test_each_line_is_loaded_or_quarantined_once(data, replay):
     assert as_tuples(loaded.union(quarantined)) == as_tuples(yearly.select("line_id"))
 
 
+def test_streamed_sales_join_the_stored_ones_once_with_the_next_ids(spark, data, replay, tmp_path):
+    stored = PriceDatabase(spark, str(tmp_path / "database")).import_sales(data.sales)
+    greatest = stored.agg(F.max("db_id")).first()[0]
+    database = replay("pp_lines", "pp_data", sales.append_lines)
+    seen_by_jobs = Dataset(spark, database.folder).sales
+    assert as_tuples(seen_by_jobs.exceptAll(stored.select(seen_by_jobs.columns)).select("db_id")) == [
+        (greatest + number,) for number in range(1, 21)
+    ]
+    assert database.sales.read().select("streamed_line").dropna().distinct().count() == 20
+    assert all("/sale_year=" in path and "/type_code=" in path for path in seen_by_jobs.inputFiles())
+
+
 def test_repeats_are_dropped(data, replay):
     database = replay("pp_data", sales.DISTINCT_SALES, sales.drop_repeats)
     assert as_tuples(database.table(sales.DISTINCT_SALES).read()) == as_tuples(data.sales.drop("db_id").distinct())
