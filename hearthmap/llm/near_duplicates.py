@@ -13,6 +13,7 @@ Every link is confirmed on the full sets. The only links that can be lost are th
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,10 @@ class SimilarityRule:
     miss_rate: float = 1e-6
 
     def __post_init__(self):
-        if not (0 < self.similarity <= 1 and 0 < self.miss_rate < 1 and min(self.shingle_words, self.rows_per_band) > 0):
-            raise ValueError("similarity must lie in (0, 1] and miss_rate in (0, 1), and the sizes must be positive")
+        if not (0 < self.similarity <= 1 and 0 < self.miss_rate < 1):
+            raise ValueError("similarity must lie in (0, 1], and miss_rate in (0, 1)")
+        if self.shingle_words < 1 or self.rows_per_band < 1:
+            raise ValueError("shingles and bands must not be empty")
 
     @property
     def bands(self) -> int:
@@ -89,15 +92,17 @@ def _grouped(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Each row's ``doc`` key and ``n_shingles``, and the key of its group's ``leader``."""
     hasher, size = OnePermutation(rule.bands, rule.rows_per_band), rule.shingle_words
     schema = f"{DOC}, n_shingles bigint, digest binary, buckets array<bigint>"
-    sketches = materialise(map_slices(keyed_texts(docs), lambda batch: _sketch(batch, size, hasher), schema), "sketches")
+    sketches = map_slices(keyed_texts(docs), lambda batch: _sketch(batch, size, hasher), schema)
+    sketches = materialise(sketches, "sketches")
     nodes = materialise(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.expr("min(struct(isnull(doc.id) AS last, doc)) AS rank"), F.first("buckets").alias("buckets"))
+        .agg(*map(F.expr, ["min(struct(isnull(doc.id) last, doc)) rank", "count(*) copies", "first(buckets) buckets"]))
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    labelled = materialise(_with_component(nodes.drop("buckets"), _linked(docs, nodes, rule)), "labelled")
+    labelled = _with_component(nodes.drop("buckets"), _linked(docs, nodes, rule))
+    labelled = materialise(labelled.where("linked OR copies > 1"), "labelled")
     leaders = materialise(labelled.groupBy("component").agg(F.min("rank")["doc"].alias("leader")), "leaders")
     by_digest = materialise(lookup_join(labelled, leaders, "component", "left").select("digest", "leader"), "groups")
     grouped = lookup_join(sketches.drop("buckets"), by_digest, "digest", "left")
@@ -120,24 +125,28 @@ def _linked(docs: DataFrame, nodes: DataFrame, rule: SimilarityRule) -> DataFram
     divided = materialise(divided, "divided")
     if divided.isEmpty():
         return labels
-    undecided = lookup_join(spokes, divided, "bucket", "left_semi").select("node").distinct()
-    members = _prefixes(sets.join(undecided, "node"), rule)
+    undecided = lookup_join(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
+    sets = materialise(sets.hint("merge").join(undecided, "node"), "undecided")
+    members, sets = _prefixes(sets, rule), sets.drop("component")
 
     # The node with the most room for partners goes first, as it tends to link most of its bucket at one stroke.
-    hubs, hubs_per_bucket = materialise(_roomiest(members, 1), "hubs"), 1
-    while not hubs.isEmpty():
-        found = _confirmed(_stars(members, hubs, labels), sets, rule)
-        if not found.isEmpty():
+    for hubs_per_bucket in (_HUB_GROWTH**power for power in count()):
+        candidates = members if hubs_per_bucket == 1 else _outsiders(members)
+        hubs = top_rows(candidates, ["bucket"], [F.expr("size - reach"), "node"], hubs_per_bucket, "place")
+        hubs = materialise(hubs, "hubs")
+        found = _confirmed(_stars(members, hubs), sets, rule)
+        if has_found := not found.isEmpty():
             links = links.union(found)
             labels = components(links)
-        members = materialise(members.join(hubs, ["node", "bucket"], "left_anti"), "members")
-        hubs_per_bucket *= _HUB_GROWTH
-        hubs = materialise(_roomiest(_outsiders(members, labels), hubs_per_bucket), "hubs")
-    return labels
+        if hubs.where(F.col("place") == hubs_per_bucket).isEmpty():
+            return labels
+        if has_found:
+            members = materialise(_with_component(members.drop("component"), labels).drop("linked"), "members")
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = rows.join(labels, "node", "left")
+    return joined.withColumns({"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")})
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -172,32 +181,26 @@ def _prefixes(sets: DataFrame, rule: SimilarityRule) -> DataFrame:
     The overlap with such a partner is at most that shingle and the more common ones, which bounds the partner's size
     by ``reach``. Two nodes can only be linked if, in some bucket, each one's ``size`` is within the other's reach.
     """
-    sets = materialise(sets, "undecided")
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
     counts = materialise(shingles.groupBy("bucket").count().where("count > 1"), "counts")
     return materialise(
         lookup_join(shingles, counts, "bucket", "left")
         .where("count > 1")
         .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket) AS overlap")
-        .selectExpr("node", "bucket", "size", "overlap", f"{rule.largest_partner('overlap', 'size')} AS reach")
+        .selectExpr("*", f"{rule.largest_partner('overlap', 'size')} AS reach")
         .where("reach >= overlap")
-        .drop("overlap"),
+        .drop("overlap", "count"),
         "members",
     )
 
 
-def _roomiest(members: DataFrame, per_bucket: int) -> DataFrame:
-    return top_rows(members, ["bucket"], [F.expr("size - reach"), "node"], per_bucket, "place").drop("place")
-
-
-def _outsiders(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _outsiders(members: DataFrame) -> DataFrame:
     """The members that could have a partner in their bucket and are not in its largest component.
 
     Every undecided pair has one of them in it, so the members of that component never have to meet each other.
     """
-    labelled = materialise(_with_component(members, labels), "labelled")
     buckets = (
-        labelled.groupBy("bucket", "component")
+        members.groupBy("bucket", "component")
         .agg(F.count("*").alias("n_nodes"), F.min("size").alias("size"), F.max("reach").alias("reach"))
         .groupBy("bucket")
         .agg(
@@ -208,16 +211,16 @@ def _outsiders(members: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("n_components > 1 AND least_size <= most_reach")
     )
-    joined = lookup_join(labelled, materialise(buckets, "buckets"), "bucket", "left")
+    joined = lookup_join(members, materialise(buckets, "buckets"), "bucket", "left")
     return joined.where("component != largest AND size <= most_reach AND least_size <= reach").select(members.columns)
 
 
-def _stars(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
+def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Pair each hub with the members of its bucket that are in another component and could be linked to it."""
-    hubs = _with_component(hubs, labels).selectExpr(
+    hubs = hubs.selectExpr(
         "bucket", "node AS hub", "size AS hub_size", "reach AS hub_reach", "component AS hub_component"
     )
-    pairs = lookup_join(materialise(_with_component(members, labels), "labelled"), hubs, "bucket", "left")
+    pairs = lookup_join(members, hubs, "bucket", "left")
     return pairs.where("component != hub_component AND size <= hub_reach AND hub_size <= reach")
 
 
