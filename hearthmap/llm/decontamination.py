@@ -24,7 +24,8 @@ from hearthmap.operators.joins import lookup_join
 from hearthmap.sources.scratch import materialise
 
 _FINGERPRINTED = f"""{DOC}, n_words bigint, prints array<struct<
-    fingerprint: bigint, span: bigint, position: bigint, before: array<binary>, gram: array<binary>, after: array<binary>
+    fingerprint: bigint, span: bigint, position: bigint,
+    before: array<binary>, gram: array<binary>, after: array<binary>
 >>"""
 
 

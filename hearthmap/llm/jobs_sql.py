@@ -42,7 +42,7 @@ FROM judged GROUP BY doc_id
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 linked AS (
-    SELECT *, CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
+    SELECT *, if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS first
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,

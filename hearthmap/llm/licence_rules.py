@@ -60,7 +60,7 @@ SENTENCES = {
     "BSD_NO_ENDORSEMENT": "be used to endorse or promote products derived from this software",
     "BSD_AS_IS": "this software is provided by .{1,120} as is and any express(?:ed)? or implied warranties",
     "BSD_NO_LIABILITY": "in no event shall .{1,120} be liable for any (?:special )?direct indirect",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "ISC_KEEP_NOTICE": "provided that the above copyright notice and this permission notice appear in all copies",
     "ISC_AS_IS": "the software is provided as is and .{1,60} disclaims? all warranties",
     "ZLIB_AS_IS": "this software is provided as is without any express or implied warranty",

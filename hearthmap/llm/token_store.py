@@ -159,7 +159,7 @@ def _file_header(dictionary: bytes) -> bytes:
 def _train_dictionary(texts: DataFrame, serialise, compression: Compression) -> bytes:
     short = F.when(F.octet_length("text") <= compression.sample_text_bytes, F.col("text"))
     sample = bounded_sample(texts.withColumn("text", short), compression.sample_documents, "doc.hash").dropna()
-    arrays = map_slices(sample, lambda batch: {"ids": [ids.tobytes() for ids in serialise(batch["text"])]}, "ids binary")
+    arrays = map_slices(sample, lambda batch: {"ids": list(map(bytes, serialise(batch["text"])))}, "ids binary")
     samples = arrays.toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(compression.dictionary_bytes, samples, k=200, d=6).as_bytes()

@@ -53,7 +53,7 @@ def kept_rows(result: DataFrame, given: DataFrame) -> Counter:
 
 
 def counted(result: DataFrame) -> Counter:
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result.collect())
+    return Counter(tuple(tuple(item) if isinstance(item, list) else item for item in row) for row in result.collect())
 
 
 def lower(text: str | None) -> str:

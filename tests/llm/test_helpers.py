@@ -38,7 +38,7 @@ def test_bloom_filters_miss_nothing_and_claim_little(spark):
 
 
 def test_components_contract_chains_and_stars_that_exceed_one_task(spark):
-    links = spark.range(300).selectExpr("id AS node", "IF(id < 150, id + 1, 1000) AS hub").where("node NOT IN (70, 150)")
+    links = spark.range(300).where("id NOT IN (70, 150)").selectExpr("id AS node", "IF(id < 150, id + 1, 1000) AS hub")
     groups = {}
     for node, component in components(links, links_per_task=40).collect():
         groups.setdefault(component, set()).add(node)
