@@ -13,7 +13,7 @@ from hearthmap.session import build_session
 from hearthmap.sources.dataset import Dataset
 from hearthmap.sources.price_database import PriceDatabase
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "ENGLAND_AND_WALES",
