@@ -76,12 +76,14 @@ def nearest_neighbours(
     With a ``tolerance``, a neighbour may be that fraction further away than the true one, which saves work.
 
     Rows may stand for shapes that lie within ``reach`` metres of their point and cover all within ``core`` of it. Every
-    target that could be among the nearest is then returned, with an upper bound of its distance.
+    target that could be among the nearest is then returned, with an upper bound of its distance. No cut can part a heap
+    of overlapping shapes, so it is dealt out over tasks, and a query near it gets a row from each of them.
     """
     keys = list(keys)
     searches = [search] if isinstance(search, Search) else list(search.values()) or [Search()]
     radius, most = max(each.radius for each in searches), max(each.k for each in searches)
-    if math.isfinite(radius) and "reach" in [*queries.columns, *targets.columns]:
+    are_shapes = "reach" in targets.columns
+    if math.isfinite(radius) and (are_shapes or "reach" in queries.columns):
         raise ValueError("shapes can only be searched without a radius")
     pending = queries.select(*keys, *_place(queries), F.struct("*").alias("_query"))
     targets = _searched_targets(targets, search, keys)
@@ -95,7 +97,7 @@ def nearest_neighbours(
             pairs = _first_pairs(query_cells, target_cells, keys, around)
         else:
             pairs = _child_pairs(query_cells, target_cells, keys, crowded)
-        plan = _CellPlan(_relevant_pairs(pairs, keys, tolerance), keys, side, limits)
+        plan = _CellPlan(_relevant_pairs(pairs, keys, tolerance), keys, side, limits, are_shapes)
         work += [plan.settled_queries(pending), plan.candidates(targets)]
         if not plan.needs_cutting:
             break
@@ -141,7 +143,7 @@ def nearly_nearest(queries: DataFrame, targets: DataFrame, tolerance: float = 0.
 class _CellPlan:
     """For cells of one size: which query cells are cut further, and which candidates go to each of the others."""
 
-    def __init__(self, pairs: DataFrame, keys: list[str], side: float, limits: CellLimits):
+    def __init__(self, pairs: DataFrame, keys: list[str], side: float, limits: CellLimits, are_shapes: bool):
         self._keys, self._side = keys, side
         over_limit = F.col("candidates") > limits.candidates
         stored = materialise(pairs, "cell-pairs")
@@ -153,18 +155,25 @@ class _CellPlan:
         peak = peak.fillna(0).first()
         worth_it = peak.crowded_pairs > limits.negligible_pairs or peak.candidates > limits.candidates * _CUT**2
         self.needs_cutting = worth_it and side > _SMALLEST_SIDE_M
-        self._needs_sharing = peak.queries > limits.queries
+        has_heaps = are_shapes and peak.candidates > limits.candidates
+        self._needs_sharing = has_heaps or peak.queries > limits.queries
         self._pairs = stored.withColumns(
-            {"_cut": over_limit & self.needs_cutting, "_shares": F.ceil(F.col("q_n") / limits.queries)}
+            {
+                "_cut": over_limit & self.needs_cutting,
+                "_shares": F.ceil(F.col("q_n") / limits.queries),
+                "_heaps": F.ceil(F.col("candidates") / limits.candidates) if has_heaps else F.lit(1),
+            }
         )
         self.crowded_pairs = self._pairs.where("_cut")
 
     def settled_queries(self, queries: DataFrame) -> DataFrame:
         cell, share = [*self._keys, *_QUERY_CELL], F.lit(0)
         if self.needs_cutting or self._needs_sharing:
-            unusual = self._pairs.where("_cut OR _shares > 1").select(*cell, "_cut", "_shares").distinct()
-            queries = attach_summary(queries, unusual, cell).where("_cut IS NOT TRUE")
-            share = F.pmod(row_hash(queries.select("_query")), F.coalesce("_shares", F.lit(1)))
+            unusual = self._pairs.where("_cut OR _shares * _heaps > 1").select(*cell, "_cut", "_shares", "_heaps")
+            queries = attach_summary(queries, unusual.distinct(), cell).where("_cut IS NOT TRUE")
+            own = F.pmod(row_hash(queries.select("_query")), F.col("_shares"))
+            queries = queries.fillna(1, ["_shares", "_heaps"]).withColumn("_first", own * F.col("_heaps"))
+            share = F.explode(F.expr("sequence(_first, _first + _heaps - 1)"))
         return self._as_work(queries, share, "_query")
 
     def candidates(self, targets: DataFrame) -> DataFrame:
@@ -172,7 +181,8 @@ class _CellPlan:
         wanted = self._pairs.where("NOT _cut").drop("_cut", "q_n", "t_n", "candidates")
         gap = _length("x - q_east, q_west - x, 0", "y - q_north, q_south - y, 0")
         copies = lookup_join(targets, wanted, cell).where(f"{gap} - q_reach - reach <= least(bound, radius)")
-        return self._as_work(copies, F.explode(F.expr("sequence(0, _shares - 1)")), *_LAYER, "target_id")
+        shares = F.expr("sequence(pmod(xxhash64(target_id), _heaps), _shares * _heaps - 1, _heaps)")
+        return self._as_work(copies, F.explode(shares), *_LAYER, "target_id")
 
     def _as_work(self, rows: DataFrame, share: Column, *columns: str) -> DataFrame:
         side = F.lit(self._side).alias("_side")

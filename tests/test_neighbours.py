@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -95,6 +96,14 @@ def test_shapes_get_every_target_that_could_be_among_the_nearest(spark):
             assert (query_id, target_id) in candidates
 
 
+def test_a_heap_of_overlapping_shapes_is_dealt_out_over_tasks(spark):
+    heap = spark.range(200).selectExpr("id AS target_id", "'a' AS layer", "double(id) AS x", "0D AS y", "1e4 AS reach")
+    shapes = spark.range(5).selectExpr("id AS query_id", "1D AS x", "double(id) AS y", "1D AS reach")
+    found = nearest_neighbours(shapes, heap, Search(2), limits=CellLimits(candidates=25, queries=2))
+    assert as_tuples(neighbour_rows(found).select("query_id", "target_id")) == list(product(range(5), range(200)))
+    assert max(len(row.neighbours["a"].ids) for row in found.collect()) < 50
+
+
 def test_fewer_targets_than_k_and_one_exactly_on_the_radius(spark):
     targets = [(1, 0, "a", 3.0, 4.0), (2, 0, "a", -5.0, 0.001), (3, 0, "unsearched", 0.0, 0.0)]
     assert search_rows(spark, [(9, 0, 0.0, 0.0)], targets, {"a": Search(50, 5)}) == [(9, "a", 1, 1, 5.0)]
