@@ -8,7 +8,7 @@ from hearthmap.functions.periods import sale_year
 from hearthmap.operators.areas import area_postcodes, passing_sales
 from hearthmap.operators.ranking import latest_rows
 from hearthmap.operators.trends import monthly_baseline
-from hearthmap.sources.database import MERGE_EVERY, Database, MergingTable
+from hearthmap.sources.database import Database
 from hearthmap.sources.lines import accepted, check_lines, rejected
 from hearthmap.sources.loading import file_year, with_ids
 from hearthmap.sources.maintenance import CHANGE_ORDER, SALE_KEY, has_known_status
@@ -16,6 +16,7 @@ from hearthmap.sources.price_database import STORED_SALES, PriceDatabase, last_i
 from hearthmap.sources.schemas import SALES
 from hearthmap.sources.scratch import scratch_scope
 from hearthmap.streaming.runtime import LARGE_STATE, SMALL_STATE, start
+from hearthmap.streaming.sinks import MERGE_EVERY, MergingTable, append_batch
 
 APPENDED_SALES = "appended_sales"
 INGESTED_SALES = "ingested_sales"
@@ -32,8 +33,8 @@ def ingest_lines(lines: DataFrame, database: PriceDatabase, interval: str | None
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            database.rejected_sales.append_batch(rejected(batch), INGESTED_SALES, batch_id)
-            table.append_batch(accepted(batch).select("line_id", file_year(), *SALES.names), INGESTED_SALES, batch_id)
+            append_batch(database.rejected_sales, rejected(batch), INGESTED_SALES, batch_id)
+            append_batch(table, accepted(batch).select("line_id", file_year(), *SALES.names), INGESTED_SALES, batch_id)
         finally:
             batch.unpersist()
 
@@ -59,8 +60,8 @@ def append_lines(lines: DataFrame, database: PriceDatabase, interval: str | None
         with scratch_scope(batch.sparkSession):
             numbered = with_ids(batch, after)
             new = accepted(numbered).select("*", file_year(), F.col("line_id").alias("streamed_line"))
-            database.rejected_sales.append_batch(rejected(numbered), APPENDED_SALES, batch_id)
-            known_version = sales.append_batch(lay_out_sales(new), APPENDED_SALES, batch_id, lay_out_sales, base)
+            append_batch(database.rejected_sales, rejected(numbered), APPENDED_SALES, batch_id)
+            known_version = append_batch(sales, lay_out_sales(new), APPENDED_SALES, batch_id, lay_out_sales, base)
             known_id = after + new.count()
 
     return start(_checked(lines, database), database, APPENDED_SALES, write, interval)
@@ -78,7 +79,7 @@ def drop_repeats(sales: DataFrame, database: Database, interval: str | None = No
         if table.head().includes(DISTINCT_SALES, batch_id):
             # Even a repeated batch has to be computed in full, or its state would not be saved.
             batch.write.format("noop").mode("append").save()
-        table.append_batch(batch, DISTINCT_SALES, batch_id)
+        append_batch(table, batch, DISTINCT_SALES, batch_id)
 
     arrivals = sales.withColumn("batch_time", F.current_timestamp()).groupBy(SALES.names)
     first_seen = arrivals.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
@@ -128,7 +129,7 @@ def track_changes(changes: DataFrame, database: PriceDatabase, interval: str | N
     details = [F.when(~deleted, F.col(name)).alias(name) for name in ("price", "date_of_transfer", "postcode")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        database.rejected_changes.append_batch(batch.where(~has_known_status()).distinct(), SALE_STATES, batch_id)
+        append_batch(database.rejected_changes, batch.where(~has_known_status()).distinct(), SALE_STATES, batch_id)
         known = batch.where(has_known_status())
         states = known.select(SALE_KEY, "change_id", "published_at", deleted.alias("deleted"), *details)
         table.upsert(states, SALE_STATES, batch_id)

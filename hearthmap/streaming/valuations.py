@@ -7,6 +7,7 @@ from hearthmap.operators.valuation import Valuer
 from hearthmap.sources.database import Database
 from hearthmap.sources.scratch import scratch_scope
 from hearthmap.streaming.runtime import start
+from hearthmap.streaming.sinks import append_batch
 
 VALUATIONS = "streamed_valuations"
 
@@ -21,6 +22,6 @@ def value_requests(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.head().includes(VALUATIONS, batch_id):
             with scratch_scope(batch.sparkSession):
-                table.append_batch(valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
+                append_batch(table, valuer.models_for(batch).predictions(), VALUATIONS, batch_id)
 
     return start(requests, database, VALUATIONS, write, interval)

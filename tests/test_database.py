@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hearthmap.sources import database as storage
 from hearthmap.sources import scratch
-from hearthmap.sources.database import Database, MergingTable
+from hearthmap.sources.database import Database
 from hearthmap.sources.scratch import materialise, scratch_path, scratch_scope
+from hearthmap.streaming import sinks
+from hearthmap.streaming.sinks import MergingTable, append_batch
 from tests.support import as_tuples
 
 
@@ -69,13 +71,13 @@ def test_upserts_survive_compaction_and_repeats(spark, database):
 
 
 def test_a_long_stream_keeps_few_folders_and_removes_only_what_it_wrote(spark, database, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_EVERY", 3)
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
     monkeypatch.setattr(storage, "KEPT_VERSIONS", 2)
-    database.table("numbers").append_batch(spark.range(1), "stream", 0)
+    append_batch(database.table("numbers"), spark.range(1), "stream", 0)
     table = database.table("numbers")
     (of_earlier_run,) = Path(table.folder, "data").iterdir()
     for step in range(1, 20):
-        table.append_batch(spark.range(step, step + 1, numPartitions=1), "stream", step)
+        append_batch(table, spark.range(step, step + 1, numPartitions=1), "stream", step)
     assert as_tuples(table.read()) == [(step,) for step in range(20)]
     assert len(table.head().folders) == 4 and table.unused_folders() == [str(of_earlier_run)]
     assert len(list(Path(table.folder, "commits").glob("*.json"))) == 3
