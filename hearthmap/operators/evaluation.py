@@ -17,7 +17,7 @@ from hearthmap.operators.regression import fit_quality, solve, squared_error
 from hearthmap.operators.transactions import POINT, Day, locate, locate_totals, with_double_point
 from hearthmap.operators.trends import Baseline, with_monthly_average
 from hearthmap.operators.valuation import LocalModels, Valuer
-from hearthmap.sources.scratch import materialise
+from hearthmap.sources.scratch import materialise, side_by_side
 
 # Powers of log prices are taken about this value, the log of some 160,000 pounds, so that their sums keep their digits.
 _TYPICAL_LOG_PRICE = 12
@@ -185,7 +185,9 @@ class CrossValidation:
 
     @cached_property
     def _fold_cohorts(self) -> DataFrame:
-        deals = self._deal(self.local.training_cohorts.select("site_id", *POINT, *self.local.market.feature_names))
+        spark = self.local.valuer.cohorts.sparkSession
+        members, _ = side_by_side(spark, lambda: self.local.training_cohorts, lambda: self._piles)
+        deals = self._deal(members.select("site_id", *POINT, *self.local.market.feature_names))
         return materialise(deals.select("*", F.inline("turns")).drop("turns").select("*", self._fold()), "fold-cohorts")
 
     @cached_property

@@ -25,6 +25,9 @@ MAX_COUNT = 50
 # The tag set of a feature that ``by_tagset`` measures for each set in turn.
 EVERY_SET = "*"
 
+# A point is compared with up to this many POIs of a set directly. More of them are worth a search.
+_FEW_POIS = 64
+
 
 @dataclass(frozen=True)
 class Closest:
@@ -159,16 +162,28 @@ class PoiFeatures:
 
         boxes = materialise(rows.groupBy(key, "box").agg(of_any_point("_met"), of_any_point("_doubted")), "boxes")
         targets = self._open_targets(boxes, key)
-        searched = nearest_neighbours(rows.where("size(_doubted) > 0"), targets.dropna(), self._searches, [key])
-        corrected = {
-            feature.name: F.when(F.array_contains("_doubted", feature.tagset), self._measure(feature)).otherwise(
-                F.col(feature.name)
-            )
-            for feature in self.features
-        }
-        rows = rows.where("size(_doubted) = 0").unionByName(searched.withColumns(corrected).drop("neighbours"))
-        layers = boxes.select(key, F.explode("_met").alias("layer")).union(targets.select(key, "layer"))
-        rows = attach_summary(rows, layers.groupBy(key).agg(F.collect_set("layer").alias("_present")), [key])
+        layers = boxes.select(key, F.explode("_met").alias("layer")).unionByName(targets, allowMissingColumns=True)
+        per_box = layers.groupBy(key).agg(
+            F.collect_set("layer").alias("_present"),
+            F.expr("collect_list(struct(layer, x, y)) FILTER (WHERE x IS NOT NULL AND NOT many) AS _few"),
+            F.expr("collect_set(layer) FILTER (WHERE many) AS _many"),
+        )
+        rows = attach_summary(rows, per_box, [key])
+
+        def corrected(feature: Feature, layers: str, value: Column) -> Column:
+            return F.when(F.array_contains(layers, feature.tagset), value).otherwise(F.col(feature.name))
+
+        def among_few(feature: Feature) -> Column:
+            own = F.filter("_few", lambda poi: poi["layer"] == feature.tagset)
+            gaps = F.transform(own, lambda poi: F.sqrt(sum(F.pow(F.col(axis) - poi[axis], 2) for axis in "xy")))
+            return feature.measure(F.sort_array(gaps))
+
+        rows = rows.withColumns({each.name: corrected(each, "_doubted", among_few(each)) for each in self.features})
+        if not targets.where("many").isEmpty():
+            is_open = F.arrays_overlap("_doubted", "_many")
+            searched = nearest_neighbours(rows.where(is_open), targets.where("many"), self._searches, [key])
+            answers = {each.name: corrected(each, "_many", self._measure(each)) for each in self.features}
+            rows = rows.where(~is_open).unionByName(searched.withColumns(answers).drop("neighbours"))
         values = [F.when(F.array_contains("_present", each.tagset), F.col(each.name)) for each in self.features]
         return rows.select(*columns, *[value.alias(name) for value, name in zip(values, self.names)])
 
@@ -201,13 +216,20 @@ class PoiFeatures:
         )
 
     def _open_targets(self, boxes: DataFrame, key: str) -> DataFrame:
-        """Store the POIs of each box's ``_doubted`` sets, and one blank row for any other set that meets it."""
+        """Store the POIs of each box's ``_doubted`` sets, and one blank row for any other set that meets it.
+
+        ``many`` marks the sets that a box has too many of for its points to go through one by one.
+        """
         open_layers = F.array_union("_doubted", F.array_except(F.lit(list(self._searches)), "_met"))
         boxes = boxes.select(key, "box", "_doubted", F.explode(open_layers).alias("layer"))
         met = geometries_meeting_boxes(self._pois.withColumn("layer", F.explode("tagsets")), boxes, "layer")
         target = F.when(F.expr("array_contains(_doubted, layer)"), F.expr("struct(poi_id AS target_id, x, y)"))
         targets = met.withColumn("_target", target).select(key, "layer", "_target.*")
-        return materialise(targets.distinct(), "pois-in-boxes")
+        targets = materialise(targets.distinct(), "pois-in-boxes")
+        crowded = targets.groupBy(key, "layer").agg((F.count("*") > _FEW_POIS).alias("many")).where("many")
+        if crowded.isEmpty():
+            return targets.withColumn("many", F.lit(False))
+        return attach_summary(targets, crowded, [key, "layer"]).fillna(False, "many")
 
     def _queries(self, points: DataFrame) -> DataFrame:
         return materialise(with_position(points, self._projection), "positions")

@@ -1,5 +1,7 @@
 """Joins that depend on whole shapes: nearest geometries, and the outlines that cover a point."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hearthmap.operators.joins import lookup_join, spread
 from hearthmap.operators.neighbours import Search, nearest_neighbours, neighbour_rows
 from hearthmap.operators.pois import with_centroid, without_surplus_copies
 from hearthmap.operators.ranking import top_rows
-from hearthmap.sources.scratch import materialise
+from hearthmap.sources.scratch import materialise, side_by_side
 
 # An outline is cut into one horizontal band for every so many of its vertices.
 _VERTICES_PER_BAND = 4
@@ -27,9 +29,10 @@ def nearest_centroids(shapes: DataFrame, pois: DataFrame, k: int = 50, projectio
 
     Returns the row's other columns with ``rank_no``, ``neighbour_id`` and ``distance_m``.
     """
-    queries = materialise(with_centroid(shapes, projection).drop("geometry"), "centroids")
+    queries = with_centroid(shapes, projection).drop("geometry")
     targets = with_centroid(pois, projection).selectExpr("'poi' AS layer", "poi_id AS target_id", "x", "y")
-    found = neighbour_rows(nearest_neighbours(queries, materialise(targets, "centroids"), Search(k)))
+    sides = side_by_side(pois.sparkSession, *[partial(materialise, side, "centroids") for side in (queries, targets)])
+    found = neighbour_rows(nearest_neighbours(*sides, Search(k)))
     return found.withColumnRenamed("target_id", "neighbour_id").drop("x", "y", "layer")
 
 
@@ -43,8 +46,9 @@ def nearest_geometries(
     """
     # Copies of one geometry are measured once.
     copies = with_computed(shapes.select(shape_id, "geometry"), {"shape": fingerprint("geometry")})
-    own = _outlined(top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry"), projection)
-    others = _outlined(pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry"), projection)
+    own = top_rows(copies, ["shape"], [shape_id], 1, "_copy").select("shape", "geometry")
+    others = pois.selectExpr("'poi' AS layer", "poi_id AS target_id", "geometry")
+    own, others = side_by_side(pois.sparkSession, *[partial(_outlined, side, projection) for side in (own, others)])
     others = without_surplus_copies(others, k, poi_id="target_id")
 
     found = nearest_neighbours(own.select("shape", "x", "y", "reach"), others, Search(k))

@@ -21,7 +21,7 @@ from hearthmap.operators.neighbourhoods import Growth, grow_neighbourhoods
 from hearthmap.operators.regression import fit, prediction, terms_of
 from hearthmap.operators.transactions import POINT, cohorts_by_point, locate, with_double_point
 from hearthmap.operators.trends import Baseline, with_monthly_average
-from hearthmap.sources.scratch import materialise
+from hearthmap.sources.scratch import materialise, side_by_side
 
 # POIs count if they meet a box with the neighbourhood's centre and this many times its sides.
 POI_BOX_SCALE = 2
@@ -123,11 +123,15 @@ class LocalModels:
     @cached_property
     def _measured(self) -> DataFrame:
         """The members and the sites' own points, measured together so that both get the same features."""
-        points = self.members.unionByName(self._sites.drop("box"), allowMissingColumns=True)
-        points = materialise(points.withColumnRenamed("poi_box", "box"), "members")
+
+        def stored_points() -> DataFrame:
+            points = self.members.unionByName(self._sites.drop("box"), allowMissingColumns=True)
+            return materialise(points.withColumnRenamed("poi_box", "box"), "members")
+
+        points, measurer = side_by_side(self._checked.sparkSession, stored_points, lambda: self.valuer.poi_features)
         distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
         clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
-        measured = self.valuer.poi_features.within_wide_boxes(points, "site_id").withColumns(clipped)
+        measured = measurer.within_wide_boxes(points, "site_id").withColumns(clipped)
         return materialise(measured.drop("max_distance"), "featured")
 
     @property

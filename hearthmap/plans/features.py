@@ -14,7 +14,7 @@ from hearthmap.operators.market import Market
 from hearthmap.operators.transactions import cohorts_by_point
 from hearthmap.sources.database import Database
 from hearthmap.sources.dataset import Dataset
-from hearthmap.sources.scratch import materialise, scratch_scope
+from hearthmap.sources.scratch import materialise, scratch_scope, side_by_side
 
 AREA_FEATURES = (Closest("school"), Count("food", 500), Count("amenity", 2000), Closest("airfield"))
 
@@ -27,8 +27,11 @@ def standard_market(data: Dataset) -> Market:
 def poi_features(spark: SparkSession, data_dir: str, features: Sequence[FeatureSpec] = AREA_FEATURES) -> DataFrame:
     """Distance and count features for the sales of every study area, from the POIs that meet that area's box."""
     data = Dataset(spark, data_dir)
-    measurer = PoiFeatures(data.pois, data.tag_rules, features)
-    postcodes = area_postcodes(data.study_areas, data.gazetteer)
+    measurer, postcodes = side_by_side(
+        spark,
+        lambda: PoiFeatures(data.pois, data.tag_rules, features),
+        lambda: area_postcodes(data.study_areas, data.gazetteer),
+    )
     postcodes = measurer.within_boxes(postcodes, area_boxes(data.study_areas), "area_id")
     postcodes = materialise(postcodes.drop("latitude", "longitude"), "area-features")
     sales = spread(data.sales.select("db_id", "postcode"))

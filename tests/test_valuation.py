@@ -64,7 +64,9 @@ def test_counts_from_cell_totals_equal_counts_of_single_points(spark, either_joi
     assert as_tuples(grown.select("latitude", "width_km", "sale_count")) == list(expected.values())
 
 
-def test_a_dense_town_does_not_copy_its_pois_for_each_site(spark, stored_tables):
+@pytest.mark.parametrize("few_pois", [64, 1])
+def test_a_dense_town_does_not_copy_its_pois_for_each_site(spark, stored_tables, monkeypatch, few_pois):
+    monkeypatch.setattr("hearthmap.operators.features._FEW_POIS", few_pois)
     shapes = [("shop", point(longitude, latitude)) for latitude, longitude in town(spark, 3000, 3, 0.03).collect()]
     shapes += [("halt", point(0.027, 52.0)), ("halt", point(0.0, 52.021)), ("river", line((-1, 52.02), (1.01, 52.02)))]
     pois = spark.createDataFrame([(n, {key: "yes"}, shape) for n, (key, shape) in enumerate(shapes)], SCHEMAS["pois"])
