@@ -28,7 +28,8 @@ def keyed_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a corpus that is one small file, on which one task would work alone. Any other stays where it is."""
-    return spread(rows) if len(rows.inputFiles()) == 1 else rows
+    dealt = spread(rows)
+    return dealt if dealt is rows or len(rows.inputFiles()) == 1 else rows
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", key: Column | None = None) -> DataFrame:
