@@ -4,11 +4,14 @@ A text is scored in windows of two strides that overlap by one. Only a window's
 scored exactly once and sees more than one stride of context, up to two. The model is one block: masked attention with
 a learned bias for each distance, then a feed-forward layer, both with residual connections.
 
-A softmax over the whole vocabulary would cost far more than all the rest, so an id is predicted as three digits of its
-frequency rank, each by a small softmax that starts from the corpus's own counts (Goodman, 2001).
+A softmax over the whole vocabulary would cost far more than all the rest. An id is instead predicted as a path down a
+Huffman tree, with one small softmax per node (Morin and Bengio, 2005). The biases of those are not learned by gradient
+steps but counted, for each previous id, so the network's few weights are all spent on what the wider context adds.
 """
 
+import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,20 +19,24 @@ import numpy as np
 
 from hearthmap.llm.arrays import bounds_of, ragged_range
 
-_DIGITS = 3
-_WINDOWS_AT_ONCE = 128
+_BRANCHES = 16
+_IDS_AT_ONCE = 4096
+
+# Biases depend on the previous id at this many of the busiest nodes, and tell this many of the commonest ids apart.
+_BUSY_NODES = 32
+_CONTEXTS = 2048
 
 # Logits are kept within this size, so that their exponentials fit single precision without being shifted.
-_MAX_LOGIT = 48
+_MAX_LOGIT = 32
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of the model. The defaults score about two million ids a second on one core."""
+    """The size of the model. With the defaults, one core trains on about a million ids a second."""
 
-    width: int = 16
-    hidden: int = 32
-    stride: int = 16
+    width: int = 8
+    hidden: int = 16
+    stride: int = 8
 
 
 class Windows(NamedTuple):
@@ -40,36 +47,97 @@ class Windows(NamedTuple):
     is_real: np.ndarray
 
 
+class CodeTree:
+    """A Huffman tree of the ids, so that common ones are reached in the fewest steps. Every id counts a half more.
+
+    At each ``level`` below its ``depth``, the path to an id takes ``branch[level, id]`` of ``node[level, id]``.
+    ``prior`` has shares by branch: a row for each node, and then for each busy node a row per previous id.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.n_ids = len(counts)
+        n_nodes = max(math.ceil((self.n_ids - 1) / (_BRANCHES - 1)), 1)
+        n_leaves = n_nodes * (_BRANCHES - 1) + 1
+        waiting = sorted(zip(np.pad(counts + 0.5, (0, n_leaves - self.n_ids)).tolist(), range(n_leaves)))
+        parent, branch = np.zeros((2, n_leaves + n_nodes), np.int32)
+        depth, self.prior = np.zeros(len(parent), np.uint8), np.zeros((n_nodes, _BRANCHES), np.float32)
+        families = []
+        for node in range(n_nodes):
+            masses, children = map(list, zip(*[heapq.heappop(waiting) for _ in range(_BRANCHES)]))
+            parent[children], branch[children] = n_leaves + node, np.arange(_BRANCHES)
+            self.prior[node] = np.divide(masses, sum(masses))
+            heapq.heappush(waiting, (sum(masses), n_leaves + node))
+            families.append(children)
+        for node in reversed(range(n_nodes)):
+            depth[families[node]] = depth[n_leaves + node] + 1
+
+        self.depth = depth[: self.n_ids]
+        self.node, self.branch = np.zeros((2, self.depth.max(), self.n_ids), np.intp)
+        ids = reached = np.arange(self.n_ids)
+        while len(ids):
+            level = depth[reached] - 1
+            self.node[level, ids], self.branch[level, ids] = parent[reached] - n_leaves, branch[reached]
+            ids, reached = ids[level > 0], parent[reached][level > 0]
+
+        self.n_nodes, busy = n_nodes, np.arange(n_nodes)[-_BUSY_NODES:]
+        self._context = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), _CONTEXTS - 1)
+        self._first_busy, self._first_row = busy[0], np.arange(n_nodes)
+        self._first_row[busy] = n_nodes + _CONTEXTS * np.arange(len(busy))
+        self.prior = np.concatenate([self.prior, self.prior[busy].repeat(_CONTEXTS, axis=0)])
+
+    def steps(self, previous: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, the node, row of ``prior`` and branch of the targets that go on. The deepest come first."""
+        depths, context = self.depth.take(targets), self._context.take(previous)
+        for level in range(depths.max(initial=0)):
+            count = np.count_nonzero(depths > level)
+            node = self.node[level].take(targets[:count])
+            row = self._first_row.take(node) + context[:count] * (node >= self._first_busy)
+            yield node, row, self.branch[level].take(targets[:count])
+
+    def tally(self, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray, begin_id: int) -> None:
+        """Add to the flat ``counts`` how often some texts, none empty, take each branch in each row of ``prior``."""
+        previous, order = np.roll(ids, 1), np.argsort(~self.depth.take(ids), kind="stable")
+        previous[bounds[:-1]] = begin_id
+        for _, row, branch in self.steps(previous.take(order), ids.take(order).astype(np.intp)):
+            np.add.at(counts, row * _BRANCHES + branch, 1)
+
+    def condition(self, tally: np.ndarray) -> None:
+        """Move each row of ``prior`` towards its counts, the further the more there are."""
+        counts = tally.reshape(self.prior.shape) + _BRANCHES * self.prior
+        self.prior = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 class AttentionModel:
-    """A model for ids that the training texts hold ``counts`` times each. All its weights are in one flat vector."""
+    """A model of the ids of a tree. All its weights are in one flat vector, of which ``parts`` are named views."""
 
     def __init__(
-        self, counts: np.ndarray, begin_id: int, shape: Architecture = Architecture(), weights: np.ndarray | None = None
+        self, tree: CodeTree, begin_id: int, shape: Architecture = Architecture(), weights: np.ndarray | None = None
     ):
-        self.counts, self.begin_id, self.shape = counts, begin_id, shape
-        self._base = base = math.ceil(len(counts) ** (1 / _DIGITS) - 1e-9)
-        by_frequency = np.argsort(-counts, kind="stable")
-        rank, first_nodes = np.argsort(by_frequency), bounds_of(base ** np.arange(_DIGITS))
-        mass = np.pad(counts[by_frequency] + 0.5, (0, base**_DIGITS - len(counts)))
-        # For each digit and id: the node of the tree at which that digit is chosen, and the digit.
-        self._node = [first_nodes[level] + rank // base ** (_DIGITS - level) for level in range(_DIGITS)]
-        self._digit = [rank // base ** (_DIGITS - 1 - level) % base for level in range(_DIGITS)]
-        branches = np.concatenate([mass.reshape(base**level, base, -1).sum(axis=2) for level in range(_DIGITS)])
-        self._prior = (branches / np.maximum(branches.sum(axis=1, keepdims=True), 0.5)).astype(np.float32)
-
-        behind = shape.stride + np.arange(shape.stride)[:, None] - np.arange(2 * shape.stride)
+        self.tree, self.begin_id, self.shape = tree, begin_id, shape
+        width, hidden, stride = shape.width, shape.hidden, shape.stride
+        sizes = {
+            "embedding": (tree.n_ids, width),
+            "distance": (2 * stride,),
+            "query": (width, width),
+            "value": (width, width),
+            "up": (width, hidden),
+            "down": (hidden, width),
+            "gate": (tree.n_nodes, width),
+            "output": (len(tree.node), width, _BRANCHES),
+        }
+        bounds = bounds_of(list(map(math.prod, sizes.values())))
+        self.weights = np.zeros(bounds[-1], np.float32) if weights is None else weights.astype(np.float32)
+        self.parts = {name: flat.reshape(sizes[name]) for name, flat in zip(sizes, np.split(self.weights, bounds[1:]))}
+        behind = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         self._is_visible, self._distance = behind >= 0, np.maximum(behind, 0)
-        initial = _initial_weights(len(counts), len(branches), base, shape)
-        flat = np.concatenate([part.ravel() for part in initial.values()]) if weights is None else weights
-        self.weights = flat.astype(np.float32)
-        views = np.split(self.weights, bounds_of([part.size for part in initial.values()])[1:-1])
-        self.parts = {name: view.reshape(part.shape) for (name, part), view in zip(initial.items(), views)}
+        if weights is None:
+            self._initialise()
 
     def __reduce__(self):
-        return type(self), (self.counts, self.begin_id, self.shape, self.weights)
+        return type(self), (self.tree, self.begin_id, self.shape, self.weights)
 
     def with_weights(self, weights: np.ndarray) -> "AttentionModel":
-        return AttentionModel(self.counts, self.begin_id, self.shape, weights)
+        return AttentionModel(self.tree, self.begin_id, self.shape, weights)
 
     def window_starts(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text of each window, and the position of its first target, such that every id is a target once."""
@@ -87,83 +155,107 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each text's ids."""
         text, start = self.window_starts(bounds)
-        sums = np.empty(len(text))
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            run = slice(first, first + _WINDOWS_AT_ONCE)
+        sums, at_once = np.empty(len(text)), math.ceil(_IDS_AT_ONCE / self.shape.stride)
+        for first in range(0, len(text), at_once):
+            run = slice(first, first + at_once)
             windows = self.windows(ids, bounds, text[run], start[run])
-            state, targets = self._forward(windows.inputs)["state"], windows.targets.ravel()
-            logs = 0
-            for level in range(_DIGITS):
-                _, _, odds, chosen = self._branch(state, targets, level)
-                logs = logs + np.log(odds.take(chosen)) - np.log(_row_sums(odds))
-            sums[run] = _row_sums(logs.reshape(windows.is_real.shape) * windows.is_real)
+            order = self._deepest_first(windows)
+            state, logs = self._forward(windows.inputs)["state"].take(order, 0), np.zeros(len(order), np.float32)
+            for *_, odds, chosen in self._choices(state, windows, order):
+                logs[: len(odds)] += np.log(odds.take(chosen)) - np.log(_row_sums(odds))
+            sums[run] = np.bincount(order // self.shape.stride, logs, len(windows.targets))
         return np.bincount(text, sums, len(bounds) - 1)
 
     def gradients(self, windows: Windows) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each part of the weights, the rows that the windows touch and the gradient of their loss there."""
         w, stride, width = self.parts, self.shape.stride, self.shape.width
-        kept, targets = self._forward(windows.inputs), windows.targets.ravel()
-        x, state, attention = kept["x"], kept["state"], kept["odds"] / kept["total"].reshape(-1, stride, 1)
-
-        d_state, d_output, nodes, d_gates = 0, [], [], []
-        for level in range(_DIGITS):
-            node, gate, d_logits, chosen = self._branch(state, targets, level)
-            d_logits *= (windows.is_real.ravel() / _row_sums(d_logits))[:, None]
-            d_logits.ravel()[chosen] -= windows.is_real.ravel()
-            d_gated = d_logits @ w["output"][level].T
-            d_state = d_state + d_gated * gate
-            d_output.append((state * gate).T @ d_logits)
-            nodes.append(node)
-            d_gates.append(d_gated * state)
-
-        d_sum = d_state * (1 - state * state)
-        d_hidden = d_sum @ w["down"].T * (kept["hidden"] > 0)
-        d_mixed = d_sum + d_hidden @ w["up"].T
-        d_context = (d_mixed @ w["value"].T).reshape(-1, stride, width)
-        d_scores = attention * (d_context @ x.mT)
-        d_scores -= attention * _row_sums(d_scores)[..., None]
+        kept, order = self._forward(windows.inputs), self._deepest_first(windows)
+        back = {name: w[name].mT.copy() for name in ("output", "down", "up", "value", "query")}
+        x, attention, state = kept["x"], kept["attention"], kept["state"].take(order, 0)
+
+        # The last row stays zero, for the positions that have no real target.
+        d_state, d_output = np.zeros((len(order) + 1, width), np.float32), np.zeros_like(w["output"])
+        d_gate = np.zeros_like(w["gate"])
+        for level, (node, gate, gated, d_logits, chosen) in enumerate(self._choices(state, windows, order)):
+            d_logits /= _row_sums(d_logits)[:, None]
+            d_logits.ravel()[chosen] -= 1
+            d_output[level], d_gated = gated.T @ d_logits, d_logits @ back["output"][level]
+            d_state[: len(node)] += d_gated * gate
+            _add_to_rows(d_gate, node, d_gated * state[: len(node)])
+        place = np.full(windows.targets.size, len(order))
+        place[order] = np.arange(len(order))
+
+        d_sum = d_state.take(place, 0) * (1 - np.square(kept["state"]))
+        d_hidden = d_sum @ back["down"] * (kept["hidden"] > 0)
+        d_mixed = d_sum + d_hidden @ back["up"]
+        d_context = d_mixed @ back["value"]
+        d_scores = d_context.reshape(-1, stride, width) @ kept["keys"]
+        d_scores -= _row_sums(d_context * kept["context"]).reshape(-1, stride, 1)
+        d_scores *= attention
         d_query = (d_scores @ x).reshape(-1, width)
-        d_x = attention.mT @ d_context + d_scores.mT @ kept["query"]
-        d_x[:, stride:] += (d_mixed + d_query @ w["query"].T).reshape(-1, stride, width)
+        d_x = attention.mT @ d_context.reshape(-1, stride, width)
+        d_x += d_scores.mT @ kept["query"]
+        d_x[:, stride:] += (d_mixed + d_query @ back["query"]).reshape(-1, stride, width)
+
+        is_seen = np.zeros(self.tree.n_ids, bool)
+        is_seen[windows.inputs] = True
+        seen, slot = np.flatnonzero(is_seen), np.empty(self.tree.n_ids, np.intp)
+        slot[seen], d_embedding = np.arange(len(seen)), np.zeros((len(seen), width), np.float32)
+        _add_to_rows(d_embedding, slot.take(windows.inputs), d_x)
         dense = {
             "distance": np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel()),
             "query": kept["own"].T @ d_query,
             "value": kept["context"].T @ d_mixed,
             "up": kept["mixed"].T @ d_hidden,
             "down": kept["hidden"].T @ d_sum,
-            "output": np.stack(d_output),
-        }
-        return {name: (slice(None), gradient) for name, gradient in dense.items()} | {
-            "embedding": _summed_by_row(windows.inputs.ravel(), d_x.reshape(-1, width)),
-            "gate": _summed_by_row(np.concatenate(nodes), np.concatenate(d_gates)),
+            "gate": d_gate,
+            "output": d_output,
         }
+        return {name: (slice(None), gradient) for name, gradient in dense.items()} | {"embedding": (seen, d_embedding)}
+
+    def _initialise(self) -> None:
+        """The output weights stay zero, so an untrained model predicts by the counts alone."""
+        random, unit = np.random.default_rng(0), self.shape.width**-0.5
+        spreads = {"embedding": 0.1, "query": unit**2, "value": unit, "up": unit, "down": 1 / self.shape.hidden}
+        for name, spread in spreads.items():
+            self.parts[name][:] = random.normal(0, spread, self.parts[name].shape)
+        self.parts["distance"][:] = -2 * np.log1p(np.abs(np.arange(2 * self.shape.stride) - 1))
+        self.parts["gate"][:] = 1
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The ``state`` at each position of the windows' second halves, with the values that led to it."""
         w, stride, width = self.parts, self.shape.stride, self.shape.width
-        x = w["embedding"].take(inputs, axis=0)
+        x = w["embedding"].take(inputs, 0)
         own = x[:, stride:].reshape(-1, width)
         # With one head, the key projection folds into the query's and the output projection into the value's.
         query = (own @ w["query"]).reshape(-1, stride, width)
-        odds = query @ x.mT
-        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-        odds *= np.exp(w["distance"])[self._distance] * self._is_visible
-        total = _row_sums(odds).reshape(-1, 1)
-        context = (odds @ x).reshape(-1, width) / total
+        keys = x.mT.copy()
+        attention = query @ keys
+        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
+        attention *= np.exp(w["distance"])[self._distance] * self._is_visible
+        attention /= _row_sums(attention)[..., None]
+        context = (attention @ x).reshape(-1, width)
         mixed = own + context @ w["value"]
         hidden = np.maximum(mixed @ w["up"], 0)
         state = np.tanh(mixed + hidden @ w["down"])
-        attended = {"x": x, "own": own, "query": query, "odds": odds, "total": total, "context": context}
+        attended = {"x": x, "keys": keys, "own": own, "query": query, "attention": attention, "context": context}
         return attended | {"mixed": mixed, "hidden": hidden, "state": state}
 
-    def _branch(self, state: np.ndarray, targets: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-        """Each target's node at one level, that node's gate and odds, and the flat index of the target's branch."""
-        node = self._node[level].take(targets)
-        gate = self.parts["gate"].take(node, axis=0)
-        odds = (state * gate) @ self.parts["output"][level]
-        np.exp(odds, out=odds)
-        odds *= self._prior.take(node, axis=0)
-        return node, gate, odds, np.arange(0, odds.size, self._base) + self._digit[level].take(targets)
+    def _deepest_first(self, windows: Windows) -> np.ndarray:
+        """The flat positions of the real targets, in an order in which those that reach any level come first."""
+        depths = (self.tree.depth.take(windows.targets) * windows.is_real).ravel()
+        return np.argsort(~depths, kind="stable")[: np.count_nonzero(depths)]
+
+    def _choices(self, state: np.ndarray, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: the targets' nodes, their gates, the gated states, the odds, and the right odds' places."""
+        steps = self.tree.steps(windows.inputs[:, self.shape.stride :].take(order), windows.targets.take(order))
+        for level, (node, row, branch) in enumerate(steps):
+            gate = self.parts["gate"].take(node, 0)
+            gated = state[: len(node)] * gate
+            odds = gated @ self.parts["output"][level]
+            np.exp(odds, out=odds)
+            odds *= self.tree.prior.take(row, 0)
+            yield node, gate, gated, odds, np.arange(0, odds.size, _BRANCHES) + branch
 
 
 class Adagrad:
@@ -171,7 +263,7 @@ class Adagrad:
 
     def __init__(self, model: AttentionModel, step_size: float):
         self._model, self._step_size = model, step_size
-        self._squares = {name: np.full_like(part, 0.1) for name, part in model.parts.items()}
+        self._squares = {name: np.ones_like(part) for name, part in model.parts.items()}
         # A state lies within 1, so these limits on gates and output weights keep every logit within bounds.
         self._limits = dict.fromkeys(("gate", "output"), math.sqrt(_MAX_LOGIT / model.shape.width))
 
@@ -182,27 +274,13 @@ class Adagrad:
             part[rows] = (part[rows] - self._step_size * gradient / np.sqrt(squares)).clip(-limit, limit)
 
 
-def _initial_weights(n_ids: int, n_nodes: int, base: int, shape: Architecture) -> dict[str, np.ndarray]:
-    """The output weights start at zero, so an untrained model predicts by the counts alone."""
-    random, width, hidden = np.random.default_rng(0), shape.width, shape.hidden
-    return {
-        "embedding": random.normal(0, 0.1, (n_ids, width)),
-        "distance": -2 * np.log1p(np.abs(np.arange(2 * shape.stride) - 1)),
-        "query": random.normal(0, 1 / width, (width, width)),
-        "value": random.normal(0, width**-0.5, (width, width)),
-        "up": random.normal(0, width**-0.5, (width, hidden)),
-        "down": random.normal(0, 1 / hidden, (hidden, width)),
-        "gate": np.ones((n_nodes, width)),
-        "output": np.zeros((_DIGITS, width, base)),
-    }
-
-
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis. For short rows, a product with ones is several times faster than ``sum``."""
     return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
-def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, number = np.unique(rows, return_inverse=True)
-    cells = number[:, None] * values.shape[1] + np.arange(values.shape[1])
-    return distinct, np.bincount(cells.ravel(), values.ravel()).reshape(len(distinct), -1).astype(np.float32)
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at(table, rows, values)``, which is fast only on flat arrays, and faster for two numbers at a time."""
+    pairs = np.float32 if table.shape[1] % 2 else np.complex64
+    cells = np.arange(table.view(pairs).size).reshape(len(table), -1).take(rows, 0)
+    np.add.at(table.view(pairs).ravel(), cells.ravel(), values.view(pairs).ravel())

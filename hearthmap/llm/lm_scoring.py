@@ -4,29 +4,33 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from hearthmap.llm.arrays import binary_array, bytes_of, list_array, owners
-from hearthmap.llm.attention import Adagrad, Architecture, AttentionModel
+from hearthmap.llm.attention import Adagrad, Architecture, AttentionModel, CodeTree
 from hearthmap.llm.documents import on_all_cores, text_or_empty
-from hearthmap.llm.pieces import PieceModel
-from hearthmap.llm.tasks import Shared, fold_arrays, map_slices, slice_ranges
+from hearthmap.llm.tasks import Shared, fold_arrays, map_batches, map_slices, slice_ranges
 from hearthmap.llm.words import Words
 from hearthmap.operators.joins import lookup_join
 from hearthmap.sources.scratch import materialise
 
 # The commonest words, up to this many of up to this length, are sent to every task. The others are joined.
-MAX_COMMON_WORDS = 300_000
+MAX_COMMON_WORDS = 1_000_000
 _MAX_COMMON_BYTES = 32
 
-_SLICE_BYTES = 2 << 20
-_WINDOWS_PER_STEP = 64
+# A task takes at least this many gradient steps over a batch of documents, each on at most this many windows.
+_MIN_STEPS = 32
+_WINDOWS_PER_STEP = 1024
+
+_TALLY_BYTES = 64 << 10
 
 # Weight changes are added up as integers in units of this size, so that their order does not matter.
 _UNIT = 2.0**-16
@@ -36,16 +40,13 @@ _UNIT = 2.0**-16
 class Schedule:
     """How the attention weights are trained.
 
-    In each of ``passes`` passes, every task takes gradient steps on windows drawn at random from all its documents,
-    and the tasks' weights are averaged. Altogether ``epochs`` times the corpus's windows are drawn, so the training
-    grows with the corpus. A small corpus gets more: enough for ``min_ids`` predictions, up to ``max_epochs``.
+    Each of the ``epochs`` learns from every id of every training document once. It deals the documents into ``lots``.
+    All tasks take gradient steps on their own documents of a lot, and their weights are averaged before the next.
     """
 
-    epochs: float = 0.1
-    passes: int = 4
+    epochs: int = 1
+    lots: int = 3
     step_size: float = 0.15
-    min_ids: int = 4_000_000
-    max_epochs: float = 8.0
 
 
 def score_documents(
@@ -79,17 +80,30 @@ def score_documents(
         "coalesce(sum(count), 0)", "count(*)", "coalesce(sum(count) FILTER (WHERE length(word) = 0), 0)"
     ).first()
 
-    pieces = PieceModel(Path(model_file).read_bytes())
-    if min(pieces.begin_id, pieces.end_id) < 0:
+    pieces = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
+    if min(pieces.bos_id(), pieces.eos_id()) < 0:
         raise ValueError(f"{model_file} has no begin and end ids")
-    common, rare = _split_by_frequency(counts, max_common_words)
-    tools = Shared(spark, (pieces, common))
-    schema = """doc_id bigint, held_out boolean, n_words bigint, n_common bigint, common_logs double,
-        rare_words array<binary>, ids binary"""
-    encoded = map_slices(texts, lambda batch: _encode(batch, *tools.value), schema, size=_SLICE_BYTES)
+    is_common, speller = _is_common(counts, max_common_words), Shared(spark, pieces)
+    common = map_slices(
+        counts.where(is_common),
+        lambda batch: {"word": batch["word"], "count": batch["count"], "ids": _spelt(batch["word"], speller.value)},
+        "word binary, count bigint, ids binary",
+        by="word",
+    ).toArrow()
+    common = pa.record_batch({name: common[name].combine_chunks() for name in common.column_names})
+    known = Shared(spark, common)
+    encoded = map_batches(
+        texts,
+        lambda batches: (part for batch in batches for part in _encode(batch, speller.value, known.value)),
+        """doc_id bigint, held_out boolean, n_words bigint, n_common bigint, common_logs double,
+            rare_words array<binary>, ids binary""",
+    )
     encoded = materialise(encoded.select(F.monotonically_increasing_id().alias("row"), "*"), "encoded")
 
-    model = train_attention(encoded.where("NOT held_out").select("ids"), pieces.size, pieces.begin_id, shape, schedule)
+    ids, bounds = _unpacked(common, len(pieces))
+    tree = CodeTree(np.bincount(ids, common["count"].to_numpy().repeat(np.diff(bounds)), len(pieces)))
+    model = train_attention(encoded.where("NOT held_out").select("ids"), tree, pieces.bos_id(), shape, schedule)
+    rare = counts.where(~is_common)
     of_rare_words = (
         lookup_join(encoded.select("row", F.explode("rare_words").alias("word")), rare, "word", "left")
         .where("count > 0")
@@ -118,35 +132,36 @@ def id_type(vocabulary_size: int) -> str:
 
 def train_attention(
     rows: DataFrame,
-    vocabulary_size: int,
+    tree: CodeTree,
     begin_id: int,
     shape: Architecture = Architecture(),
     schedule: Schedule = Schedule(),
 ) -> AttentionModel:
-    """Train a model on a stored table of packed ``ids``. Its output layer starts from the exact counts of all of them.
+    """Train a model on all of a stored table of packed, non-empty ``ids``, and condition ``tree`` on their counts.
 
     The same rows in the same partitions give the same model. Other partitions give one that is about as good.
     """
+    shared = Shared(rows.sparkSession, tree)
 
     def count(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
-            for run in slice_ranges(batch["ids"]):
-                counts += np.bincount(_unpacked(batch[run], vocabulary_size)[0], minlength=vocabulary_size)
-
-    model = AttentionModel(fold_arrays(rows, count, np.add, (vocabulary_size,), np.int64), begin_id, shape)
-    if n_ids := int(model.counts.sum()):
-        epochs = max(schedule.epochs, min(schedule.max_epochs, schedule.min_ids / n_ids))
-        for number in range(schedule.passes):
-            # Early passes are short, because tasks that start from random weights soon drift apart.
-            share = epochs * 2**number / (2**schedule.passes - 1)
-            model = _averaged_pass(rows, model, share, schedule.step_size / math.sqrt(number + 1), number)
+            for run in slice_ranges(batch["ids"], _TALLY_BYTES):
+                shared.value.tally(counts, *_unpacked(batch[run], shared.value.n_ids), begin_id)
+
+    tree.condition(fold_arrays(rows, count, np.add, (tree.prior.size,), np.int64))
+    model = AttentionModel(tree, begin_id, shape)
+    # Each lot is several times the size of the one before, as tasks that start from random weights soon drift apart.
+    draw = F.pmod(F.xxhash64("ids"), 4 ** (schedule.lots - 1))
+    for number, (_, lot) in enumerate(product(range(schedule.epochs), range(schedule.lots))):
+        in_lot = rows.where(draw.between(4**lot // 4, 4**lot - 1))
+        model = _averaged_pass(in_lot, model, schedule.step_size / math.sqrt(number + 1), number)
     return model
 
 
 def attention_scores(rows: DataFrame, model: AttentionModel) -> DataFrame:
     """Replace the packed ``ids`` of each row by ``n_subwords`` and their log10 probability, ``score``."""
     shared, others = Shared(rows.sparkSession, model), rows.drop("ids", "n_subwords", "score")
-    names, size = others.columns, len(model.counts)
+    names, size = others.columns, model.tree.n_ids
 
     def score(batch: pa.RecordBatch) -> dict:
         ids, bounds = _unpacked(batch, size)
@@ -163,8 +178,8 @@ def _unpacked(batch: pa.RecordBatch, vocabulary_size: int) -> tuple[np.ndarray,
     return ids, bounds // ids.itemsize
 
 
-def _averaged_pass(rows: DataFrame, model: AttentionModel, share: float, step_size: float, seed: int) -> AttentionModel:
-    shared, size = Shared(rows.sparkSession, model), len(model.counts)
+def _averaged_pass(rows: DataFrame, model: AttentionModel, step_size: float, seed: int) -> AttentionModel:
+    shared, size = Shared(rows.sparkSession, model), model.tree.n_ids
 
     def train(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         local = shared.value.with_weights(shared.value.weights)
@@ -172,9 +187,10 @@ def _averaged_pass(rows: DataFrame, model: AttentionModel, share: float, step_si
         for batch in batches:
             ids, bounds = _unpacked(batch, size)
             text, start = local.window_starts(bounds)
-            random = np.random.default_rng([seed, zlib.crc32(bounds)])
-            for _ in range(math.ceil(share * len(text) / _WINDOWS_PER_STEP)):
-                drawn = random.integers(len(text), size=_WINDOWS_PER_STEP)
+            shuffled = np.random.default_rng([seed, zlib.crc32(bounds)]).permutation(len(text))
+            n_steps = min(max(math.ceil(len(text) / _WINDOWS_PER_STEP), _MIN_STEPS), len(text))
+            for drawn in np.array_split(shuffled, n_steps):
+                drawn.sort()
                 optimiser.step(local.windows(ids, bounds, text[drawn], start[drawn]))
                 steps += 1
         totals[:-1], totals[-1] = np.rint((local.weights - shared.value.weights) / _UNIT).astype(int) * steps, steps
@@ -187,43 +203,51 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """The stored ``count`` of every ``word``. The empty word stands for the end token."""
 
     def tally(batch: pa.RecordBatch) -> dict:
-        words, counts = Words(batch["text"]).strings().value_counts().flatten()
-        return {"word": pa.concat_arrays([words, pa.array([b""])]), "count": np.append(counts.to_numpy(), len(batch))}
+        parts = [Words(batch["text"][run]).strings() for run in slice_ranges(batch["text"])]
+        words, counts = pa.chunked_array([*parts, pa.repeat(b"", len(batch))]).value_counts().flatten()
+        return {"word": words, "count": counts}
 
-    tallies = map_slices(texts, tally, "word binary, count bigint", size=2 * _SLICE_BYTES)
+    # The tallies are nearly distinct within a task already, so they go straight to the shuffle.
+    tallies = map_batches(texts, lambda batches: map(tally, batches), "word binary, count bigint").repartition("word")
     return materialise(tallies.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def _split_by_frequency(counts: DataFrame, max_common: int) -> tuple[dict[bytes, int], DataFrame]:
-    """The counts of at most ``max_common`` of the commonest short words, and the table of all other words."""
+def _is_common(counts: DataFrame, max_common: int) -> Column:
+    """A test that at most ``max_common`` of the commonest short words pass."""
     is_short, magnitude = F.length("word") <= _MAX_COMMON_BYTES, F.length(F.bin("count"))
     least, taken = 65, 0
     for bits, n_words in sorted(counts.where(is_short).groupBy(magnitude).count().collect(), reverse=True):
         if (taken := taken + n_words) <= max_common:
             least = bits
-    is_common = is_short & (magnitude >= least)
-    common = counts.where(is_common).toArrow()
-    return dict(zip(common["word"].to_pylist(), common["count"].to_pylist())), counts.where(~is_common)
+    return is_short & (magnitude >= least)
+
+
+def _spelt(words: pa.Array, pieces: SentencePieceProcessor) -> pa.Array:
+    """The packed subword ids of each word."""
+    lists = pa.array(pieces.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1), pa.list_(pa.int32()))
+    return binary_array(lists.values.to_numpy().astype(id_type(len(pieces))), lists.offsets.to_numpy())
 
 
-def _encode(batch: pa.RecordBatch, pieces: PieceModel, common: dict[bytes, int]) -> dict:
+def _encode(batch: pa.RecordBatch, pieces: SentencePieceProcessor, common: pa.RecordBatch) -> Iterator[dict]:
     """Total up each text's common words, list its other words, and spell it in subword ids."""
-    words = Words(batch["text"])
-    coded, owner = words.strings().dictionary_encode(), owners(words.bounds)
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    counts = np.fromiter(map(common.get, distinct, repeat(0)), np.int64, len(distinct))
-    logs = np.log10(counts + 1)[coded.indices.to_numpy()]
-    rare = np.flatnonzero(logs == 0)
-    rare_bounds = rare.searchsorted(words.bounds)
-    ids, bounds = pieces.encode_words(coded)
-    bounds = bounds[words.bounds]
-    ids = np.insert(ids.astype(id_type(pieces.size)), bounds[1:], pieces.end_id)
-    return {
-        "doc_id": batch["doc_id"],
-        "held_out": batch["held_out"],
-        "n_words": words.counts,
-        "n_common": words.counts - np.diff(rare_bounds),
-        "common_logs": np.bincount(owner, logs, len(batch)),
-        "rare_words": list_array(coded.take(rare).dictionary_decode(), rare_bounds),
-        "ids": binary_array(ids, bounds + np.arange(len(bounds))),
-    }
+    runs = list(slice_ranges(batch["text"]))
+    split = [(words.strings(), words.bounds) for words in (Words(batch["text"][run]) for run in runs)]
+    # One call for the whole batch, because each call hashes all the common words anew.
+    places = pc.index_in(pa.chunked_array([strings for strings, _ in split]), value_set=common["word"]).combine_chunks()
+    logs = np.append(np.log10(common["count"].to_numpy() + 1), 0)
+    for run, (strings, bounds) in zip(runs, split):
+        place, places = places[: len(strings)], places[len(strings) :]
+        is_rare = place.is_null()
+        rare, rare_bounds = strings.filter(is_rare), np.flatnonzero(is_rare).searchsorted(bounds)
+        spelt = pc.replace_with_mask(common["ids"].take(place), is_rare, _spelt(rare, pieces))
+        ids, word_bounds = _unpacked(pa.record_batch({"ids": spelt}), len(pieces))
+        id_bounds = word_bounds[bounds]
+        yield {
+            "doc_id": batch["doc_id"][run],
+            "held_out": batch["held_out"][run],
+            "n_words": np.diff(bounds),
+            "n_common": np.diff(bounds - rare_bounds),
+            "common_logs": np.bincount(owners(bounds), logs[place.fill_null(-1).to_numpy()], len(bounds) - 1),
+            "rare_words": list_array(rare, rare_bounds),
+            "ids": binary_array(np.insert(ids, id_bounds[1:], pieces.eos_id()), id_bounds + np.arange(len(bounds))),
+        }

@@ -40,7 +40,7 @@ class PieceModel:
         )
         self._piece_bytes = np.array([1 if self._decoder.is_byte(at) else len(p[_TEXT]) for at, p in enumerate(pieces)])
         self._has_byte_fallback = bool(trainer.get(spec.BYTE_FALLBACK))
-        self._chunks, self._words = ChunkCache(self._segment), ChunkCache(self._encode_words)
+        self._chunks = ChunkCache(self._segment)
 
         # BPE cannot merge across two bytes that no piece has side by side. Other models see each text whole.
         self._can_cut = np.full((256, 256), trainer.get(spec.MODEL_TYPE) == _BPE and self._has_byte_fallback)
@@ -71,10 +71,6 @@ class PieceModel:
         ids = np.insert(ids, edges[:, :2].ravel(), np.tile([self.begin_id, self.end_id], len(texts)))
         return ids, bounds + 2 * shift, np.insert(begins, edges.ravel(), np.stack([first, last, last], axis=1).ravel())
 
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that each word has as a text of its own, and their bounds."""
-        return self._words.ids_of_chunks(words)
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         return [self._decoder.decode(ids[first:end].tolist()) for first, end in pairwise(bounds.tolist())]
 
@@ -87,10 +83,8 @@ class PieceModel:
                 if unknown in ids:
                     pieces = zip(ids, self._segmenter.encode_as_pieces(chunk.decode()))
                     ids[:] = [self.size + len(text.encode()) if id_ == unknown else id_ for id_, text in pieces]
-        return _packed(encoded)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        return _packed(self._decoder.encode(words, num_threads=1))
+        lists = pa.array(encoded, pa.list_(pa.uint32()))
+        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy()).to_numpy(zero_copy_only=False).tolist()
 
 
 def encode_pieces(
@@ -144,8 +138,3 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
 
     valid = F.expr(f"cast(coalesce(filter(ids, id -> id BETWEEN 0 AND {model.size - 1}), array()) AS array<int>)")
     return rows.select(F.col("doc_id").cast("bigint"), decode(valid).alias("text"))
-
-
-def _packed(encoded: list[list[int]]) -> list[bytes]:
-    lists = pa.array(encoded, pa.list_(pa.uint32()))
-    return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy()).to_numpy(zero_copy_only=False).tolist()

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from hearthmap.llm.attention import Adagrad, Architecture, AttentionModel
+from hearthmap.llm.attention import Adagrad, Architecture, AttentionModel, CodeTree
 from hearthmap.llm.jobs import PIECE_MODEL, language_model_scores, read_table
 from hearthmap.llm.lm_scoring import Schedule, score_documents
 from hearthmap.llm.subwords import tokenizer_path
@@ -16,10 +17,18 @@ MODEL_FILE = tokenizer_path(PIECE_MODEL)
 SHAPE = Architecture(width=6, hidden=5, stride=3)
 
 
+def counted_tree(ids, bounds):
+    tree = CodeTree(np.bincount(ids))
+    counts = np.zeros(tree.prior.size, int)
+    tree.tally(counts, ids, bounds, 1)
+    tree.condition(counts)
+    return tree
+
+
 @pytest.fixture(scope="module")
 def random_model():
     chance = np.random.default_rng(0)
-    blank = AttentionModel(chance.integers(0, 50, 20), 1, SHAPE)
+    blank = AttentionModel(counted_tree(chance.integers(0, 20, 300), np.array([0, 100, 300])), 1, SHAPE)
     return blank.with_weights(chance.normal(0, 0.5, len(blank.weights)))
 
 
@@ -76,7 +85,7 @@ def test_attention_learns_what_the_previous_id_alone_cannot_tell():
     first = chance.integers(4, 12, 4000)
     ids = np.stack([first, np.full_like(first, 2), np.full_like(first, 3), first], axis=1).ravel()
     bounds = np.arange(0, len(ids) + 1, 4)
-    model = AttentionModel(np.bincount(ids), 1, Architecture(stride=4))
+    model = AttentionModel(counted_tree(ids, bounds), 1, Architecture(stride=4))
     optimiser, (text, start) = Adagrad(model, 0.2), model.window_starts(bounds)
     for drawn in chance.integers(len(text), size=(400, 32)):
         optimiser.step(model.windows(ids, bounds, text[drawn], start[drawn]))
@@ -87,7 +96,7 @@ def test_odd_documents_match_plain_counts_when_most_words_are_joined(spark, sett
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = odd_rows("Shared words") + [(n, prose(50, n) + " unseen" * (n % 2)) for n in range(20)]
     held_out = (F.col("doc_id") % 2 == 1) & (F.col("doc_id") < 903)
-    found = score_documents(table(spark, rows), MODEL_FILE, held_out, schedule=Schedule(min_ids=0), max_common_words=50)
+    found = score_documents(table(spark, rows), MODEL_FILE, held_out, max_common_words=50)
     assert_baseline(found.collect(), rows, lambda doc_id: doc_id is not None and doc_id % 2 == 1 and doc_id < 903)
 
 
@@ -96,8 +105,16 @@ def test_the_job_matches_plain_counts_and_training_helps_on_documents_left_out(s
     found = language_model_scores(spark, folders["odd"]).collect()
     assert_baseline(found, docs.select("doc_id", "text").collect(), lambda n: zlib.crc32(b"%d" % n) % 7 == 2)
     held_out = F.col("doc_id").isin([row.doc_id for row in found if row.held_out])
-    untrained = score_documents(docs, MODEL_FILE, held_out, schedule=Schedule(passes=0)).where("held_out").collect()
-    assert sum(row.score for row in found if row.held_out) > 0.85 * sum(row.score for row in untrained)
+    untrained = score_documents(docs, MODEL_FILE, held_out, schedule=Schedule(epochs=0)).where("held_out").collect()
+    score = sum(row.score for row in found if row.held_out)
+    assert score > sum(row.score for row in untrained)
+
+    pieces, ids = SentencePieceProcessor(model_file=MODEL_FILE), {True: [], False: []}
+    for text, is_held_out in docs.select("text", held_out).collect():
+        ids[is_held_out] += pieces.encode(" ".join(spaced_words(text)), add_eos=True)
+    assert sum(row.n_subwords for row in found) == len(ids[True]) + len(ids[False])
+    counts = np.bincount(ids[False], minlength=len(pieces)) + 0.5
+    assert score > 0.85 * np.log10(counts[ids[True]] / counts.sum()).sum()
 
 
 def test_no_documents_and_nothing_to_learn_from(spark):
