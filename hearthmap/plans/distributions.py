@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from hearthmap.domain import MAINLAND
 from hearthmap.functions.periods import sale_year
 from hearthmap.operators import distributions, grids
-from hearthmap.operators.areas import area_postcodes, totals_in_areas
+from hearthmap.operators.areas import area_postcodes, in_areas, totals_in_areas
 from hearthmap.operators.quantiles import approximate_percentiles, value_counts
 from hearthmap.operators.transactions import in_box, locate, locate_totals, price_totals
 from hearthmap.sources.database import Database
@@ -26,8 +26,8 @@ def log_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 1st and 99th price percentiles of every study area, as bounds for its colour scales."""
     data = Dataset(spark, data_dir)
-    postcodes = area_postcodes(data.study_areas, data.gazetteer)
-    prices = totals_in_areas(price_totals(data.sales, "postcode", "price"), postcodes)
+    # A busy postcode can have any number of different prices, so these totals are split like single sales.
+    prices = in_areas(price_totals(data.sales, "postcode", "price"), area_postcodes(data.study_areas, data.gazetteer))
     return distributions.price_bounds(value_counts(prices, "price", ["area_id"], "sale_count"), ["area_id"])
 
 
