@@ -155,7 +155,12 @@ class PoiFeatures:
         holds = f"map_keys(map_filter(_witnesses, (layer, extent) -> {box_within('extent', 'box')}))"
         rows = lookup_join(points, nationwide, POINT, "left").withColumn("_met", F.expr(holds))
         rows = rows.withColumn("_doubted", F.array_except(F.map_keys("_witnesses"), "_met")).drop("_witnesses")
-        rows = materialise(rows, "measured")
+        rows = self._settled(materialise(rows, "measured"), key)
+        values = [F.when(F.array_contains("_present", each.tagset), F.col(each.name)) for each in self.features]
+        return rows.select(*columns, *[value.alias(name) for value, name in zip(values, self.names)])
+
+    def _settled(self, rows: DataFrame, key: str) -> DataFrame:
+        """Measure each row's ``_doubted`` sets again within its box, and add the sets that are ``_present`` there."""
 
         def of_any_point(name: str) -> Column:
             return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
@@ -184,8 +189,7 @@ class PoiFeatures:
             searched = nearest_neighbours(rows.where(is_open), targets.where("many"), self._searches, [key])
             answers = {each.name: corrected(each, "_many", self._measure(each)) for each in self.features}
             rows = rows.where(~is_open).unionByName(searched.withColumns(answers).drop("neighbours"))
-        values = [F.when(F.array_contains("_present", each.tagset), F.col(each.name)) for each in self.features]
-        return rows.select(*columns, *[value.alias(name) for value, name in zip(values, self.names)])
+        return rows
 
     def _with_witnesses(self, points: DataFrame) -> DataFrame:
         """Store the nationwide features, and per tag set a box around one vertex of each POI that they rest on."""
