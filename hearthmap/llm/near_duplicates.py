@@ -5,7 +5,8 @@
    bucket of n nodes makes a star of n - 1 pairs.
 3. A star misses links between two nodes that both differ from its hub. The nodes of buckets that are left in several
    components therefore go through an exact prefix filter (Xiao, Wang, Lin and Yu, 2008). It rules out nodes that only
-   share a common passage, and the rest are compared in further stars until no pair is undecided.
+   share a common passage, and the rest are compared in further stars until no pair is undecided. An exact bound
+   from small bitmaps (Sandes, Teodoro and Melo, 2020) keeps pairs that fall just short out of those stars.
 
 Every link is confirmed on the full sets. The only links that can be lost are those whose ends share no bucket.
 """
@@ -13,7 +14,6 @@ Every link is confirmed on the full sets. The only links that can be lost are th
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions.hashing import unit_hash
 from hearthmap.llm.arrays import bounds_of, list_array
 from hearthmap.llm.components import components
 from hearthmap.llm.documents import DOC, keyed_texts, text_or_empty, with_findings, without
@@ -33,6 +34,9 @@ from hearthmap.sources.scratch import materialise
 # Each pass over the undecided buckets may use this many times as many hubs per bucket as the one before.
 _HUB_GROWTH = 64
 
+# The 64-bit columns of the bitmap in which each shingle of a node flips one bit.
+_BITMAP = [f"bits{number}" for number in range(8)]
+
 
 @dataclass(frozen=True)
 class SimilarityRule:
@@ -130,18 +134,22 @@ def _linked(docs: DataFrame, nodes: DataFrame, rule: SimilarityRule) -> DataFram
     members, sets = _prefixes(sets, rule), sets.drop("component")
 
     # The node with the most room for partners goes first, as it tends to link most of its bucket at one stroke.
-    for hubs_per_bucket in (_HUB_GROWTH**power for power in count()):
-        candidates = members if hubs_per_bucket == 1 else _outsiders(members)
-        hubs = top_rows(candidates, ["bucket"], [F.expr("size - reach"), "node"], hubs_per_bucket, "place")
-        hubs = materialise(hubs, "hubs")
-        found = _confirmed(_stars(members, hubs), sets, rule)
+    hubs = materialise(top_rows(members, ["bucket"], [F.expr("size - reach"), "node"], 1, "place"), "hubs")
+    hubs_per_bucket, is_last = 1, False
+    while True:
+        found = _confirmed(_stars(members, hubs, rule), sets, rule)
         if has_found := not found.isEmpty():
             links = links.union(found)
             labels = components(links)
-        if hubs.where(F.col("place") == hubs_per_bucket).isEmpty():
+        if is_last:
             return labels
         if has_found:
             members = materialise(_with_component(members.drop("component"), labels).drop("linked"), "members")
+        outsiders, hubs_per_bucket = _outsiders(members), hubs_per_bucket * _HUB_GROWTH
+        if outsiders.isEmpty():
+            return labels
+        hubs = outsiders.where(unit_hash("hub", "node") * F.col("n_outside") < hubs_per_bucket)
+        is_last = outsiders.where(F.col("n_outside") >= hubs_per_bucket).isEmpty()
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -180,48 +188,55 @@ def _prefixes(sets: DataFrame, rule: SimilarityRule) -> DataFrame:
 
     The overlap with such a partner is at most that shingle and the more common ones, which bounds the partner's size
     by ``reach``. Two nodes can only be linked if, in some bucket, each one's ``size`` is within the other's reach.
+    Each row also has the number and the bitmap of its node's ``shared`` shingles: those that some other node has too.
     """
-    shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    counts = materialise(shingles.groupBy("bucket").count().where("count > 1"), "counts")
+    shingles = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    counts = materialise(shingles.groupBy("shingle").count().where("count > 1"), "counts")
+    bitmap = [
+        f"bit_xor(if(pmod(shiftright(shingle, 6), {len(_BITMAP)}) = {number}, shiftleft(1L, int(shingle & 63)), 0)) "
+        f"OVER (PARTITION BY node) AS {name}"
+        for number, name in enumerate(_BITMAP)
+    ]
     return materialise(
-        lookup_join(shingles, counts, "bucket", "left")
+        lookup_join(shingles, counts, "shingle", "left")
         .where("count > 1")
-        .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket) AS overlap")
+        .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS overlap")
         .selectExpr("*", f"{rule.largest_partner('overlap', 'size')} AS reach")
+        .selectExpr("*", "count(*) OVER (PARTITION BY node) AS shared", *bitmap)
         .where("reach >= overlap")
-        .drop("overlap", "count"),
+        .drop("overlap", "count")
+        .withColumnRenamed("shingle", "bucket"),
         "members",
     )
 
 
 def _outsiders(members: DataFrame) -> DataFrame:
-    """The members that could have a partner in their bucket and are not in its largest component.
+    """Store those of the ``n_outside`` a bucket's largest component that could have a partner in the bucket.
 
     Every undecided pair has one of them in it, so the members of that component never have to meet each other.
     """
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n_nodes"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", "n_nodes").alias("largest"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.count("*").alias("n_components"),
-        )
-        .where("n_components > 1 AND least_size <= most_reach")
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    divided = sizes.agg(F.expr("max_by(component, count) AS largest"), F.expr("sum(count) - max(count) AS n_outside"))
+    # The best partners on offer: by rising size, each that reaches further than all smaller ones.
+    best = """aggregate(
+        sort_array(collect_list(struct(size, reach))), cast(array() AS array<struct<size: int, reach: bigint>>),
+        (best, next) -> if(next.reach <= try_element_at(best, -1).reach, best, array_append(best, next))) AS best"""
+    offers = members.groupBy("bucket", "size").agg(F.max("reach").alias("reach")).groupBy("bucket").agg(F.expr(best))
+    buckets = materialise(divided.where("n_outside > 0").join(offers, "bucket"), "buckets")
+    hopeful = lookup_join(members, buckets, "bucket", "left").where(
+        "component != largest AND exists(best, other -> other.size <= reach AND size <= other.reach)"
     )
-    joined = lookup_join(members, materialise(buckets, "buckets"), "bucket", "left")
-    return joined.where("component != largest AND size <= most_reach AND least_size <= reach").select(members.columns)
+    return materialise(hopeful.drop("largest", "best"), "outsiders")
 
 
-def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
+def _stars(members: DataFrame, hubs: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Pair each hub with the members of its bucket that are in another component and could be linked to it."""
-    hubs = hubs.selectExpr(
-        "bucket", "node AS hub", "size AS hub_size", "reach AS hub_reach", "component AS hub_component"
-    )
-    pairs = lookup_join(members, hubs, "bucket", "left")
-    return pairs.where("component != hub_component AND size <= hub_reach AND hub_size <= reach")
+    names = {name: f"hub_{name}" for name in hubs.drop("bucket").columns} | {"node": "hub"}
+    # Every bit in which two bitmaps differ stands for a shingle that only one of the nodes has.
+    differing = " + ".join(f"bit_count({name} ^ hub_{name})" for name in _BITMAP)
+    partner = rule.largest_partner(f"(shared + hub_shared - ({differing})) DIV 2", "size")
+    pairs = lookup_join(members, hubs.withColumnsRenamed(names), "bucket", "left")
+    return pairs.where(f"component != hub_component AND size <= hub_reach AND hub_size <= least(reach, {partner})")
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int, hasher: OnePermutation) -> dict:

@@ -72,6 +72,8 @@ def test_links_that_no_star_has_are_found_without_comparing_all_pairs(spark, set
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [(n, edited(prose(100, 1), 1 + n % 4, n)) for n in range(150)]
     rows += [(200 + n, f"{prose(60, 2)} {prose(20, 1000 + n // 2)} end{n}") for n in range(200)]
+    # Any two of these fall just short of a link, unless they were edited at about the same place.
+    rows += [(500 + n, edited(prose(55, 3), 1, 500 + n)) for n in range(150)]
     compared, confirm = [], module._confirmed
 
     class OneBucket(OnePermutation):
