@@ -7,7 +7,8 @@ the near duplicates, and no documents in mean none out. ``hearthmap.llm`` states
 
 import sys
 import tempfile
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,28 +24,51 @@ from hearthmap.sources.scratch import keep_only_result, use_local_folder
 
 use_local_folder(tempfile.gettempdir())
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Each batch is held several times over outside the Java heap, which writing whole documents fills to its limit.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a severity model, learned from the folder's labelled documents, finds toxic."""
     model = fit_severity_to_flags(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long lines that five or more documents share out of all but one, and bring ``n_chars`` up to date."""
     return drop_repeated_lines(docs, LINE_RULE, length_column="n_chars")
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose sets of five-word shingles are at least 80% alike."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which 5% or more consists of passages of the folder's benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, their source offsets, and whether decoding them is lossless."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL), round_trip=True).drop("decoded")
