@@ -53,8 +53,13 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears under its name only once it is complete."""
     system, folder = _resolve(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, f"{folder}/{name}")
 
 

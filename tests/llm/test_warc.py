@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from hearthmap.llm.record_files import Read, coalesce_reads
+from hearthmap.llm.record_files import Read, coalesce_reads, new_file
 from hearthmap.llm.warc import write_archive
 from tests.llm.support import counted, prose, table
 
@@ -79,6 +79,13 @@ def test_a_selection_reads_only_its_own_records_and_damage_is_an_error(spark, tm
         write_archive(table(spark, [], PAGES), str(tmp_path))
 
 
+def test_a_write_that_is_cut_short_leaves_no_file(tmp_path):
+    with pytest.raises(ZeroDivisionError), new_file(tmp_path.as_uri(), "cut-short") as stream:
+        stream.write(b"half a record")
+        raise ZeroDivisionError
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_near_ranges_share_a_read_up_to_its_size():
     locations = [("a", 0, 10), ("a", 0, 10), ("a", 15, 10), ("a", 31, 10), ("a", 41, 500), ("b", 541, 10)]
     assert coalesce_reads(locations, max_gap=5, max_read=100) == [
