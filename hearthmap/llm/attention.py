@@ -20,7 +20,7 @@ import numpy as np
 from hearthmap.llm.arrays import bounds_of, ragged_range
 
 _BRANCHES = 16
-_IDS_AT_ONCE = 4096
+_IDS_AT_ONCE = 8192
 
 # Biases depend on the previous id at this many of the busiest nodes, and tell this many of the commonest ids apart.
 _BUSY_NODES = 32
@@ -51,7 +51,7 @@ class CodeTree:
     """A Huffman tree of the ids, so that common ones are reached in the fewest steps. Every id counts a half more.
 
     At each ``level`` below its ``depth``, the path to an id takes ``branch[level, id]`` of ``node[level, id]``.
-    ``prior`` has shares by branch: a row for each node, and then for each busy node a row per previous id.
+    ``prior`` has shares by branch: a row for each node, and further rows for the busy nodes by previous id.
     """
 
     def __init__(self, counts: np.ndarray):
@@ -80,19 +80,18 @@ class CodeTree:
             ids, reached = ids[level > 0], parent[reached][level > 0]
 
         self.n_nodes, busy = n_nodes, np.arange(n_nodes)[-_BUSY_NODES:]
-        self._context = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), _CONTEXTS - 1)
-        self._first_busy, self._first_row = busy[0], np.arange(n_nodes)
-        self._first_row[busy] = n_nodes + _CONTEXTS * np.arange(len(busy))
-        self.prior = np.concatenate([self.prior, self.prior[busy].repeat(_CONTEXTS, axis=0)])
+        self._context = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), _CONTEXTS - 1) * len(busy)
+        self._is_busy = (self.node >= busy[0]).astype(np.intp)
+        self.prior = np.concatenate([self.prior, np.tile(self.prior[busy], (_CONTEXTS - 1, 1))])
 
     def steps(self, previous: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Level by level, the node, row of ``prior`` and branch of the targets that go on. The deepest come first."""
         depths, context = self.depth.take(targets), self._context.take(previous)
-        for level in range(depths.max(initial=0)):
-            count = np.count_nonzero(depths > level)
-            node = self.node[level].take(targets[:count])
-            row = self._first_row.take(node) + context[:count] * (node >= self._first_busy)
-            yield node, row, self.branch[level].take(targets[:count])
+        ended = depths[::-1].searchsorted(np.arange(depths.max(initial=0), dtype=np.uint8), "right")
+        for level, count in enumerate((len(targets) - ended).tolist()):
+            ids = targets[:count]
+            node = self.node[level].take(ids)
+            yield node, node + context[:count] * self._is_busy[level].take(ids), self.branch[level].take(ids)
 
     def tally(self, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray, begin_id: int) -> None:
         """Add to the flat ``counts`` how often some texts, none empty, take each branch in each row of ``prior``."""
@@ -148,9 +147,11 @@ class AttentionModel:
     def windows(self, ids: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray) -> Windows:
         """Cut windows out of texts. Whatever lies before a text's first id reads as the begin id."""
         stride = self.shape.stride
-        at = start[:, None] + np.arange(-stride - 1, stride)
-        seen = np.where(at < bounds[text, None], self.begin_id, ids.take(at, mode="clip").astype(np.intp))
-        return Windows(seen[:, :-1], seen[:, stride + 1 :], at[:, stride + 1 :] < bounds[text + 1, None])
+        # The windows lie along the last axis here, where NumPy's loops are long.
+        at = np.arange(-stride - 1, stride)[:, None] + start
+        seen = ids.take(at, mode="clip").astype(np.intp)
+        seen[at < bounds[text]] = self.begin_id
+        return Windows(seen[:-1].T.copy(), seen[stride + 1 :].T.copy(), (at[stride + 1 :] < bounds[text + 1]).T.copy())
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each text's ids."""
@@ -180,8 +181,10 @@ class AttentionModel:
             d_logits /= _row_sums(d_logits)[:, None]
             d_logits.ravel()[chosen] -= 1
             d_output[level], d_gated = gated.T @ d_logits, d_logits @ back["output"][level]
-            d_state[: len(node)] += d_gated * gate
-            _add_to_rows(d_gate, node, d_gated * state[: len(node)])
+            if level:
+                _add_to_rows(d_gate, node, d_gated * state[: len(node)])
+                d_gated *= gate
+            d_state[: len(node)] += d_gated
         place = np.full(windows.targets.size, len(order))
         place[order] = np.arange(len(order))
 
@@ -249,11 +252,13 @@ class AttentionModel:
     def _choices(self, state: np.ndarray, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level: the targets' nodes, their gates, the gated states, the odds, and the right odds' places."""
         steps = self.tree.steps(windows.inputs[:, self.shape.stride :].take(order), windows.targets.take(order))
+        in_bits = self.parts["output"] / math.log(2)
         for level, (node, row, branch) in enumerate(steps):
-            gate = self.parts["gate"].take(node, 0)
-            gated = state[: len(node)] * gate
-            odds = gated @ self.parts["output"][level]
-            np.exp(odds, out=odds)
+            # The nodes of a level share their output weights and differ by their gates. The root needs none.
+            gate = self.parts["gate"].take(node, 0) if level else None
+            gated = state[: len(node)] * gate if level else state
+            odds = gated @ in_bits[level]
+            np.exp2(odds, out=odds)
             odds *= self.tree.prior.take(row, 0)
             yield node, gate, gated, odds, np.arange(0, odds.size, _BRANCHES) + branch
 
@@ -270,8 +275,13 @@ class Adagrad:
     def step(self, windows: Windows) -> None:
         for name, (rows, gradient) in self._model.gradients(windows).items():
             part, limit = self._model.parts[name], self._limits.get(name, _MAX_LOGIT / 2)
-            self._squares[name][rows] = squares = self._squares[name][rows] + gradient * gradient
-            part[rows] = (part[rows] - self._step_size * gradient / np.sqrt(squares)).clip(-limit, limit)
+            self._squares[name][rows] = squares = _rows(self._squares[name], rows) + gradient * gradient
+            moved = _rows(part, rows) - self._step_size * gradient / np.sqrt(squares)
+            part[rows] = np.minimum(np.maximum(moved, -limit), limit)
+
+
+def _rows(table: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    return table[rows] if isinstance(rows, slice) else table.take(rows, 0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -90,6 +90,8 @@ def score_documents(
         "word binary, count bigint, ids binary",
         by="word",
     ).toArrow()
+    # In this order, the words that are looked up most share the processor's cache lines.
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     common = pa.record_batch({name: common[name].combine_chunks() for name in common.column_names})
     known = Shared(spark, common)
     encoded = map_batches(
