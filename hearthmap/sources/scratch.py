@@ -39,13 +39,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, compress: bool = True) -> DataFrame:
     """Compute ``rows`` once into scratch space and return a scan of the result.
 
     This cuts the lineage as ``checkpoint()`` does, but the result is Parquet: later steps read only the columns they
-    need, and the planner knows its true size when it chooses between a broadcast and a shuffle.
+    need, and the planner knows its true size when it chooses between a broadcast and a shuffle. Data that is densely
+    packed already is quicker to store and to read without ``compress``.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, label))
+    return _stored(rows, scratch_path(rows.sparkSession, label), compress)
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -62,8 +63,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+def _stored(rows: DataFrame, path: str, compress: bool = True) -> DataFrame:
+    writer = rows.write if compress else rows.write.options(compression="none", **{"parquet.enable.dictionary": False})
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

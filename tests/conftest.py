@@ -78,8 +78,8 @@ def stored_tables(monkeypatch) -> list[tuple]:
     """Fills up with the label and the rows of every intermediate table that the test causes."""
     seen, store = [], scratch._stored
 
-    def store_and_note(rows, path):
-        seen.append((Path(path).name.rpartition("-")[0], store(rows, path)))
+    def store_and_note(rows, path, *others):
+        seen.append((Path(path).name.rpartition("-")[0], store(rows, path, *others)))
         return seen[-1][1]
 
     monkeypatch.setattr(scratch, "_stored", store_and_note)
