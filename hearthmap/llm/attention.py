@@ -7,6 +7,10 @@ a learned bias for each distance, then a feed-forward layer, both with residual
 A softmax over the whole vocabulary would cost far more than all the rest. An id is instead predicted as a path down a
 Huffman tree, with one small softmax per node (Morin and Bengio, 2005). The biases of those are not learned by gradient
 steps but counted, for each previous id, so the network's few weights are all spent on what the wider context adds.
+
+Every softmax uses an exponential that is linear between powers of two (Schraudolph, 1999), which takes one integer
+addition. The model is defined by that function: its probabilities add up to one, and its gradients are exact.
+Activations are laid out by position, feature and window, so that NumPy's inner loops run along the many windows.
 """
 
 import heapq
@@ -20,7 +24,7 @@ import numpy as np
 from hearthmap.llm.arrays import bounds_of, ragged_range
 
 _BRANCHES = 16
-_IDS_AT_ONCE = 8192
+_IDS_AT_ONCE = 16_384
 
 # Biases depend on the previous id at this many of the busiest nodes, and tell this many of the commonest ids apart.
 _BUSY_NODES = 32
@@ -29,10 +33,17 @@ _CONTEXTS = 2048
 # Logits are kept within this size, so that their exponentials fit single precision without being shifted.
 _MAX_LOGIT = 32
 
+# Adding this to the bits of a single-precision number multiplies it by about e. The mask keeps only its exponent.
+_BITS_PER_LOGIT = 2**23 / math.log(2)
+_EXPONENT_MASK = 0x7F80_0000
+
+# No branch has less than this share, not even an unused one, so that no logit can take its exponent below zero.
+_LEAST_SHARE = 2.0**-64
+
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of the model. With the defaults, one core trains on about a million ids a second."""
+    """The size of the model. With the defaults, one core trains on nearly a million ids a second."""
 
     width: int = 8
     hidden: int = 16
@@ -40,7 +51,7 @@ class Architecture:
 
 
 class Windows(NamedTuple):
-    """``inputs`` has two strides of ids per window. ``targets`` follow the second half's, where ``is_real``."""
+    """A column per window: two strides of ``inputs``, and the ``targets`` that follow the second, if ``is_real``."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -51,7 +62,7 @@ class CodeTree:
     """A Huffman tree of the ids, so that common ones are reached in the fewest steps. Every id counts a half more.
 
     At each ``level`` below its ``depth``, the path to an id takes ``branch[level, id]`` of ``node[level, id]``.
-    ``prior`` has shares by branch: a row for each node, and further rows for the busy nodes by previous id.
+    ``prior`` has shares by branch: a row for each quiet node, then for each busy node a run of rows by previous id.
     """
 
     def __init__(self, counts: np.ndarray):
@@ -65,7 +76,7 @@ class CodeTree:
         for node in range(n_nodes):
             masses, children = map(list, zip(*[heapq.heappop(waiting) for _ in range(_BRANCHES)]))
             parent[children], branch[children] = n_leaves + node, np.arange(_BRANCHES)
-            self.prior[node] = np.divide(masses, sum(masses))
+            self.prior[node] = np.maximum(np.divide(masses, sum(masses)), _LEAST_SHARE)
             heapq.heappush(waiting, (sum(masses), n_leaves + node))
             families.append(children)
         for node in reversed(range(n_nodes)):
@@ -79,10 +90,17 @@ class CodeTree:
             self.node[level, ids], self.branch[level, ids] = parent[reached] - n_leaves, branch[reached]
             ids, reached = ids[level > 0], parent[reached][level > 0]
 
-        self.n_nodes, busy = n_nodes, np.arange(n_nodes)[-_BUSY_NODES:]
-        self._context = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), _CONTEXTS - 1) * len(busy)
-        self._is_busy = (self.node >= busy[0]).astype(np.intp)
-        self.prior = np.concatenate([self.prior, np.tile(self.prior[busy], (_CONTEXTS - 1, 1))])
+        self.n_nodes, self._first_busy = n_nodes, max(n_nodes - _BUSY_NODES, 0)
+        self._context = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), _CONTEXTS - 1)
+        self._parents = list(zip((parent[n_leaves:-1] - n_leaves).tolist(), branch[n_leaves:-1].tolist()))
+        n_rows = np.where(np.arange(n_nodes) < self._first_busy, 1, _CONTEXTS)
+        self.prior, self._first_row = self.prior.repeat(n_rows, axis=0), bounds_of(n_rows)
+
+        # A path runs through busy nodes first. These are its last steps among those and, if it goes on, among the rest.
+        cells, ids = self._first_row[self.node] * _BRANCHES + self.branch, np.arange(self.n_ids)
+        busy_depth = np.minimum((self.node >= self._first_busy).sum(axis=0), self.depth)
+        self._last_busy_cell, self._deep_ids = cells[busy_depth - 1, ids], ids[busy_depth < self.depth]
+        self._last_deep_cell = cells[self.depth - 1, ids][self._deep_ids]
 
     def steps(self, previous: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Level by level, the node, row of ``prior`` and branch of the targets that go on. The deepest come first."""
@@ -91,19 +109,27 @@ class CodeTree:
         for level, count in enumerate((len(targets) - ended).tolist()):
             ids = targets[:count]
             node = self.node[level].take(ids)
-            yield node, node + context[:count] * self._is_busy[level].take(ids), self.branch[level].take(ids)
+            row = self._first_row.take(node)
+            row += context[:count] * (node >= self._first_busy) if level else context
+            yield node, row, self.branch[level].take(ids)
 
     def tally(self, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray, begin_id: int) -> None:
-        """Add to the flat ``counts`` how often some texts, none empty, take each branch in each row of ``prior``."""
-        previous, order = np.roll(ids, 1), np.argsort(~self.depth.take(ids), kind="stable")
+        """Count the last steps of the paths of some texts, none empty, in ``counts``: a flat array like ``prior``."""
+        ids = ids.astype(np.intp)
+        previous = np.roll(ids, 1)
         previous[bounds[:-1]] = begin_id
-        for _, row, branch in self.steps(previous.take(order), ids.take(order).astype(np.intp)):
-            np.add.at(counts, row * _BRANCHES + branch, 1)
+        np.add.at(counts, self._context.take(previous) * _BRANCHES + self._last_busy_cell.take(ids), 1)
+        counts[self._last_deep_cell] += np.bincount(ids, minlength=self.n_ids).take(self._deep_ids)
 
     def condition(self, tally: np.ndarray) -> None:
-        """Move each row of ``prior`` towards its counts, the further the more there are."""
-        counts = tally.reshape(self.prior.shape) + _BRANCHES * self.prior
-        self.prior = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        """Add a ``tally`` up the tree, and move each row of ``prior`` towards its counts, the further the more."""
+        counts = tally.reshape(self.prior.shape).astype(float)
+        by_node = np.split(counts, self._first_row[1:])
+        for node, (parent, branch) in enumerate(self._parents):
+            if (node < self._first_busy) == (parent < self._first_busy):
+                by_node[parent][:, branch] = by_node[node].sum(axis=1)
+        counts += _BRANCHES * self.prior
+        self.prior = np.maximum(counts / counts.sum(axis=1, keepdims=True), _LEAST_SHARE).astype(np.float32)
 
 
 class AttentionModel:
@@ -147,11 +173,10 @@ class AttentionModel:
     def windows(self, ids: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray) -> Windows:
         """Cut windows out of texts. Whatever lies before a text's first id reads as the begin id."""
         stride = self.shape.stride
-        # The windows lie along the last axis here, where NumPy's loops are long.
         at = np.arange(-stride - 1, stride)[:, None] + start
         seen = ids.take(at, mode="clip").astype(np.intp)
-        seen[at < bounds[text]] = self.begin_id
-        return Windows(seen[:-1].T.copy(), seen[stride + 1 :].T.copy(), (at[stride + 1 :] < bounds[text + 1]).T.copy())
+        np.copyto(seen[: stride + 1], self.begin_id, where=at[: stride + 1] < bounds[text])
+        return Windows(seen[:-1], seen[stride + 1 :], at[stride + 1 :] < bounds[text + 1])
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each text's ids."""
@@ -161,60 +186,66 @@ class AttentionModel:
             run = slice(first, first + at_once)
             windows = self.windows(ids, bounds, text[run], start[run])
             order = self._deepest_first(windows)
-            state, logs = self._forward(windows.inputs)["state"].take(order, 0), np.zeros(len(order), np.float32)
+            state, chances = _as_rows(self._forward(windows.inputs)["state"]).take(order, 0), np.ones(len(order))
             for *_, odds, chosen in self._choices(state, windows, order):
-                logs[: len(odds)] += np.log(odds.take(chosen)) - np.log(_row_sums(odds))
-            sums[run] = np.bincount(order // self.shape.stride, logs, len(windows.targets))
+                chances[: len(odds)] *= np.divide(odds.take(chosen), _row_sums(odds), dtype=float)
+            logs = np.zeros(windows.targets.shape)
+            logs.ravel()[order] = np.log(chances)
+            sums[run] = logs.sum(axis=0)
         return np.bincount(text, sums, len(bounds) - 1)
 
     def gradients(self, windows: Windows) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each part of the weights, the rows that the windows touch and the gradient of their loss there."""
-        w, stride, width = self.parts, self.shape.stride, self.shape.width
-        kept, order = self._forward(windows.inputs), self._deepest_first(windows)
-        back = {name: w[name].mT.copy() for name in ("output", "down", "up", "value", "query")}
-        x, attention, state = kept["x"], kept["attention"], kept["state"].take(order, 0)
-
+        w, kept, dense = self.parts, self._forward(windows.inputs), {}
+        x, own, attention = kept["x"], kept["x"][self.shape.stride :], kept["attention"]
+        d_sum, dense["output"], d_gate = self._output_gradients(kept["state"], windows)
+        d_sum /= np.square(kept["damping"])
+        d_hidden = w["down"] @ d_sum
+        d_hidden *= kept["hidden"] > 0
+        d_mixed = w["up"] @ d_hidden
+        d_mixed += d_sum
+        dense["down"], dense["up"] = _summed_products(kept["hidden"], d_sum), _summed_products(kept["mixed"], d_hidden)
+        dense["value"] = _summed_products(kept["context"], d_mixed)
+
+        d_blend = w["value"] @ d_mixed
+        d_blend *= kept["scale"]
+        d_scores = _causal_dots(d_blend, x)
+        d_scores -= np.einsum("pfw,pfw->pw", d_blend, kept["context"])[:, None]
+        d_x = _causal_spread(attention, d_blend)
+        d_scores *= _slopes(attention)
+        d_scores *= 1 / math.log(2)
+        dense["distance"] = np.bincount(self._distance.ravel(), _row_sums(d_scores).ravel())
+        d_query = _causal_blend(d_scores, x)
+        dense["query"] = _summed_products(own, d_query)
+        d_mixed += w["query"] @ d_query
+        d_x += _causal_spread(d_scores, kept["query"])
+        d_x[self.shape.stride :] += d_mixed
+
+        by_row = {"gate": d_gate, "embedding": _summed_by_row(windows.inputs.ravel(), _as_rows(d_x), self.tree.n_ids)}
+        return {name: (slice(None), gradient) for name, gradient in dense.items()} | by_row
+
+    def _output_gradients(self, states: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The gradients of the loss by the ``states``, by the output weights, and by the gates that were passed."""
+        order, back = self._deepest_first(windows), self.parts["output"].mT.copy()
+        state = _as_rows(states).take(order, 0)
         # The last row stays zero, for the positions that have no real target.
-        d_state, d_output = np.zeros((len(order) + 1, width), np.float32), np.zeros_like(w["output"])
-        d_gate = np.zeros_like(w["gate"])
-        for level, (node, gate, gated, d_logits, chosen) in enumerate(self._choices(state, windows, order)):
-            d_logits /= _row_sums(d_logits)[:, None]
-            d_logits.ravel()[chosen] -= 1
-            d_output[level], d_gated = gated.T @ d_logits, d_logits @ back["output"][level]
+        d_state = np.zeros((len(order) + 1, self.shape.width), np.float32)
+        d_output, passed = np.zeros_like(self.parts["output"]), [(order[:0], state[:0])]
+        for level, (node, gate, gated, odds, chosen) in enumerate(self._choices(state, windows, order)):
+            right, scale = odds.take(chosen), 1 / math.log(2) / _row_sums(odds)
+            d_logits = _slopes(odds)
+            d_logits *= scale.repeat(_BRANCHES).reshape(odds.shape)
+            scale -= 1 / math.log(2) / right
+            d_logits.ravel()[chosen] = scale * _slopes(right)
+            d_output[level], d_gated = gated.T @ d_logits, d_logits @ back[level]
             if level:
-                _add_to_rows(d_gate, node, d_gated * state[: len(node)])
+                passed.append((node, d_gated * state[: len(node)]))
                 d_gated *= gate
             d_state[: len(node)] += d_gated
-        place = np.full(windows.targets.size, len(order))
-        place[order] = np.arange(len(order))
-
-        d_sum = d_state.take(place, 0) * (1 - np.square(kept["state"]))
-        d_hidden = d_sum @ back["down"] * (kept["hidden"] > 0)
-        d_mixed = d_sum + d_hidden @ back["up"]
-        d_context = d_mixed @ back["value"]
-        d_scores = d_context.reshape(-1, stride, width) @ kept["keys"]
-        d_scores -= _row_sums(d_context * kept["context"]).reshape(-1, stride, 1)
-        d_scores *= attention
-        d_query = (d_scores @ x).reshape(-1, width)
-        d_x = attention.mT @ d_context.reshape(-1, stride, width)
-        d_x += d_scores.mT @ kept["query"]
-        d_x[:, stride:] += (d_mixed + d_query @ back["query"]).reshape(-1, stride, width)
-
-        is_seen = np.zeros(self.tree.n_ids, bool)
-        is_seen[windows.inputs] = True
-        seen, slot = np.flatnonzero(is_seen), np.empty(self.tree.n_ids, np.intp)
-        slot[seen], d_embedding = np.arange(len(seen)), np.zeros((len(seen), width), np.float32)
-        _add_to_rows(d_embedding, slot.take(windows.inputs), d_x)
-        dense = {
-            "distance": np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel()),
-            "query": kept["own"].T @ d_query,
-            "value": kept["context"].T @ d_mixed,
-            "up": kept["mixed"].T @ d_hidden,
-            "down": kept["hidden"].T @ d_sum,
-            "gate": d_gate,
-            "output": d_output,
-        }
-        return {name: (slice(None), gradient) for name, gradient in dense.items()} | {"embedding": (seen, d_embedding)}
+        place = np.full(windows.targets.shape, len(order))
+        place.ravel()[order] = np.arange(len(order))
+        d_gate = _summed_by_row(*map(np.concatenate, zip(*passed)), self.tree.n_nodes)
+        return d_state.take(place, 0).mT.copy(), d_output, d_gate
 
     def _initialise(self) -> None:
         """The output weights stay zero, so an untrained model predicts by the counts alone."""
@@ -227,22 +258,27 @@ class AttentionModel:
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The ``state`` at each position of the windows' second halves, with the values that led to it."""
-        w, stride, width = self.parts, self.shape.stride, self.shape.width
-        x = w["embedding"].take(inputs, 0)
-        own = x[:, stride:].reshape(-1, width)
+        w = self.parts
+        x = w["embedding"].take(inputs, 0).mT.copy()
+        own = x[self.shape.stride :]
         # With one head, the key projection folds into the query's and the output projection into the value's.
-        query = (own @ w["query"]).reshape(-1, stride, width)
-        keys = x.mT.copy()
-        attention = query @ keys
-        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= np.exp(w["distance"])[self._distance] * self._is_visible
-        attention /= _row_sums(attention)[..., None]
-        context = (attention @ x).reshape(-1, width)
-        mixed = own + context @ w["value"]
-        hidden = np.maximum(mixed @ w["up"], 0)
-        state = np.tanh(mixed + hidden @ w["down"])
-        attended = {"x": x, "keys": keys, "own": own, "query": query, "attention": attention, "context": context}
-        return attended | {"mixed": mixed, "hidden": hidden, "state": state}
+        query = w["query"].T @ own
+        scores, limit = _causal_dots(query * _BITS_PER_LOGIT, x), _MAX_LOGIT * _BITS_PER_LOGIT
+        by_distance = _times_exp(np.float32(1), w["distance"] * _BITS_PER_LOGIT)[self._distance] * self._is_visible
+        attention = _times_exp(by_distance[..., None], scores.clip(-limit, limit, out=scores))
+        scale = np.reciprocal(attention.sum(axis=1, keepdims=True))
+        context = _causal_blend(attention, x)
+        context *= scale
+        mixed = w["value"].T @ context
+        mixed += own
+        hidden = w["up"].T @ mixed
+        state = w["down"].T @ hidden.clip(0, np.inf, out=hidden)
+        state += mixed
+        damping = np.abs(state)
+        damping += 1
+        state /= damping
+        attended = {"x": x, "query": query, "attention": attention, "scale": scale, "context": context}
+        return attended | {"mixed": mixed, "hidden": hidden, "damping": damping, "state": state}
 
     def _deepest_first(self, windows: Windows) -> np.ndarray:
         """The flat positions of the real targets, in an order in which those that reach any level come first."""
@@ -251,16 +287,14 @@ class AttentionModel:
 
     def _choices(self, state: np.ndarray, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level: the targets' nodes, their gates, the gated states, the odds, and the right odds' places."""
-        steps = self.tree.steps(windows.inputs[:, self.shape.stride :].take(order), windows.targets.take(order))
-        in_bits = self.parts["output"] / math.log(2)
+        steps = self.tree.steps(windows.inputs[self.shape.stride :].take(order), windows.targets.take(order))
+        in_bits, row_starts = self.parts["output"] * _BITS_PER_LOGIT, np.arange(0, len(order) * _BRANCHES, _BRANCHES)
         for level, (node, row, branch) in enumerate(steps):
             # The nodes of a level share their output weights and differ by their gates. The root needs none.
             gate = self.parts["gate"].take(node, 0) if level else None
             gated = state[: len(node)] * gate if level else state
-            odds = gated @ in_bits[level]
-            np.exp2(odds, out=odds)
-            odds *= self.tree.prior.take(row, 0)
-            yield node, gate, gated, odds, np.arange(0, odds.size, _BRANCHES) + branch
+            odds = _times_exp(self.tree.prior.take(row, 0), gated @ in_bits[level])
+            yield node, gate, gated, odds, row_starts[: len(node)] + branch
 
 
 class Adagrad:
@@ -275,22 +309,87 @@ class Adagrad:
     def step(self, windows: Windows) -> None:
         for name, (rows, gradient) in self._model.gradients(windows).items():
             part, limit = self._model.parts[name], self._limits.get(name, _MAX_LOGIT / 2)
-            self._squares[name][rows] = squares = _rows(self._squares[name], rows) + gradient * gradient
+            squares = _rows(self._squares[name], rows) + gradient * gradient
             moved = _rows(part, rows) - self._step_size * gradient / np.sqrt(squares)
-            part[rows] = np.minimum(np.maximum(moved, -limit), limit)
+            _set_rows(self._squares[name], rows, squares)
+            _set_rows(part, rows, moved.clip(-limit, limit))
+
+
+def _times_exp(bases: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """Turn contiguous ``logits``, already multiplied by ``_BITS_PER_LOGIT``, into ``bases`` times their exponential."""
+    bits = logits.view(np.int32)
+    bits.ravel()[:] = logits.ravel()
+    bits += bases.view(np.int32)
+    return logits
+
+
+def _slopes(values: np.ndarray) -> np.ndarray:
+    """Turn results of ``_times_exp`` into their derivatives times log 2, the power of two at or below each."""
+    bits = values.view(np.int32)
+    bits &= _EXPONENT_MASK
+    return values
+
+
+def _causal_dots(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The products of each position of the second half with the keys up to its own. Those with later keys are zero."""
+    dots = np.zeros((len(queries), len(keys), keys.shape[-1]), np.float32)
+    for query, row, end in zip(queries, dots, range(len(queries) + 1, len(keys) + 1)):
+        np.einsum("fw,kfw->kw", query, keys[:end], out=row[:end])
+    return dots
+
+
+def _causal_blend(weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each position of the second half, the weighted sum of the keys up to its own."""
+    blend = np.empty_like(keys[len(weights) :])
+    for row, result, end in zip(weights, blend, range(len(weights) + 1, len(keys) + 1)):
+        np.einsum("kw,kfw->fw", row[:end], keys[:end], out=result)
+    return blend
+
+
+def _causal_spread(weights: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each key, the weighted sum of the positions that see it. This is ``_causal_blend`` transposed."""
+    spread = np.empty((weights.shape[1], *queries.shape[1:]), np.float32)
+    for key, result in enumerate(spread):
+        first = max(key - len(queries), 0)
+        np.einsum("pw,pfw->fw", weights[first:, key], queries[first:], out=result)
+    return spread
+
+
+def _summed_products(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    """The gradient of a linear layer's weights, over all positions and windows."""
+    return (inputs @ d_outputs.mT).sum(axis=0)
+
+
+def _as_rows(values: np.ndarray) -> np.ndarray:
+    """One row of features for each position and window."""
+    return np.ascontiguousarray(values.mT).reshape(-1, values.shape[1])
 
 
 def _rows(table: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
     return table[rows] if isinstance(rows, slice) else table.take(rows, 0)
 
 
+def _set_rows(table: np.ndarray, rows: np.ndarray | slice, values: np.ndarray) -> None:
+    """``table[rows] = values``. Listed rows are copied as single items, which is several times faster."""
+    if not isinstance(rows, slice):
+        table, values = (side.view((np.void, table.strides[0])).ravel() for side in (table, values))
+    table[rows] = values
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis. For short rows, a product with ones is several times faster than ``sum``."""
     return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(table, rows, values)``, which is fast only on flat arrays, and faster for two numbers at a time."""
-    pairs = np.float32 if table.shape[1] % 2 else np.complex64
-    cells = np.arange(table.view(pairs).size).reshape(len(table), -1).take(rows, 0)
-    np.add.at(table.view(pairs).ravel(), cells.ravel(), values.view(pairs).ravel())
+def _summed_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` of a table, each with the sum of the ``values`` that are meant for it."""
+    is_seen = np.zeros(n_rows, bool)
+    is_seen[rows] = True
+    seen, slots = np.flatnonzero(is_seen), np.empty(n_rows, np.intp)
+    slots[seen] = np.arange(len(seen))
+    sums, slots = np.zeros((len(seen), values.shape[1]), np.float32), slots.take(rows)
+    # np.add.at is fast only on single columns, and faster for two numbers at a time.
+    pairs = np.float32 if values.shape[1] % 2 else np.complex64
+    for total, column in zip(sums.view(pairs).T, values.view(pairs).T):
+        np.add.at(total, slots, column)
+    return seen, sums

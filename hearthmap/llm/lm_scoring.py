@@ -1,7 +1,6 @@
 """Scoring how likely each document is, under an attention model and a word-count baseline learned from the corpus."""
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -30,8 +29,6 @@ _MAX_COMMON_BYTES = 32
 _MIN_STEPS = 32
 _WINDOWS_PER_STEP = 1024
 
-_TALLY_BYTES = 64 << 10
-
 # Weight changes are added up as integers in units of this size, so that their order does not matter.
 _UNIT = 2.0**-16
 
@@ -147,7 +144,7 @@ def train_attention(
 
     def count(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
-            for run in slice_ranges(batch["ids"], _TALLY_BYTES):
+            for run in slice_ranges(batch["ids"]):
                 shared.value.tally(counts, *_unpacked(batch[run], shared.value.n_ids), begin_id)
 
     tree.condition(fold_arrays(rows, count, np.add, (tree.prior.size,), np.int64))
@@ -156,10 +153,20 @@ def train_attention(
     draw = F.pmod(F.xxhash64("ids"), 4 ** (schedule.lots - 1))
     for number, (_, lot) in enumerate(product(range(schedule.epochs), range(schedule.lots))):
         in_lot = rows.where(draw.between(4**lot // 4, 4**lot - 1))
-        model = _averaged_pass(in_lot, model, schedule.step_size / math.sqrt(number + 1), number)
+        model = _averaged_pass(in_lot, model, schedule.step_size / math.sqrt(number + 1))
     return model
 
 
+def training_steps(n_windows: int) -> Iterator[slice]:
+    """Deal every window to one step. A step's windows are evenly spaced, and the next step's follow them in memory."""
+    per_step = min(max(n_windows // _MIN_STEPS, 1), _WINDOWS_PER_STEP)
+    n_steps, left_over = divmod(n_windows, per_step)
+    if left_over:
+        yield slice(left_over)
+    for step in range(n_steps):
+        yield slice(left_over + step, None, n_steps)
+
+
 def attention_scores(rows: DataFrame, model: AttentionModel) -> DataFrame:
     """Replace the packed ``ids`` of each row by ``n_subwords`` and their log10 probability, ``score``."""
     shared, others = Shared(rows.sparkSession, model), rows.drop("ids", "n_subwords", "score")
@@ -180,7 +187,7 @@ def _unpacked(batch: pa.RecordBatch, vocabulary_size: int) -> tuple[np.ndarray,
     return ids, bounds // ids.itemsize
 
 
-def _averaged_pass(rows: DataFrame, model: AttentionModel, step_size: float, seed: int) -> AttentionModel:
+def _averaged_pass(rows: DataFrame, model: AttentionModel, step_size: float) -> AttentionModel:
     shared, size = Shared(rows.sparkSession, model), model.tree.n_ids
 
     def train(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
@@ -189,10 +196,7 @@ def _averaged_pass(rows: DataFrame, model: AttentionModel, step_size: float, see
         for batch in batches:
             ids, bounds = _unpacked(batch, size)
             text, start = local.window_starts(bounds)
-            shuffled = np.random.default_rng([seed, zlib.crc32(bounds)]).permutation(len(text))
-            n_steps = min(max(math.ceil(len(text) / _WINDOWS_PER_STEP), _MIN_STEPS), len(text))
-            for drawn in np.array_split(shuffled, n_steps):
-                drawn.sort()
+            for drawn in training_steps(len(text)):
                 optimiser.step(local.windows(ids, bounds, text[drawn], start[drawn]))
                 steps += 1
         totals[:-1], totals[-1] = np.rint((local.weights - shared.value.weights) / _UNIT).astype(int) * steps, steps

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from hearthmap.llm.attention import Adagrad, Architecture, AttentionModel, CodeTree
 from hearthmap.llm.jobs import PIECE_MODEL, language_model_scores, read_table
-from hearthmap.llm.lm_scoring import Schedule, score_documents
+from hearthmap.llm.lm_scoring import Schedule, score_documents, training_steps
 from hearthmap.llm.subwords import tokenizer_path
 from tests.llm.support import odd_rows, prose, spaced_words, table
 
@@ -49,6 +49,18 @@ def assert_baseline(found, rows, is_held_out):
         assert -math.inf < row.score < 0
 
 
+@pytest.mark.parametrize("n_ids", [3, 40, 3000])
+def test_counted_biases_equal_those_from_walking_every_path(n_ids):
+    ids, bounds = np.random.default_rng(3).zipf(1.2, 20_000) % n_ids, np.array([0, 1, 500, 20_000])
+    plain, previous = CodeTree(np.bincount(ids)), np.roll(ids, 1)
+    previous[bounds[:-1]] = 1
+    order, expected = np.argsort(~plain.depth[ids]), 16 * plain.prior.astype(float)
+    for _, row, branch in plain.steps(previous[order], ids[order]):
+        np.add.at(expected, (row, branch), 1)
+    expected = np.maximum(expected / expected.sum(axis=1, keepdims=True), 2.0**-64)
+    np.testing.assert_allclose(counted_tree(ids, bounds).prior, expected, rtol=1e-6)
+
+
 @pytest.mark.parametrize("length", [0, 2, 3, 7])
 def test_the_next_ids_probabilities_add_up_to_one_whatever_the_window(random_model, length):
     before = list(range(5, 5 + length))
@@ -92,6 +104,23 @@ def test_attention_learns_what_the_previous_id_alone_cannot_tell():
     assert model.log_probabilities(ids, bounds).mean() > -1.1 * math.log(8)
 
 
+@pytest.mark.parametrize("n_windows", [0, 1, 31, 100, 50_001])
+def test_every_window_is_trained_on_exactly_once(n_windows):
+    windows = range(n_windows)
+    assert sorted(window for drawn in training_steps(n_windows) for window in windows[drawn]) == list(windows)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_scores_stay_finite_with_all_weights_at_their_limits(random_model, seed):
+    chance = np.random.default_rng(seed)
+    ids, bounds = chance.integers(0, 20, 500), np.array([0, 500])
+    model = random_model.with_weights(random_model.weights)
+    optimiser = Adagrad(model, 1000)
+    for _ in range(5):
+        optimiser.step(model.windows(ids, bounds, *model.window_starts(bounds)))
+    assert -math.inf < log_probability(model, ids) < 0
+
+
 def test_odd_documents_match_plain_counts_when_most_words_are_joined(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = odd_rows("Shared words") + [(n, prose(50, n) + " unseen" * (n % 2)) for n in range(20)]
