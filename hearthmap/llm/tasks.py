@@ -55,6 +55,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(iter(batches)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker goes on to other tasks, whose NumPy arrays cannot use the memory that Arrow holds in reserve.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
