@@ -96,7 +96,8 @@ class CrossValidation:
         rows, which flatters. ``full_mse`` is the error of that model on its own rows.
         """
         fold = ["site_id", "fold"]
-        fitted = self._training_moments.select(*fold, solve(F.col("moments"), len(self._regressors)).alias("model"))
+        training = self._training_moments(self._fold_moments)
+        fitted = training.select(*fold, solve(F.col("moments"), len(self._regressors)).alias("model"))
         site = Window.partitionBy("site_id")
         full_model = F.first(F.when(F.col("fold") == 0, F.col("model")), ignorenulls=True).over(site)
         fits = fitted.withColumn("full_model", full_model).where("fold > 0")
@@ -137,8 +138,10 @@ class CrossValidation:
             for set_no, (name, names) in enumerate(feature_sets.items())
         ]
         used_means = F.zip_with("moments.means", "uses", lambda mean, used: F.when(used, mean))
+        by_fold = materialise(self._fold_moments, "folds")
         scores = (
-            self._training_moments.join(self._fold_moments.toDF("site_id", "fold", "own"), ["site_id", "fold"], "left")
+            self._training_moments(by_fold)
+            .join(by_fold.toDF("site_id", "fold", "own"), ["site_id", "fold"], "left")
             .select("*", F.inline(F.array(*choices)))
             .withColumn("model", solve(F.col("moments").withField("means", used_means), len(self._regressors)))
             .withColumn("error", squared_error(F.col("model"), F.col("own"), len(self._regressors)))
@@ -192,13 +195,12 @@ class CrossValidation:
 
     @cached_property
     def _fold_moments(self) -> DataFrame:
-        return materialise(moments(self._fold_cohorts, ["site_id", "fold"], [*self._regressors, "log_price"]), "folds")
+        return moments(self._fold_cohorts, ["site_id", "fold"], [*self._regressors, "log_price"])
 
-    @cached_property
-    def _training_moments(self) -> DataFrame:
+    def _training_moments(self, by_fold: DataFrame) -> DataFrame:
         """Per site and fold, the moments of all the other folds. Fold 0 has no rows, so its entry covers them all."""
         other_folds = F.expr(f"explode(array_remove(sequence(0, {self.folds}), fold)) AS fold")
-        lent = self._fold_moments.repartition("site_id").select("site_id", other_folds, "moments")
+        lent = by_fold.repartition("site_id").select("site_id", other_folds, "moments")
         return pool_moments(lent, ["site_id", "fold"], len(self._regressors) + 1)
 
 

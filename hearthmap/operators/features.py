@@ -208,16 +208,15 @@ class PoiFeatures:
         witnesses = materialise(witnesses, "nationwide").select("*", F.explode_outer("_ids").alias("layer", "_found"))
         witnesses = witnesses.withColumn("poi_id", F.explode_outer("_found")).drop("_ids", "_found")
         anchors = self._pois.selectExpr("poi_id", f"{first_vertex('geometry')} AS _at")
-        extent = "struct(min(_at.y) AS min_lat, max(_at.y) AS max_lat, min(_at.x) AS min_lon, max(_at.x) AS max_lon)"
-        by_layer = "map_from_entries(collect_list(struct(layer, _extent)) FILTER (WHERE layer IS NOT NULL))"
-        return materialise(
-            lookup_join(witnesses, anchors, "poi_id", "left")
-            .groupBy(*place, *self.names, "layer")
-            .agg(F.expr(extent).alias("_extent"))
-            .groupBy(*place, *self.names)
-            .agg(F.expr(by_layer).alias("_witnesses")),
-            "witnessed",
-        )
+
+        def extent(layer: str) -> Column:
+            lat, lon = (F.when(F.col("layer") == layer, F.col(f"_at.{axis}")) for axis in "yx")
+            edges = {"min_lat": F.min(lat), "max_lat": F.max(lat), "min_lon": F.min(lon), "max_lon": F.max(lon)}
+            return F.create_map(F.lit(layer), F.struct(*[edge.alias(name) for name, edge in edges.items()]))
+
+        extents = F.map_filter(F.map_concat(*map(extent, self._searches)), lambda _, box: box["min_lat"].isNotNull())
+        anchored = lookup_join(witnesses, anchors, "poi_id", "left")
+        return materialise(anchored.groupBy(*place, *self.names).agg(extents.alias("_witnesses")), "witnessed")
 
     def _open_targets(self, boxes: DataFrame, key: str) -> DataFrame:
         """Store the POIs of each box's ``_doubted`` sets, and one blank row for any other set that meets it.
