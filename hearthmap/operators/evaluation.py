@@ -28,6 +28,9 @@ _SLICES = 16
 
 _PILE = (*POINT, "pile")
 
+# Piles meet their sites in tiles with sides of this many degrees, of which a neighbourhood touches only a few.
+_TILE_SIDE = 1 / 16
+
 
 def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
     """Per request with ``min_rows`` training sales or more: ``fit_quality``, and residual skewness and kurtosis.
@@ -72,6 +75,9 @@ class CrossValidation:
     many; each site shuffles its piles and deals them out in turn. The sales whose ``turn`` in their pile is the same
     then share a fold at every site, so they make one cohort, and only the absolute errors need single sales. Fold
     sizes differ by at most one, and the folds depend neither on row order nor on the other requests.
+
+    A pile is never shuffled or stored once per site. Sites deal from the piles' sizes alone, and send their deals to
+    the tiles where the piles lie. Only sums per site, fold and tile come back.
     """
 
     def __init__(self, local: LocalModels, folds: int = 5, min_rows: int = 0):
@@ -84,9 +90,11 @@ class CrossValidation:
 
     def assignments(self) -> DataFrame:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
-        deals = self.local.per_request(self._deal(self.local.members.select("site_id", *POINT)))
+        sales = materialise(self._shuffled_sales().drop("pile_hash"), "shuffled-sales")
+        busy_piles = sales.where("busy").groupBy(*_PILE).agg(F.count("*").alias("size"))
+        deals = self.local.per_request(self._deal(self.local.members.select("site_id", *POINT, "weight"), busy_piles))
         deals = materialise(deals.select("request_id", *_PILE, "dealt", "training_rows"), "deals")
-        dealt = lookup_join(spread(self._shuffled_sales), deals, _PILE)
+        dealt = lookup_join(spread(sales), deals, _PILE)
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
 
     def fold_errors(self, holdout: bool = True) -> DataFrame:
@@ -102,11 +110,17 @@ class CrossValidation:
         full_model = F.first(F.when(F.col("fold") == 0, F.col("model")), ignorenulls=True).over(site)
         fits = fitted.withColumn("full_model", full_model).where("fold > 0")
         fits = materialise(fits if holdout else fits.withColumn("model", F.col("full_model")), "fold-models")
-        lines = lookup_join(self._fold_cohorts, fits.drop("full_model"), fold, "left")
-        lines = materialise(lines.select(*fold, *_PILE, "turn", *_price_line(self.local)), "lines")
+        by_fold = F.expr("sort_array(collect_list(struct(fold, model.coefficients))) AS fits")
+        deals = attach_summary(self._deals, fits.groupBy("site_id").agg(by_fold), ["site_id"])
+        intercepts, slopes = zip(*[_price_line(self.local, f"fits[{at}]") for at in range(self.folds)])
+        lines = deals.select(
+            "site_id", *_PILE, "dealt", F.array(*intercepts).alias("intercepts"), F.array(*slopes).alias("slopes")
+        )
         # The pairs of a sale and a line stream into the aggregate and are never stored.
         errors = (
-            lookup_join(spread(self._shuffled_sales.select(*_PILE, "turn", *SALE_VARIABLES)), lines, [*_PILE, "turn"])
+            self._turns(lines, "sales")
+            .selectExpr(*fold, "intercepts[fold - 1] AS intercept", "slopes[fold - 1] AS slope", "singles")
+            .select(*fold, "intercept", "slope", F.inline("singles"))
             .withColumn("residual", F.expr("log_price - intercept - slope * log_map"))
             .groupBy(fold)
             .agg(*map(F.expr, ["count(*) AS test_rows", "avg(abs(residual)) AS mae", "avg(pow(residual, 2)) AS mse"]))
@@ -157,27 +171,39 @@ class CrossValidation:
         best = F.row_number().over(Window.partitionBy("site_id").orderBy("cv_mse", "set_no")) == 1
         return self.local.per_request(materialise(rounded.withColumn("best", best).drop("set_no"), "feature-sets"))
 
-    @cached_property
     def _shuffled_sales(self) -> DataFrame:
-        """The training sales, each with its ``pile`` and its ``turn`` there."""
+        """The training sales, each with its ``pile`` and its ``turn`` there. A ``busy`` point has several piles."""
         valuer, ids = self.local.valuer, ["sale_id", "postcode_id"]
         busy = valuer.cohorts.where(F.col("weight") > _PILE_SIZE).select(*POINT, "weight")
         piles = F.coalesce(F.ceil(F.col("weight") / _PILE_SIZE), F.lit(1))
-        place = F.row_number().over(Window.partitionBy(*_PILE).orderBy(shuffle_key("fold", *ids), *ids))
+        pile = Window.partitionBy("pile_hash", *_PILE)
+        place = F.row_number().over(pile.orderBy(shuffle_key("fold", *ids), *ids))
         sales = attach_summary(valuer.training_sales(*SALE_VARIABLES), busy, POINT)
         sales = sales.withColumn("pile", F.pmod(shuffle_key("pile", *ids), piles))
-        return materialise(sales.withColumn("turn", (place - 1) % self.folds).drop("weight"), "shuffled-sales")
+        # Spark reuses a partitioning by an integer for the piles' aggregates, but not one by floating-point columns.
+        sales = sales.withColumn("pile_hash", F.hash(*_PILE)).repartition("pile_hash")
+        return sales.withColumns({"turn": (place - 1) % self.folds, "busy": F.isnotnull("weight")}).drop("weight")
 
     @cached_property
     def _piles(self) -> DataFrame:
-        """Each pile's ``size``, and the cohorts of its ``turns``."""
-        turns = cohorts(self._shuffled_sales, [*_PILE, "turn"], SALE_VARIABLES)
-        listed = F.collect_list(F.struct(*turns.drop(*_PILE).columns)).alias("turns")
-        return materialise(turns.groupBy(*_PILE).agg(F.sum("weight").alias("size"), listed), "piles")
-
-    def _deal(self, members: DataFrame) -> DataFrame:
-        """The piles of sites with enough sales, each with the number ``dealt`` at its site before its own."""
-        piles = lookup_join(members, self._piles, POINT, "left")
+        """Each pile's ``size`` and, listed by turn, its ``cohorts`` and its single ``sales``."""
+        singles = F.collect_list(F.struct(*SALE_VARIABLES)).alias("singles")
+        pile = ["pile_hash", *_PILE, "busy"]
+        turns = cohorts(self._shuffled_sales(), [*pile, "turn"], SALE_VARIABLES, singles)
+        piles = turns.groupBy(pile).agg(
+            F.sum("weight").alias("size"),
+            F.collect_list(F.struct(*turns.drop(*pile, "row_count", "singles").columns)).alias("cohorts"),
+            F.collect_list(F.struct("turn", "singles")).alias("sales"),
+        )
+        return materialise(piles.drop("pile_hash"), "piles")
+
+    def _deal(self, members: DataFrame, busy_piles: DataFrame) -> DataFrame:
+        """The piles of sites with enough sales, each with the number ``dealt`` at its site before its own.
+
+        A point that is not among the ``busy_piles`` has one pile, as large as its ``weight``.
+        """
+        piles = attach_summary(members, busy_piles.hint("rebalance"), POINT)
+        piles = piles.withColumns({"pile": F.zeroifnull("pile"), "size": F.coalesce("size", "weight")}).drop("weight")
         piles = piles.withColumn("_slice", F.pmod(shuffle_key("slice", *_PILE), _SLICES))
         in_order = running_total_of_slices(piles, [shuffle_key("fold", *_PILE), *_PILE], "size", ["site_id"])
         dealt = in_order.withColumnsRenamed({"before": "dealt", "in_all": "training_rows"})
@@ -187,15 +213,38 @@ class CrossValidation:
         return F.expr(f"int((dealt + turn) % {self.folds} + 1) AS fold")
 
     @cached_property
-    def _fold_cohorts(self) -> DataFrame:
+    def _deals(self) -> DataFrame:
+        """Each site's piles with their features. Of ``dealt``, only the remainder that decides the folds is kept."""
         spark = self.local.valuer.cohorts.sparkSession
-        members, _ = side_by_side(spark, lambda: self.local.training_cohorts, lambda: self._piles)
-        deals = self._deal(members.select("site_id", *POINT, *self.local.market.feature_names))
-        return materialise(deals.select("*", F.inline("turns")).drop("turns").select("*", self._fold()), "fold-cohorts")
+        members, piles = side_by_side(spark, lambda: self.local.training_cohorts, lambda: self._piles)
+        members = members.select("site_id", *POINT, "weight", *self.local.market.feature_names)
+        deals = self._deal(members, piles.where("busy").select(*_PILE, "size")).drop("size", "training_rows")
+        return materialise(deals.withColumn("dealt", F.col("dealt") % self.folds), "deals")
+
+    def _turns(self, deals: DataFrame, listed: str) -> DataFrame:
+        """One row per deal and turn, with its ``fold`` and what its pile has ``listed``, partitioned by ``tile``.
+
+        A join would scatter a site's piles over all tasks, so that next to nothing could be summed before the next
+        shuffle. A window can work within tiles: each pile comes first, and hands its list on to its deals.
+        """
+        rows = deals.unionByName(self._piles.select(*_PILE, listed), allowMissingColumns=True)
+        tile = F.xxhash64(*[F.floor(F.col(axis) / _TILE_SIDE) for axis in POINT], "pile")
+        # The rows are about to multiply, so their partitions must not be merged for being small.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pile = Window.partitionBy("tile", *_PILE).orderBy(F.asc_nulls_first("site_id"))
+        return (
+            rows.withColumn("tile", tile)
+            .repartition(partitions, "tile")
+            .withColumn(listed, F.first(listed).over(pile.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where("site_id IS NOT NULL")
+            .select("tile", *[f"`{name}`" for name in deals.columns], F.inline(listed))
+            .select("*", self._fold())
+        )
 
     @cached_property
     def _fold_moments(self) -> DataFrame:
-        return moments(self._fold_cohorts, ["site_id", "fold"], [*self._regressors, "log_price"])
+        variables = [*self._regressors, "log_price"]
+        return moments(self._turns(self._deals, "cohorts"), ["site_id", "fold"], variables, parted_by="tile")
 
     def _training_moments(self, by_fold: DataFrame) -> DataFrame:
         """Per site and fold, the moments of all the other folds. Fold 0 has no rows, so its entry covers them all."""
@@ -243,9 +292,9 @@ def _mse(model: str) -> str:
     return f"{model}.rss / {model}.n"
 
 
-def _price_line(local: LocalModels) -> list[Column]:
+def _price_line(local: LocalModels, model: str = "model") -> list[Column]:
     """At any one point a model is a straight line in ``log_map``; this gives its ``intercept`` and ``slope``."""
     names = local.market.feature_names
-    effects = [f"coalesce(model.coefficients[{at}] * `{name}`, 0)" for at, name in enumerate(names)]
-    intercept = " + ".join([*effects, f"model.coefficients[{len(names) + 1}]"])
-    return [F.expr(f"{intercept} AS intercept"), F.expr(f"model.coefficients[{len(names)}] AS slope")]
+    effects = [f"coalesce({model}.coefficients[{at}] * `{name}`, 0)" for at, name in enumerate(names)]
+    intercept = " + ".join([*effects, f"{model}.coefficients[{len(names) + 1}]"])
+    return [F.expr(f"{intercept} AS intercept"), F.expr(f"{model}.coefficients[{len(names)}] AS slope")]

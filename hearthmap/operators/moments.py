@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from hearthmap.operators.joins import attach_summary
 
 
-def cohorts(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+def cohorts(rows: DataFrame, keys: Sequence[str], variables: Sequence[str], *aggregates: Column) -> DataFrame:
     """Reduce rows to one per key that ``moments`` accepts in their place.
 
     ``row_count`` counts all rows and ``weight`` those that have every variable. Over the latter, each variable becomes
-    its mean, and each pair of variables gets a column with its summed products of deviations.
+    its mean, and each pair of variables gets a column with its summed products of deviations. Any further
+    ``aggregates`` are taken in the same pass.
     """
     complete = " AND ".join(f"`{name}` IS NOT NULL" for name in variables)
     values = {name: f"if({complete}, `{name}`, NULL)" for name in variables}
@@ -28,7 +29,7 @@ def cohorts(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
         for a, b in combinations_with_replacement(variables, 2)
     ]
     measures = ["count(*) AS row_count", f"count_if({complete}) AS weight", *means, *scatter]
-    return rows.groupBy(*keys).agg(*map(F.expr, measures))
+    return rows.groupBy(*keys).agg(*map(F.expr, measures), *aggregates)
 
 
 def cohorts_with_gaps(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
@@ -52,12 +53,15 @@ def merge_cohorts(parts: DataFrame, keys: Sequence[str], variables: Sequence[str
     return parts.groupBy(*keys).agg(*map(F.expr, measures))
 
 
-def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str], parted_by: str | None = None) -> DataFrame:
     """Per key, the struct ``moments`` of ``n``, the array ``means`` and the flattened square matrix ``scatter``.
 
     ``rows`` are plain observations, or ``cohorts`` with further variables that are the same throughout each cohort. A
     variable must be present in all of a group's rows or in none; its entries are null in the latter case. The rows are
     read twice: products are taken about the means, since sums of raw products would cancel most of their digits.
+
+    Rows that are already partitioned by the column ``parted_by`` are read once and stay where they are. Only the
+    moments of each group's parts are then shuffled, and pooled.
     """
     within = {
         (i, j): f"`{_scatter_name(a, b)}`"
@@ -66,6 +70,10 @@ def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
     }
     weight = "weight" if "weight" in rows.columns else "1L"
     rows, values = rows.where(f"{weight} > 0"), [f"double(`{name}`)" for name in variables]
+    if parted_by:
+        part = [parted_by, *keys]
+        centred = rows.select("*", *_centres(weight, values, f"OVER (PARTITION BY {', '.join(part)})"))
+        return pool_moments(_centred_sums(centred, part, weight, values, within), keys, len(variables))
     centres = rows.groupBy(*keys).agg(*_centres(weight, values))
     return _centred_sums(attach_summary(rows, centres, keys), keys, weight, values, within)
 

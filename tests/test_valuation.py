@@ -16,6 +16,7 @@ from hearthmap.operators.neighbourhoods import Growth, grow_neighbourhoods
 from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.valuation import Valuer
 from hearthmap.sources.dataset import SCHEMAS, Dataset
+from hearthmap.sources.scratch import materialise
 from tests.support import as_tuples, line, point
 
 TAG_SETS = {"pubs & inns": {"amenity": "pub"}}
@@ -93,6 +94,51 @@ def test_folds_stay_even_when_a_busy_point_is_shuffled_in_piles(data, valuer, mo
     assert as_tuples(tested) == sizes
 
 
+@pytest.fixture(scope="module")
+def crowded_town(spark):
+    """A valuer and 30 requests whose neighbourhoods all hold the same 40 points, with 7 sales each."""
+    sales = spark.range(280, numPartitions=1).selectExpr(
+        "id AS db_id",
+        "string(id % 40) AS postcode",
+        "50000 + pmod(hash(id), 90000) AS price",
+        "make_date(2020, 1 + id % 11, 1) AS date_of_transfer",
+        "'F' AS property_type",
+    )
+    gazetteer = spark.range(40, numPartitions=1).selectExpr(
+        "id AS db_id", "string(id) AS postcode", "'Wales' AS country", "51.998 + id / 1e4 AS lattitude", "1 longitude"
+    )
+    requests = spark.range(30, numPartitions=1).selectExpr(
+        "id AS request_id",
+        "52 + id / 1e4 AS latitude",
+        "1.001D AS longitude",
+        "date'2020-01-01' AS valuation_date",
+        "'F' AS property_type",
+    )
+    pois = materialise(spark.createDataFrame([(1, {"amenity": "pub"}, point(1.002, 52.003))], SCHEMAS["pois"]), "pubs")
+    return Valuer(Market(sales, gazetteer, pois, TAG_SETS, [Closest("pubs & inns")])), requests
+
+
+@pytest.fixture(scope="module")
+def crowded_models(crowded_town):
+    """The town's models, and each training row with its ``miss`` by a fit to the other folds in NumPy."""
+    valuer, requests = crowded_town
+    local = valuer.models_for(requests)
+    rows = local.design_matrix().toPandas().merge(CrossValidation(local).assignments().toPandas())
+    terms = [*valuer.market.regressors, "const"]
+    for (request_id, fold), held_out in rows.groupby(["request_id", "fold"]):
+        others = rows[(rows.request_id == request_id) & (rows.fold != fold)]
+        coefficients = np.linalg.lstsq(others[terms], others.log_price)[0]
+        rows.loc[held_out.index, "miss"] = (held_out.log_price - held_out[terms] @ coefficients).abs()
+    return local, rows
+
+
+def test_fold_errors_store_no_row_per_site_point_and_fold(crowded_models, stored_tables):
+    local, rows = crowded_models
+    errors = as_tuples(CrossValidation(local).fold_errors().select("request_id", "fold", "mae"))
+    assert [mae for *_, mae in errors] == pytest.approx(rows.groupby(["request_id", "fold"]).miss.mean().tolist())
+    assert max(stored.count() for _, stored in stored_tables) <= 30 * 40
+
+
 def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
