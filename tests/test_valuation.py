@@ -139,6 +139,14 @@ def test_fold_errors_store_no_row_per_site_point_and_fold(crowded_models, stored
     assert max(stored.count() for _, stored in stored_tables) <= 30 * 40
 
 
+def test_comparing_feature_sets_stores_no_row_per_site_point_and_fold(crowded_models, stored_tables):
+    local, rows = crowded_models
+    compared = CrossValidation(local).compare({"full": local.market.feature_names})
+    expected = (rows.miss**2).groupby(rows.request_id).mean().tolist()
+    assert [mse for _, mse in as_tuples(compared.select("request_id", "cv_mse"))] == pytest.approx(expected)
+    assert max(stored.count() for _, stored in stored_tables) <= 30 * 40
+
+
 def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
