@@ -29,6 +29,10 @@ _KEYS_PER_TASK = 128
 # Files of up to this many bytes may be a single Parquet row group, which one task has to read alone.
 _ROW_GROUP_BYTES = 128 << 20
 
+# A key filter has one 64-bit word for this many keys, up to a most. Beyond that it only lets more other keys through.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -78,6 +82,24 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()
     return rows.withColumn("_summary", whole).select("*", "_summary.*").drop("_summary")
 
 
+class KeyFilter:
+    """A Bloom filter of a table's keys. It tells, without a shuffle, which rows of another table need no join to it."""
+
+    def __init__(self, lookup: DataFrame, key: str):
+        words, hashed = min(lookup.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS), f"xxhash64(`{key}`)"
+        # The hash's lowest 24 bits choose four bits of a word, and the others choose the word.
+        self._mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12, 18)))
+        self._word = F.expr(f"pmod(shiftright({hashed}, 24), {words})")
+        bits = lookup.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))
+        self._bits = materialise(bits, "key-filter")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the flag ``name``, which is true for all rows with one of the keys, and for a few others."""
+        probed = rows.join(F.broadcast(self._bits), self._word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
+        return probed.withColumn(name, passes).drop("_word", "_bits")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores ahead of a step that multiplies its work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

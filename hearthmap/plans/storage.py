@@ -92,9 +92,7 @@ def merge_sale_changes(spark: SparkSession, data_dir: str, target: str | None =
     """Apply the change feed to the sales, and return the merged table with its rows kept, updated or inserted."""
     data, database = Dataset(spark, data_dir), PriceDatabase(spark, target)
     database.import_sales(data.sales)
-    origins = maintenance.merge_changes(database, data.sale_changes)
-    merged = database.sales.read().join(origins, "db_id", "left")
-    return merged.selectExpr("db_id", "coalesce(origin, 'kept') AS origin", *SALES.names)
+    return maintenance.merge_changes(database, data.sale_changes).select("db_id", "origin", *SALES.names)
 
 
 def merge_gazetteer_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

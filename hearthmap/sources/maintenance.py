@@ -1,15 +1,18 @@
 """Changing stored tables: cleaning the gazetteer, and applying new releases and corrections. Each is one commit."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.periods import sale_year
-from hearthmap.operators.joins import lookup_join
+from hearthmap.operators.joins import KeyFilter, lookup_join
 from hearthmap.operators.ranking import latest_rows, number_in_place
 from hearthmap.operators.transactions import is_usable
 from hearthmap.sources.lines import accepted, check_lines, rejected
 from hearthmap.sources.loading import file_year, with_ids
-from hearthmap.sources.price_database import PriceDatabase, last_id, lay_out_gazetteer, lay_out_sales
+from hearthmap.sources.price_database import SALE_PARTITIONS, PriceDatabase, last_id, lay_out_gazetteer, lay_out_sales
 from hearthmap.sources.schemas import GAZETTEER, SALES
 from hearthmap.sources.scratch import materialise
 
@@ -36,28 +39,46 @@ def clean_gazetteer(database: PriceDatabase, backup: str | None = None) -> DataF
 
 
 def merge_changes(database: PriceDatabase, changes: DataFrame) -> DataFrame:
-    """Apply a change feed to the sales table. Returns the ``db_id`` and ``origin`` of each updated or inserted row.
+    """Apply a change feed to the sales table. Returns it as stored, with each row's ``origin``.
 
     Each sale's latest change replaces or deletes all its stored rows. An updated sale keeps its least id, and so stays
     in the samples and folds that it was in. Only the years that change are rewritten. Changes of unknown status are
-    quarantined.
+    quarantined. An origin is ``kept``, ``updated`` or ``inserted``.
+
+    Only the rows that a change may concern are shuffled. The others are laid out already, and go from file to file.
     """
-    base = database.sales.head()
-    stored = database.sales.read(base)
+    sales = database.sales
+    base = sales.head()
     deciding = materialise(latest_rows(changes.where(has_known_status()), [SALE_KEY], CHANGE_ORDER), "changes")
     changed_keys = deciding.select(SALE_KEY)
-    replaced = lookup_join(stored.select(SALE_KEY, "db_id", "sale_year"), changed_keys, SALE_KEY, "left_semi")
+    key_filter, greatest_id = KeyFilter(changed_keys, SALE_KEY), last_id(sales, base)
+    suspects = materialise(key_filter.mark(sales.read(base), "_suspect").where("_suspect"), "suspects")
+    replaced = lookup_join(suspects.select(SALE_KEY, "db_id", "sale_year"), changed_keys, SALE_KEY, "left_semi")
     replaced = materialise(replaced.groupBy(SALE_KEY, "sale_year").agg(F.min("db_id").alias("db_id")), "replaced")
     old_ids = replaced.groupBy(SALE_KEY).agg(F.min("db_id").alias("old_id"))
     upserts = deciding.where("record_status != 'D'").join(old_ids, SALE_KEY, "left")
-    upserts = _keeping_ids(upserts, SALE_KEY, last_id(database.sales, base))
+    upserts = _keeping_ids(upserts, SALE_KEY, greatest_id)
 
     years = replaced.select("sale_year").union(upserts.select(sale_year())).agg(F.collect_set("sale_year")).first()[0]
-    kept = lookup_join(stored.where(F.col("sale_year").isin(years)), changed_keys, SALE_KEY, "left_anti")
-    merged = kept.unionByName(upserts.select("db_id", *SALES.names), allowMissingColumns=True)
+    cleared = lookup_join(suspects.where(F.col("sale_year").isin(years)), changed_keys, SALE_KEY, "left_anti")
+    kept, changed = F.lit("kept").alias("_part"), F.lit("changed").alias("_part")
+    upserts = upserts.select(changed, "db_id", *SALES.names)
+    merged = lay_out_sales(cleared.select(kept, "*").unionByName(upserts, allowMissingColumns=True), "_part")
+    if years:
+        # With a scan per year, no task has to sort the files of several years.
+        stored = reduce(DataFrame.union, [sales.read_partition(year, base) for year in years])
+        untouched = key_filter.mark(stored, "_suspect").where("NOT _suspect").select(kept, *stored.columns)
+        merged = merged.unionByName(untouched).sortWithinPartitions("_part", *SALE_PARTITIONS, "postcode", "db_id")
     database.rejected_changes.append_unseen(changes.where(~has_known_status()))
-    database.sales.replace_partitions(lay_out_sales(merged), years, base)
-    return upserts.selectExpr("db_id", "if(old_id IS NULL, 'inserted', 'updated') AS origin")
+    staged = sales.stage(merged, "_part")
+    commit = sales.replace_partitions(staged, years, base)
+
+    # The changed rows have folders of their own, so it takes no join to tell them from the others.
+    new_folders = staged.only("changed").folders
+    old_rows = sales.read(replace(commit, folders=[folder for folder in commit.folders if folder not in new_folders]))
+    origin = F.when(F.col("db_id") > greatest_id, "inserted").otherwise("updated")
+    new_rows = sales.read(replace(commit, folders=new_folders)).withColumn("origin", origin)
+    return old_rows.withColumn("origin", F.lit("kept")).union(new_rows)
 
 
 def replace_year(database: PriceDatabase, lines: DataFrame, year: int) -> bool:

@@ -1,13 +1,15 @@
 """Helpers for running SQL, comparing tables and making geometries."""
 
 import os
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.sources.dataset import SCHEMAS
 
@@ -71,6 +73,20 @@ def rows_scanned(lookup: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, the task metrics of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job).get() for job in context.statusTracker().getJobIdsForTag(tag)]
+    stages += map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds()})
+
+
 def geometry(kind: str, *pieces: list[list[tuple]]) -> dict:
     nested = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in piece] for piece in pieces]
     return {"kind": kind, "pieces": nested}

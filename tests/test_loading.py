@@ -1,5 +1,6 @@
 """Loading and maintaining a price database. The sales and the corrupted lines are made up for these tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from hearthmap.sources.lines import read_lines
 from hearthmap.sources.price_database import PriceDatabase
 from hearthmap.sources.schemas import SALES
 from tests.awkward import postcode_line, sale_line
-from tests.support import as_tuples, rows_scanned
+from tests.support import as_tuples, rows_scanned, stages_of
 
 
 @pytest.fixture
@@ -175,6 +176,39 @@ def test_merging_a_feed_again_changes_nothing(database, data):
     assert as_tuples(database.rejected_changes.read().select("change_id")) == [(7,), (8,)]
 
 
+@pytest.fixture
+def feed(spark, database, data):
+    """Stores 20,000 sales of two years, and returns changes to every 100th of them, which delete every 200th."""
+    own = {maintenance.SALE_KEY: F.expr("string(id)"), "postcode": F.expr("string(id % 97)")}
+    own["date_of_transfer"] = F.expr("make_date(2020 + id % 3 % 2, 1, 1)")
+    sale = data.sales.first()
+    sales = spark.range(20_000).withColumns({name: F.lit(sale[name]).cast(kind) for name, kind in data.sales.dtypes})
+    sales = sales.withColumns(own | {"db_id": F.col("id")})
+    database.import_sales(sales)
+    change = {"change_id": F.col("id"), "published_at": F.expr("timestamp'2023-01-01'")}
+    change["record_status"] = F.expr("if(id % 200 = 0, 'D', 'C')")
+    return sales.where("id % 100 = 0").withColumns(change).drop("id", "db_id")
+
+
+MERGED_ORIGINS = [(n, "kept" if n % 100 else "updated") for n in range(20_000) if n % 200]
+
+
+def test_a_merge_does_not_shuffle_untouched_sales_and_keeps_them_sorted(spark, database, feed, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with stages_of(spark) as stages:
+        origins = as_tuples(maintenance.merge_changes(database, feed).select("db_id", "origin"))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5000
+    assert origins == MERGED_ORIGINS
+    for path in database.sales.read().inputFiles():
+        postcodes = pq.ParquetFile(path.removeprefix("file://")).read(["postcode"])["postcode"].to_pylist()
+        assert postcodes == sorted(postcodes)
+
+
+def test_a_merge_stays_exact_when_its_key_filter_is_overfull(database, feed, monkeypatch):
+    monkeypatch.setattr("hearthmap.operators.joins._MAX_FILTER_WORDS", 4)
+    assert as_tuples(maintenance.merge_changes(database, feed).select("db_id", "origin")) == MERGED_ORIGINS
+
+
 def test_replacing_a_year_leaves_the_files_of_other_years_alone(database, data):
     def files_of_other_years():
         return {path for path in database.sales.read().inputFiles() if "sale_year=2022" not in path}
