@@ -111,8 +111,11 @@ class LocalModels:
     @cached_property
     def members(self) -> DataFrame:
         """One row per site and cohort of training sales in its neighbourhood."""
-        trainable = spread(self.valuer.cohorts.where("weight > 0").drop("row_count"))
-        return points_in_boxes(trainable, self._sites.drop(*POINT)).drop("box")
+        return points_in_boxes(spread(self._trainable), self._sites.drop(*POINT)).drop("box")
+
+    @property
+    def _trainable(self) -> DataFrame:
+        return self.valuer.cohorts.where("weight > 0").drop("row_count")
 
     @cached_property
     def _sites(self) -> DataFrame:
@@ -124,14 +127,19 @@ class LocalModels:
     def _measured(self) -> DataFrame:
         """The members and the sites' own points, measured together so that both get the same features."""
 
-        def stored_points() -> DataFrame:
-            points = self.members.unionByName(self._sites.drop("box"), allowMissingColumns=True)
-            return materialise(points.withColumnRenamed("poi_box", "box"), "members")
+        def pair(points: DataFrame, sites: DataFrame) -> DataFrame:
+            sites = sites.withColumnRenamed("box", "poi_box").withColumnRenamed("neighbourhood", "box")
+            members = points_in_boxes(points.where("site_id IS NULL").drop("site_id"), sites)
+            rows = members.unionByName(points.join(sites, "site_id"))
+            return rows.drop("box").withColumnRenamed("poi_box", "box")
 
-        points, measurer = side_by_side(self._checked.sparkSession, stored_points, lambda: self.valuer.poi_features)
+        spark = self._checked.sparkSession
+        sites, measurer = side_by_side(spark, lambda: self._sites, lambda: self.valuer.poi_features)
+        points = self._trainable.unionByName(sites.select("site_id", *POINT), allowMissingColumns=True)
+        boxes = sites.selectExpr("site_id", "box AS neighbourhood", "poi_box AS box", "max_distance")
         distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
         clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
-        measured = measurer.within_wide_boxes(points, "site_id").withColumns(clipped)
+        measured = measurer.within_wide_boxes(points, "site_id", boxes, pair).withColumns(clipped)
         return materialise(measured.drop("max_distance"), "featured")
 
     @property

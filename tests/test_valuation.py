@@ -147,6 +147,23 @@ def test_comparing_feature_sets_stores_no_row_per_site_point_and_fold(crowded_mo
     assert max(stored.count() for _, stored in stored_tables) <= 30 * 40
 
 
+def test_the_pairs_of_a_site_and_a_point_are_stored_only_once(crowded_town, stored_tables):
+    valuer, requests = crowded_town
+    assert valuer.models_for(requests).training_cohorts.count() == 30 * 40
+    assert [label for label, rows in stored_tables if rows.count() >= 30 * 40] == ["featured"]
+
+
+def test_a_box_without_pois_keeps_its_points_while_another_box_is_searched(spark, monkeypatch):
+    monkeypatch.setattr("hearthmap.operators.features._FEW_POIS", 1)
+    halts = [point(0.011, 52.0), point(-0.008, 52.0), point(-0.009, 52.0)]
+    pois = spark.createDataFrame([(n, {"halt": "yes"}, shape) for n, shape in enumerate(halts)], SCHEMAS["pois"])
+    points = spark.createDataFrame([(1, 52.0, 0.009), (2, 54.0, 0.0)], "site int, latitude double, longitude double")
+    box = "struct(latitude - 0.01 AS min_lat, latitude + 0.01 AS max_lat, -0.01D AS min_lon, 0.01D AS max_lon) AS box"
+    measurer = PoiFeatures(pois, {"halt": {"halt": True}}, [Count("halt", 3000)])
+    measured = measurer.within_wide_boxes(points.selectExpr("*", box), "site")
+    assert as_tuples(measured.select("site", "count_3000_halt")) == [(1, 2), (2, None)]
+
+
 def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
