@@ -30,6 +30,10 @@ EVERY_SET = "*"
 # A point is compared with up to this many POIs of a set directly. More of them are worth a search.
 _FEW_POIS = 64
 
+# A POI's first vertex is noted as a cell of a grid this fine, about 10 cm, with so many cells on each side of 0.
+_CELLS_PER_DEGREE = 1 << 20
+_CELLS_PER_SIDE = 1 << 30
+
 
 @dataclass(frozen=True)
 class Closest:
@@ -208,31 +212,22 @@ class PoiFeatures:
         return rows
 
     def _with_witnesses(self, points: DataFrame) -> DataFrame:
-        """Store the nationwide features, and per tag set a box around one vertex of each POI that they rest on."""
-        found = nearest_neighbours(self._queries(points), self._targets(self._pois), self._searches)
-        place = [*POINT, "x", "y"]
-
-        def deciding(layer: Column, nearest: Column) -> Column:
-            counts = [F.when(layer == each.tagset, each.rests_on(nearest["distances"])) for each in self.features]
-            return F.slice(nearest["ids"], 1, F.greatest(F.lit(0), *counts))
+        """Store the nationwide features, and per tag set a box around one vertex of each POI that they rest on.
 
-        witnesses = found.select(
-            *place,
-            *[self._measure(feature).alias(feature.name) for feature in self.features],
-            F.map_filter(F.transform_values("neighbours", deciding), lambda _, ids: F.size(ids) > 0).alias("_ids"),
-        )
-        witnesses = materialise(witnesses, "nationwide").select("*", F.explode_outer("_ids").alias("layer", "_found"))
-        witnesses = witnesses.withColumn("poi_id", F.explode_outer("_found")).drop("_ids", "_found")
-        anchors = self._pois.selectExpr("poi_id", f"{first_vertex('geometry')} AS _at")
+        Features depend on distances alone. So a POI is searched under its vertex's cell instead of its id, and the
+        answer itself tells where the POIs are, without a row for each pair of a point and a POI.
+        """
+        anchored = self._pois.withColumn("poi_id", _cell_of(F.expr(first_vertex("geometry"))))
+        found = nearest_neighbours(self._queries(points), self._targets(anchored), self._searches)
 
         def extent(layer: str) -> Column:
-            lat, lon = (F.when(F.col("layer") == layer, F.col(f"_at.{axis}")) for axis in "yx")
-            edges = {"min_lat": F.min(lat), "max_lat": F.max(lat), "min_lon": F.min(lon), "max_lon": F.max(lon)}
-            return F.struct(*[edge.alias(name) for name, edge in edges.items()])
+            nearest = F.try_element_at("neighbours", F.lit(layer))
+            counts = [each.rests_on(nearest["distances"]) for each in self.features if each.tagset == layer]
+            return _box_around(F.slice(nearest["ids"], 1, F.greatest(F.lit(0), *counts)))
 
-        extents = F.array(*map(extent, self._searches))
-        anchored = lookup_join(witnesses, anchors, "poi_id", "left")
-        return materialise(anchored.groupBy(*place, *self.names).agg(extents.alias("_witnesses")), "witnessed")
+        measures = [self._measure(feature).alias(feature.name) for feature in self.features]
+        witnesses = F.array(*map(extent, self._searches)).alias("_witnesses")
+        return materialise(found.select(*POINT, "x", "y", *measures, witnesses), "nationwide")
 
     def _open_targets(self, boxes: DataFrame, key: str) -> DataFrame:
         """Store the POIs of each box's ``_doubted`` sets, and one blank row for any other set that meets it.
@@ -275,3 +270,21 @@ def by_tagset(
     values = [F.struct(F.lit(float(each.search.radius)), each.measure(distances).cast("double")) for each in features]
     typed = F.array(*values).cast("array<struct<radius_m: double, value: double>>")
     return found.withColumn("tagset", F.explode("_present")).select(*points.columns, "tagset", F.inline(typed))
+
+
+def _cell_of(vertex: Column) -> Column:
+    """The grid cell of a vertex in degrees as one number: its row in the upper 32 bits, and its column in the lower."""
+    indices = (F.floor(vertex[axis] * _CELLS_PER_DEGREE) for axis in "yx")
+    first, last = F.lit(-_CELLS_PER_SIDE), F.lit(_CELLS_PER_SIDE - 1)
+    row, column = (F.greatest(F.least(index, last), first) + _CELLS_PER_SIDE for index in indices)
+    return F.shiftleft(row, 32) + column
+
+
+def _box_around(cells: Column) -> Column:
+    """The box that holds an array of grid cells whole. Its edges are null if there are none."""
+    rows = F.transform(cells, lambda cell: F.shiftright(cell, 32) - _CELLS_PER_SIDE)
+    columns = F.transform(cells, lambda cell: cell % (1 << 32) - _CELLS_PER_SIDE)
+    edges = {}
+    for axis, indices in (("lat", rows), ("lon", columns)):
+        edges |= {f"min_{axis}": F.array_min(indices), f"max_{axis}": F.array_max(indices) + 1}
+    return F.struct(*[(edge / _CELLS_PER_DEGREE).alias(name) for name, edge in edges.items()])

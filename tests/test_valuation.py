@@ -17,7 +17,7 @@ from hearthmap.operators.pricing import value_properties
 from hearthmap.operators.valuation import Valuer
 from hearthmap.sources.dataset import SCHEMAS, Dataset
 from hearthmap.sources.scratch import materialise
-from tests.support import as_tuples, line, point
+from tests.support import as_tuples, line, point, stages_of
 
 TAG_SETS = {"pubs & inns": {"amenity": "pub"}}
 
@@ -164,6 +164,17 @@ def test_a_box_without_pois_keeps_its_points_while_another_box_is_searched(spark
     assert as_tuples(measured.select("site", "count_3000_halt")) == [(1, 2), (2, None)]
 
 
+def test_no_row_is_shuffled_for_each_poi_that_a_point_counts(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shops = [point(longitude, latitude) for latitude, longitude in town(spark, 60, 6, 0.001).collect()]
+    pois = spark.createDataFrame([(n, {"shop": "yes"}, shape) for n, shape in enumerate(shops)], SCHEMAS["pois"])
+    points = town(spark, 1000, 7, 0.001).selectExpr("*", "1 AS site", f"{km_box(4, 4, '52D', '0D')} AS box")
+    measurer = PoiFeatures(pois, {"shop": {"shop": True}}, [Count("shop", 500)])
+    with stages_of(spark) as stages:
+        assert as_tuples(measurer.within_wide_boxes(points, "site").select("count_500_shop")) == [(50,)] * 1000
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 20 * 1000
+
+
 def test_a_baseline_function_and_no_poi_features(spark, data):
     def flat_baseline(rows):
         return rows.withColumn("monthly_average", F.when(F.year("month_start") < 2040, 100_000.0))
