@@ -61,7 +61,7 @@ def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Grow
         options = " ".join(f"WHEN {count.format(step)} >= {growth.quota} THEN {step}" for step in steps)
         return f"CASE {options} ELSE {last} END"
 
-    bounded = _with_bounds(sites, cells, len(steps), up, across).selectExpr(
+    bounded = _with_bounds(sites, cells, boxes, up, across).selectExpr(
         "monotonically_increasing_id() AS site_id",
         "site",
         "steps",
@@ -86,9 +86,9 @@ def grow_neighbourhoods(centres: DataFrame, sale_counts: DataFrame, growth: Grow
     return materialise(chosen, "neighbourhoods")
 
 
-def _with_bounds(sites: DataFrame, cells: DataFrame, n_steps: int, up: float, across: float) -> DataFrame:
+def _with_bounds(sites: DataFrame, cells: DataFrame, boxes: Sequence[str], up: float, across: float) -> DataFrame:
     """Add ``bounds`` for each step: the ``sure`` and ``possible`` sales in its box, and its ``border`` cells."""
-    largest = f"steps[{n_steps - 1}].box"
+    largest = f"steps[{len(boxes) - 1}].box"
     # A cell is filed under the south-west corner of its points, which may lie a cell short of a box that it overlaps.
     padded = f"""struct({largest}.min_lat - {1.01 * up}D AS min_lat, {largest}.max_lat AS max_lat,
         {largest}.min_lon - {1.01 * across}D AS min_lon, {largest}.max_lon AS max_lon) AS box"""
@@ -101,5 +101,8 @@ def _with_bounds(sites: DataFrame, cells: DataFrame, n_steps: int, up: float, ac
             sum(total) FILTER (WHERE {overlapping}) AS possible,
             collect_list(cell) FILTER (WHERE {overlapping} AND NOT {inside}) AS border)"""
 
-    per_step = F.array(*[F.expr(bounds(f"steps[{step}].box")) for step in range(n_steps)])
-    return sites.join(points_in_boxes(corners, sites).groupBy("site").agg(per_step.alias("bounds")), "site", "left")
+    # The join copies a site to many grid cells. It goes without its steps, whose boxes follow from its centre.
+    tried = {f"box{step}": F.expr(box) for step, box in enumerate(boxes)}
+    pairs = points_in_boxes(corners, sites.select("site", "box")).withColumns(tried)
+    per_step = F.array(*[F.expr(bounds(name)) for name in tried])
+    return sites.join(pairs.groupBy("site").agg(per_step.alias("bounds")), "site", "left")

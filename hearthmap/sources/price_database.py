@@ -18,6 +18,9 @@ REJECTED_LINES = "line_id bigint, file_name string, line_text string, problem st
 SALE_PARTITIONS = ("sale_year", "type_code")
 _POSTCODE_FILTER = {"parquet.bloom.filter.enabled#postcode": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
+# Much of a stored sale is its random hexadecimal identifier, which Snappy cannot shorten.
+_COMPRESSION = {"compression": "zstd"}
+
 
 class PriceDatabase(Database):
     """Sales, the postcode gazetteer, their join, and a quarantine for each kind of input.
@@ -28,7 +31,7 @@ class PriceDatabase(Database):
     def __init__(self, spark: SparkSession, folder: str | None = None, years: range = PUBLISHED_YEARS):
         super().__init__(spark, folder)
         self.years = years
-        self.sales = self.table("pp_data", SALE_PARTITIONS, _POSTCODE_FILTER)
+        self.sales = self.table("pp_data", SALE_PARTITIONS, _POSTCODE_FILTER | _COMPRESSION)
         self.gazetteer = self.table("postcode_data")
         self.located_sales = self.table("located_sales")
         self.monthly_baseline = self.table("monthly_baseline")

@@ -135,6 +135,15 @@ def test_typed_sales_are_appended_under_new_ids(database, source, data):
     assert as_tuples(stored.where("db_id > 4").select(SALES.names)) == as_tuples(data.sales.drop("db_id"))
 
 
+def test_appended_sales_take_less_space_than_the_text_of_their_identifiers(spark, database, data):
+    sales = spark.range(50_000).crossJoin(data.sales.limit(1))
+    loading.append_typed_sales(database, sales.withColumn(maintenance.SALE_KEY, F.expr("md5(string(id))")))
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in database.sales.read().inputFiles()]
+    assert sum(file.num_rows for file in files) == 50_000
+    chunks = [file.row_group(0).column(at) for file in files for at in range(file.num_columns)]
+    assert sum(chunk.total_compressed_size for chunk in chunks) < 50_000 * 24
+
+
 def test_a_refresh_changes_all_its_tables_or_none_and_a_repeat_changes_nothing(database, data, monkeypatch):
     def contents():
         return {name: as_tuples(database.table(name).read().drop("geometry")) for name in database.table_names()}
