@@ -12,11 +12,10 @@ from hearthmap.operators.joins import attach_summary, lookup_join, spread
 from hearthmap.operators.market import SALE_VARIABLES, Market
 from hearthmap.operators.moments import cohorts, moments, pool_moments
 from hearthmap.operators.neighbourhoods import Growth
-from hearthmap.operators.ranking import running_total_of_slices
 from hearthmap.operators.regression import fit_quality, solve, squared_error
 from hearthmap.operators.transactions import POINT, Day, locate, locate_totals, with_double_point
 from hearthmap.operators.trends import Baseline, with_monthly_average
-from hearthmap.operators.valuation import LocalModels, Valuer
+from hearthmap.operators.valuation import LocalModels, Valuer, map_tile
 from hearthmap.sources.scratch import materialise, side_by_side
 
 # Powers of log prices are taken about this value, the log of some 160,000 pounds, so that their sums keep their digits.
@@ -28,8 +27,8 @@ _SLICES = 16
 
 _PILE = (*POINT, "pile")
 
-# Piles meet their sites in tiles with sides of this many degrees, of which a neighbourhood touches only a few.
-_TILE_SIDE = 1 / 16
+# Steps that sort a row per site and pile get a task for every so many sites, so that the sorts stay in memory.
+_SITES_PER_TASK = 1000
 
 
 def diagnostics(local: LocalModels, min_rows: int = 1) -> DataFrame:
@@ -76,8 +75,8 @@ class CrossValidation:
     then share a fold at every site, so they make one cohort, and only the absolute errors need single sales. Fold
     sizes differ by at most one, and the folds depend neither on row order nor on the other requests.
 
-    A pile is never shuffled or stored once per site. Sites deal from the piles' sizes alone, and send their deals to
-    the tiles where the piles lie. Only sums per site, fold and tile come back.
+    A pile is never shuffled or stored once per site. The sites of a tile deal together, from the piles' sizes alone,
+    and send each pile one list of their deals, to the tile where it lies. Only sums per site, fold and tile come back.
     """
 
     def __init__(self, local: LocalModels, folds: int = 5, min_rows: int = 0):
@@ -92,7 +91,8 @@ class CrossValidation:
         """The ``fold``, from 1, of each ``request_id``'s training sales, with their number in ``training_rows``."""
         sales = materialise(self._shuffled_sales().drop("pile_hash"), "shuffled-sales")
         busy_piles = sales.where("busy").groupBy(*_PILE).agg(F.count("*").alias("size"))
-        deals = self.local.per_request(self._deal(self.local.members.select("site_id", *POINT, "weight"), busy_piles))
+        members = self.local.members.select("site_tile", "site_id", *POINT, "weight")
+        deals = self.local.per_request(self._deal(members, busy_piles))
         deals = materialise(deals.select("request_id", *_PILE, "dealt", "training_rows"), "deals")
         dealt = lookup_join(spread(sales), deals, _PILE)
         return dealt.select("request_id", "sale_id", "postcode_id", "training_rows", self._fold())
@@ -111,11 +111,11 @@ class CrossValidation:
         fits = fitted.withColumn("full_model", full_model).where("fold > 0")
         fits = materialise(fits if holdout else fits.withColumn("model", F.col("full_model")), "fold-models")
         by_fold = F.expr("sort_array(collect_list(struct(fold, model.coefficients))) AS fits")
-        deals = attach_summary(self._deals, fits.groupBy("site_id").agg(by_fold), ["site_id"])
+        deals = self._deals.select("*", F.inline("sites")).drop("sites")
+        deals = attach_summary(deals, fits.groupBy("site_id").agg(by_fold), ["site_id"])
         intercepts, slopes = zip(*[_price_line(self.local, f"fits[{at}]") for at in range(self.folds)])
-        lines = deals.select(
-            "site_id", *_PILE, "dealt", F.array(*intercepts).alias("intercepts"), F.array(*slopes).alias("slopes")
-        )
+        line = F.array(*intercepts).alias("intercepts"), F.array(*slopes).alias("slopes")
+        lines = deals.select(*_PILE, *line, F.expr("array(struct(site_id, dealt)) AS sites"))
         # The pairs of a sale and a line stream into the aggregate and are never stored.
         errors = (
             self._turns(lines, "sales")
@@ -153,10 +153,12 @@ class CrossValidation:
         ]
         used_means = F.zip_with("moments.means", "uses", lambda mean, used: F.when(used, mean))
         by_fold = materialise(self._fold_moments, "folds")
+        held_out = F.expr("map_from_entries(collect_list(struct(fold, moments))) AS held_out")
+        # Joining on the site alone leaves all its rows in one task for the remaining steps.
         scores = (
             self._training_moments(by_fold)
-            .join(by_fold.toDF("site_id", "fold", "own"), ["site_id", "fold"], "left")
-            .select("*", F.inline(F.array(*choices)))
+            .join(by_fold.groupBy("site_id").agg(held_out).hint("merge"), "site_id")
+            .select("*", F.try_element_at("held_out", "fold").alias("own"), F.inline(F.array(*choices)))
             .withColumn("model", solve(F.col("moments").withField("means", used_means), len(self._regressors)))
             .withColumn("error", squared_error(F.col("model"), F.col("own"), len(self._regressors)))
             .groupBy("site_id", "set_no", "feature_set")
@@ -201,43 +203,65 @@ class CrossValidation:
         """The piles of sites with enough sales, each with the number ``dealt`` at its site before its own.
 
         A point that is not among the ``busy_piles`` has one pile, as large as its ``weight``.
+
+        The result is partitioned by ``lot``: the sites of one tile, or a share of them if they are many. A point's rows
+        for neighbouring sites thus travel side by side, where they compress well.
         """
         piles = attach_summary(members, busy_piles.hint("rebalance"), POINT)
         piles = piles.withColumns({"pile": F.zeroifnull("pile"), "size": F.coalesce("size", "weight")}).drop("weight")
-        piles = piles.withColumn("_slice", F.pmod(shuffle_key("slice", *_PILE), _SLICES))
-        in_order = running_total_of_slices(piles, [shuffle_key("fold", *_PILE), *_PILE], "size", ["site_id"])
-        dealt = in_order.withColumnsRenamed({"before": "dealt", "in_all": "training_rows"})
-        return dealt.where(F.col("training_rows") >= self.min_rows)
+        # This has at most a row per tile of the mainland, however many sites there are.
+        tiles = self.local.neighbourhoods.groupBy(map_tile().alias("site_tile")).agg(F.count("*").alias("site_count"))
+        share = F.pmod(F.xxhash64("site_id"), F.ceil(F.col("site_count") / _SITES_PER_TASK))
+        order = F.pmod(shuffle_key("slice", *_PILE), _SLICES), shuffle_key("fold", *_PILE), *_PILE
+        site, total = Window.partitionBy("lot", "site_id"), F.sum("size")
+        so_far = site.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            piles.join(F.broadcast(tiles), "site_tile")
+            .withColumn("lot", F.xxhash64("site_tile", share))
+            .drop(*tiles.columns)
+            .repartition(self._partitions, "lot")
+            .withColumn("dealt", total.over(so_far) - F.col("size"))
+            .withColumn("training_rows", total.over(site))
+            .where(F.col("training_rows") >= self.min_rows)
+        )
+
+    @cached_property
+    def _partitions(self) -> int:
+        """Deals take far more room in a task than in a shuffle, so Spark must not size their partitions by bytes."""
+        sites = self.local.neighbourhoods
+        return max(int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")), sites.count() // _SITES_PER_TASK)
 
     def _fold(self) -> Column:
         return F.expr(f"int((dealt + turn) % {self.folds} + 1) AS fold")
 
     @cached_property
     def _deals(self) -> DataFrame:
-        """Each site's piles with their features. Of ``dealt``, only the remainder that decides the folds is kept."""
+        """Piles with their features, and a list of the ``sites`` of one tile that use them with just those features.
+
+        Of a site's ``dealt``, only the remainder that decides the folds is kept.
+        """
         spark = self.local.valuer.cohorts.sparkSession
-        members, piles = side_by_side(spark, lambda: self.local.training_cohorts, lambda: self._piles)
-        members = members.select("site_id", *POINT, "weight", *self.local.market.feature_names)
-        deals = self._deal(members, piles.where("busy").select(*_PILE, "size")).drop("size", "training_rows")
-        return materialise(deals.withColumn("dealt", F.col("dealt") % self.folds), "deals")
+        members, piles = side_by_side(spark, lambda: self.local.member_features, lambda: self._piles)
+        deals = self._deal(members, piles.where("busy").select(*_PILE, "size"))
+        sites = F.expr(f"collect_list(struct(site_id, int(dealt % {self.folds}) AS dealt)) AS sites")
+        listed = deals.groupBy("lot", *_PILE, *self.local.market.feature_names).agg(sites)
+        return materialise(listed.drop("lot"), "deals")
 
     def _turns(self, deals: DataFrame, listed: str) -> DataFrame:
-        """One row per deal and turn, with its ``fold`` and what its pile has ``listed``, partitioned by ``tile``.
+        """One row per deal, site and turn, with its ``fold`` and what its pile has ``listed``, partitioned by ``tile``.
 
         A join would scatter a site's piles over all tasks, so that next to nothing could be summed before the next
         shuffle. A window can work within tiles: each pile comes first, and hands its list on to its deals.
         """
         rows = deals.unionByName(self._piles.select(*_PILE, listed), allowMissingColumns=True)
-        tile = F.xxhash64(*[F.floor(F.col(axis) / _TILE_SIDE) for axis in POINT], "pile")
-        # The rows are about to multiply, so their partitions must not be merged for being small.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pile = Window.partitionBy("tile", *_PILE).orderBy(F.asc_nulls_first("site_id"))
+        pile = Window.partitionBy("tile", *_PILE).orderBy(F.isnotnull("sites"))
         return (
-            rows.withColumn("tile", tile)
-            .repartition(partitions, "tile")
+            rows.withColumn("tile", F.xxhash64(map_tile(), "pile"))
+            .repartition(self._partitions, "tile")
             .withColumn(listed, F.first(listed).over(pile.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .where("site_id IS NOT NULL")
-            .select("tile", *[f"`{name}`" for name in deals.columns], F.inline(listed))
+            .select("*", F.inline("sites"))
+            .select("*", F.inline(listed))
+            .drop("sites", listed)
             .select("*", self._fold())
         )
 

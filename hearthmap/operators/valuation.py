@@ -31,6 +31,14 @@ _MAX_DISTANCE = "1000 * least(width_km, height_km) AS max_distance"
 
 _ROW_KEY = ("request_id", "is_request", "sale_id", "postcode_id")
 
+# Work on nearby points is gathered in tiles with sides of this many degrees. A neighbourhood touches only a few.
+_TILE_SIDE = 1 / 16
+
+
+def map_tile() -> Column:
+    """A number for the tile that holds a row's point."""
+    return F.xxhash64(*[F.floor(F.col(axis) / _TILE_SIDE) for axis in POINT])
+
 
 def request_status() -> Column:
     """``ok`` for a request that can be valued, and otherwise the first thing that is wrong with it."""
@@ -46,15 +54,19 @@ def request_status() -> Column:
 class Valuer:
     """Prepares a market once, for valuing any number of batches of requests.
 
-    ``keep_sales`` stores a narrow copy of the sales, for work such as cross-validation that returns to them.
+    ``keep_sales`` stores a narrow copy of the sales, for work such as cross-validation that returns to them. It keeps
+    each postcode's sales together, so that a task sums them up before a shuffle instead of every task sending a part.
     """
 
     def __init__(self, market: Market, growth: Growth = Growth(), confidence: float = 0.95, keep_sales: bool = False):
         self.market = market
         self.growth = growth
         self.confidence = confidence
-        narrow = market.observations.select("sale_id", "postcode", *SALE_VARIABLES)
-        self._observations = materialise(narrow, "observations") if keep_sales else narrow
+        self._observations = market.observations.select("sale_id", "postcode", *SALE_VARIABLES)
+        if keep_sales:
+            # Unlike a plain repartition, a rebalance splits a busy postcode over several tasks.
+            by_postcode = self._observations.hint("rebalance", "postcode").sortWithinPartitions("postcode")
+            self._observations = materialise(by_postcode, "observations")
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -120,12 +132,11 @@ class LocalModels:
     @cached_property
     def _sites(self) -> DataFrame:
         poi_box = F.expr(km_box(f"{POI_BOX_SCALE} * width_km", f"{POI_BOX_SCALE} * height_km"))
-        sites = with_computed(self.neighbourhoods, {"poi_box": poi_box})
-        return sites.selectExpr("site_id", *POINT, "box", "poi_box", _MAX_DISTANCE)
+        sites = with_computed(self.neighbourhoods, {"poi_box": poi_box}).withColumn("site_tile", map_tile())
+        return sites.selectExpr("site_id", "site_tile", *POINT, "box", "poi_box", _MAX_DISTANCE)
 
-    @cached_property
-    def _measured(self) -> DataFrame:
-        """The members and the sites' own points, measured together so that both get the same features."""
+    def _measure(self, cohorts: DataFrame) -> DataFrame:
+        """Each site's ``cohorts`` and its own point, measured together so that both get the same features."""
 
         def pair(points: DataFrame, sites: DataFrame) -> DataFrame:
             sites = sites.withColumnRenamed("box", "poi_box").withColumnRenamed("neighbourhood", "box")
@@ -135,12 +146,20 @@ class LocalModels:
 
         spark = self._checked.sparkSession
         sites, measurer = side_by_side(spark, lambda: self._sites, lambda: self.valuer.poi_features)
-        points = self._trainable.unionByName(sites.select("site_id", *POINT), allowMissingColumns=True)
-        boxes = sites.selectExpr("site_id", "box AS neighbourhood", "poi_box AS box", "max_distance")
+        points = cohorts.unionByName(sites.select("site_id", *POINT), allowMissingColumns=True)
+        boxes = sites.selectExpr("site_id", "site_tile", "box AS neighbourhood", "poi_box AS box", "max_distance")
         distances = [feature.name for feature in self.market.features if isinstance(feature, Closest)]
         clipped = {name: F.when(F.isnotnull(name), F.least(name, "max_distance")) for name in distances}
-        measured = measurer.within_wide_boxes(points, "site_id", boxes, pair).withColumns(clipped)
-        return materialise(measured.drop("max_distance"), "featured")
+        return measurer.within_wide_boxes(points, "site_id", boxes, pair).withColumns(clipped).drop("max_distance")
+
+    @cached_property
+    def _measured(self) -> DataFrame:
+        return materialise(self._measure(self._trainable).drop("site_tile"), "featured")
+
+    @cached_property
+    def member_features(self) -> DataFrame:
+        """The ``members`` with their POI features and ``weight`` alone. They are not stored, so read them once."""
+        return self._measure(self._trainable.select(*POINT, "weight")).where("weight IS NOT NULL")
 
     @property
     def training_cohorts(self) -> DataFrame:

@@ -147,6 +147,34 @@ def test_comparing_feature_sets_stores_no_row_per_site_point_and_fold(crowded_mo
     assert max(stored.count() for _, stored in stored_tables) <= 30 * 40
 
 
+def test_comparing_feature_sets_shuffles_the_pairs_once_and_stores_none(spark, crowded_town, stored_tables):
+    valuer, requests = crowded_town
+    with stages_of(spark) as stages:
+        assert CrossValidation(valuer.models_for(requests)).compare({"baseline": []}).count() == 30
+    assert [label for label, rows in stored_tables if rows.count() >= 30 * 40] == []
+    assert sum(stage.shuffleWriteRecords() >= 30 * 40 for stage in stages) == 1
+
+
+def test_the_sites_of_a_crowded_tile_deal_the_same_folds_in_several_lots(crowded_models, stored_tables, monkeypatch):
+    monkeypatch.setattr(evaluation, "_SITES_PER_TASK", 4)
+    local, rows = crowded_models
+    compared = CrossValidation(local).compare({"full": local.market.feature_names})
+    expected = (rows.miss**2).groupby(rows.request_id).mean().tolist()
+    assert [mse for _, mse in as_tuples(compared.select("request_id", "cv_mse"))] == pytest.approx(expected)
+    listed = [len(deal.sites) for deal in dict(stored_tables)["deals"].collect()]
+    assert sum(listed) == 30 * 40 and max(listed) < 15
+
+
+def test_kept_sales_are_summed_per_postcode_before_they_are_shuffled_again(spark, crowded_town):
+    market = crowded_town[0].market
+    scattered = Market(market.sales.repartition(7, "db_id"), market.gazetteer, market.pois, TAG_SETS, [])
+    valuer = Valuer(scattered, keep_sales=True)
+    with stages_of(spark) as stages:
+        cohorts = valuer.cohorts
+    assert as_tuples(cohorts.select("weight")) == [(7,)] * 40
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 40
+
+
 def test_the_pairs_of_a_site_and_a_point_are_stored_only_once(crowded_town, stored_tables):
     valuer, requests = crowded_town
     assert valuer.models_for(requests).training_cohorts.count() == 30 * 40
